@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 TRUE_SPELLINGS = ("true", "t", "yes", "y", "1")
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name; a dot in it does not reach into a record."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as Spark has to be given it, so that dots and spaces are part of the name."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def is_true(flag: Column | str) -> Column:
@@ -28,5 +28,12 @@ def without(text: Column | str, fragment: str) -> Column:
 
 
 def path_level(path: Column | str, separator: str, level: int) -> Column:
-    """One level of a path, counted from 1; null if the level is missing or empty."""
-    return F.nullif(F.split_part(path, F.lit(separator), F.lit(level)), F.lit(""))
+    """One level of a path, counted from 1; null if the level is missing or empty.
+
+    `split_part` gives the same, but compiles a regular expression for every row.
+    """
+    rest = path
+    for _ in range(level - 1):
+        position = F.instr(rest, separator)
+        rest = F.when(position > 0, F.substr(rest, position + len(separator)))
+    return F.nullif(F.substring_index(rest, separator, 1), F.lit(""))

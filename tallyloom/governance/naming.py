@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
-from tallyloom.functions.text import column_named
+from tallyloom.functions.text import quoted
 
 SECTIONS = ("date", "dimension", "fact", "appendix")
 
@@ -45,7 +45,7 @@ class Convention:
     def apply(self, rows: DataFrame) -> DataFrame:
         """The same rows with standard names in standard order."""
         layout = self._layout(rows)
-        return rows.select(*(column_named(c.source_column).alias(c.column_name) for c in layout))
+        return rows.select(*(rows[quoted(c.source_column)].alias(c.column_name) for c in layout))
 
     def dictionary(self, rows: DataFrame) -> DataFrame:
         """The data dictionary of `apply`: each column's position, section and former name."""

@@ -8,12 +8,12 @@ from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tallyloom.functions.measures import ratio
-from tallyloom.functions.text import column_named, match_key
+from tallyloom.functions.text import quoted
 from tallyloom.operators.reshape import stack
 
 MIRROR_THRESHOLD = 0.8
@@ -25,6 +25,8 @@ FLOAT_TOLERANCE = 1e-6
 MIN_SHARED_VALUES = 2
 MIN_SHARED_PART = 0.5
 
+_WORD_BITS = 64
+
 
 def mirrored_pairs(rows: DataFrame, threshold: float = MIRROR_THRESHOLD) -> DataFrame:
     """The pairs of same-typed columns that agree in at least `threshold` of their rows.
@@ -54,7 +56,7 @@ def mirrored_pairs(rows: DataFrame, threshold: float = MIRROR_THRESHOLD) -> Data
             )
 
     return (
-        rows.select(*map(column_named, types))
+        rows.select(*map(quoted, types))
         .mapInArrow(count_agreement, "column_a string, column_b string, compared long, equal long")
         .groupBy("column_a", "column_b")
         .agg(F.sum("compared").alias("compared_rows"), F.sum("equal").alias("equal_rows"))
@@ -69,42 +71,17 @@ def shared_value_pairs(tables: Mapping[str, DataFrame]) -> DataFrame:
     Values are not joined with each other. Each is reduced to the set of columns that hold it,
     values with the same set are counted together, and only those few sets are turned into pairs.
     """
-    columns = [
-        (table, name) for table, rows in tables.items() for name, kind in rows.dtypes
-        if kind == "string"
-    ]
-    columns.sort(key=".".join)
-
-    def cells(table: str) -> DataFrame:
-        own = [
-            F.struct(F.lit(number).alias("column"), column_named(name).alias("value"))
-            for number, (owner, name) in enumerate(columns)
-            if owner == table
-        ]
-        typed = F.array(*own).cast("array<struct<column: int, value: string>>")
-        return tables[table].select(F.inline(typed))
-
-    holders = (
-        stack(map(cells, tables))
-        .select("column", match_key("value").alias("value"))
-        .where(F.isnotnull("value"))
-        .groupBy("value")
-        .agg(F.sort_array(F.collect_set("column")).alias("columns"))
-    )
-    # A column paired with itself shares all its values, which gives the size of its set.
-    shared = (
-        holders.groupBy("columns")
-        .count()
-        .withColumn("a", F.explode("columns"))
-        .withColumn("b", F.explode("columns"))
-        .groupBy("a", "b")
-        .agg(F.sum("count").alias("shared_values"))
+    columns = sorted(
+        ((table, name) for table, rows in tables.items() for name in _text_columns(rows)),
+        key=".".join,
     )
     label, owner = F.lit([".".join(c) for c in columns]), F.lit([table for table, _ in columns])
     a, b, both = F.col("a"), F.col("b"), F.col("shared_values")
+    # A column paired with itself shares all its values, which gives the size of its set.
     sizes = {f"values_{side}": F.max(both).over(Window.partitionBy(side)) for side in "ab"}
     return (
-        shared.withColumns(sizes)
+        _shared_counts(tables, columns)
+        .withColumns(sizes)
         .where((a < b) & (owner[a] != owner[b]))
         .where((both >= MIN_SHARED_VALUES) & (both >= MIN_SHARED_PART * F.least(*sizes)))
         .select(
@@ -115,3 +92,47 @@ def shared_value_pairs(tables: Mapping[str, DataFrame]) -> DataFrame:
             ratio(both, F.col("values_a") + F.col("values_b") - both).alias("jaccard"),
         )
     )
+
+
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]
+
+
+def _shared_counts(tables: Mapping[str, DataFrame], columns: list[tuple[str, str]]) -> DataFrame:
+    """The `shared_values` of columns `a` and `b`, given as positions in `columns`.
+
+    A set of columns is a few 64-bit words, so that merging values is a plain hash aggregate.
+    """
+
+    def cells(table: str) -> DataFrame:
+        names = _text_columns(tables[table])
+        positions = F.lit([columns.index((table, name)) for name in names]).cast("array<int>")
+        values = F.array(*map(quoted, names)).cast("array<string>")
+        exploded = tables[table].select(F.posexplode(values).alias("place", "value"))
+        return exploded.select(positions[F.col("place")].alias("position"), "value")
+
+    def word_of(position: Column) -> Column:
+        return F.floor(position / _WORD_BITS)
+
+    def is_set(position: Column) -> Column:
+        return F.bit_get(F.col("words")[word_of(position)], position % _WORD_BITS) == 1
+
+    position = F.col("position")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position % _WORD_BITS)
+    words = [
+        F.bit_or(F.when(word_of(position) == word, bit))
+        for word in range(len(columns) // _WORD_BITS + 1)
+    ]
+    holders = F.filter(F.sequence(F.lit(0), F.lit(len(columns))), is_set)
+    return (
+        stack(map(cells, tables))
+        .where(F.trim("value") != "")
+        .groupBy(F.lower(F.trim("value")))
+        .agg(F.array(*words).alias("words"))
+        .groupBy("words")
+        .count()
+        .withColumn("a", F.explode(holders))
+        .withColumn("b", F.explode(holders))
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("shared_values"))
+    )

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tallyloom.functions.text import column_named
-from tallyloom.operators.reshape import stack
+from tallyloom.functions.text import quoted
+from tallyloom.operators.reshape import stack, with_anchor_row
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 REGISTER_BITS = 14
 
-# The sketches of a table's files are merged in this many tasks before one task merges those.
-MERGE_TASKS = 256
+# A table's files are summarized in this many parts, so that no task merges every file's sketches.
+PARTS = 256
+
+_SUMMARY = """named_struct(
+    'filled', count({column}),
+    'least', cast(min({column}) AS string),
+    'greatest', cast(max({column}) AS string),
+    'sketch', hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {bits})
+)"""
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,44 +28,33 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     `distinct_estimate` comes from a sketch; all other figures are exact.
     """
-    return stack(_profile(name, rows) for name, rows in tables.items())
+    rows, nulls = F.sum("rows"), F.sum(F.col("rows") - F.col("filled"))
+    constant = F.min(F.least("least", "greatest")) == F.max(F.greatest("least", "greatest"))
+    return (
+        stack(_part_summaries(name, table) for name, table in tables.items())
+        .groupBy("table_name", "column_name")
+        .agg(
+            rows.alias("row_count"),
+            nulls.alias("null_count"),
+            (2 * nulls > rows).alias("mostly_null"),
+            F.coalesce(constant, F.lit(False)).alias("is_constant"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
 
 
-def _profile(table: str, rows: DataFrame) -> DataFrame:
-    names = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    partials, totals = [], []
-    for position, name in enumerate(names):
-        value, part = column_named(name), F.col(f"c{position}")
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        partials.append(
-            F.struct(
-                F.count(value).alias("filled"),
-                F.min(value).alias("least"),
-                F.max(value).alias("greatest"),
-                F.hll_sketch_agg(hashed, REGISTER_BITS).alias("sketch"),
-            ).alias(f"c{position}")
-        )
-        totals.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.sum(part["filled"]).alias("filled"),
-                (F.min(part["least"]) == F.max(part["greatest"])).alias("is_constant"),
-                F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])).alias("distinct_estimate"),
-            )
-        )
-    nulls = F.col("row_count") - F.zeroifnull("filled")
+def _part_summaries(name: str, table: DataFrame) -> DataFrame:
+    columns = [field.name for field in table.schema if isinstance(field.dataType, AtomicType)]
+    summaries = ", ".join(_SUMMARY.format(column=quoted(c), bits=REGISTER_BITS) for c in columns)
     return (
-        rows.groupBy(F.spark_partition_id() % MERGE_TASKS)
-        .agg(F.count("*").alias("rows"), *partials)
-        .agg(F.zeroifnull(F.sum("rows")).alias("row_count"), F.array(*totals).alias("columns"))
-        .select("row_count", F.inline("columns"))
+        with_anchor_row(table, "_weight")
+        .groupBy(F.spark_partition_id() % PARTS)
+        .agg(F.sum("_weight").alias("rows"), F.expr(f"array({summaries})").alias("summaries"))
+        .select("rows", F.posexplode("summaries").alias("position", "summary"))
         .select(
-            F.lit(table).alias("table_name"),
-            "column_name",
-            "row_count",
-            nulls.alias("null_count"),
-            (2 * nulls > F.col("row_count")).alias("mostly_null"),
-            F.coalesce("is_constant", F.lit(False)).alias("is_constant"),
-            "distinct_estimate",
+            F.lit(name).alias("table_name"),
+            F.lit(columns)[F.col("position")].alias("column_name"),
+            "rows",
+            "summary.*",
         )
     )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.defaults import HOLDOUT_START
 from tallyloom.models import outcomes
 from tallyloom.services.jobs import SERVICES
-from tallyloom.services.risk import project_risk
-from tallyloom.services.staging import valued_entries
+from tallyloom.services.risk import project_effort
+from tallyloom.services.staging import billing_entries
 from tallyloom.sources.extracts import read_table, read_tables
 from tallyloom.sources.tables import Warehouse
 
@@ -43,6 +43,6 @@ def project_overrun_model(
 ) -> DataFrame:
     """Learn from completed projects which ones use more hours than were sold."""
     timesheets, work_items, directory = read_tables(spark, source_dir, *SERVICES)
-    risk = project_risk(valued_entries(timesheets, work_items, directory))
-    examples = outcomes.project_examples(work_items, risk, holdout_start)
+    effort = project_effort(billing_entries(timesheets, work_items, directory))
+    examples = outcomes.project_examples(work_items, effort, holdout_start)
     return outcomes.PROJECT_OVERRUN.train(examples, Warehouse(spark, output_dir))

@@ -87,10 +87,10 @@ def account_examples(opportunities: DataFrame, account_cases: DataFrame) -> Data
 
 
 def project_examples(
-    work_items: DataFrame, project_risk: DataFrame, holdout_start: date
+    work_items: DataFrame, project_effort: DataFrame, holdout_start: date
 ) -> DataFrame:
     """Projects with sold and logged hours; completed ones started early enough are learned from."""
-    logged = project_risk.select("project_id", "total_hours").where(F.isnotnull("total_hours"))
+    logged = project_effort.select("project_id", "total_hours").where(F.isnotnull("total_hours"))
     exceeded = F.col("total_hours") > F.col("service_hours")
     projects = (
         project_items(work_items)

@@ -22,6 +22,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def with_anchor_row(rows: DataFrame, weight: str) -> DataFrame:
+    """Give every row a `weight` of 1, and add one row of nulls that weighs 0.
+
+    A report that groups these rows then has its lines even for an empty table.
+    """
+    anchor = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias(weight))
+    return stack([rows.withColumn(weight, F.lit(1)), anchor])
+
+
 def to_long(
     wide: DataFrame,
     keep: Sequence[str],

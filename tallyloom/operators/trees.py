@@ -7,7 +7,7 @@ pass is written to the shared scratch space, and only unfinished nodes enter the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
@@ -20,35 +20,33 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
     A node whose parent is null or unknown is a root.
     """
-    is_root = F.isnull("ancestor")
-    state = materialize(
-        _links(nodes, node, parent).select(
-            "node",
-            F.coalesce("ancestor", "node").alias("ancestor"),
-            F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
-            is_root.alias("rooted"),
-        )
+    # `top` is the highest node reached so far, `depth` steps up, and `ancestor` is its parent.
+    climbing = nodes.select(
+        F.col(node).alias("node"),
+        F.col(node).alias("top"),
+        F.lit(0).cast("bigint").alias("depth"),
+        F.col(parent).alias("ancestor"),
     )
-    finished = [state.where("rooted")]
-    climbing = state.where(~F.col("rooted"))
-    before, remaining = None, climbing.count()
-    # While any node is short of a root that it has, every pass brings at least one to its root.
-    while remaining not in (0, before):
-        above = stack([*finished, climbing]).toDF("ancestor", "next", "further", "arrives")
-        state = materialize(
-            lookup(climbing, above, "ancestor", "inner").select(
-                "node",
-                F.col("next").alias("ancestor"),
-                (F.col("depth") + F.col("further")).alias("depth"),
-                F.col("arrives").alias("rooted"),
-            )
+    unfinished = F.isnotnull("ancestor")
+    finished, before = [], None
+    while True:
+        above = stack([*finished, climbing]).toDF("ancestor", "its_top", "its_depth", "next")
+        advanced = lookup(climbing, above, "ancestor").select(
+            "node",
+            F.coalesce("its_top", "top").alias("top"),
+            (F.col("depth") + F.zeroifnull(F.col("its_depth") + 1)).alias("depth"),
+            F.col("next").alias("ancestor"),
         )
-        finished.append(state.where("rooted"))
-        climbing = state.where(~F.col("rooted"))
-        before, remaining = remaining, climbing.count()
+        state, (remaining,) = _save_pass(advanced, unfinished)
+        finished.append(state.where(~unfinished))
+        climbing = state.where(unfinished)
+        # While any node is short of a root that it has, every pass brings at least one there.
+        if remaining in (0, before):
+            break
+        before = remaining
 
     rooted = stack(finished).select(
-        "node", F.col("ancestor").alias("root"), F.col("depth").cast("int").alias("depth")
+        "node", F.col("top").alias("root"), F.col("depth").cast("int").alias("depth")
     )
     return stack([rooted, climbing.select("node")]).withColumnRenamed("node", node)
 
@@ -58,16 +56,19 @@ def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[
 
     The members of a loop are all below each other, so they share one total.
     """
-    links = materialize(_links(nodes, node, parent, measures))
+    links = materialize(
+        nodes.select(F.col(node).alias("node"), F.col(parent).alias("ancestor"), *measures)
+    )
     # After k passes a row covers the nodes fewer than 2^k steps below it, `least` names the least
     # of them, and `ancestor` lies 2^k steps above it.
     active = links.withColumns({"least": F.col("node"), "growing": F.lit(True)})
     finished, before = [], None
     while True:
-        state = materialize(_double(active, measures))
+        state, (growing, relabelled) = _save_pass(
+            _pass_upward(active, measures), F.col("growing"), F.col("relabelled")
+        )
         finished.append(state.where("finishes").select("node", *measures))
         active = state.where(F.col("growing") | F.isnotnull("ancestor"))
-        growing, relabelled = state.agg(F.count_if("growing"), F.count_if("relabelled")).first()
         # Only loop members have nodes below them at every distance.
         if growing == 0 or (growing == before and relabelled == 0):
             break
@@ -80,30 +81,28 @@ def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[
     return totals.withColumnRenamed("node", node)
 
 
-def _links(nodes: DataFrame, node: str, parent: str, measures: Sequence[str] = ()) -> DataFrame:
-    """`node`, its parent as `ancestor` if that is a known node, and the measures."""
-    known = nodes.select(F.col(node).alias(parent), F.col(node).alias("ancestor"))
-    return lookup(nodes, known, parent).select(F.col(node).alias("node"), "ancestor", *measures)
+def _save_pass(state: DataFrame, *conditions: Column) -> tuple[DataFrame, Row]:
+    """Write a pass, and count the written rows that meet each condition."""
+    saved = materialize(state)
+    return saved, saved.agg(*map(F.count_if, conditions)).first()
 
 
-def _double(active: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Pass every node's sums to its ancestor, and move on to the ancestor's ancestor."""
-    inflow = active.groupBy(F.col("ancestor").alias("node")).agg(
-        F.min("least").alias("least_below"),
-        *(F.sum(name).alias(f"{name}_below") for name in measures),
-    )
-    above = active.select(F.col("node").alias("ancestor"), F.col("ancestor").alias("next"))
-    receives = F.isnotnull("least_below")
+def _pass_upward(active: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add every node's sums to its ancestor's, and move on to the ancestor's ancestor."""
+    above = active.select("node", "node", "ancestor").toDF("ancestor", "found", "next")
+    is_own = F.col("step") == 0
+    receives = F.bool_or(~is_own)
     return (
         lookup(active, above, "ancestor")
-        .transform(lookup, inflow, "node")
-        .select(
-            "node",
-            F.col("next").alias("ancestor"),
-            *((F.col(name) + F.zeroifnull(f"{name}_below")).alias(name) for name in measures),
-            F.least("least", "least_below").alias("least"),
-            (F.col("least_below") < F.col("least")).alias("relabelled"),
-            (F.col("growing") & ~receives).alias("finishes"),
+        .select("*", F.posexplode(F.array("node", "found")).alias("step", "receiver"))
+        .where(F.isnotnull("receiver"))
+        .groupBy(F.col("receiver").alias("node"))
+        .agg(
+            F.max(F.when(is_own, F.col("next"))).alias("ancestor"),
+            *(F.sum(name).alias(name) for name in measures),
+            F.min("least").alias("least"),
+            (F.min("least") < F.min(F.when(is_own, F.col("least")))).alias("relabelled"),
+            (F.bool_or(is_own & F.col("growing")) & ~receives).alias("finishes"),
             receives.alias("growing"),
         )
     )

@@ -45,9 +45,12 @@ class Dataset:
 
     def deliver(self, warehouse: Warehouse) -> DataFrame:
         """Read the stored rows in order. Datasets built on them do not pay for this sort."""
-        rows = warehouse[self.name]
-        keys = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in self.order]
-        return rows.orderBy(*keys) if keys else rows
+        return in_order(warehouse[self.name], self.order)
+
+
+def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    keys = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in order]
+    return rows.orderBy(*keys) if keys else rows
 
 
 def in_build_order(datasets: Iterable[Dataset]) -> list[Dataset]:
@@ -82,16 +85,18 @@ def store(
     # A scratch warehouse starts empty and is not used again, so the files need not be listed.
     signatures = file_signatures(spark, source_dir, source_tables(datasets)) if output_dir else {}
     forced = {dataset.name for dataset in rebuild}
-    builds: dict[str, Future] = {}
+    builds: dict[str, Future[bool]] = {}
 
-    def build(dataset: Dataset) -> None:
-        for needed in dataset.upstream:
-            builds[needed.name].result()
+    def build(dataset: Dataset) -> bool:
+        """Wait for the inputs and store the dataset; false if one of them has failed."""
+        awaited = [builds[needed.name] for needed in dataset.upstream]
+        if any(done.exception() or not done.result() for done in awaited):
+            return False
         table = warehouse.table(dataset.name)
         fingerprint = _fingerprint(dataset, signatures, parameters)
         if dataset.name not in forced and table.notes().get("fingerprint") == fingerprint:
             log.info("%s is up to date", dataset.name)
-            return
+            return True
         inputs = [
             read_table(spark, source_dir, item) if isinstance(item, str) else warehouse[item.name]
             for item in dataset.inputs
@@ -99,6 +104,7 @@ def store(
         rows = dataset.build(*inputs, **{name: parameters[name] for name in dataset.parameters})
         table.replace(rows, {"fingerprint": fingerprint})
         log.info("stored %s", dataset.name)
+        return True
 
     with ThreadPoolExecutor(CONCURRENT_BUILDS) as pool:
         for dataset in sorted(in_build_order(datasets), key=_depth):

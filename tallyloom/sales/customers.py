@@ -22,7 +22,7 @@ def overview(
     account_cases: DataFrame,
     plan_figures: DataFrame,
     party_postings: DataFrame,
-    project_risk: DataFrame,
+    project_effort: DataFrame,
     as_of: date,
 ) -> DataFrame:
     """One row per real account with its figures from every system.
@@ -54,7 +54,7 @@ def overview(
         .agg(F.sum("signed_amount").alias("ledger_revenue"))
     )
     services = (
-        project_risk.where(F.col("customer_name") != NO_DATA)
+        project_effort.where(F.col("customer_name") != NO_DATA)
         .groupBy(match_key("customer_name").alias("name_key"))
         .agg(
             F.sum("total_hours").alias("service_hours"),

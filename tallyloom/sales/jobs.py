@@ -10,8 +10,8 @@ from tallyloom.finance.jobs import LEDGER
 from tallyloom.plans.datasets import Dataset, publish
 from tallyloom.sales import cases, customers, lines, performance, products
 from tallyloom.services.jobs import SERVICES
-from tallyloom.services.risk import project_risk
-from tallyloom.services.staging import valued_entries
+from tallyloom.services.risk import project_effort
+from tallyloom.services.staging import billing_entries
 from tallyloom.sources.extracts import read_table, read_tables
 
 DEALS = ("opportunities", "opportunity_lines")
@@ -71,7 +71,7 @@ def customer_overview(spark: SparkSession, source_dir: str, *, as_of: date = AS_
     return customers.overview(
         *read_tables(spark, source_dir, "opportunities", "account_cases", "plan_figures"),
         party_postings(*read_tables(spark, source_dir, *LEDGER), as_of),
-        project_risk(valued_entries(*read_tables(spark, source_dir, *SERVICES))),
+        project_effort(billing_entries(*read_tables(spark, source_dir, *SERVICES))),
         as_of,
     )
 

@@ -5,20 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.defaults import BOOKINGS_START
-from tallyloom.plans.datasets import Dataset, publish
+from tallyloom.plans.datasets import Dataset, in_order, publish
 from tallyloom.scorecard import bookings, figures, recurring, scoring
 from tallyloom.sources.extracts import read_table, read_tables
+from tallyloom.sources.scratch import cached
+from tallyloom.sources.tables import Warehouse
 
 _DEALS = ("opportunities", "opportunity_lines")
 _SOURCES = (*_DEALS, "plan_figures")
+_NEWEST_FIRST = ("-plan_month", "metric")
 
 
-def _scorecard_from_sources(*sources: DataFrame, bookings_start: date) -> DataFrame:
-    return scoring.scorecard(*scoring.source_figures(*sources, bookings_start))
+def _scorecard(*stored: DataFrame) -> DataFrame:
+    return scoring.scorecard(scoring.pair_figures(*stored))
 
 
-def _repeats_from_sources(*sources: DataFrame, bookings_start: date) -> DataFrame:
-    return scoring.repeated_metrics(*scoring.source_figures(*sources, bookings_start))
+def _repeats(*stored: DataFrame) -> DataFrame:
+    return scoring.repeated_metrics(scoring.pair_figures(*stored))
 
 
 BOOKINGS_ACTUALS = Dataset(
@@ -26,39 +29,19 @@ BOOKINGS_ACTUALS = Dataset(
     bookings.bookings_metrics,
     _DEALS,
     parameters=("bookings_start",),
-    order=("-plan_month", "metric"),
+    order=_NEWEST_FIRST,
 )
 SHEET_ACTUALS = Dataset(
-    "arr_operational_actuals",
-    figures.sheet_actuals,
-    ("plan_figures",),
-    order=("-plan_month", "metric"),
-)
-TARGETS = Dataset(
-    "plan_targets", figures.sheet_targets, ("plan_figures",), order=("-plan_month", "metric")
+    "arr_operational_actuals", figures.sheet_actuals, ("plan_figures",), order=_NEWEST_FIRST
 )
+TARGETS = Dataset("plan_targets", figures.sheet_targets, ("plan_figures",), order=_NEWEST_FIRST)
 _FIGURES = (BOOKINGS_ACTUALS, SHEET_ACTUALS, TARGETS)
 SCORECARD = Dataset(
     "plan_scorecard",
-    scoring.scorecard,
+    _scorecard,
     _FIGURES,
-    order=("-plan_month", "metric"),
-    reports=(Dataset("plan_scorecard_repeats", scoring.repeated_metrics, _FIGURES),),
-)
-CONSOLIDATED_SCORECARD = Dataset(
-    "plan_scorecard_consolidated",
-    _scorecard_from_sources,
-    _SOURCES,
-    parameters=("bookings_start",),
-    order=("-plan_month", "metric"),
-    reports=(
-        Dataset(
-            "plan_scorecard_consolidated_repeats",
-            _repeats_from_sources,
-            _SOURCES,
-            parameters=("bookings_start",),
-        ),
-    ),
+    order=_NEWEST_FIRST,
+    reports=(Dataset("plan_scorecard_repeats", _repeats, _FIGURES),),
 )
 
 
@@ -147,16 +130,21 @@ def plan_scorecard_consolidated(
 
     Repeated metrics are listed in `plan_scorecard_consolidated_repeats`.
     """
-    return publish(
-        spark, CONSOLIDATED_SCORECARD, source_dir, output_dir, bookings_start=bookings_start
-    )
+    warehouse = Warehouse(spark, output_dir)
+    paired = scoring.pair_figures(*_figures(spark, source_dir, bookings_start))
+    with cached(paired):
+        repeats = scoring.repeated_metrics(paired)
+        warehouse.table("plan_scorecard_consolidated_repeats").replace(repeats)
+        stored = warehouse.table("plan_scorecard_consolidated").replace(scoring.scorecard(paired))
+    return in_order(stored, _NEWEST_FIRST)
 
 
 def scorecard_status_runs(
     spark: SparkSession, source_dir: str, *, bookings_start: date = BOOKINGS_START
 ) -> DataFrame:
     """Every spell in which a metric kept one status color."""
-    return scoring.status_runs(scoring.scorecard(*_figures(spark, source_dir, bookings_start)))
+    paired = scoring.pair_figures(*_figures(spark, source_dir, bookings_start))
+    return scoring.status_runs(scoring.scorecard(paired))
 
 
 def scorecard_zscores(

@@ -49,6 +49,9 @@ CUSTOMER_LABELS = (
 )
 CUSTOMER_ATTRIBUTES = (*CUSTOMER_LABELS, "customer_go_live_date")
 
+# The columns in which NO_DATA stands for null.
+LABELS = (*PROJECT_LABELS, "project_track_status", *WORK_ITEM_LABELS, *PEOPLE, *CUSTOMER_LABELS)
+
 ENTRY_MONEY = ("billing_rate_value", "cost_value", "price_value")
 ENTRY_FACTS = (
     "external_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import sum_or_zero
-from tallyloom.operators.reshape import stack
+from tallyloom.operators.reshape import stack, with_anchor_row
 from tallyloom.services.records import directory_entries, project_items
 
 # The kind of record that each column of each table has to name.
@@ -55,8 +55,6 @@ def broken_keys(timesheets: DataFrame, work_items: DataFrame, directory: DataFra
 
 def _mentions(rows: DataFrame, table: str) -> DataFrame:
     checks = FOREIGN_KEYS[table]
-    # One weightless row keeps the checks of an empty table in the report.
-    anchor = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
     mentions = [
         F.struct(
             F.lit(table).alias("table_name"),
@@ -66,7 +64,7 @@ def _mentions(rows: DataFrame, table: str) -> DataFrame:
         )
         for column, kind in checks.items()
     ]
-    weighted = stack([rows.select(*checks, F.lit(1).alias("rows")), anchor])
+    weighted = with_anchor_row(rows.select(*checks), "rows")
     return weighted.select("rows", F.inline(F.array(*mentions)))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.defaults import AS_OF
 from tallyloom.plans.datasets import Dataset, publish
-from tallyloom.services import columns, integrity, records, risk, staging, star, workload
+from tallyloom.services import integrity, records, risk, staging, star, workload
 from tallyloom.sources.extracts import read_table, read_tables
 
 SERVICES = ("timesheets", "work_items", "service_directory")
@@ -40,14 +40,7 @@ def timesheet_resolved(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def timesheet_valued(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each time entry's values in one currency, with its share of the project totals."""
-    return staging.valued_entries(*read_tables(spark, source_dir, *SERVICES)).select(
-        "timesheet_id",
-        "work_item_id",
-        "project_id",
-        *columns.ENTRY_MONEY,
-        "work_item_actual_cost",
-        *columns.AMORTIZED,
-    )
+    return staging.valued_entries(*read_tables(spark, source_dir, *SERVICES))
 
 
 def stg_timesheet(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -144,14 +137,15 @@ def services_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def staff_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each person's monthly hours, billable share and margin."""
     timesheets, work_items, directory = read_tables(spark, source_dir, *SERVICES)
-    named = records.with_user(timesheets, directory, "reported_by_id", "reported_by_name")
-    return workload.utilization(staging.valued_entries(named, work_items, directory))
+    billing = staging.billing_entries(timesheets, work_items, directory)
+    named = records.with_user(billing, directory, "reported_by_id", "reported_by_name")
+    return workload.utilization(named)
 
 
 def unbilled_work_aging(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The value of work not yet charged, per customer and age band."""
-    valued = staging.valued_entries(*read_tables(spark, source_dir, *SERVICES))
-    return workload.unbilled_by_age(valued, as_of)
+    billing = staging.billing_entries(*read_tables(spark, source_dir, *SERVICES))
+    return workload.unbilled_by_age(billing, as_of)
 
 
 def project_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,5 +156,5 @@ def project_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
 def project_tree_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours, revenue and unbilled value rolled up through all levels of sub-projects."""
     timesheets, work_items, directory = read_tables(spark, source_dir, *SERVICES)
-    valued = staging.valued_entries(timesheets, work_items, directory)
-    return risk.tree_risk(work_items, risk.project_risk(valued))
+    effort = risk.project_effort(staging.billing_entries(timesheets, work_items, directory))
+    return risk.tree_risk(work_items, directory, effort)

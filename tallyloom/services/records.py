@@ -96,21 +96,33 @@ def project_customers(work_items: DataFrame, directory: DataFrame) -> DataFrame:
     return lookup(named, customers, "entry_id")
 
 
-def project_details(work_items: DataFrame, directory: DataFrame) -> DataFrame:
-    """Each project's attributes, customer and totals, the totals in company currency."""
+def with_project_figures(projects: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add `revenue`, `actual_cost` and `hourly_rate` in company currency.
+
+    Reports convert a project's cost at the rate of the currency in which it was sold.
+    """
+    sold = {"revenue": "services_net_value", "actual_cost": "actual_cost_value"}
+    converted = in_company_currency(projects, directory, "services_net_currency", sold)
+    rate = {"hourly_rate": "hourly_rate_value"}
+    return in_company_currency(converted, directory, "hourly_rate_currency", rate)
+
+
+def with_item_cost(work_items: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add `work_item_actual_cost` in company currency."""
+    cost = {"work_item_actual_cost": "actual_cost_value"}
+    return in_company_currency(work_items, directory, "actual_cost_currency", cost)
+
+
+def project_details(projects: DataFrame, work_items: DataFrame, directory: DataFrame) -> DataFrame:
+    """The staged attributes and totals of `project_customers` rows."""
     parents = project_items(work_items).select(
         F.col("project_id").alias("parent_project_id"),
         F.col("item_name").alias("parent_project_name"),
     )
-    # A project's cost is reported in the currency in which its services were sold.
-    in_sales_currency = {"revenue": "services_net_value", "actual_cost": "actual_cost_value"}
-    hourly_rate = {"hourly_rate": "hourly_rate_value"}
     return (
-        project_customers(work_items, directory)
-        .transform(with_user, directory, "owner_id", "customer_owner_name")
+        projects.transform(with_user, directory, "owner_id", "customer_owner_name")
         .transform(lookup, parents, "parent_project_id")
-        .transform(in_company_currency, directory, "services_net_currency", in_sales_currency)
-        .transform(in_company_currency, directory, "hourly_rate_currency", hourly_rate)
+        .transform(with_project_figures, directory)
         .select(
             "project_id",
             "sysid",
@@ -146,10 +158,9 @@ def project_details(work_items: DataFrame, directory: DataFrame) -> DataFrame:
 
 def work_item_details(work_items: DataFrame, directory: DataFrame) -> DataFrame:
     """Each work item's project, attributes, manager and cost in company currency."""
-    cost = {"work_item_actual_cost": "actual_cost_value"}
     return (
         work_items.transform(with_user, directory, "manager_id", "work_item_manager_name")
-        .transform(in_company_currency, directory, "actual_cost_currency", cost)
+        .transform(with_item_cost, directory)
         .select(
             "work_item_id",
             "project_id",

@@ -1,18 +1,15 @@
 """Staging time entries: resolved, de-duplicated, in one currency and with additive totals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.dedup import keep_greatest
 from tallyloom.operators.joins import lookup
-from tallyloom.services import columns
-from tallyloom.services.records import (
-    in_company_currency,
-    project_customers,
-    project_details,
-    with_user,
-    work_item_details,
-)
+from tallyloom.services import columns, records
+
+_ENTRY_IDS = ("timesheet_id", "work_item_id", "project_id", "loaded_at")
 
 
 def locate(timesheets: DataFrame, items: DataFrame) -> DataFrame:
@@ -35,57 +32,81 @@ def resolved_entries(
     timesheets: DataFrame, work_items: DataFrame, directory: DataFrame
 ) -> DataFrame:
     """The ids of each kept entry, when it was loaded, and how many entries its project has."""
+    projects = records.project_customers(work_items, directory)
     items = work_items.select("work_item_id", "project_id")
-    projects = project_customers(work_items, directory)
-    entries = timesheets.select("timesheet_id", "work_item_id", "project_id", "loaded_at")
-    kept = _one_per_work_item(locate(entries, items), projects)
+    kept = _one_per_work_item(timesheets.select(*_ENTRY_IDS), items, projects)
     owners = projects.select("project_id", "customer_id", "link_entity_id")
     return _with_project(kept, owners).select(*columns.IDS, "loaded_at", "project_rows")
 
 
 def valued_entries(timesheets: DataFrame, work_items: DataFrame, directory: DataFrame) -> DataFrame:
-    """The kept entries with all staged columns except those about the entry's own three users.
+    """Each kept entry's values in company currency, and its shares of the project totals."""
+    items = records.with_item_cost(work_items, directory)
+    projects = records.with_project_figures(records.project_items(work_items), directory)
+    kept = _one_per_work_item(
+        timesheets.select(*_ENTRY_IDS, "billing_rate_currency", *columns.ENTRY_MONEY),
+        items.select("work_item_id", "project_id", "work_item_actual_cost"),
+        records.project_customers(work_items, directory),
+    )
+    shared = _with_shares(kept, projects.select("project_id", *columns.PROJECT_FIGURES))
+    return _converted(shared, directory).select(
+        "timesheet_id",
+        "work_item_id",
+        "project_id",
+        *columns.ENTRY_MONEY,
+        "work_item_actual_cost",
+        *columns.AMORTIZED,
+    )
+
+
+def billing_entries(
+    timesheets: DataFrame, work_items: DataFrame, directory: DataFrame
+) -> DataFrame:
+    """The staged entries' hours, money, billing flags and customer, and `reported_by_id`.
 
-    Reports that do not name those users start here and spare three joins.
+    Reports that need no more than this start here, at three narrow shuffles instead of seven.
     """
-    located = locate(timesheets, work_item_details(work_items, directory))
-    kept = _one_per_work_item(located, project_customers(work_items, directory))
-    money = {name: name for name in columns.ENTRY_MONEY}
-    derived = {
-        "implementation_type": F.coalesce("implementation_type", "project_implementation_type"),
-        # The services system has managers of work items only.
-        "project_manager_name": F.col("work_item_manager_name"),
-        **{
-            share: F.col(figure) / F.col("project_rows")
-            for figure, share in zip(columns.PROJECT_FIGURES, columns.AMORTIZED, strict=True)
-        },
-    }
-    labels = [
-        *columns.PROJECT_LABELS,
-        *columns.WORK_ITEM_LABELS,
-        *columns.CUSTOMER_LABELS,
-        "project_track_status",
-        "project_manager_name",
-        "work_item_manager_name",
-    ]
-    return (
-        _with_project(kept, project_details(work_items, directory))
-        .transform(in_company_currency, directory, "billing_rate_currency", money)
-        .withColumns(derived)
-        .fillna(columns.NO_DATA, labels)
+    entries = timesheets.select(
+        *_ENTRY_IDS,
+        "reported_by_id",
+        "created_on",
+        "duration_value",
+        "charged",
+        "billing_rate_currency",
+        *columns.ENTRY_MONEY,
     )
+    kept = _one_per_work_item(
+        entries,
+        work_items.select("work_item_id", "project_id", "billable"),
+        records.project_customers(work_items, directory),
+        carry=["customer_id", "customer_name"],
+    )
+    return _converted(kept, directory).fillna(columns.NO_DATA, ["billable", "customer_name"])
 
 
 def staged_entries(timesheets: DataFrame, work_items: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per entry and work item, with everything that services reports need."""
     # The users are joined first, while the rows are still narrow.
     named = (
-        timesheets.transform(with_user, directory, "reported_by_id", "reported_by_name")
-        .transform(with_user, directory, "created_by_id", "created_by_name", "user_region")
-        .transform(with_user, directory, "approved_by_id", "approved_by_name")
+        timesheets.transform(records.with_user, directory, "reported_by_id", "reported_by_name")
+        .transform(records.with_user, directory, "created_by_id", "created_by_name", "user_region")
+        .transform(records.with_user, directory, "approved_by_id", "approved_by_name")
+    )
+    projects = records.project_customers(work_items, directory)
+    kept = _one_per_work_item(named, records.work_item_details(work_items, directory), projects)
+    derived = {
+        "implementation_type": F.coalesce("implementation_type", "project_implementation_type"),
+        # Reports name the manager of the work item as the project's.
+        "project_manager_name": F.col("work_item_manager_name"),
+    }
+    unknown = dict.fromkeys(columns.LABELS, columns.NO_DATA) | {"user_region": columns.NO_REGION}
+    return (
+        _with_shares(kept, records.project_details(projects, work_items, directory))
+        .transform(_converted, directory)
+        .withColumns(derived)
+        .fillna(unknown)
+        .select(*columns.STAGED)
     )
-    unknown = dict.fromkeys(columns.PEOPLE, columns.NO_DATA) | {"user_region": columns.NO_REGION}
-    return valued_entries(named, work_items, directory).fillna(unknown).select(*columns.STAGED)
 
 
 def flat_report(timesheets: DataFrame, work_items: DataFrame, directory: DataFrame) -> DataFrame:
@@ -93,14 +114,17 @@ def flat_report(timesheets: DataFrame, work_items: DataFrame, directory: DataFra
     return staged_entries(timesheets, work_items, directory).drop(*columns.NOT_IN_FLAT_REPORT)
 
 
-def _one_per_work_item(located: DataFrame, projects: DataFrame) -> DataFrame:
+def _one_per_work_item(
+    timesheets: DataFrame, items: DataFrame, projects: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """Keep one delivery of each entry and work item, among those with a known project.
 
     A delivery for a customer that has gone live is preferred, then the greatest project id, then
-    the latest load.
+    the latest load. The result has the columns of entry and item, and the project's in `carry`.
     """
-    known = projects.select("project_id", F.isnotnull("customer_go_live_date").alias("is_live"))
-    candidates = lookup(located, known, "project_id", "inner")
+    is_live = F.isnotnull("customer_go_live_date").alias("is_live")
+    known = projects.select("project_id", is_live, *carry)
+    candidates = lookup(locate(timesheets, items), known, "project_id", "inner")
     return keep_greatest(
         candidates, ["timesheet_id", "work_item_id"], ["is_live", "project_id", "loaded_at"]
     )
@@ -110,3 +134,16 @@ def _with_project(kept: DataFrame, projects: DataFrame) -> DataFrame:
     """Join `projects` and the number of entries of each, `project_rows`, in one lookup."""
     sizes = kept.groupBy("project_id").agg(F.count("*").alias("project_rows"))
     return lookup(kept, sizes.join(projects, "project_id", "left"), "project_id")
+
+
+def _with_shares(kept: DataFrame, projects: DataFrame) -> DataFrame:
+    """`_with_project`, and each entry's even share of the project figures."""
+    shares = zip(columns.AMORTIZED, columns.PROJECT_FIGURES, strict=True)
+    return _with_project(kept, projects).withColumns(
+        {share: F.col(figure) / F.col("project_rows") for share, figure in shares}
+    )
+
+
+def _converted(entries: DataFrame, directory: DataFrame) -> DataFrame:
+    money = {name: name for name in columns.ENTRY_MONEY}
+    return records.in_company_currency(entries, directory, "billing_rate_currency", money)

@@ -10,8 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column triples the time to declare a wide plan.
+    # Recording the Python call site of every column slows down declaring wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh runs several hundred generated classes; by default only a hundred stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

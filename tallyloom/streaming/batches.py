@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.reshape import no_rows
+from tallyloom.sources.scratch import cached
 from tallyloom.sources.tables import PartitionedTable, Table
 
 BATCH_ID = "batch_id"
@@ -58,8 +59,7 @@ def add_to_totals(
     if _holds(totals, batch_id):
         return
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in changes.dtypes if name not in keys]
-    changes = changes.persist()
-    try:
+    with cached(changes):
         touched = totals.partitions_of(changes)
         stored = totals.read_or_empty(changes).where(totals.in_partitions(touched))
         merged = stored.select(changes.columns).union(changes).groupBy(*keys).agg(*sums)
@@ -67,8 +67,6 @@ def add_to_totals(
         totals.replace_partitions(
             current.hint("rebalance", totals.column), touched, {BATCH_ID: batch_id}
         )
-    finally:
-        changes.unpersist()
 
 
 def _holds(table: Table, batch_id: int) -> bool:
