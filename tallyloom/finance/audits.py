@@ -117,3 +117,32 @@ def restatements(ledger_lines: DataFrame, account_map: DataFrame) -> DataFrame:
         "change_amount",
         F.sum("change_amount").over(history).cast(MONEY).alias("reported_amount"),
     )
+
+
+def repeated_postings(ledger_lines: DataFrame) -> DataFrame:
+    """Postings with a date and an amount that agree in everything but line id and load.
+
+    The statements count each of them. `kind` tells a line that was exported again from a bill
+    that was entered under several ids, and `excess_amount` is the amount of all but one.
+    """
+    posting = [
+        "subsidiary",
+        "counterparty",
+        "post_date",
+        "account_label",
+        "department_path",
+        "amount",
+    ]
+    first_id, last_id, lines = F.min("line_id"), F.max("line_id"), F.count("*")
+    return (
+        ledger_lines.where(F.isnotnull("post_date") & (F.col("amount") != 0))
+        .groupBy(*posting)
+        .agg(
+            F.when(first_id == last_id, "exported_again").otherwise("entered_again").alias("kind"),
+            first_id.alias("first_line_id"),
+            last_id.alias("last_line_id"),
+            lines.alias("lines"),
+            ((lines - 1) * F.col("amount")).cast(MONEY).alias("excess_amount"),
+        )
+        .where(F.col("lines") > 1)
+    )

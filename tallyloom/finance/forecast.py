@@ -22,16 +22,17 @@ BASELINE_MONTHS = 3
 SEASONAL_HISTORY_MONTHS = 18
 
 
-def backtest(
+def predict(
     amounts: DataFrame, keys: Sequence[str], months: Sequence[date], horizon: int
 ) -> DataFrame:
-    """Forecast the last `horizon` of `months` from the earlier ones, beside what was posted.
+    """Forecast the last `horizon` of the consecutive `months` from the earlier ones.
 
-    `amounts` must have an `amount` for every series and every `post_month` in `months`.
+    `amounts` must have an `amount` for every series in each of those earlier months. Where it
+    goes on into the forecast months, that is shown as `actual_amount` and not learned from.
     """
     known = len(months) - horizon
     if horizon < 1 or known < BASELINE_MONTHS:
-        raise ValueError(f"{len(months)} closed months do not allow a {horizon}-month forecast")
+        raise ValueError(f"cannot forecast {horizon} months from {max(known, 0)} months of history")
 
     in_order = F.sort_array(F.collect_list(F.struct("post_month", "amount")))
     series = amounts.groupBy(*keys).agg(in_order["amount"].alias("amounts"))
@@ -44,7 +45,7 @@ def backtest(
     return series.select("*", ahead).select(
         *keys,
         "post_month",
-        F.col("amounts")[known + F.col("step")].alias("actual_amount"),
+        F.get("amounts", known + F.col("step")).alias("actual_amount"),
         (recent.cast("double") / BASELINE_MONTHS).alias("baseline_amount"),
         F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("forecast_amount"),
     )

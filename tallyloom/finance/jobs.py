@@ -15,7 +15,7 @@ from tallyloom.finance import (
     forecast,
     statements,
 )
-from tallyloom.functions.periods import last_closed_month
+from tallyloom.functions.periods import end_of_month, last_closed_month, month_ends
 from tallyloom.plans.datasets import Dataset, publish
 from tallyloom.sources.extracts import read_table, read_tables
 from tallyloom.sources.scratch import materialize
@@ -199,6 +199,11 @@ def late_posting_restatements(spark: SparkSession, source_dir: str) -> DataFrame
     return audits.restatements(*read_tables(spark, source_dir, *LEDGER))
 
 
+def duplicate_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings that the ledger holds more than once, with the amount that they overstate."""
+    return audits.repeated_postings(read_table(spark, source_dir, "ledger_lines"))
+
+
 def approx_posting_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimates of the typical and the unusually large posting per account and year."""
     return estimates.posting_quantiles(*read_tables(spark, source_dir, *LEDGER))
@@ -229,10 +234,25 @@ def income_statement_forecast(
     months = statements.closed_months(as_of, first_month)
     warehouse = Warehouse(spark, output_dir)
     forecasts = warehouse.table("income_statement_forecast").replace(
-        forecast.backtest(amounts, _ACCOUNT_GROUP, months, horizon)
+        forecast.predict(amounts, _ACCOUNT_GROUP, months, horizon)
     )
     error = warehouse.table("income_statement_forecast_error").replace(
         forecast.backtest_error(forecasts)
     )
     log.info("forecast quality: %s", error.first().asDict())
     return forecasts
+
+
+def income_statement_outlook(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    as_of: date = AS_OF,
+    first_month: date = FIRST_MONTH,
+    horizon: int = 6,
+) -> DataFrame:
+    """Forecast each account group from the open month on, learning from all closed months."""
+    sources = read_tables(spark, source_dir, *LEDGER)
+    amounts = statements.dense_amounts(*sources, _ACCOUNT_GROUP, as_of, first_month)
+    months = month_ends(first_month, end_of_month(as_of, horizon - 1))
+    return forecast.predict(amounts, _ACCOUNT_GROUP, months, horizon).drop("actual_amount")

@@ -1,7 +1,7 @@
 """Loading CSV exports into stored tables."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def load_ledger_exports(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    years: Iterable[int] | None = None,
+    years: Sequence[int] | None = None,
 ) -> DataFrame:
     """Load yearly CSV exports of the ledger, setting lines without date or amount aside.
 
@@ -86,7 +86,7 @@ def load_statement_csv(
 
 
 def _yearly_exports(
-    spark: SparkSession, source_dir: str, years: Iterable[int] | None
+    spark: SparkSession, source_dir: str, years: Sequence[int] | None
 ) -> dict[int, DataFrame]:
     if years is None:
         names = Folder(spark, source_dir).names(EXPORT_PREFIX + "[0-9]" * 4)

@@ -53,22 +53,31 @@ def actuals_statement(ledger_lines: DataFrame, account_map: DataFrame, as_of: da
         "raw_month",
         *ATTRIBUTES,
         "amount",
-        *_comparatives(["fiscal_year", "raw_month", *_DETAIL]),
+        *_comparatives(ACCOUNT, ["fiscal_year", "raw_month", *_DETAIL]),
     )
 
 
 def dense_statement(
-    ledger_lines: DataFrame, account_map: DataFrame, as_of: date, first_month: date
+    ledger_lines: DataFrame,
+    account_map: DataFrame,
+    as_of: date,
+    first_month: date,
+    *,
+    keep_incomplete: bool = False,
+    by_calendar: bool = False,
 ) -> DataFrame:
     """The statement with every attribute combination in every closed month, zero-filled.
 
-    A combination that lacks one of `REQUIRED_ATTRIBUTES` is listed with zeros only;
-    `audits.reconcile_statement` shows the money that this leaves out.
+    As published, a combination that lacks one of `REQUIRED_ATTRIBUTES` shows only zeros, and
+    comparatives count the rows of an account, of which a month may have several.
+    `keep_incomplete` shows those amounts, and `by_calendar` compares each combination with its
+    own earlier months.
     """
     monthly = _monthly(ledger_lines, account_map, ATTRIBUTES, as_of)
-    reportable = monthly.withColumn("amount", F.when(is_complete(), F.col("amount")))
+    if not keep_incomplete:
+        monthly = monthly.withColumn("amount", F.when(is_complete(), F.col("amount")))
     # Filling and comparing share this partitioning, so only the unfilled rows are shuffled.
-    by_account = reportable.repartition(*ACCOUNT)
+    by_account = monthly.repartition(*ACCOUNT)
     filled = fill_months(by_account, ATTRIBUTES, "post_month", closed_months(as_of, first_month))
     year = fiscal_year("post_month")
     return filled.select(
@@ -77,7 +86,7 @@ def dense_statement(
         "post_month",
         *ATTRIBUTES,
         "amount",
-        *_comparatives(_DETAIL),
+        *_comparatives(ATTRIBUTES if by_calendar else ACCOUNT, _DETAIL),
     )
 
 
@@ -101,7 +110,7 @@ def account_statement(
     Comparatives therefore follow the calendar, and unmapped postings keep their amounts.
     """
     amounts = dense_amounts(ledger_lines, account_map, ACCOUNT, as_of, first_month)
-    return amounts.select("*", *_comparatives([]))
+    return amounts.select("*", *_comparatives(ACCOUNT))
 
 
 def profit_and_loss(
@@ -159,12 +168,12 @@ def _fiscal_bounds(year: Column) -> list[Column]:
     ]
 
 
-def _comparatives(tie_break: Sequence[str]) -> list[Column]:
-    """Earlier amounts of the same account, counted in rows.
+def _comparatives(keys: Sequence[str], tie_break: Sequence[str] = ()) -> list[Column]:
+    """Earlier amounts of the same series, counted in rows.
 
-    Rows are months only where an account has exactly one row in each month.
+    Rows are months only where a series has exactly one row in each month.
     """
-    series = Window.partitionBy(*ACCOUNT).orderBy("post_month", *tie_break)
+    series = Window.partitionBy(*keys).orderBy("post_month", *tie_break)
     return [
         F.lag("amount", 1).over(series).alias("prior_month_amount"),
         mean_over("amount", series.rowsBetween(-3, -1)).alias("trailing_3_avg"),

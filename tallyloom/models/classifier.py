@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import ratio, sum_or_zero
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.tables import Warehouse
+from tallyloom.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ class Classifier:
     numbers: Callable[[], dict[str, Column]]
 
     def train(self, examples: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Fit on the "train" rows, store the model with its held-out quality, and score all rows.
+        """Fit on the "train" rows, and store the model, its held-out quality and all scores.
 
         Unless the training rows show both outcomes there is no model, and every score is 0.5.
         """
@@ -58,14 +58,15 @@ class Classifier:
             model.save(path)
 
         scored = self._apply(model, rows).select(self.key, "split", self.label, self.probability)
+        scored = warehouse.table(self.name).replace(scored)
         held_out = quality(scored.where(F.col("split") == "test"), self.label, self.probability)
-        report = warehouse.table(self.name).replace(held_out, {"model": path})
+        report = self._quality_table(warehouse).replace(held_out, {"model": path})
         log.info("held-out quality of %s: %s", self.name, report.first().asDict())
         return scored
 
     def score(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         """The key and probability of new rows, from the model last stored by `train`."""
-        table = warehouse.table(self.name)
+        table = self._quality_table(warehouse)
         if not table.exists():
             raise FileNotFoundError(f"{self.name} has not been trained in {warehouse.folder}")
         path = table.notes()["model"]
@@ -73,6 +74,10 @@ class Classifier:
         scored = self._apply(model, self._with_features(rows, self.key))
         return scored.select(self.key, self.probability)
 
+    def _quality_table(self, warehouse: Warehouse) -> Table:
+        """Its commit names the model that it measured, which makes that model the current one."""
+        return warehouse.table(f"{self.name}_quality")
+
     def _with_features(self, rows: DataFrame, *keep: str) -> DataFrame:
         """A missing number is 0 plus a token of its own, so the fit learns what it stands for."""
         numbers = {name: _finite(value) for name, value in self.numbers().items()}

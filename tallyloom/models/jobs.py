@@ -1,4 +1,4 @@
-"""Jobs that fit a model, store it with its held-out quality, and return every row's score."""
+"""Jobs that fit a model and publish its scores, with its held-out quality in `<job>_quality`."""
 
 from datetime import date
 

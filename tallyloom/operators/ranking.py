@@ -5,13 +5,15 @@ rows. Each slice is a window of its own and starts from the total of the slices
 cuts come from a sample, which decides only how the work is divided, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField
 
 from tallyloom.operators.joins import lookup
+from tallyloom.sources.scratch import materialize
 
 # A group is left whole up to about this many rows.
 SLICE_ROWS = 100_000
@@ -24,59 +26,45 @@ SAMPLES_PER_SLICE = 16
 
 def number_rows(
     rows: DataFrame,
-    group: Sequence[str],
+    groups: Mapping[str, Sequence[str]],
     order: Sequence[str],
-    name: str,
     *,
     row_bound: int | None = None,
 ) -> DataFrame:
-    """Count from 1 within each group, ascending with nulls first; null keys group together."""
-    return running_total(rows, group, order, F.lit(1), name, row_bound=row_bound)
+    """Add a column per entry of `groups` that counts from 1 within the entry's key columns.
 
+    Rows are counted ascending by `order` with nulls first, and null keys group together.
+    """
+    return running_totals(rows, groups, order, F.lit(1), row_bound=row_bound)
 
-def running_total(
+
+def running_totals(
     rows: DataFrame,
-    group: Sequence[str],
+    groups: Mapping[str, Sequence[str]],
     order: Sequence[str],
     weight: Column,
-    name: str,
     *,
     row_bound: int | None = None,
 ) -> DataFrame:
-    """Add up a non-null `weight` within each group, through the current row.
+    """Like `number_rows`, but adding up a non-null `weight` through the current row.
 
-    `row_bound` is a known upper bound on the number of rows; without it they are counted.
+    A `row_bound` on the number of rows, if one is known, spares small inputs the search for cuts.
     """
-
-    def so_far(*keys: str) -> Column:
-        ordered = Window.partitionBy(*keys).orderBy(*order)
-        return F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-
-    keys = rows.select(*group, *order)
-    cuts = _choose_cuts(keys, group, order, keys.count() if row_bound is None else row_bound)
-    if not cuts:
-        return rows.withColumn(name, so_far(*group))
-
-    group_schema = keys.select(*group).schema
-    cut_groups = dict.fromkeys(cut[: len(group)] for cut in cuts)
-    is_cut = F.struct(*group).isin(*(_literal(values, group_schema) for values in cut_groups))
-    position = _cuts_before(F.struct(*group, *order), [_literal(cut, keys.schema) for cut in cuts])
-
-    # Each cut adds at most two slices, so this frame has at most 2 * MAX_SLICES rows.
-    earlier = Window.partitionBy(*group).orderBy("_slice")
-    offsets = (
-        rows.where(is_cut)
-        .groupBy(*group, position.alias("_slice"))
-        .agg(F.sum(weight).alias("_size"))
-        .select(*group, "_slice", (F.sum("_size").over(earlier) - F.col("_size")).alias("_offset"))
-    )
-    sliced = rows.withColumn("_slice", F.when(is_cut, position))
-    partial = sliced.withColumn(name, so_far(*group, "_slice"))
-    return (
-        lookup(partial, F.broadcast(offsets), [*group, "_slice"], nulls_match=True)
-        .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        .drop("_slice", "_offset")
-    )
+    rows = rows.withColumn("_weight", weight)
+    if row_bound is not None and row_bound <= SLICE_ROWS:
+        whole = {name: _so_far(group, order) for name, group in groups.items()}
+        return rows.withColumns(whole).drop("_weight")
+
+    # Cuts and offsets are taken from a narrow written copy, so that `rows` is computed only twice.
+    keys = materialize(rows.select(*dict.fromkeys(chain(*groups.values(), order)), "_weight"))
+    total = keys.count()
+    for name, group in groups.items():
+        cuts = _choose_cuts(keys, group, order, total)
+        if cuts:
+            rows = _add_in_slices(rows, keys, group, order, cuts, name)
+        else:
+            rows = rows.withColumn(name, _so_far(group, order))
+    return rows.drop("_weight")
 
 
 def exact_median(
@@ -88,8 +76,8 @@ def exact_median(
     """
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
     sizes = histogram.groupBy(*group).agg(F.sum("count").alias("_values"))
-    cumulative = running_total(
-        histogram, group, [value], F.col("count"), "_through", row_bound=row_bound
+    cumulative = running_totals(
+        histogram, {"_through": group}, [value], F.col("count"), row_bound=row_bound
     )
     touches_middle = F.col("_values").between(
         2 * (F.col("_through") - F.col("count")), 2 * F.col("_through")
@@ -102,14 +90,49 @@ def exact_median(
     )
 
 
+def _so_far(group: Sequence[str], order: Sequence[str]) -> Column:
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    return F.sum("_weight").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _add_in_slices(
+    rows: DataFrame,
+    keys: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    cuts: Sequence[Row],
+    name: str,
+) -> DataFrame:
+    fields = [keys.schema[column] for column in (*group, *order)]
+    cut_groups = dict.fromkeys(cut[: len(group)] for cut in cuts)
+    is_cut = F.struct(*group).isin(*(_literal(values, fields) for values in cut_groups))
+    position = _cuts_before(F.struct(*group, *order), [_literal(cut, fields) for cut in cuts])
+
+    # Each cut adds at most two slices, so this frame has at most 2 * MAX_SLICES rows.
+    offsets = (
+        keys.where(is_cut)
+        .groupBy(*group, position.alias("_slice"))
+        .agg(F.sum("_weight").alias("_weight"))
+        .withColumn("_offset", _so_far(group, ["_slice"]) - F.col("_weight"))
+        .drop("_weight")
+    )
+    return (
+        rows.withColumn("_slice", F.when(is_cut, position))
+        .withColumn(name, _so_far([*group, "_slice"], order))
+        .transform(lookup, F.broadcast(offsets), [*group, "_slice"], nulls_match=True)
+        .withColumn(name, F.col(name) + F.zeroifnull("_offset"))
+        .drop("_slice", "_offset")
+    )
+
+
 def _choose_cuts(
-    keys: DataFrame, group: Sequence[str], order: Sequence[str], row_bound: int
+    keys: DataFrame, group: Sequence[str], order: Sequence[str], total: int
 ) -> list[Row]:
     """The keys after which a slice ends, ascending; none if every group fits one slice."""
-    if row_bound <= SLICE_ROWS:
+    if total <= SLICE_ROWS:
         return []
-    slice_rows = max(SLICE_ROWS, row_bound / MAX_SLICES)
-    sample = keys.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+    slice_rows = max(SLICE_ROWS, total / MAX_SLICES)
+    sample = keys.select(*group, *order).sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return (
         sample.withColumn("_place", place)
@@ -121,9 +144,10 @@ def _choose_cuts(
     )
 
 
-def _literal(values: Sequence, schema: StructType) -> Column:
-    fields = zip(values, schema.fields, strict=True)
-    return F.struct(*(F.lit(value).cast(f.dataType).alias(f.name) for value, f in fields))
+def _literal(values: Sequence, fields: Sequence[StructField]) -> Column:
+    """A constant record of `values`, named and typed like the leading `fields`."""
+    typed = zip(values, fields, strict=False)
+    return F.struct(*(F.lit(value).cast(f.dataType).alias(f.name) for value, f in typed))
 
 
 def _cuts_before(key: Column, cuts: Sequence[Column]) -> Column:

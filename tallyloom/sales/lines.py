@@ -107,13 +107,15 @@ def spread_over_lines(
     )
 
     # The lines are numbered before the wide deal columns join them.
-    numbered = join_lines(deals.select(*_DEAL_KEY, "account_short_name"), lines)
-    all_lines = lines.count()
-    for name, group in [
-        ("opportunity_row_number", "opportunity_id"),
-        ("account_row_number", "account_short_name"),
-    ]:
-        numbered = number_rows(numbered, [group], ["line_item_id"], name, row_bound=all_lines)
+    numbered = number_rows(
+        join_lines(deals.select(*_DEAL_KEY, "account_short_name"), lines),
+        {
+            "opportunity_row_number": ["opportunity_id"],
+            "account_row_number": ["account_short_name"],
+        },
+        ["line_item_id"],
+        row_bound=lines.count(),
+    )
     return lookup(numbered.drop("account_short_name"), headers, _DEAL_KEY, "inner")
 
 

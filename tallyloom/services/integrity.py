@@ -1,14 +1,16 @@
-"""Counting the ids in the services sources that point nowhere.
-
-Staging hides them behind placeholders, nulls or dropped rows.
-"""
+"""What staging hides: dangling ids, hours counted twice, and costs at the wrong rate."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import sum_or_zero
 from tallyloom.operators.reshape import stack, with_anchor_row
-from tallyloom.services.records import directory_entries, project_items
+from tallyloom.services.records import (
+    directory_entries,
+    project_items,
+    with_item_cost,
+    with_project_figures,
+)
 
 # The kind of record that each column of each table has to name.
 FOREIGN_KEYS = {
@@ -53,6 +55,44 @@ def broken_keys(timesheets: DataFrame, work_items: DataFrame, directory: DataFra
     )
 
 
+def reassigned_entries(billing: DataFrame) -> DataFrame:
+    """The entries that staging keeps under several work items, because an edit moved them.
+
+    `excess_hours` are the hours of all kept versions but the one loaded last.
+    """
+    hours = F.zeroifnull("duration_value")
+    return (
+        billing.groupBy("timesheet_id")
+        .agg(
+            F.count("*").alias("staged_rows"),
+            F.sum(hours).alias("staged_hours"),
+            F.max_by(hours, "loaded_at").alias("latest_hours"),
+        )
+        .where(F.col("staged_rows") > 1)
+        .withColumn("excess_hours", F.col("staged_hours") - F.col("latest_hours"))
+    )
+
+
+def misconverted_costs(work_items: DataFrame, directory: DataFrame) -> DataFrame:
+    """The projects whose reported cost differs from their cost at its own currency's rate.
+
+    Reports convert a project's cost at the rate of the currency in which it was sold.
+    """
+    reported, corrected = F.col("actual_cost"), F.col("work_item_actual_cost")
+    return (
+        with_item_cost(with_project_figures(project_items(work_items), directory), directory)
+        .where(~reported.eqNullSafe(corrected))
+        .select(
+            "project_id",
+            "actual_cost_currency",
+            "services_net_currency",
+            reported.alias("reported_cost"),
+            corrected.alias("corrected_cost"),
+            (reported - corrected).alias("overstated_cost"),
+        )
+    )
+
+
 def _mentions(rows: DataFrame, table: str) -> DataFrame:
     checks = FOREIGN_KEYS[table]
     mentions = [

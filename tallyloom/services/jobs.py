@@ -134,6 +134,18 @@ def services_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.broken_keys(*read_tables(spark, source_dir, *SERVICES))
 
 
+def timesheet_reassignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries moved to another work item, whose hours the staged tables count more than once."""
+    billing = staging.billing_entries(*read_tables(spark, source_dir, *SERVICES))
+    return integrity.reassigned_entries(billing)
+
+
+def project_cost_currency_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Projects whose cost is reported at the rate of a currency other than its own."""
+    sources = read_tables(spark, source_dir, "work_items", "service_directory")
+    return integrity.misconverted_costs(*sources)
+
+
 def staff_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each person's monthly hours, billable share and margin."""
     timesheets, work_items, directory = read_tables(spark, source_dir, *SERVICES)

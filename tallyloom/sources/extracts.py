@@ -38,12 +38,20 @@ def stream_table(
     return reader.parquet(_path(source_dir, f"{{{table}}}"))
 
 
-def check_tables(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> None:
+def check_tables(
+    spark: SparkSession, source_dir: str, tables: Iterable[str], *, missing_ok: bool = False
+) -> None:
     """Raise one error that lists every missing table, missing column and wrong type.
 
     Without this check a column that an extract has lost would be read as all nulls.
     """
-    problems = [problem for table in tables for problem in _problems(spark, source_dir, table)]
+    problems = []
+    for table in tables:
+        try:
+            problems += _mismatches(table, spark.read.parquet(_path(source_dir, table)))
+        except AnalysisException as error:
+            if not missing_ok:
+                problems.append(f"{table} cannot be read ({error.getCondition()})")
     if problems:
         raise SourceError("; ".join(problems))
 
@@ -67,11 +75,8 @@ def _path(source_dir: str, table: str) -> str:
     return f"{source_dir}/{table}.parquet"
 
 
-def _problems(spark: SparkSession, source_dir: str, table: str) -> list[str]:
-    try:
-        found = dict(spark.read.parquet(_path(source_dir, table)).dtypes)
-    except AnalysisException as error:
-        return [f"{table} cannot be read ({error.getCondition()})"]
+def _mismatches(table: str, rows: DataFrame) -> list[str]:
+    found = dict(rows.dtypes)
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[table])}
     return [
         f"{table}.{name} should be {kind} but is {found.get(name, 'missing')}"
