@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyloom.finance import jobs as finance
-from tallyloom.finance.loads import load_ledger_exports, load_statement_csv
+from tallyloom.finance.loads import load_csv, load_ledger_exports, load_statement_csv
 from tallyloom.governance import jobs as governance
 from tallyloom.hiring import jobs as hiring
 from tallyloom.models import jobs as models
@@ -23,4 +23,4 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-} | {"load_ledger_exports": load_ledger_exports, "load_statement_csv": load_statement_csv}
+} | {job.__name__: job for job in (load_ledger_exports, load_statement_csv, load_csv)}

@@ -40,6 +40,7 @@ DENSE_STATEMENT = Dataset(
     LEDGER,
     parameters=("as_of", "first_month"),
     order=_NEWEST_FIRST,
+    partition_by="fiscal_year",
 )
 MONTHLY_BUDGET = Dataset(
     "budget_long",

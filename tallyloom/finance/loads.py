@@ -74,13 +74,25 @@ def loaded_ledger_lines(warehouse: Warehouse) -> DataFrame:
 def load_statement_csv(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the table `income_statement` with an exported dense statement, and return it.
+    """Replace the table `income_statement` with an exported dense statement, and return it."""
+    return load_csv(spark, source_dir, output_dir, table=STATEMENT_TABLE, schema=STATEMENT_SCHEMA)
 
-    The first rows of the export and of the table are logged, to be checked by eye.
+
+def load_csv(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str,
+    schema: str | None = None,
+) -> DataFrame:
+    """Replace a named table with headered CSV files, inferring types unless a schema is given.
+
+    The first rows of the files and of the table are logged, to be checked by eye.
     """
-    exported = read_csv(spark, source_dir, STATEMENT_SCHEMA)
+    exported = read_csv(spark, source_dir, schema)
     _preview("export", exported)
-    stored = Warehouse(spark, output_dir).table(STATEMENT_TABLE).replace(exported)
+    stored = Warehouse(spark, output_dir).table(table).replace(exported)
     _preview("table", stored)
     return stored
 

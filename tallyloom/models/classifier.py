@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.measures import ratio, sum_or_zero
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import Table, Warehouse
 
@@ -52,7 +52,7 @@ class Classifier:
             "target", F.col(self.label).cast("double")
         )
         model = path = None
-        if training.agg(F.min("target") < F.max("target")).first()[0]:
+        if _has_both_outcomes(training):
             model = self._pipeline().fit(training)
             path = warehouse.path(f"{self.name}/_models/{uuid4().hex}")
             model.save(path)
@@ -117,24 +117,24 @@ def magnitude(value: Column | str) -> Column:
 def quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """One row with the number of rows, the area under the ROC curve and the Brier score.
 
-    The rows are first counted per probability, of which `DECIMALS` allows about a million.
+    The area is null unless the rows show both outcomes.
     """
-    score, positives, negatives = F.col(probability), F.col("positives"), F.col("negatives")
-    histogram = scored.groupBy(probability).agg(
-        F.count_if(label).cast("double").alias("positives"),
-        F.count_if(~F.col(label)).cast("double").alias("negatives"),
+    rows = scored.withColumn("target", F.col(label).cast("double"))
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol=probability, labelCol="target", numBins=0
     )
-    outranked = F.sum(negatives).over(Window.orderBy(probability)) - negatives / 2
-    pairs = F.sum(positives) * F.sum(negatives)
-    squared_error = positives * (1 - score) ** 2 + negatives * score**2
-    rows = sum_or_zero(positives + negatives)
-    return histogram.withColumn("outranked", outranked).agg(
-        rows.cast("bigint").alias("test_rows"),
-        ratio(F.sum(positives * F.col("outranked")), pairs).alias("area_under_roc"),
-        ratio(F.sum(squared_error), rows).alias("brier_score"),
+    area = evaluator.evaluate(rows) if _has_both_outcomes(rows) else None
+    return rows.agg(
+        F.count("*").alias("test_rows"),
+        F.lit(area).cast("double").alias("area_under_roc"),
+        F.avg((F.col(probability) - F.col("target")) ** 2).alias("brier_score"),
     )
 
 
+def _has_both_outcomes(rows: DataFrame) -> bool:
+    return bool(rows.agg(F.min("target") < F.max("target")).first()[0])
+
+
 def _finite(value: Column) -> Column:
     """Null in place of NaN and infinities."""
     return F.when(F.abs(value) < float("inf"), value)

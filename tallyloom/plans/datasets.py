@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom import __version__
 from tallyloom.sources.extracts import file_signatures, read_table
-from tallyloom.sources.tables import Warehouse
+from tallyloom.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,8 @@ class Dataset:
 
     `build` takes one DataFrame per input, which is a source table's name or another dataset,
     and then the named `parameters`. `order` lists the columns by which the rows are delivered,
-    with a leading "-" for descending. `reports` are side tables stored along with this one.
+    with a leading "-" for descending. `partition_by` divides the files by a column on which
+    readers filter. `reports` are side tables stored along with this one.
     """
 
     name: str
@@ -37,12 +38,18 @@ class Dataset:
     inputs: tuple[str | Dataset, ...]
     parameters: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    partition_by: str | None = None
     reports: tuple[Dataset, ...] = ()
 
     @property
     def upstream(self) -> list[Dataset]:
         return [item for item in self.inputs if isinstance(item, Dataset)]
 
+    def table(self, warehouse: Warehouse) -> Table:
+        if self.partition_by:
+            return warehouse.partitioned(self.name, self.partition_by)
+        return warehouse.table(self.name)
+
     def deliver(self, warehouse: Warehouse) -> DataFrame:
         """Read the stored rows in order. Datasets built on them do not pay for this sort."""
         return in_order(warehouse[self.name], self.order)
@@ -92,7 +99,7 @@ def store(
         awaited = [builds[needed.name] for needed in dataset.upstream]
         if any(done.exception() or not done.result() for done in awaited):
             return False
-        table = warehouse.table(dataset.name)
+        table = dataset.table(warehouse)
         fingerprint = _fingerprint(dataset, signatures, parameters)
         if dataset.name not in forced and table.notes().get("fingerprint") == fingerprint:
             log.info("%s is up to date", dataset.name)
@@ -131,11 +138,10 @@ def _depth(dataset: Dataset) -> int:
 
 
 def _fingerprint(
-    dataset: Dataset, signatures: Mapping[str, int], parameters: Mapping[str, Any]
+    item: str | Dataset, signatures: Mapping[str, int], parameters: Mapping[str, Any]
 ) -> str:
-    inputs = [
-        signatures.get(item) if isinstance(item, str) else _fingerprint(item, signatures, parameters)
-        for item in dataset.inputs
-    ]
-    settings = [parameters[name] for name in dataset.parameters]
-    return hashlib.sha256(repr((__version__, dataset.name, inputs, settings)).encode()).hexdigest()
+    if isinstance(item, str):
+        return str(signatures.get(item))
+    inputs = [_fingerprint(needed, signatures, parameters) for needed in item.inputs]
+    settings = [parameters[name] for name in item.parameters]
+    return hashlib.sha256(repr((__version__, item.name, inputs, settings)).encode()).hexdigest()

@@ -68,9 +68,8 @@ def win_rates(opportunities: DataFrame) -> DataFrame:
         money_total("won_amount").alias("won_amount"),
         F.min_by("reason", reason_rank).alias("top_lost_reason"),
     )
-    cycles = exact_median(
-        closed.where(is_won), keys, "age_days", "median_days_to_win", row_bound=opportunities.count()
-    )
+    wins, all_deals = closed.where(is_won), opportunities.count()
+    cycles = exact_median(wins, keys, "age_days", "median_days_to_win", row_bound=all_deals)
     return lookup(totals, cycles, keys, nulls_match=True).select(
         *keys,
         "won",

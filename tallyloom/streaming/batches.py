@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.reshape import no_rows
+from tallyloom.sources.files import Folder
 from tallyloom.sources.scratch import cached
 from tallyloom.sources.tables import PartitionedTable, Table
 
@@ -17,12 +18,21 @@ BATCH_ID = "batch_id"
 
 
 def run_until_current(
-    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], result: Table
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    result: Table,
+    side_tables: Sequence[Table],
 ) -> DataFrame:
     """Process all files that have arrived since the last run, and read the `result` table."""
+    progress = f"{result.path}/_progress"
+    if not Folder(stream.sparkSession, progress).last_name("*"):
+        # Batches would be numbered from 0 again, and be taken for those already applied.
+        stale = [table.path for table in (result, *side_tables) if table.exists()]
+        if stale:
+            raise RuntimeError(f"{progress} is missing, but rows are stored in {', '.join(stale)}")
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{result.path}/_progress")
+        .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .start()
     )

@@ -45,7 +45,7 @@ def maintain_solution_bookings(
         "opportunity_id", month_start("close_date").alias("plan_month")
     )
     sold = line_feed.select("opportunity_id", "solution_family", "total_price_net")
-    return run_until_current(stack([booked, sold]), apply_batch, totals)
+    return run_until_current(stack([booked, sold]), apply_batch, totals, [deals, lines])
 
 
 def _completed_by(deals: DataFrame, lines: DataFrame, batch_id: int) -> DataFrame:

@@ -42,7 +42,7 @@ def maintain_project_hours(
         add_to_totals(totals, changes, keys, "entries", batch_id, against_budget)
 
     needed = ["timesheet_id", "loaded_at", "work_item_id", "project_id", "duration_value"]
-    return run_until_current(feed.select(needed), apply_batch, totals).select(
+    return run_until_current(feed.select(needed), apply_batch, totals, [versions]).select(
         "project_id", "entries", "logged_hours", "service_hours", "over_budget"
     )
 

@@ -24,4 +24,4 @@ def maintain_statement(feed: DataFrame, account_map: DataFrame, warehouse: Wareh
         )
         add_to_totals(statement, changes, keys, "lines", batch_id)
 
-    return run_until_current(feed, apply_batch, statement)
+    return run_until_current(feed, apply_batch, statement, [undated])

@@ -32,3 +32,9 @@ def test_a_source_that_lost_a_column_stops_the_job(spark, source, tmp_path):
     source("account_cases").drop("closed_type").write.parquet(f"{tmp_path}/account_cases.parquet")
     with pytest.raises(SystemExit, match="closed_type should be string but is missing"):
         cli.main(["latest_closed_case", str(tmp_path), f"{tmp_path}/out"])
+
+
+def test_any_csv_loads_with_inferred_types(spark, tmp_path):
+    (tmp_path / "rates.csv").write_text("Currency Symbol,rate\nEUR,1.09\nGBP,\n")
+    cli.main(["load_csv", f"{tmp_path}/rates.csv", f"{tmp_path}/out", "--table", "rates"])
+    assert values(Warehouse(spark, f"{tmp_path}/out")["rates"], "rate") == [None, 1.09]

@@ -182,7 +182,8 @@ def test_an_exported_statement_loads_back_exactly(spark, damaged_extract, tmp_pa
 def test_estimated_quantiles_occur_near_their_rank(spark, large_extract):
     exact = run_sql(
         f"""SELECT fiscal_year, account_group, account_number, list_sort(list(abs(signed_amount)))
-        FROM ({sql_definition("ledger_classified")}) WHERE signed_amount IS NOT NULL GROUP BY ALL""",
+        FROM ({sql_definition("ledger_classified")})
+        WHERE signed_amount IS NOT NULL GROUP BY ALL""",
         large_extract,
     )
     amounts = {tuple(key): found for *key, found in map(dict.values, exact.to_pylist())}

@@ -92,7 +92,8 @@ def test_mirroring_tolerates_rounding_but_not_nulls_or_other_types(spark):
 
 
 def test_convention_names_and_orders_columns(spark):
-    rows = frame(spark, "note string, `List Price` double, `Product.Name` string, zip int, day date")
+    schema = "note string, `List Price` double, `Product.Name` string, zip int, day date"
+    rows = frame(spark, schema)
     convention = Convention(
         {"product": ["list_price", "product_name"], "account": ["zip", "day"]}, {"zip": "code"}
     )
@@ -117,3 +118,9 @@ def test_users_see_their_own_entity_and_nothing_else(spark):
     groups = frame(spark, "user_id string, user_group string", ("al", "North"), ("bo", None))
     seen = [values(access.visible_to(statement, groups, u), "amount") for u in ("al", "bo", "cy")]
     assert seen == [[1], [], []]
+
+
+def test_a_user_reads_as_many_rows_as_the_access_report_says(spark, small_extract):
+    user = jobs.entity_row_access(spark, small_extract).where("visible_rows > 0").first()
+    seen = jobs.income_statement_for_user(spark, small_extract, user_id=user.user_id)
+    assert values(seen, "entity") == [user.user_group] * user.visible_rows

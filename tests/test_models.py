@@ -1,8 +1,6 @@
 from datetime import date
 
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import functions as F
 
 from tallyloom.models import jobs
 from tallyloom.models.outcomes import DEAL_WIN, deal_examples
@@ -26,11 +24,12 @@ def test_models_rank_held_out_rows_well(spark, large_extract, tmp_path, job, exa
     *_, label, probability = scored.columns
     assert_matches_definition(scored.drop(probability), examples, large_extract)
 
-    held_out = scored.where("split = 'test'").withColumn("label", F.col(label).cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol=probability, numBins=0).evaluate(held_out)
+    held_out = scored.where("split = 'test'").toArrow().to_pandas()
+    ranks, positive = held_out[probability].rank(), held_out[label]
+    area = (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
     report = Warehouse(spark, str(tmp_path))[f"{job.__name__}_quality"].first()
     assert area >= least_area
-    assert (report.test_rows, report.area_under_roc) == (held_out.count(), pytest.approx(area))
+    assert (report.test_rows, report.area_under_roc) == (len(held_out), pytest.approx(area))
 
 
 def deal(key, stage, close_date="2025-01-01", **features) -> dict:

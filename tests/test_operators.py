@@ -24,7 +24,7 @@ AS_IF_LARGE = {
 
 def test_lookup_splits_a_hot_key_when_rows_meet_their_own_group_size(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
-    rows = spark.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    rows = spark.range(30_000, numPartitions=8).withColumns({"key": key, "x": F.xxhash64("id")})
     with session_settings(spark, AS_IF_LARGE):
         joined = lookup(rows, rows.groupBy("key").count(), "key")
         regrouped = joined.groupBy("key").agg(F.max("x"), F.sum(1 / F.col("count")).alias("whole"))

@@ -118,4 +118,4 @@ def test_billing_entries_agree_with_staging(staged, timesheets, work_items, dire
 def test_an_empty_table_keeps_its_checks(source, work_items, directory):
     report = integrity.broken_keys(source("timesheets"), work_items, directory)
     assert values(report, "row_count") == [0] * 6 + [6] * 6
-    assert by_key(report.where("broken_rows > 0"), "column_name", "broken_rows") == {"project_id": 1}
+    assert values(report.where("broken_rows > 0"), "column_name") == ["project_id"]

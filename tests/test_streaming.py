@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyloom.sources.extracts import stream_table
 from tallyloom.sources.tables import PartitionedTable, Warehouse
 from tallyloom.streaming import jobs, upsert
-from tests.builders import by_key
+from tallyloom.streaming.batches import run_until_current
+from tests.builders import by_key, executed_plan
 from tests.comparison import assert_matches_definition
 
 # Each job with its streamed tables, its fixed tables and the table that it commits last.
@@ -78,6 +80,24 @@ def test_undated_lines_are_set_aside_and_an_empty_feed_gives_no_rows(spark, sour
     assert by_key(aside, "line_id", "amount") == {1: 5}
 
 
+def test_a_stream_refuses_tables_whose_progress_it_does_not_know(spark, small_extract, tmp_path):
+    Warehouse(spark, str(tmp_path)).table("time_entry_versions").replace(spark.range(1))
+    with pytest.raises(RuntimeError, match="rows are stored in .*time_entry_versions"):
+        jobs.stream_project_hours(spark, small_extract, str(tmp_path))
+
+
+def test_batches_run_with_adaptive_execution(spark, small_extract, tmp_path):
+    table, plans = Warehouse(spark, str(tmp_path)).table("counts"), []
+
+    def apply_batch(cases, _):
+        counts = cases.groupBy("case_type").count()
+        plans.append(executed_plan(counts))
+        table.replace(counts)
+
+    run_until_current(stream_table(spark, small_extract, "account_cases"), apply_batch, table, [])
+    assert "AQEShuffleRead" in plans[0]
+
+
 def version(day: int, **columns) -> dict:
     return {"timesheet_id": "a", "loaded_at": f"2025-01-0{day}T03:00:00"} | columns
 
