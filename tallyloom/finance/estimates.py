@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.finance.classification import REVENUE, classify, classify_closed
+from tallyloom.functions.measures import distinct_sketch
 from tallyloom.operators.series import calendar_window
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -13,9 +14,6 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 1000
 
-# 2^14 registers estimate a distinct count with a standard error of 0.8%.
-REGISTER_BITS = 14
-
 
 def posting_quantiles(ledger_lines: DataFrame, account_map: DataFrame) -> DataFrame:
     """Quantiles of the absolute posting per year and account; each is an amount that occurs."""
@@ -41,7 +39,7 @@ def active_customers(ledger_lines: DataFrame, account_map: DataFrame, as_of: dat
         classify_closed(ledger_lines, account_map, as_of)
         .where((F.col("account_group") == REVENUE) & (F.col("counterparty") != ""))
         .groupBy("entity", "post_month")
-        .agg(F.hll_sketch_agg("counterparty", REGISTER_BITS).alias("sketch"))
+        .agg(distinct_sketch("counterparty").alias("sketch"))
     )
     trailing_year = calendar_window(["entity"], "post_month").rangeBetween(-11, 0)
     merged = F.hll_union_agg("sketch").over(trailing_year)

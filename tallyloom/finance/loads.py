@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 # A yearly export is a folder with this name, followed by the fiscal year.
 EXPORT_PREFIX = "income_statement_transactions_"
 
-LEDGER_TABLE = "ledger"
+LEDGER_TABLE = "ledger_lines"
 QUARANTINE_TABLE = "ledger_quarantine"
 STATEMENT_TABLE = "income_statement"
 
@@ -44,10 +44,12 @@ def load_ledger_exports(
     """Load yearly CSV exports of the ledger, setting lines without date or amount aside.
 
     Each year in `years`, by default each year found, replaces that year and no other in the
-    tables `ledger` and `ledger_quarantine`. Returns what both now hold, by year and outcome.
+    tables `ledger_lines` and `ledger_quarantine`. Load into the other jobs' source folder to have
+    them read all years as one input. Returns what both tables now hold, by year and outcome.
     """
     exports = _yearly_exports(spark, source_dir, years)
-    lines = stack(rows.withColumn("fiscal_year", F.lit(year)) for year, rows in exports.items())
+    tagged = stack(rows.withColumn("export_year", F.lit(year)) for year, rows in exports.items())
+    lines = tagged.withColumn("fiscal_year", F.col("export_year"))
     usable = F.isnotnull("post_date") & F.isnotnull("amount")
     reason = F.when(F.isnull("post_date"), "no_date").otherwise("no_amount")
 
@@ -66,11 +68,6 @@ def load_ledger_exports(
     )
 
 
-def loaded_ledger_lines(warehouse: Warehouse) -> DataFrame:
-    """The loaded exports in the form that the statements take."""
-    return warehouse[LEDGER_TABLE].withColumnRenamed("fiscal_year", "export_year")
-
-
 def load_statement_csv(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -101,9 +98,10 @@ def _yearly_exports(
     spark: SparkSession, source_dir: str, years: Sequence[int] | None
 ) -> dict[int, DataFrame]:
     if years is None:
-        names = Folder(spark, source_dir).names(EXPORT_PREFIX + "[0-9]" * 4)
-        years = [int(name.removeprefix(EXPORT_PREFIX)) for name in names]
-    declared = StructType.fromDDL(SCHEMAS["ledger_lines"])
+        names = Folder(spark, source_dir).names(f"{EXPORT_PREFIX}*")
+        endings = (name.removeprefix(EXPORT_PREFIX) for name in names)
+        years = [int(ending) for ending in endings if ending.isdecimal()]
+    declared = StructType.fromDDL(SCHEMAS[LEDGER_TABLE])
     schema = StructType([field for field in declared if field.name != "export_year"])
     exports = {
         year: read_csv(spark, f"{source_dir}/{EXPORT_PREFIX}{year}", schema) for year in years

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # The type of every published sum of money.
 MONEY = "decimal(28,2)"
 
+# 2^14 registers estimate a distinct count with a standard error of 0.8%.
+REGISTER_BITS = 14
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -31,6 +34,11 @@ def sole_value(value: Column | str) -> Column:
     return F.when(F.min(value) == F.max(value), F.min(value))
 
 
+def distinct_sketch(value: Column | str) -> Column:
+    """Aggregate to a mergeable sketch of the distinct non-null values."""
+    return F.hll_sketch_agg(value, REGISTER_BITS)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Divide as doubles; null if the denominator is zero."""
     return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))

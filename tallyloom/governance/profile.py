@@ -6,55 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tallyloom.functions.measures import distinct_sketch, sole_value
 from tallyloom.functions.text import quoted
 from tallyloom.operators.reshape import stack, with_anchor_row
 
-# 2^14 registers estimate a distinct count with a standard error of 0.8%.
-REGISTER_BITS = 14
-
-# A table's files are summarized in this many parts, so that no task merges every file's sketches.
-PARTS = 256
-
-_SUMMARY = """named_struct(
-    'filled', count({column}),
-    'least', cast(min({column}) AS string),
-    'greatest', cast(max({column}) AS string),
-    'sketch', hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {bits})
-)"""
-
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column that is not a list or record.
 
-    `distinct_estimate` comes from a sketch; all other figures are exact.
+    Values of every type are reduced to their 64-bit hash, so that all columns share one narrow
+    aggregation. `distinct_estimate` comes from a sketch; all other figures are counted.
     """
-    rows, nulls = F.sum("rows"), F.sum(F.col("rows") - F.col("filled"))
-    constant = F.min(F.least("least", "greatest")) == F.max(F.greatest("least", "greatest"))
+    rows = F.sum("weight")
+    nulls = rows - F.count("hash")
     return (
-        stack(_part_summaries(name, table) for name, table in tables.items())
+        stack(_hashed_cells(name, table) for name, table in tables.items())
         .groupBy("table_name", "column_name")
         .agg(
             rows.alias("row_count"),
             nulls.alias("null_count"),
             (2 * nulls > rows).alias("mostly_null"),
-            F.coalesce(constant, F.lit(False)).alias("is_constant"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+            sole_value("hash").isNotNull().alias("is_constant"),
+            F.hll_sketch_estimate(distinct_sketch("hash")).alias("distinct_estimate"),
         )
     )
 
 
-def _part_summaries(name: str, table: DataFrame) -> DataFrame:
+def _hashed_cells(name: str, table: DataFrame) -> DataFrame:
     columns = [field.name for field in table.schema if isinstance(field.dataType, AtomicType)]
-    summaries = ", ".join(_SUMMARY.format(column=quoted(c), bits=REGISTER_BITS) for c in columns)
+    hashes = ", ".join(f"if({c} IS NULL, NULL, xxhash64({c}))" for c in map(quoted, columns))
+    cells = F.posexplode(F.expr(f"array({hashes})")).alias("position", "hash")
     return (
         with_anchor_row(table, "_weight")
-        .groupBy(F.spark_partition_id() % PARTS)
-        .agg(F.sum("_weight").alias("rows"), F.expr(f"array({summaries})").alias("summaries"))
-        .select("rows", F.posexplode("summaries").alias("position", "summary"))
+        .select("_weight", cells)
         .select(
             F.lit(name).alias("table_name"),
             F.lit(columns)[F.col("position")].alias("column_name"),
-            "rows",
-            "summary.*",
+            F.col("_weight").alias("weight"),
+            "hash",
         )
     )

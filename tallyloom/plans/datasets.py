@@ -30,7 +30,7 @@ class Dataset:
     `build` takes one DataFrame per input, which is a source table's name or another dataset,
     and then the named `parameters`. `order` lists the columns by which the rows are delivered,
     with a leading "-" for descending. `partition_by` divides the files by a column on which
-    readers filter. `reports` are side tables stored along with this one.
+    readers filter. `reports` are tables of findings, stored along with this one.
     """
 
     name: str
@@ -113,11 +113,17 @@ def store(
         log.info("stored %s", dataset.name)
         return True
 
-    with ThreadPoolExecutor(CONCURRENT_BUILDS) as pool:
+    pool = ThreadPoolExecutor(CONCURRENT_BUILDS)
+    try:
         for dataset in sorted(in_build_order(datasets), key=_depth):
             builds[dataset.name] = pool.submit(inheritable_thread_target(spark)(build), dataset)
-    for finished in builds.values():
-        finished.result()
+        for pending in builds.values():
+            pending.result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+    for dataset in datasets:
+        for report in dataset.reports:
+            announce(report.table(warehouse))
     return warehouse
 
 
@@ -133,6 +139,12 @@ def publish(
     return dataset.deliver(warehouse)
 
 
+def announce(report: Table) -> None:
+    """Warn if a table of findings has any."""
+    if findings := report.read().count():
+        log.warning("%d rows to review in %s", findings, report.path)
+
+
 def _depth(dataset: Dataset) -> int:
     return 1 + max(map(_depth, dataset.upstream), default=0)
 

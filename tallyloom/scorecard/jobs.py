@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.defaults import BOOKINGS_START
-from tallyloom.plans.datasets import Dataset, in_order, publish
+from tallyloom.plans.datasets import Dataset, announce, in_order, publish
 from tallyloom.scorecard import bookings, figures, recurring, scoring
 from tallyloom.sources.extracts import read_table, read_tables
 from tallyloom.sources.scratch import cached
@@ -132,10 +132,11 @@ def plan_scorecard_consolidated(
     """
     warehouse = Warehouse(spark, output_dir)
     paired = scoring.pair_figures(*_figures(spark, source_dir, bookings_start))
+    repeats = warehouse.table("plan_scorecard_consolidated_repeats")
     with cached(paired):
-        repeats = scoring.repeated_metrics(paired)
-        warehouse.table("plan_scorecard_consolidated_repeats").replace(repeats)
+        repeats.replace(scoring.repeated_metrics(paired))
         stored = warehouse.table("plan_scorecard_consolidated").replace(scoring.scorecard(paired))
+    announce(repeats)
     return in_order(stored, _NEWEST_FIRST)
 
 

@@ -1,4 +1,7 @@
-"""The folder of source extracts: one Parquet file or folder `<table>.parquet` per table."""
+"""The folder of source extracts: one Parquet file or folder `<table>.parquet` per table.
+
+A table that this library has stored in the folder, such as the loaded ledger, takes precedence.
+"""
 
 from collections.abc import Iterable
 
@@ -9,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.operators.reshape import stack
 from tallyloom.sources.schemas import SCHEMAS
+from tallyloom.sources.tables import Table
 
 
 class SourceError(ValueError):
@@ -17,8 +21,7 @@ class SourceError(ValueError):
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema or, if it has none, with that of its files."""
-    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-    return reader.parquet(_path(source_dir, table))
+    return _read(spark, source_dir, table, SCHEMAS.get(table))
 
 
 def read_tables(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
@@ -48,7 +51,7 @@ def check_tables(
     problems = []
     for table in tables:
         try:
-            problems += _mismatches(table, spark.read.parquet(_path(source_dir, table)))
+            problems += _mismatches(table, _read(spark, source_dir, table, schema=None))
         except AnalysisException as error:
             if not missing_ok:
                 problems.append(f"{table} cannot be read ({error.getCondition()})")
@@ -61,7 +64,7 @@ def file_signatures(spark: SparkSession, source_dir: str, tables: Iterable[str])
     listings = stack(
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
-        .load(_path(source_dir, table))
+        .load(_current_paths(spark, source_dir, table))
         .select(
             F.lit(table).alias("table"),
             F.xxhash64("path", "length", "modificationTime").alias("file"),
@@ -71,6 +74,19 @@ def file_signatures(spark: SparkSession, source_dir: str, tables: Iterable[str])
     return dict(listings.groupBy("table").agg(F.bit_xor("file")).collect())
 
 
+def _read(spark: SparkSession, source_dir: str, table: str, schema: str | None) -> DataFrame:
+    stored = Table(spark, f"{source_dir}/{table}")
+    if stored.exists():
+        return stored.read()
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(_path(source_dir, table))
+
+
+def _current_paths(spark: SparkSession, source_dir: str, table: str) -> list[str]:
+    stored = Table(spark, f"{source_dir}/{table}")
+    return stored.folders() if stored.exists() else [_path(source_dir, table)]
+
+
 def _path(source_dir: str, table: str) -> str:
     return f"{source_dir}/{table}.parquet"
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._make_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._make_path(path)
+        self._path = self._make_path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, pattern: str) -> list[str]:

@@ -11,7 +11,7 @@ from tallyloom.finance import audits, budget, counterparties, forecast, jobs, lo
 from tallyloom.finance.classification import classify
 from tallyloom.functions.periods import month_ends
 from tallyloom.sources.csv import write_csv
-from tallyloom.sources.extracts import SourceError
+from tallyloom.sources.extracts import SourceError, check_tables, read_table
 from tallyloom.sources.tables import Warehouse
 from tests.builders import by_key, executed_plan, frame, values
 from tests.comparison import assert_matches_definition, run_sql
@@ -164,7 +164,8 @@ def test_reloading_a_year_replaces_that_year_only(spark, source, tmp_path):
     kept = {(2024, "loaded", 1), (2024, "no_amount", None)}
     assert load("first") == kept | {(2025, "loaded", 2), (2025, "no_date", 3)}
     assert load("second") == load("second") == kept | {(2025, "loaded", 4)}
-    loaded = loads.loaded_ledger_lines(Warehouse(spark, f"{tmp_path}/out"))
+    check_tables(spark, f"{tmp_path}/out", ["ledger_lines"])
+    loaded = read_table(spark, f"{tmp_path}/out", "ledger_lines")
     assert by_key(loaded, "export_year", "counterparty")[2024] == name
     with pytest.raises(SourceError):
         load("nowhere")

@@ -11,6 +11,7 @@ from tallyloom.finance.jobs import income_statement_dense
 from tallyloom.plans import jobs
 from tallyloom.plans.datasets import Dataset, publish, store
 from tallyloom.plans.exports import Export, ExportError, export_all
+from tallyloom.scorecard.jobs import plan_scorecard
 from tallyloom.sources.extracts import SourceError
 from tallyloom.sources.tables import CsvTable, Warehouse
 from tests.builders import by_key, values
@@ -67,6 +68,18 @@ def test_new_parameters_and_files_rebuild_what_depends_on_them(chain):
     assert chain.refresh(add=10) == [10, 11, 12]
 
 
+def test_a_stored_table_serves_as_a_source(spark, chain):
+    numbers = Warehouse(spark, chain.sources).partitioned("numbers", "part")
+    for count in (3, 1, 0):
+        numbers.replace(spark.range(count).withColumn("part", F.col("id")))
+        assert chain.refresh() == list(range(count))
+
+
+def test_a_report_with_rows_is_announced(spark, small_extract, caplog):
+    plan_scorecard(spark, small_extract)
+    assert "rows to review in" in caplog.text and "plan_scorecard_repeats" in caplog.text
+
+
 def test_publishing_replaces_the_dataset_and_delivers_it_in_order(spark, chain):
     for _ in range(2):
         delivered = publish(spark, chain.last, chain.sources, chain.output, add=0)
