@@ -10,7 +10,7 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType
 
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.scratch import materialize
@@ -103,10 +103,10 @@ def _add_in_slices(
     cuts: Sequence[Row],
     name: str,
 ) -> DataFrame:
-    fields = [keys.schema[column] for column in (*group, *order)]
-    cut_groups = dict.fromkeys(cut[: len(group)] for cut in cuts)
-    is_cut = F.struct(*group).isin(*(_literal(values, fields) for values in cut_groups))
-    position = _cuts_before(F.struct(*group, *order), [_literal(cut, fields) for cut in cuts])
+    key_type = keys.select(*group, *order).schema
+    ascending = F.from_json(F.lit(f"[{','.join(cut.key for cut in cuts)}]"), ArrayType(key_type))
+    position = _count_less(ascending, len(cuts), F.struct(*group, *order))
+    is_cut = F.xxhash64(*group).isin(sorted({cut.group_hash for cut in cuts}))
 
     # Each cut adds at most two slices, so this frame has at most 2 * MAX_SLICES rows.
     offsets = (
@@ -128,7 +128,7 @@ def _add_in_slices(
 def _choose_cuts(
     keys: DataFrame, group: Sequence[str], order: Sequence[str], total: int
 ) -> list[Row]:
-    """The keys after which a slice ends, ascending; none if every group fits one slice."""
+    """The keys that end a slice, ascending and as JSON; none if every group fits one slice."""
     if total <= SLICE_ROWS:
         return []
     slice_rows = max(SLICE_ROWS, total / MAX_SLICES)
@@ -137,23 +137,18 @@ def _choose_cuts(
     return (
         sample.withColumn("_place", place)
         .where(F.col("_place") % SAMPLES_PER_SLICE == 0)
-        .drop("_place")
         .orderBy(*group, *order)
         .limit(MAX_SLICES)
+        .select(
+            F.to_json(F.struct(*group, *order)).alias("key"), F.xxhash64(*group).alias("group_hash")
+        )
         .collect()
     )
 
 
-def _literal(values: Sequence, fields: Sequence[StructField]) -> Column:
-    """A constant record of `values`, named and typed like the leading `fields`."""
-    typed = zip(values, fields, strict=False)
-    return F.struct(*(F.lit(value).cast(f.dataType).alias(f.name) for value, f in typed))
-
-
-def _cuts_before(key: Column, cuts: Sequence[Column]) -> Column:
-    """How many of the ascending `cuts` are less than `key`, by binary search."""
-    ascending = F.array(*cuts)
-    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
+def _count_less(ascending: Column, length: int, key: Column) -> Column:
+    """How many elements of a sorted array are less than `key`, by binary search."""
+    strides = [2**power for power in reversed(range(length.bit_length()))]
 
     def advance(found: Column, stride: Column) -> Column:
         return F.when(F.get(ascending, found + stride - 1) < key, found + stride).otherwise(found)

@@ -92,18 +92,13 @@ def store(
     # A scratch warehouse starts empty and is not used again, so the files need not be listed.
     signatures = file_signatures(spark, source_dir, source_tables(datasets)) if output_dir else {}
     forced = {dataset.name for dataset in rebuild}
-    builds: dict[str, Future[bool]] = {}
 
-    def build(dataset: Dataset) -> bool:
-        """Wait for the inputs and store the dataset; false if one of them has failed."""
-        awaited = [builds[needed.name] for needed in dataset.upstream]
-        if any(done.exception() or not done.result() for done in awaited):
-            return False
+    def build(dataset: Dataset) -> None:
         table = dataset.table(warehouse)
         fingerprint = _fingerprint(dataset, signatures, parameters)
         if dataset.name not in forced and table.notes().get("fingerprint") == fingerprint:
             log.info("%s is up to date", dataset.name)
-            return True
+            return
         inputs = [
             read_table(spark, source_dir, item) if isinstance(item, str) else warehouse[item.name]
             for item in dataset.inputs
@@ -111,16 +106,8 @@ def store(
         rows = dataset.build(*inputs, **{name: parameters[name] for name in dataset.parameters})
         table.replace(rows, {"fingerprint": fingerprint})
         log.info("stored %s", dataset.name)
-        return True
 
-    pool = ThreadPoolExecutor(CONCURRENT_BUILDS)
-    try:
-        for dataset in sorted(in_build_order(datasets), key=_depth):
-            builds[dataset.name] = pool.submit(inheritable_thread_target(spark)(build), dataset)
-        for pending in builds.values():
-            pending.result()
-    finally:
-        pool.shutdown(cancel_futures=True)
+    _side_by_side(spark, in_build_order(datasets), build)
     for dataset in datasets:
         for report in dataset.reports:
             announce(report.table(warehouse))
@@ -145,6 +132,30 @@ def announce(report: Table) -> None:
         log.warning("%d rows to review in %s", findings, report.path)
 
 
+def _side_by_side(
+    spark: SparkSession, datasets: Iterable[Dataset], build: Callable[[Dataset], None]
+) -> None:
+    """Build each dataset as soon as those it reads are built; raise the first failure."""
+    builds: dict[str, Future[bool]] = {}
+
+    def when_ready(dataset: Dataset) -> bool:
+        awaited = [builds[needed.name] for needed in dataset.upstream]
+        ready = all(not done.exception() and done.result() for done in awaited)
+        if ready:
+            build(dataset)
+        return ready
+
+    pool = ThreadPoolExecutor(CONCURRENT_BUILDS)
+    try:
+        for dataset in sorted(datasets, key=_depth):
+            in_callers_job_group = inheritable_thread_target(spark)(when_ready)
+            builds[dataset.name] = pool.submit(in_callers_job_group, dataset)
+        for pending in builds.values():
+            pending.result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _depth(dataset: Dataset) -> int:
     return 1 + max(map(_depth, dataset.upstream), default=0)
 

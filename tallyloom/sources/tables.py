@@ -11,14 +11,13 @@ Nothing is ever removed. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.reshape import no_rows
@@ -59,19 +58,12 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
-        return self._paths(self._required_commit())
+        return self._paths(self._required_commit().folders)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
         commit = self._required_commit()
-        schema = StructType.fromJson(commit.schema)
-        if not commit.folders:
-            return no_rows(self.spark, schema)
-        return self._load(self._paths(commit), schema)
-
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The table or, before its first write, no rows with the columns of `like`."""
-        return self.read() if self.exists() else like.limit(0)
+        return self._read(commit, commit.folders)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
         """Make `rows` the table, and return them as stored."""
@@ -93,8 +85,12 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self._versions)
         return reader.parquet(*paths).to(schema.toNullable())
 
-    def _paths(self, commit: Commit) -> list[str]:
-        return [f"{self._versions}/{folder}" for folder in commit.folders]
+    def _read(self, commit: Commit, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        return self._load(self._paths(folders), schema) if folders else no_rows(self.spark, schema)
+
+    def _paths(self, folders: list[str]) -> list[str]:
+        return [f"{self._versions}/{folder}" for folder in folders]
 
     def _last_commit(self) -> Commit | None:
         name = self._commits.last_name("*.json")
@@ -134,10 +130,10 @@ class PartitionedTable(Table):
         """The partitions into which `rows` fall."""
         return [value for (value,) in rows.select(self.column).distinct().collect()]
 
-    def in_partitions(self, values: Collection[PartitionValue]) -> Column:
-        """A filter that limits a read to the listed partitions."""
-        listed = F.col(self.column).isin([value for value in values if value is not None])
-        return listed | F.isnull(self.column) if None in values else listed
+    def read_partitions(self, values: Iterable[PartitionValue]) -> DataFrame:
+        """Only the listed partitions. Spark lists no others, and plans joins by their size."""
+        commit, wanted = self._required_commit(), self._folder_names(values)
+        return self._read(commit, [f for f in commit.folders if _partition(f) in wanted])
 
     def replace_partitions(
         self,
@@ -147,7 +143,7 @@ class PartitionedTable(Table):
     ) -> None:
         """Make `rows` the content of the listed partitions; one without rows becomes empty."""
         previous = self._last_commit()
-        replaced = {f"{self.column}={_NULL_PARTITION if v is None else v}" for v in values}
+        replaced = self._folder_names(values)
         written = self._save_partitions(rows)
         strays = {_partition(folder) for folder in written} - replaced
         if strays:
@@ -156,6 +152,9 @@ class PartitionedTable(Table):
         kept = [folder for folder in existing if _partition(folder) not in replaced]
         self._commit(previous, rows.schema, kept + written, notes)
 
+    def _folder_names(self, values: Iterable[PartitionValue]) -> set[str]:
+        return {f"{self.column}={_NULL_PARTITION if value is None else value}" for value in values}
+
     def _save_partitions(self, rows: DataFrame) -> list[str]:
         version = _new_version()
         path = f"{self._versions}/{version}"

@@ -46,11 +46,12 @@ def run_until_current(
     return result.read()
 
 
-def append_batch(journal: PartitionedTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a table that is partitioned by `BATCH_ID`."""
+def append_batch(journal: PartitionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's rows to a table that is partitioned by `BATCH_ID`; return them as stored."""
     if not _holds(journal, batch_id):
         numbered = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         journal.replace_partitions(numbered, [batch_id], {BATCH_ID: batch_id})
+    return journal.read_partitions([batch_id])
 
 
 def add_to_totals(
@@ -71,7 +72,7 @@ def add_to_totals(
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in changes.dtypes if name not in keys]
     with cached(changes):
         touched = totals.partitions_of(changes)
-        stored = totals.read_or_empty(changes).where(totals.in_partitions(touched))
+        stored = totals.read_partitions(touched) if totals.exists() else changes.limit(0)
         merged = stored.select(changes.columns).union(changes).groupBy(*keys).agg(*sums)
         current = describe(merged.where(F.col(counter) != 0))
         totals.replace_partitions(

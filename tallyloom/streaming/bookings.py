@@ -35,10 +35,10 @@ def maintain_solution_bookings(
             .groupBy("opportunity_id", "solution_family")
             .agg(F.count("*").alias("lines"), money_total("total_price_net").alias("net"))
         )
-        append_batch(deals, new_deals, batch_id)
-        append_batch(lines, new_lines, batch_id)
-        changes = _completed_by(deals.read(), lines.read(), batch_id)
-        add_to_totals(totals, changes, _KEYS, "lines", batch_id)
+        added = [append_batch(deals, new_deals, batch_id), append_batch(lines, new_lines, batch_id)]
+        touched = stack(added).select("opportunity_id")
+        sides = [side.read().join(touched, "opportunity_id", "semi") for side in (deals, lines)]
+        add_to_totals(totals, _completed_by(*sides, batch_id), _KEYS, "lines", batch_id)
 
     # One query reads both feeds, so that a batch has one number and is replayed as a whole.
     booked = booked_deals(deal_feed, bookings_start).select(
@@ -51,13 +51,10 @@ def maintain_solution_bookings(
 def _completed_by(deals: DataFrame, lines: DataFrame, batch_id: int) -> DataFrame:
     """What a batch adds: the lines of which it brought the line itself or the deal."""
     in_batch = F.col(BATCH_ID) == batch_id
-    touched = stack(side.where(in_batch).select("opportunity_id") for side in (deals, lines))
-    affected = deals.join(touched, "opportunity_id", "left_semi").select(
-        "opportunity_id", "plan_month", in_batch.alias("deal_is_new")
-    )
+    headers = deals.select("opportunity_id", "plan_month", in_batch.alias("deal_is_new"))
     is_new = F.col("deal_is_new") | in_batch
     per_deal = (
-        lines.join(affected, "opportunity_id")
+        lines.join(headers, "opportunity_id")
         .groupBy("opportunity_id", *_KEYS)
         .agg(
             sum_or_zero("lines", is_new).alias("lines"),

@@ -36,8 +36,11 @@ def maintain_project_hours(
 
     def apply_batch(entries: DataFrame, batch_id: int) -> None:
         arrived = _latest_with_project(entries, work_items)
-        append_batch(versions, _superseding(arrived, versions.read_or_empty(arrived)), batch_id)
-        changes = _movements(versions.read().where(F.col(BATCH_ID) == batch_id))
+        journal = versions.read() if versions.exists() else arrived.limit(0)
+        # Spark knows the size of these ids, so a small batch filters the journal without a shuffle.
+        arrived_ids = entries.select("timesheet_id").distinct()
+        recorded = journal.select(arrived.columns).join(arrived_ids, "timesheet_id", "left_semi")
+        changes = _movements(append_batch(versions, _superseding(arrived, recorded), batch_id))
         keys = ["project_id", "bucket"]
         add_to_totals(totals, changes, keys, "entries", batch_id, against_budget)
 
@@ -60,9 +63,8 @@ def _latest_with_project(entries: DataFrame, work_items: DataFrame) -> DataFrame
     )
 
 
-def _superseding(arrived: DataFrame, journal: DataFrame) -> DataFrame:
+def _superseding(arrived: DataFrame, recorded: DataFrame) -> DataFrame:
     """The arrivals that are later than any recorded version, with the version they replace."""
-    recorded = journal.select(arrived.columns).join(arrived, "timesheet_id", "left_semi")
     replaced = keep_greatest(recorded, ["timesheet_id"], ["loaded_at"]).withColumnsRenamed(
         {name: f"replaced_{name}" for name in ("loaded_at", "project_id", "hours")}
     )

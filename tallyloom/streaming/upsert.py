@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.periods import month_start
 from tallyloom.operators.dedup import keep_greatest
-from tallyloom.sources.tables import PartitionedTable
+from tallyloom.sources.tables import PartitionedTable, PartitionValue
 
 log = logging.getLogger(__name__)
 
@@ -27,12 +27,7 @@ def merge_deliveries(table: PartitionedTable, deliveries: Mapping[str, DataFrame
         if name in applied:
             continue
         changes = delivery.withColumn(CREATED_MONTH, month_start("created_on"))
-        stored = table.read_or_empty(changes)
-        # An edit can move an entry to another month, so the month it leaves is rewritten too.
-        known = stored.join(changes.select("timesheet_id").distinct(), "timesheet_id", "left_semi")
-        touched = table.partitions_of(changes.unionByName(known))
-        candidates = stored.where(table.in_partitions(touched)).unionByName(changes)
-        merged = keep_greatest(candidates, ["timesheet_id"], ["loaded_at"])
+        touched, merged = _merge(table, changes)
         applied = [*applied, name]
         table.replace_partitions(merged, touched, {"deliveries": applied})
         log.info("merged delivery %s into %d partitions", name, len(touched))
@@ -53,3 +48,16 @@ def yearly_deliveries(timesheets: DataFrame) -> dict[str, DataFrame]:
         name = f"{year}: {rows} rows through {span[-1]}"
         deliveries[name] = timesheets.where(loaded.between(first, last))
     return deliveries or {"no rows": timesheets}
+
+
+def _merge(table: PartitionedTable, changes: DataFrame) -> tuple[list[PartitionValue], DataFrame]:
+    """The partitions that `changes` touch, and their new content."""
+    if table.exists():
+        # An edit can move an entry to another month, so the month it leaves is rewritten too.
+        changed_ids = changes.select("timesheet_id").distinct()
+        known = table.read().join(changed_ids, "timesheet_id", "left_semi")
+        touched = table.partitions_of(changes.unionByName(known))
+        versions = table.read_partitions(touched).unionByName(changes)
+    else:
+        touched, versions = table.partitions_of(changes), changes
+    return touched, keep_greatest(versions, ["timesheet_id"], ["loaded_at"])

@@ -76,6 +76,16 @@ def test_row_numbers_stay_exact_when_the_slices_run_out(skewed_rows, monkeypatch
     assert values(hot, "n", "id") == list(range(1, 2001))
 
 
+def test_thousands_of_slices_spread_one_group_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SLICE_ROWS", 50)
+    rows = spark.range(300_000).withColumn("group", F.lit(None).cast("int"))
+    numbered = ranking.number_rows(rows, {"n": ["group"]}, ["id"])
+    per_task = numbered.withColumn("task", F.spark_partition_id()).groupBy("task")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        right = values(per_task.agg(F.count_if(F.col("n") == F.col("id") + 1).alias("n")), "n")
+    assert sum(right) == 300_000 and max(right) < 50_000
+
+
 @pytest.mark.parametrize("slice_rows", [100, 100_000])
 def test_median_is_exact(skewed_rows, monkeypatch, slice_rows):
     monkeypatch.setattr(ranking, "SLICE_ROWS", slice_rows)

@@ -51,7 +51,8 @@ def test_partitions_are_replaced_emptied_and_pruned(spark, warehouse):
     table.replace_partitions(frame(spark, schema, (january, 4)), [january, None])
     assert by_key(table.read(), "month", "x") == {january: 4, february: 2}
     assert table.read().columns == ["month", "x"]
-    assert "DataFilters: []" in executed_plan(table.read().where(table.in_partitions([january])))
+    assert "DataFilters: []" in executed_plan(table.read().where(F.col("month") == january))
+    assert values(table.read_partitions([february, None]), "x") == [2]
     with pytest.raises(ValueError, match="outside the partitions"):
         table.replace_partitions(frame(spark, schema, (february, 5)), [january])
 
