@@ -25,7 +25,9 @@ log = logging.getLogger(__name__)
 
 LEDGER = ("ledger_lines", "account_map")
 _ACCOUNT_GROUP = ("entity", "account_group")
-_NEWEST_FIRST = ("-post_month", "account_number")
+
+# A sort cannot divide equal keys among tasks, so every order ends in a column that grows.
+_NEWEST_FIRST = ("-post_month", "account_number", "department", "entity")
 
 ACTUALS_STATEMENT = Dataset(
     "income_statement_actuals",
@@ -46,13 +48,13 @@ MONTHLY_BUDGET = Dataset(
     "budget_long",
     budget.monthly_budget,
     ("budget_sheet",),
-    order=("account_number", "budget_month", "department"),
+    order=("account_number", "budget_month", "department", "subsidiary"),
 )
 BUDGET_WITH_ACCOUNTS = Dataset(
     "budget_with_accounts",
     budget.with_accounts,
     (MONTHLY_BUDGET, "account_map"),
-    order=("budget_month", "account_number"),
+    order=("budget_month", "account_number", "department", "subsidiary"),
 )
 
 

@@ -32,9 +32,14 @@ BOOKINGS_ACTUALS = Dataset(
     order=_NEWEST_FIRST,
 )
 SHEET_ACTUALS = Dataset(
-    "arr_operational_actuals", figures.sheet_actuals, ("plan_figures",), order=_NEWEST_FIRST
+    "arr_operational_actuals",
+    figures.sheet_actuals,
+    ("plan_figures",),
+    order=(*_NEWEST_FIRST, "actual_value"),
+)
+TARGETS = Dataset(
+    "plan_targets", figures.sheet_targets, ("plan_figures",), order=(*_NEWEST_FIRST, "target_value")
 )
-TARGETS = Dataset("plan_targets", figures.sheet_targets, ("plan_figures",), order=_NEWEST_FIRST)
 _FIGURES = (BOOKINGS_ACTUALS, SHEET_ACTUALS, TARGETS)
 SCORECARD = Dataset(
     "plan_scorecard",

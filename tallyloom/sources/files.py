@@ -3,16 +3,27 @@
 They go through the session's Hadoop file system, so they work wherever Spark can write.
 """
 
+from collections.abc import Sequence
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds `path`, and the path as that file system takes it."""
+    located = _path_class(spark)(str(path))
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _path_class(spark: SparkSession) -> JavaClass:
+    return spark._jvm.org.apache.hadoop.fs.Path
+
+
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._make_path(str(path))
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._make_path = _path_class(spark)
+        self._files, self._path = hadoop_path(spark, path)
 
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, ascending."""
@@ -41,8 +52,8 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._make_path(self._path, name)
 
-    def _glob(self, pattern: str):
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
         return self._files.globStatus(self._child(pattern)) or []

@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources.files import hadoop_path
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder named by `spark.checkpoint.dir`."""
@@ -16,10 +18,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage by writing them to the shared folder."""
-    path = scratch_folder(rows.sparkSession, "step")
+    """Compute `rows` once and cut their lineage by writing them to the shared folder.
+
+    The files made here are removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    files, written = hadoop_path(spark, path)
+    files.deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
