@@ -16,7 +16,10 @@ QUANTILE_ACCURACY = 1000
 
 
 def posting_quantiles(ledger_lines: DataFrame, account_map: DataFrame) -> DataFrame:
-    """Quantiles of the absolute posting per year and account; each is an amount that occurs."""
+    """Quantiles of the absolute posting per year and account.
+
+    Each is an amount that occurs, to the cent as long as it is below ten trillion.
+    """
     estimates = F.percentile_approx(
         F.abs("signed_amount"), list(QUANTILES.values()), QUANTILE_ACCURACY
     )
