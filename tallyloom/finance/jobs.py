@@ -18,12 +18,12 @@ from tallyloom.finance import (
 from tallyloom.functions.periods import end_of_month, last_closed_month, month_ends
 from tallyloom.plans.datasets import Dataset, publish
 from tallyloom.sources.extracts import read_table, read_tables
+from tallyloom.sources.schemas import LEDGER
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-LEDGER = ("ledger_lines", "account_map")
 _ACCOUNT_GROUP = ("entity", "account_group")
 
 # A sort cannot divide equal keys among tasks, so every order ends in a column that grows.

@@ -6,16 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.defaults import AS_OF, FIRST_MONTH
-from tallyloom.finance.jobs import DENSE_STATEMENT, LEDGER
+from tallyloom.finance.jobs import DENSE_STATEMENT
 from tallyloom.finance.statements import dense_statement
 from tallyloom.governance import access, overlap, profile
 from tallyloom.governance.naming import Convention
 from tallyloom.plans.datasets import Dataset, publish, store
 from tallyloom.plans.published import PUBLISHED
 from tallyloom.sales import lines, products
-from tallyloom.sales.jobs import DEALS_WITH_PRODUCTS, SALES
+from tallyloom.sales.jobs import DEALS_WITH_PRODUCTS
 from tallyloom.sources.extracts import read_table, read_tables
-from tallyloom.sources.schemas import SCHEMAS
+from tallyloom.sources.schemas import LEDGER, SALES, SCHEMAS
 from tallyloom.sources.tables import Warehouse
 
 SOURCE_TABLES = tuple(SCHEMAS)

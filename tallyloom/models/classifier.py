@@ -42,37 +42,49 @@ class Classifier:
     categories: tuple[str, ...]
     numbers: Callable[[], dict[str, Column]]
 
-    def train(self, examples: DataFrame, warehouse: Warehouse) -> DataFrame:
+    def publish(
+        self, examples: DataFrame, warehouse: Warehouse, reuse_model: bool = False
+    ) -> DataFrame:
         """Fit on the "train" rows, and store the model, its held-out quality and all scores.
 
         Unless the training rows show both outcomes there is no model, and every score is 0.5.
+        With `reuse_model` only the scores are replaced.
         """
-        rows = materialize(self._with_features(examples, self.key, "split", self.label))
-        training = rows.where(F.col("split") == "train").withColumn(
-            "target", F.col(self.label).cast("double")
-        )
-        model = path = None
+        rows = self._with_features(examples, self.key, "split", self.label)
+        if reuse_model:
+            return self._store_scores(self._stored_model(warehouse), rows, warehouse)
+
+        rows = materialize(rows.withColumn("target", F.col(self.label).cast("double")))
+        training = rows.where(F.col("split") == "train")
+        model = location = None
         if _has_both_outcomes(training):
             model = self._pipeline().fit(training)
-            path = warehouse.path(f"{self.name}/_models/{uuid4().hex}")
-            model.save(path)
+            location = f"{self.name}/_models/{uuid4().hex}"
+            model.save(warehouse.path(location))
 
-        scored = self._apply(model, rows).select(self.key, "split", self.label, self.probability)
-        scored = warehouse.table(self.name).replace(scored)
+        scored = self._store_scores(model, rows, warehouse)
         held_out = quality(scored.where(F.col("split") == "test"), self.label, self.probability)
-        report = self._quality_table(warehouse).replace(held_out, {"model": path})
+        report = self._quality_table(warehouse).replace(held_out, {"model": location})
         log.info("held-out quality of %s: %s", self.name, report.first().asDict())
         return scored
 
     def score(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """The key and probability of new rows, from the model last stored by `train`."""
+        """The key and probability of any rows that have the features, from the stored model."""
+        scored = self._apply(self._stored_model(warehouse), self._with_features(rows, self.key))
+        return scored.select(self.key, self.probability)
+
+    def _store_scores(
+        self, model: PipelineModel | None, rows: DataFrame, warehouse: Warehouse
+    ) -> DataFrame:
+        scored = self._apply(model, rows).select(self.key, "split", self.label, self.probability)
+        return warehouse.table(self.name).replace(scored)
+
+    def _stored_model(self, warehouse: Warehouse) -> PipelineModel | None:
         table = self._quality_table(warehouse)
         if not table.exists():
             raise FileNotFoundError(f"{self.name} has not been trained in {warehouse.folder}")
-        path = table.notes()["model"]
-        model = PipelineModel.load(path) if path else None
-        scored = self._apply(model, self._with_features(rows, self.key))
-        return scored.select(self.key, self.probability)
+        location = table.notes()["model"]
+        return PipelineModel.load(warehouse.path(location)) if location else None
 
     def _quality_table(self, warehouse: Warehouse) -> Table:
         """Its commit names the model that it measured, which makes that model the current one."""

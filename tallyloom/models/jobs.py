@@ -1,4 +1,7 @@
-"""Jobs that fit a model and publish its scores, with its held-out quality in `<job>_quality`."""
+"""Jobs that fit a model and publish its scores, with its held-out quality in `<job>_quality`.
+
+With `reuse_model` a job fits nothing, and scores the extract with the model it stored earlier.
+"""
 
 from datetime import date
 
@@ -6,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.defaults import HOLDOUT_START
 from tallyloom.models import outcomes
-from tallyloom.services.jobs import SERVICES
 from tallyloom.services.risk import project_effort
 from tallyloom.services.staging import billing_entries
 from tallyloom.sources.extracts import read_table, read_tables
+from tallyloom.sources.schemas import SERVICES
 from tallyloom.sources.tables import Warehouse
 
 
@@ -19,19 +22,24 @@ def opportunity_win_model(
     output_dir: str | None = None,
     *,
     holdout_start: date = HOLDOUT_START,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from closed deals how likely a deal is to be won."""
     examples = outcomes.deal_examples(read_table(spark, source_dir, "opportunities"), holdout_start)
-    return outcomes.DEAL_WIN.train(examples, Warehouse(spark, output_dir))
+    return outcomes.DEAL_WIN.publish(examples, Warehouse(spark, output_dir), reuse_model)
 
 
 def account_cancellation_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from health scores and account traits which accounts cancel."""
     sources = read_tables(spark, source_dir, "opportunities", "account_cases")
-    examples = outcomes.account_examples(*sources)
-    return outcomes.ACCOUNT_CANCELLATION.train(examples, Warehouse(spark, output_dir))
+    examples, warehouse = outcomes.account_examples(*sources), Warehouse(spark, output_dir)
+    return outcomes.ACCOUNT_CANCELLATION.publish(examples, warehouse, reuse_model)
 
 
 def project_overrun_model(
@@ -40,9 +48,10 @@ def project_overrun_model(
     output_dir: str | None = None,
     *,
     holdout_start: date = HOLDOUT_START,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn from completed projects which ones use more hours than were sold."""
     timesheets, work_items, directory = read_tables(spark, source_dir, *SERVICES)
     effort = project_effort(billing_entries(timesheets, work_items, directory))
     examples = outcomes.project_examples(work_items, effort, holdout_start)
-    return outcomes.PROJECT_OVERRUN.train(examples, Warehouse(spark, output_dir))
+    return outcomes.PROJECT_OVERRUN.publish(examples, Warehouse(spark, output_dir), reuse_model)

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.defaults import AS_OF
 from tallyloom.finance.counterparties import party_postings
-from tallyloom.finance.jobs import LEDGER
 from tallyloom.plans.datasets import Dataset, publish
 from tallyloom.sales import cases, customers, lines, performance, products
-from tallyloom.services.jobs import SERVICES
 from tallyloom.services.risk import project_effort
 from tallyloom.services.staging import billing_entries
 from tallyloom.sources.extracts import read_table, read_tables
-
-DEALS = ("opportunities", "opportunity_lines")
-SALES = (*DEALS, "account_cases")
+from tallyloom.sources.schemas import DEALS, LEDGER, SALES, SERVICES
 
 DEALS_WITH_PRODUCTS = Dataset(
     "opportunities_with_products",

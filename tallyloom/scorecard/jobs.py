@@ -8,11 +8,11 @@ from tallyloom.defaults import BOOKINGS_START
 from tallyloom.plans.datasets import Dataset, announce, in_order, publish
 from tallyloom.scorecard import bookings, figures, recurring, scoring
 from tallyloom.sources.extracts import read_table, read_tables
+from tallyloom.sources.schemas import DEALS
 from tallyloom.sources.scratch import cached
 from tallyloom.sources.tables import Warehouse
 
-_DEALS = ("opportunities", "opportunity_lines")
-_SOURCES = (*_DEALS, "plan_figures")
+_SOURCES = (*DEALS, "plan_figures")
 _NEWEST_FIRST = ("-plan_month", "metric")
 
 
@@ -27,7 +27,7 @@ def _repeats(*stored: DataFrame) -> DataFrame:
 BOOKINGS_ACTUALS = Dataset(
     "bookings_actuals",
     bookings.bookings_metrics,
-    _DEALS,
+    DEALS,
     parameters=("bookings_start",),
     order=_NEWEST_FIRST,
 )
@@ -54,21 +54,21 @@ def bookings_base(
     spark: SparkSession, source_dir: str, *, bookings_start: date = BOOKINGS_START
 ) -> DataFrame:
     """Won deals by line, with header totals spread so that they add up at any grain."""
-    return bookings.booked_lines(*read_tables(spark, source_dir, *_DEALS), bookings_start)
+    return bookings.booked_lines(*read_tables(spark, source_dir, *DEALS), bookings_start)
 
 
 def bookings_wide(
     spark: SparkSession, source_dir: str, *, bookings_start: date = BOOKINGS_START
 ) -> DataFrame:
     """The seven bookings figures side by side per month."""
-    return bookings.monthly_bookings(*read_tables(spark, source_dir, *_DEALS), bookings_start)
+    return bookings.monthly_bookings(*read_tables(spark, source_dir, *DEALS), bookings_start)
 
 
 def contract_duration_by_opportunity(
     spark: SparkSession, source_dir: str, *, bookings_start: date = BOOKINGS_START
 ) -> DataFrame:
     """The monthly term of listing contracts, with every deal weighing the same."""
-    return bookings.listing_terms(*read_tables(spark, source_dir, *_DEALS), bookings_start)
+    return bookings.listing_terms(*read_tables(spark, source_dir, *DEALS), bookings_start)
 
 
 def bookings_actuals(

@@ -8,8 +8,8 @@ from tallyloom.defaults import AS_OF
 from tallyloom.plans.datasets import Dataset, publish
 from tallyloom.services import integrity, records, risk, staging, star, workload
 from tallyloom.sources.extracts import read_table, read_tables
+from tallyloom.sources.schemas import SERVICES
 
-SERVICES = ("timesheets", "work_items", "service_directory")
 _BY_PROJECT = ("project_name", "work_item_name", "timesheet_id")
 
 STAGED = Dataset("stg_timesheet", staging.staged_entries, SERVICES, order=_BY_PROJECT)

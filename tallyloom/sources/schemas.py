@@ -110,3 +110,10 @@ SCHEMAS = {
         >>
     """,
 }
+
+# The tables that are read together, in the order in which transformations take them.
+LEDGER = ("ledger_lines", "account_map")
+DEALS = ("opportunities", "opportunity_lines")
+SALES = (*DEALS, "account_cases")
+SERVICES = ("timesheets", "work_items", "service_directory")
+HIRING = ("applications", "job_postings")

@@ -73,7 +73,10 @@ class Table:
         return self.read()
 
     def superseded(self) -> list[str]:
-        """Version folders that hold no current rows, for a retention policy to expire."""
+        """Version folders that hold no current rows, for a retention policy to expire.
+
+        Ask while no job is writing the table, since an unfinished version is listed too.
+        """
         current = {folder.split("/")[0] for folder in self._required_commit().folders}
         versions = Folder(self.spark, self._versions).names("version=*")
         return [f"{self._versions}/{name}" for name in versions if name not in current]

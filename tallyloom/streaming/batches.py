@@ -5,9 +5,11 @@ table commits that number together with its rows, and ignores a batch that it al
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.reshape import no_rows
 from tallyloom.sources.files import Folder
@@ -16,41 +18,58 @@ from tallyloom.sources.tables import PartitionedTable, Table
 
 BATCH_ID = "batch_id"
 
+# After this many batches a journal merges their partitions into one.
+BATCHES_PER_MERGE = 100
 
-def run_until_current(
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    result: Table,
-    side_tables: Sequence[Table],
-) -> DataFrame:
-    """Process all files that have arrived since the last run, and read the `result` table."""
-    progress = f"{result.path}/_progress"
-    if not Folder(stream.sparkSession, progress).last_name("*"):
-        # Batches would be numbered from 0 again, and be taken for those already applied.
-        stale = [table.path for table in (result, *side_tables) if table.exists()]
-        if stale:
-            raise RuntimeError(f"{progress} is missing, but rows are stored in {', '.join(stale)}")
-    query = (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", progress)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not result.exists():
-        # No file has arrived yet. An empty batch, numbered before any real one, makes the tables.
-        apply_batch(no_rows(stream.sparkSession, stream.schema), -1)
-    return result.read()
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A `result` table that `apply_batch` keeps current from a feed, using its `side_tables`."""
+
+    feed: DataFrame
+    apply_batch: Callable[[DataFrame, int], None]
+    result: Table
+    side_tables: Sequence[Table]
+
+    def start(self, poll_seconds: int | None = None) -> StreamingQuery:
+        """Process the files that have arrived; with `poll_seconds`, keep looking for more."""
+        progress = f"{self.result.path}/_progress"
+        if not Folder(self.feed.sparkSession, progress).last_name("*"):
+            # Batches would be numbered from 0 again, and be taken for those already applied.
+            stale = ", ".join(t.path for t in (self.result, *self.side_tables) if t.exists())
+            if stale:
+                raise RuntimeError(f"{progress} is missing, but rows are stored in {stale}")
+        writer = self.feed.writeStream.foreachBatch(self.apply_batch)
+        if poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+        return writer.option("checkpointLocation", progress).start()
+
+    def run(self, poll_seconds: int | None = None) -> DataFrame:
+        """`start`, wait until the query ends, and read the result."""
+        query = self.start(poll_seconds)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not self.result.exists():
+            # No file has arrived. An empty batch, numbered before any real one, makes the tables.
+            self.apply_batch(no_rows(self.feed.sparkSession, self.feed.schema), -1)
+        return self.result.read()
 
 
 def append_batch(journal: PartitionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch's rows to a table that is partitioned by `BATCH_ID`; return them as stored."""
+    """Add a batch's rows to a table that is partitioned by `BATCH_ID`; return them as stored.
+
+    Merged rows carry the number of the last batch of their merge.
+    """
     if not _holds(journal, batch_id):
-        numbered = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        journal.replace_partitions(numbered, [batch_id], {BATCH_ID: batch_id})
+        content, merged = _numbered(rows, batch_id), []
+        if batch_id > 0 and batch_id % BATCHES_PER_MERGE == 0:
+            merged = range(batch_id - BATCHES_PER_MERGE, batch_id)
+            content = content.unionByName(_numbered(journal.read_partitions(merged), batch_id - 1))
+        journal.replace_partitions(content, [*merged, batch_id], {BATCH_ID: batch_id})
     return journal.read_partitions([batch_id])
 
 
@@ -72,14 +91,20 @@ def add_to_totals(
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in changes.dtypes if name not in keys]
     with cached(changes):
         touched = totals.partitions_of(changes)
-        stored = totals.read_partitions(touched) if totals.exists() else changes.limit(0)
-        merged = stored.select(changes.columns).union(changes).groupBy(*keys).agg(*sums)
-        current = describe(merged.where(F.col(counter) != 0))
+        updated = changes
+        if totals.exists():
+            stored = totals.read_partitions(touched).select(changes.columns)
+            updated = stored.union(changes).groupBy(*keys).agg(*sums)
+        current = describe(updated.where(F.col(counter) != 0))
         totals.replace_partitions(
             current.hint("rebalance", totals.column), touched, {BATCH_ID: batch_id}
         )
 
 
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+
+
 def _holds(table: Table, batch_id: int) -> bool:
     latest = table.notes().get(BATCH_ID)
     return latest is not None and latest >= batch_id

@@ -10,14 +10,14 @@ from tallyloom.functions.periods import month_start
 from tallyloom.operators.reshape import stack
 from tallyloom.scorecard.bookings import booked_deals
 from tallyloom.sources.tables import Warehouse
-from tallyloom.streaming.batches import BATCH_ID, add_to_totals, append_batch, run_until_current
+from tallyloom.streaming.batches import BATCH_ID, LiveTable, add_to_totals, append_batch
 
 _KEYS = ("plan_month", "solution_family")
 
 
-def maintain_solution_bookings(
+def live_solution_bookings(
     deal_feed: DataFrame, line_feed: DataFrame, warehouse: Warehouse, bookings_start: date
-) -> DataFrame:
+) -> LiveTable:
     """Keep `live_solution_bookings` current; a line counts once its deal has arrived too.
 
     Either side waits for the other, however long, in the journals `arrived_deals` and
@@ -45,7 +45,7 @@ def maintain_solution_bookings(
         "opportunity_id", month_start("close_date").alias("plan_month")
     )
     sold = line_feed.select("opportunity_id", "solution_family", "total_price_net")
-    return run_until_current(stack([booked, sold]), apply_batch, totals, [deals, lines])
+    return LiveTable(stack([booked, sold]), apply_batch, totals, [deals, lines])
 
 
 def _completed_by(deals: DataFrame, lines: DataFrame, batch_id: int) -> DataFrame:

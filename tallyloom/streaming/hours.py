@@ -8,7 +8,7 @@ from tallyloom.operators.joins import lookup
 from tallyloom.services.records import project_items
 from tallyloom.services.staging import locate
 from tallyloom.sources.tables import Warehouse
-from tallyloom.streaming.batches import BATCH_ID, add_to_totals, append_batch, run_until_current
+from tallyloom.streaming.batches import BATCH_ID, LiveTable, add_to_totals, append_batch
 
 # Hours are added as decimals, so that a withdrawal cancels exactly in any order of arrival.
 EXACT_HOURS = "decimal(28,12)"
@@ -16,9 +16,7 @@ EXACT_HOURS = "decimal(28,12)"
 PROJECT_BUCKETS = 16
 
 
-def maintain_project_hours(
-    feed: DataFrame, work_items: DataFrame, warehouse: Warehouse
-) -> DataFrame:
+def live_project_hours(feed: DataFrame, work_items: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Keep `live_project_hours` current; each entry counts by its latest loaded version.
 
     The journal `time_entry_versions` records every version that was the latest when it arrived,
@@ -45,9 +43,7 @@ def maintain_project_hours(
         add_to_totals(totals, changes, keys, "entries", batch_id, against_budget)
 
     needed = ["timesheet_id", "loaded_at", "work_item_id", "project_id", "duration_value"]
-    return run_until_current(feed.select(needed), apply_batch, totals, [versions]).select(
-        "project_id", "entries", "logged_hours", "service_hours", "over_budget"
-    )
+    return LiveTable(feed.select(needed), apply_batch, totals, [versions])
 
 
 def _latest_with_project(entries: DataFrame, work_items: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that process what has arrived since their last run into the same `output_dir`."""
+"""Jobs that process what has arrived since their last run into the same `output_dir`.
+
+A stream then ends, unless `poll_seconds` tells it to keep looking for new files.
+"""
 
 from datetime import date
 
@@ -7,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.defaults import BOOKINGS_START
 from tallyloom.sources.extracts import read_table, stream_table
 from tallyloom.sources.tables import Warehouse
-from tallyloom.streaming.bookings import maintain_solution_bookings
-from tallyloom.streaming.hours import maintain_project_hours
-from tallyloom.streaming.ledger import maintain_statement
-from tallyloom.streaming.upsert import CREATED_MONTH, merge_deliveries, yearly_deliveries
+from tallyloom.streaming.bookings import live_solution_bookings
+from tallyloom.streaming.hours import live_project_hours
+from tallyloom.streaming.ledger import live_statement
+from tallyloom.streaming.upsert import CREATED_MONTH, deliveries_by, merge_deliveries
 
 
 def stream_income_statement(
@@ -19,13 +22,12 @@ def stream_income_statement(
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep monthly statement amounts current, including late postings to earlier months."""
-    return maintain_statement(
-        stream_table(spark, source_dir, "ledger_lines", files_per_batch),
-        read_table(spark, source_dir, "account_map"),
-        Warehouse(spark, output_dir),
-    )
+    feed = stream_table(spark, source_dir, "ledger_lines", files_per_batch)
+    account_map = read_table(spark, source_dir, "account_map")
+    return live_statement(feed, account_map, Warehouse(spark, output_dir)).run(poll_seconds)
 
 
 def stream_project_hours(
@@ -34,13 +36,13 @@ def stream_project_hours(
     output_dir: str | None = None,
     *,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep logged against sold hours current as time entries and their corrections arrive."""
-    return maintain_project_hours(
-        stream_table(spark, source_dir, "timesheets", files_per_batch),
-        read_table(spark, source_dir, "work_items"),
-        Warehouse(spark, output_dir),
-    )
+    feed = stream_table(spark, source_dir, "timesheets", files_per_batch)
+    work_items = read_table(spark, source_dir, "work_items")
+    hours = live_project_hours(feed, work_items, Warehouse(spark, output_dir)).run(poll_seconds)
+    return hours.select("project_id", "entries", "logged_hours", "service_hours", "over_budget")
 
 
 def stream_solution_bookings(
@@ -50,20 +52,22 @@ def stream_solution_bookings(
     *,
     bookings_start: date = BOOKINGS_START,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep monthly bookings per solution family current from the deal and line feeds."""
-    return maintain_solution_bookings(
-        stream_table(spark, source_dir, "opportunities", files_per_batch),
-        stream_table(spark, source_dir, "opportunity_lines", files_per_batch),
-        Warehouse(spark, output_dir),
-        bookings_start,
-    )
+    deals = stream_table(spark, source_dir, "opportunities", files_per_batch)
+    lines = stream_table(spark, source_dir, "opportunity_lines", files_per_batch)
+    bookings = live_solution_bookings(deals, lines, Warehouse(spark, output_dir), bookings_start)
+    return bookings.run(poll_seconds)
 
 
 def timesheet_upsert(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, period: str = "year"
 ) -> DataFrame:
-    """Keep the latest version of every time entry in the table `current_timesheets`."""
+    """Keep the latest version of every time entry in the table `current_timesheets`.
+
+    The rows loaded in one `period`, which is "year", "month" or "day", make up a delivery.
+    """
     table = Warehouse(spark, output_dir).partitioned("current_timesheets", CREATED_MONTH)
-    merge_deliveries(table, yearly_deliveries(read_table(spark, source_dir, "timesheets")))
+    merge_deliveries(table, deliveries_by(read_table(spark, source_dir, "timesheets"), period))
     return table.read().drop(CREATED_MONTH)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallyloom.finance.classification import ACCOUNT, classify
 from tallyloom.functions.measures import money_total
 from tallyloom.sources.tables import Warehouse
-from tallyloom.streaming.batches import BATCH_ID, add_to_totals, append_batch, run_until_current
+from tallyloom.streaming.batches import BATCH_ID, LiveTable, add_to_totals, append_batch
 
 
-def maintain_statement(feed: DataFrame, account_map: DataFrame, warehouse: Warehouse) -> DataFrame:
+def live_statement(feed: DataFrame, account_map: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Add arriving lines to `live_income_statement`; undated ones go to `undated_ledger_lines`."""
     statement = warehouse.partitioned("live_income_statement", "post_month")
     undated = warehouse.partitioned("undated_ledger_lines", BATCH_ID)
@@ -24,4 +24,4 @@ def maintain_statement(feed: DataFrame, account_map: DataFrame, warehouse: Wareh
         )
         add_to_totals(statement, changes, keys, "lines", batch_id)
 
-    return run_until_current(feed, apply_batch, statement, [undated])
+    return LiveTable(feed, apply_batch, statement, [undated])

@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 # Edits mostly concern recent entries, so a delivery rewrites few partitions of this column.
 CREATED_MONTH = "created_month"
 
+PERIOD_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
+
 
 def merge_deliveries(table: PartitionedTable, deliveries: Mapping[str, DataFrame]) -> None:
     """Merge each named delivery that the table has not recorded as applied.
@@ -33,19 +35,21 @@ def merge_deliveries(table: PartitionedTable, deliveries: Mapping[str, DataFrame
         log.info("merged delivery %s into %d partitions", name, len(touched))
 
 
-def yearly_deliveries(timesheets: DataFrame) -> dict[str, DataFrame]:
-    """Divide an extract by the calendar year of loading, oldest first.
+def deliveries_by(timesheets: DataFrame, period: str) -> dict[str, DataFrame]:
+    """Divide an extract by the calendar period of loading, oldest first.
 
-    A name includes the delivery's size and last load, so a year that has grown is applied again.
+    A name includes the delivery's size and last load, so one that has grown is applied again.
     """
+    if period not in PERIOD_FORMATS:
+        raise ValueError(f"period must be one of {', '.join(PERIOD_FORMATS)}, not {period}")
     loaded = F.col("loaded_at")
-    years = timesheets.groupBy(F.year(loaded)).agg(
+    periods = timesheets.groupBy(F.date_format(F.to_date(loaded), PERIOD_FORMATS[period])).agg(
         F.count("*"), F.min(loaded).cast("string"), F.max(loaded).cast("string")
     )
     deliveries = {}
-    for year, rows, *span in sorted(years.collect()):
+    for label, rows, *span in sorted(periods.collect()):
         first, last = (F.lit(time).cast("timestamp_ntz") for time in span)
-        name = f"{year}: {rows} rows through {span[-1]}"
+        name = f"{label}: {rows} rows through {span[-1]}"
         deliveries[name] = timesheets.where(loaded.between(first, last))
     return deliveries or {"no rows": timesheets}
 

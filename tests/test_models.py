@@ -41,9 +41,10 @@ def deal(key, stage, close_date="2025-01-01", **features) -> dict:
     } | features
 
 
-def scores(source, warehouse, *deals) -> dict:
+def scores(source, warehouse, *deals, reuse_model=False) -> dict:
     examples = deal_examples(source("opportunities", *deals), HOLDOUT_START)
-    return by_key(DEAL_WIN.train(examples, warehouse), "opportunity_id", "win_probability")
+    scored = DEAL_WIN.publish(examples, warehouse, reuse_model)
+    return by_key(scored, "opportunity_id", "win_probability")
 
 
 def test_odd_rows_are_scored_and_held_out_outcomes_are_not_learned(spark, source, tmp_path):
@@ -61,6 +62,7 @@ def test_odd_rows_are_scored_and_held_out_outcomes_are_not_learned(spark, source
 
     later = DEAL_WIN.score(source("opportunities", *deals), warehouse)
     assert by_key(later, "opportunity_id", "win_probability").items() < first.items()
+    assert scores(source, warehouse, deals[0], reuse_model=True) == {"won": first["won"]}
 
 
 def test_without_both_outcomes_every_probability_is_even(spark, source, tmp_path):

@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyloom.sources.extracts import stream_table
+from tallyloom.sources.extracts import read_table, stream_table
 from tallyloom.sources.tables import PartitionedTable, Warehouse
-from tallyloom.streaming import jobs, upsert
-from tallyloom.streaming.batches import run_until_current
-from tests.builders import by_key, executed_plan
+from tallyloom.streaming import batches, jobs, upsert
+from tallyloom.streaming.ledger import live_statement
+from tests.builders import by_key, executed_plan, values
 from tests.comparison import assert_matches_definition
 
 # Each job with its streamed tables, its fixed tables and the table that it commits last.
@@ -27,11 +27,17 @@ STREAMS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def frequent_merges(monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 2)
+
+
 def deliver(extract: str, inbox: Path, table: str, part: int = 0, parts: int = 1) -> None:
     rows = pq.read_table(f"{extract}/{table}.parquet")
     folder = inbox / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows[part::parts], folder / f"part-{part}.parquet")
+    pq.write_table(rows[part::parts], folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{part}.parquet")
 
 
 @contextmanager
@@ -94,10 +100,38 @@ def test_batches_run_with_adaptive_execution(spark, small_extract, tmp_path):
         plans.append(executed_plan(counts))
         table.replace(counts)
 
-    run_until_current(stream_table(spark, small_extract, "account_cases"), apply_batch, table, [])
+    feed = stream_table(spark, small_extract, "account_cases")
+    batches.LiveTable(feed, apply_batch, table, []).run()
     assert "AQEShuffleRead" in plans[0]
 
 
+def test_a_journal_merges_old_batches_without_losing_rows(spark, tmp_path):
+    journal = Warehouse(spark, str(tmp_path)).partitioned("journal", batches.BATCH_ID)
+    for number in (0, 1, 2, 2, 3, 4):
+        added = batches.append_batch(journal, spark.range(number, number + 1), number)
+        assert values(added, "id") == [number]
+    assert by_key(journal.read(), "id", batches.BATCH_ID) == {0: 1, 1: 1, 2: 3, 3: 3, 4: 4}
+
+
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, small_extract, tmp_path):
+    deliver(small_extract, tmp_path, "ledger_lines", 0, parts=2)
+    live = live_statement(
+        stream_table(spark, str(tmp_path), "ledger_lines"),
+        read_table(spark, small_extract, "account_map"),
+        Warehouse(spark, f"{tmp_path}/out"),
+    )
+    query = live.start(poll_seconds=1)
+    try:
+        query.processAllAvailable()
+        deliver(small_extract, tmp_path, "ledger_lines", 1, parts=2)
+        # The first wait may end on a poll that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_definition(live.result.read(), "stream_income_statement", small_extract)
+
+
 def version(day: int, **columns) -> dict:
     return {"timesheet_id": "a", "loaded_at": f"2025-01-0{day}T03:00:00"} | columns
 
@@ -132,3 +166,12 @@ def test_upsert_resumes_and_moves_an_entry_between_partitions(spark, source, tmp
     upsert.merge_deliveries(table, deliveries)
     assert table.notes() == {"deliveries": list(deliveries)}
     assert by_key(table.read(), "timesheet_id", "comment_text") == {"a": None}
+
+
+def test_deliveries_follow_the_chosen_period(source):
+    timesheets = source("timesheets", version(1), version(2), version(2))
+    sizes = {
+        period: [rows.count() for rows in upsert.deliveries_by(timesheets, period).values()]
+        for period in upsert.PERIOD_FORMATS
+    }
+    assert sizes == {"year": [3], "month": [3], "day": [1, 2]}
