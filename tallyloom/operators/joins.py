@@ -1,10 +1,66 @@
 """Joining facts to dimensions without sending a hot key to one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A value is hot if it holds at least this many rows, and this part of its table.
+HOT_ROWS = 50_000
+HOT_SHARE = 0.005
+
+# The rows of a hot value are dealt out in portions of this size. The hot values of a key column
+# share at most about MAX_SALTS portions, which bounds the rows that salting adds to a dimension.
+ROWS_PER_SALT = 2_000
+MAX_SALTS = 8192
+
+SAMPLE_ROWS = 20_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of a table that has `rows` rows, told apart by the column `row_id`.
+
+    For each key column, `salts` gives the number of portions under the hash of each hot value.
+    """
+
+    rows: int
+    row_id: str
+    salts: Mapping[str, Mapping[int, int]]
+
+
+def find_hot_keys(
+    facts: DataFrame,
+    row_id: str,
+    keys: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+) -> HotKeys:
+    """Find the hot values of `keys`, at most 1 / `HOT_SHARE` each, in a sample of `facts`.
+
+    `derive` adds keys to the sample that the facts only get later. The outcome decides how work
+    is divided and never changes a result.
+    """
+    rows = facts.count()
+    if rows < 2 * HOT_ROWS:
+        return HotKeys(rows, row_id, {})
+    fraction = min(1.0, SAMPLE_ROWS / rows)
+    found = (
+        derive(facts.sample(fraction, seed=0))
+        .select(F.posexplode(F.array(*map(F.xxhash64, keys))).alias("key", "hash"))
+        .groupBy("key", "hash")
+        .count()
+        .where(F.col("count") >= fraction * max(HOT_ROWS, HOT_SHARE * rows))
+        .collect()
+    )
+    portions = min(MAX_SALTS, rows / ROWS_PER_SALT)
+    salts: dict[str, dict[int, int]] = {}
+    for position, value, sampled in found:
+        share = sampled / (fraction * rows)
+        salts.setdefault(keys[position], {})[value] = math.ceil(share * portions)
+    return HotKeys(rows, row_id, salts)
+
 
 def lookup(
     facts: DataFrame,
@@ -13,24 +69,28 @@ def lookup(
     how: str = "left",
     *,
     nulls_match: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join on same-named keys, of which any one may hold most of `facts`.
+    """Left or inner join on same-named keys, of which any one may hold most of `facts`.
 
     Spark broadcasts the dimension if its size is under the session's threshold. Beyond that
-    both sides are shuffled, and adaptive execution splits the partition of a hot key over many
-    tasks. It declines to split, though, if a side is already partitioned by the key or if the
-    next step could reuse that partitioning, which is the rule when rows are joined back to
-    their own group totals. Adding the key's hash to the join keys gives the join a partitioning
-    of its own, so that it can be split. It also lets the sort compare a number instead of ids
-    that share a long prefix.
-
-    Combine dimensions that have the same key before looking them up.
+    both sides are shuffled, and adaptive execution splits a large partition over many tasks. It
+    declines to split, though, if a side is already partitioned by the key or if the next step
+    could reuse that partitioning, which is the rule when rows are joined back to their own group
+    totals. Adding the key's hash to the join keys gives the join a partitioning of its own, so
+    that it can be split. For the same reason, combine dimensions of one key before the lookup.
+
+    Adaptive execution goes by compressed input size, which understates a join that makes its rows
+    much wider. For those joins pass the `hot` keys, which are then salted as well.
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
         ours, theirs = facts.schema[key].dataType, dimension.schema[key].dataType
         if ours != theirs:
             raise TypeError(f"key {key} is {ours.simpleString()} and {theirs.simpleString()}")
+    if hot and keys[0] in hot.salts:
+        salted = _salt(facts, dimension, keys[0], hot)
+        return lookup(*salted, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
     twins = {key: f"_lookup_{key}" for key in keys}
     same_hash = F.xxhash64(*twins) == F.xxhash64(*twins.values())
@@ -40,3 +100,15 @@ def lookup(
     ]
     joined = facts.join(dimension.withColumnsRenamed(twins), [same_hash, *same_keys], how)
     return joined.drop(*twins.values())
+
+
+def _salt(
+    facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """Give each hot fact one salt and its dimension row all of them; other rows get salt 0."""
+    per_value = F.create_map(*(F.lit(part) for entry in hot.salts[key].items() for part in entry))
+    salts = F.coalesce(F.try_element_at(per_value, F.xxhash64(key)), F.lit(1))
+    return (
+        facts.withColumn("_salt", F.pmod(F.hash(hot.row_id), salts)),
+        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

@@ -16,7 +16,10 @@ from tallyloom.operators.joins import lookup
 from tallyloom.sources.scratch import materialize
 
 # A group is left whole up to about this many rows.
-SLICE_ROWS = 100_000
+SLICE_ROWS = 20_000
+
+# An input that would fill fewer slices than this is not worth cutting.
+MIN_SLICES = 5
 
 # Slices grow beyond SLICE_ROWS once there would be more of them than this.
 MAX_SLICES = 4096
@@ -51,7 +54,7 @@ def running_totals(
     A `row_bound` on the number of rows, if one is known, spares small inputs the search for cuts.
     """
     rows = rows.withColumn("_weight", weight)
-    if row_bound is not None and row_bound <= SLICE_ROWS:
+    if row_bound is not None and row_bound < MIN_SLICES * SLICE_ROWS:
         whole = {name: _so_far(group, order) for name, group in groups.items()}
         return rows.withColumns(whole).drop("_weight")
 
@@ -129,7 +132,7 @@ def _choose_cuts(
     keys: DataFrame, group: Sequence[str], order: Sequence[str], total: int
 ) -> list[Row]:
     """The keys that end a slice, ascending and as JSON; none if every group fits one slice."""
-    if total <= SLICE_ROWS:
+    if total < MIN_SLICES * SLICE_ROWS:
         return []
     slice_rows = max(SLICE_ROWS, total / MAX_SLICES)
     sample = keys.select(*group, *order).sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)

@@ -30,8 +30,7 @@ def opportunities_with_products(
 
 def opportunity_line_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deal, account and cancellation figures spread over lines, so that sums count them once."""
-    spread = lines.spread_over_lines(*read_tables(spark, source_dir, *SALES))
-    return spread.select("line_item_id", "opportunity_id", *lines.SHARE_COLUMNS)
+    return lines.line_shares(*read_tables(spark, source_dir, *SALES))
 
 
 def opportunity_market_category(spark: SparkSession, source_dir: str) -> DataFrame:

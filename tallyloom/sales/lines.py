@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import share
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import HotKeys, find_hot_keys, lookup
 from tallyloom.operators.ranking import number_rows
 from tallyloom.sales import picklists as crm
 from tallyloom.sales.cases import latest_cancellations
@@ -56,9 +56,9 @@ def reportable_deals(opportunities: DataFrame) -> DataFrame:
     return real_deals(opportunities).where(~(is_renewal & shrinks))
 
 
-def join_lines(deals: DataFrame, lines: DataFrame) -> DataFrame:
+def join_lines(deals: DataFrame, lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The reportable lines of `deals`, each with the columns of its deal."""
-    return lookup(_reportable_lines(lines), deals, _DEAL_KEY, "inner")
+    return lookup(_reportable_lines(lines), deals, _DEAL_KEY, "inner", hot=hot)
 
 
 def count_lines(deals: DataFrame, lines: DataFrame) -> DataFrame:
@@ -88,11 +88,8 @@ def market_category() -> Column:
     return F.coalesce(F.when(sells_product, motion), F.lit("Other"))
 
 
-def spread_over_lines(
-    opportunities: DataFrame, lines: DataFrame, account_cases: DataFrame
-) -> DataFrame:
-    """Reportable lines with `SHARE_COLUMNS` and all columns of line, deal and latest case."""
-    deals = reportable_deals(opportunities)
+def deal_shares(deals: DataFrame, lines: DataFrame, account_cases: DataFrame) -> DataFrame:
+    """Per deal with reportable lines: one line's shares, and the account's latest case."""
     counted = count_lines(deals, lines)
 
     def rows_per(account: str) -> DataFrame:
@@ -100,23 +97,41 @@ def spread_over_lines(
         return counted.groupBy(account).agg(total)
 
     cases = latest_cancellations(account_cases).join(rows_per("account_id"), "account_id")
-    headers = (
+    return (
         counted.transform(lookup, cases, "account_id")
         .transform(lookup, rows_per("account_short_name"), "account_short_name")
-        .withColumns({f"{figure}_amortized": amortized(figure) for figure in SPREAD_OVER})
+        .select(
+            "opportunity_id",
+            "opportunity_row_count",
+            "closed_type",
+            "case_type",
+            "contract_end_date",
+            *(amortized(figure).alias(f"{figure}_amortized") for figure in SPREAD_OVER),
+        )
     )
 
-    # The lines are numbered before the wide deal columns join them.
-    numbered = number_rows(
-        join_lines(deals.select(*_DEAL_KEY, "account_short_name"), lines),
-        {
-            "opportunity_row_number": ["opportunity_id"],
-            "account_row_number": ["account_short_name"],
-        },
-        ["line_item_id"],
-        row_bound=lines.count(),
-    )
-    return lookup(numbered.drop("account_short_name"), headers, _DEAL_KEY, "inner")
+
+def numbered_lines(deals: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The reportable lines, numbered within deal and account, with their deal's `headers` row.
+
+    The lines are numbered first, so that the wide headers are shuffled only once.
+    """
+    hot = find_hot_keys(lines, "line_item_id", ["opportunity_id"])
+    kept = join_lines(deals.select(*_DEAL_KEY, "account_short_name"), lines, hot)
+    groups = {
+        "opportunity_row_number": ["opportunity_id"],
+        "account_row_number": ["account_short_name"],
+    }
+    numbered = number_rows(kept, groups, ["line_item_id"], row_bound=hot.rows)
+    own_columns = numbered.drop("close_date", "account_short_name")
+    return lookup(own_columns, headers, "opportunity_id", hot=hot)
+
+
+def line_shares(opportunities: DataFrame, lines: DataFrame, account_cases: DataFrame) -> DataFrame:
+    """The ids and `SHARE_COLUMNS` of every reportable line."""
+    deals = reportable_deals(opportunities)
+    spread = numbered_lines(deals, lines, deal_shares(deals, lines, account_cases))
+    return spread.select("line_item_id", "opportunity_id", *SHARE_COLUMNS)
 
 
 def _reportable_lines(lines: DataFrame) -> DataFrame:

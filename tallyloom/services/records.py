@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.lists import greatest_element
 from tallyloom.functions.text import without
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import HotKeys, lookup
 
 # The prefix that the services system puts before the values of each picklist column.
 PICKLIST_PREFIXES = {
@@ -44,7 +44,12 @@ def project_items(work_items: DataFrame) -> DataFrame:
 
 
 def with_user(
-    rows: DataFrame, directory: DataFrame, user_id: str, name: str, region: str | None = None
+    rows: DataFrame,
+    directory: DataFrame,
+    user_id: str,
+    name: str,
+    region: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Replace the column `user_id` by that user's name and, if asked for, region."""
     attributes = [F.col("display_name").alias(name)]
@@ -52,7 +57,7 @@ def with_user(
         attributes.append(picklist("region_id").alias(region))
     users = directory_entries(directory, "User")
     named = users.select(F.col("entry_id").alias(user_id), *attributes)
-    return lookup(rows, named, user_id).drop(user_id)
+    return lookup(rows, named, user_id, hot=hot).drop(user_id)
 
 
 def in_company_currency(

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.dedup import keep_greatest
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import HotKeys, find_hot_keys, lookup
 from tallyloom.services import columns, records
 
 _ENTRY_IDS = ("timesheet_id", "work_item_id", "project_id", "loaded_at")
 
+# The users named on an entry, with the staged columns for their name and region.
+_ENTRY_USERS = {
+    "reported_by_id": ("reported_by_name",),
+    "created_by_id": ("created_by_name", "user_region"),
+    "approved_by_id": ("approved_by_name",),
+}
 
-def locate(timesheets: DataFrame, items: DataFrame) -> DataFrame:
+
+def locate(timesheets: DataFrame, items: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Join each entry's work item, whose project takes precedence over the entry's own.
 
     `work_item_id` becomes null if the work item is unknown.
@@ -24,7 +31,7 @@ def locate(timesheets: DataFrame, items: DataFrame) -> DataFrame:
         "work_item_id": F.col("found_item_id"),
         "project_id": F.coalesce("item_project_id", "project_id"),
     }
-    joined = lookup(timesheets, known, "work_item_id")
+    joined = lookup(timesheets, known, "work_item_id", hot=hot)
     return joined.withColumns(found).drop("found_item_id", "item_project_id")
 
 
@@ -86,14 +93,20 @@ def billing_entries(
 
 def staged_entries(timesheets: DataFrame, work_items: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per entry and work item, with everything that services reports need."""
-    # The users are joined first, while the rows are still narrow.
-    named = (
-        timesheets.transform(records.with_user, directory, "reported_by_id", "reported_by_name")
-        .transform(records.with_user, directory, "created_by_id", "created_by_name", "user_region")
-        .transform(records.with_user, directory, "approved_by_id", "approved_by_name")
+    item_projects = work_items.select("work_item_id", "project_id")
+    hot = find_hot_keys(
+        timesheets,
+        "timesheet_id",
+        ["work_item_id", "project_id", *_ENTRY_USERS],
+        lambda sample: locate(sample, item_projects),
     )
+    # The users are joined first, while the rows are still narrow.
+    named = timesheets
+    for user_id, attributes in _ENTRY_USERS.items():
+        named = records.with_user(named, directory, user_id, *attributes, hot=hot)
+    items = records.work_item_details(work_items, directory)
     projects = records.project_customers(work_items, directory)
-    kept = _one_per_work_item(named, records.work_item_details(work_items, directory), projects)
+    kept = _one_per_work_item(named, items, projects, hot=hot)
     derived = {
         "implementation_type": F.coalesce("implementation_type", "project_implementation_type"),
         # Reports name the manager of the work item as the project's.
@@ -101,7 +114,7 @@ def staged_entries(timesheets: DataFrame, work_items: DataFrame, directory: Data
     }
     unknown = dict.fromkeys(columns.LABELS, columns.NO_DATA) | {"user_region": columns.NO_REGION}
     return (
-        _with_shares(kept, records.project_details(projects, work_items, directory))
+        _with_shares(kept, records.project_details(projects, work_items, directory), hot)
         .transform(_converted, directory)
         .withColumns(derived)
         .fillna(unknown)
@@ -115,7 +128,11 @@ def flat_report(timesheets: DataFrame, work_items: DataFrame, directory: DataFra
 
 
 def _one_per_work_item(
-    timesheets: DataFrame, items: DataFrame, projects: DataFrame, carry: Sequence[str] = ()
+    timesheets: DataFrame,
+    items: DataFrame,
+    projects: DataFrame,
+    carry: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Keep one delivery of each entry and work item, among those with a known project.
 
@@ -124,22 +141,22 @@ def _one_per_work_item(
     """
     is_live = F.isnotnull("customer_go_live_date").alias("is_live")
     known = projects.select("project_id", is_live, *carry)
-    candidates = lookup(locate(timesheets, items), known, "project_id", "inner")
+    candidates = lookup(locate(timesheets, items, hot), known, "project_id", "inner", hot=hot)
     return keep_greatest(
         candidates, ["timesheet_id", "work_item_id"], ["is_live", "project_id", "loaded_at"]
     )
 
 
-def _with_project(kept: DataFrame, projects: DataFrame) -> DataFrame:
+def _with_project(kept: DataFrame, projects: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Join `projects` and the number of entries of each, `project_rows`, in one lookup."""
     sizes = kept.groupBy("project_id").agg(F.count("*").alias("project_rows"))
-    return lookup(kept, sizes.join(projects, "project_id", "left"), "project_id")
+    return lookup(kept, sizes.join(projects, "project_id", "left"), "project_id", hot=hot)
 
 
-def _with_shares(kept: DataFrame, projects: DataFrame) -> DataFrame:
+def _with_shares(kept: DataFrame, projects: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """`_with_project`, and each entry's even share of the project figures."""
     shares = zip(columns.AMORTIZED, columns.PROJECT_FIGURES, strict=True)
-    return _with_project(kept, projects).withColumns(
+    return _with_project(kept, projects, hot).withColumns(
         {share: F.col(figure) / F.col("project_rows") for share, figure in shares}
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.dedup import one_per_key
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import find_hot_keys, lookup
 from tallyloom.operators.reshape import to_long
 from tallyloom.services.columns import (
     AMORTIZED,
@@ -104,40 +104,33 @@ def flatten(
     Every table is first reduced to one row per key. The narrow ones are joined first, so that
     the wide ones do not travel through their shuffles.
     """
-    symbols = one_per_key(currencies, "currency_key", ["currency_symbol"])
-    rows = lookup(entries, symbols, "currency_key")
-
+    per_key = {"currency_key": one_per_key(currencies, "currency_key", ["currency_symbol"])}
     people = users.groupBy("user_key", "user_role").agg(F.min("user_name"), F.min("user_region"))
     for role, (label, _) in ROLES.items():
         in_role = people.where(F.col("user_role") == label).drop("user_role")
-        key = f"{role}_key"
-        rows = lookup(rows, in_role.toDF(key, f"{role}_name", f"{role}_region"), key)
-
-    per_customer = one_per_key(customers, "customer_key", CUSTOMER_ATTRIBUTES)
-    per_item = one_per_key(work_items, "work_item_key", WORK_ITEM_LABELS).join(
-        one_per_key(work_item_costs, "work_item_key", _WORK_ITEM_FACTS, F.max),
+        per_key[f"{role}_key"] = in_role.toDF(f"{role}_key", f"{role}_name", f"{role}_region")
+    per_key["customer_key"] = one_per_key(customers, "customer_key", CUSTOMER_ATTRIBUTES)
+    for key, dimension, attributes, facts, figures in (
+        ("work_item_key", work_items, WORK_ITEM_LABELS, work_item_costs, _WORK_ITEM_FACTS),
+        ("project_key", projects, _PROJECT_ATTRIBUTES, project_totals, _PROJECT_FACTS),
+    ):
+        greatest = one_per_key(facts, key, figures, F.max)
+        per_key[key] = one_per_key(dimension, key, attributes).join(greatest, key, "full")
+
+    rows, hot = entries, find_hot_keys(entries, "timesheet_id", list(per_key))
+    for key, table in per_key.items():
+        rows = lookup(rows, table, key, hot=hot)
+    return rows.select(
+        "timesheet_id",
         "work_item_key",
-        "full",
-    )
-    per_project = one_per_key(projects, "project_key", _PROJECT_ATTRIBUTES).join(
-        one_per_key(project_totals, "project_key", _PROJECT_FACTS, F.max), "project_key", "full"
-    )
-    return (
-        rows.transform(lookup, per_customer, "customer_key")
-        .transform(lookup, per_item, "work_item_key")
-        .transform(lookup, per_project, "project_key")
-        .select(
-            "timesheet_id",
-            "work_item_key",
-            *ENTRY_FACTS,
-            *_PROJECT_ATTRIBUTES,
-            *_PROJECT_FACTS,
-            *WORK_ITEM_LABELS,
-            *_WORK_ITEM_FACTS,
-            *CUSTOMER_ATTRIBUTES,
-            *(f"{role}_{attribute}" for role in ROLES for attribute in ("name", "region")),
-            "currency_symbol",
-        )
+        *ENTRY_FACTS,
+        *_PROJECT_ATTRIBUTES,
+        *_PROJECT_FACTS,
+        *WORK_ITEM_LABELS,
+        *_WORK_ITEM_FACTS,
+        *CUSTOMER_ATTRIBUTES,
+        *(f"{role}_{attribute}" for role in ROLES for attribute in ("name", "region")),
+        "currency_symbol",
     )
 
 

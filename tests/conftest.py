@@ -1,12 +1,13 @@
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.operators import joins, ranking
 from tallyloom.session import build_session
-from tests.builders import source_frame
+from tests.builders import session_settings, source_frame
 from tests.damage import write_damaged_copy
 
 
@@ -49,3 +50,13 @@ def damaged_extract(tmp_path_factory) -> str:
 def source(spark) -> Callable[..., DataFrame]:
     """Build a source table from dictionaries; columns that are left out are null."""
     return partial(source_frame, spark)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    """Make a few thousand rows take the paths of a large table: shuffled, salted and sliced."""
+    monkeypatch.setattr(joins, "HOT_ROWS", 20)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(ranking, "SLICE_ROWS", 20)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

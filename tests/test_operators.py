@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.periods import month_ends
 from tallyloom.operators import ranking, series, trees
 from tallyloom.operators.dedup import keep_greatest, one_per_key
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import find_hot_keys, lookup
 from tests.builders import by_key, executed_plan, frame, session_settings, values
 
-# Thresholds at which a few thousand rows behave like a table that is too large to broadcast.
-AS_IF_LARGE = {
+# Thresholds at which a few thousand rows are enough for adaptive execution to split.
+EARLY_SPLITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -25,13 +25,28 @@ AS_IF_LARGE = {
 def test_lookup_splits_a_hot_key_when_rows_meet_their_own_group_size(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
     rows = spark.range(30_000, numPartitions=8).withColumns({"key": key, "x": F.xxhash64("id")})
-    with session_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, EARLY_SPLITS):
         joined = lookup(rows, rows.groupBy("key").count(), "key")
         regrouped = joined.groupBy("key").agg(F.max("x"), F.sum(1 / F.col("count")).alias("whole"))
         assert "skew=true" in executed_plan(regrouped)
         assert values(regrouped, "whole") == pytest.approx([1] * 501)
 
 
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark, as_if_large):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 0).when(number % 3 == 1, number % 1000)
+    facts = spark.range(30_000).withColumn("key", key)
+    names = spark.range(1000).select(number.alias("key"), (-number).alias("name"))
+    hot = find_hot_keys(facts, "id", ["key"])
+    assert len(hot.salts["key"]) == 2
+
+    is_right = F.col("name").eqNullSafe(-F.col("key"))
+    per_task = lookup(facts, names, "key", hot=hot).groupBy(F.spark_partition_id())
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        right = values(per_task.agg(F.count_if(is_right).alias("n")), "n")
+    assert sum(right) == 30_000 and max(right) < 5_000
+
+
 def test_lookup_matches_nulls_only_on_request_and_rejects_mixed_types(spark):
     facts = frame(spark, "key int", (1,), (None,))
     names = frame(spark, "key int, name string", (1, "one"), (None, "none"))

@@ -1,6 +1,5 @@
 import pytest
 
-from tallyloom.operators import ranking
 from tallyloom.sales import cases, jobs, performance, products
 from tests.builders import by_key, values
 from tests.comparison import assert_matches_definition
@@ -104,7 +103,9 @@ def test_each_deal_gets_its_gravest_line_problem(source):
     }
 
 
-@pytest.mark.parametrize("job", [jobs.opportunity_line_shares, jobs.opportunity_win_rates])
-def test_results_do_not_change_when_groups_are_sliced(spark, damaged_extract, monkeypatch, job):
-    monkeypatch.setattr(ranking, "SLICE_ROWS", 20)
+@pytest.mark.parametrize(
+    "job",
+    [jobs.opportunities_with_products, jobs.opportunity_line_shares, jobs.opportunity_win_rates],
+)
+def test_salting_and_slicing_change_no_result(spark, damaged_extract, as_if_large, job):
     assert_matches_definition(job(spark, damaged_extract), job.__name__, damaged_extract)

@@ -1,8 +1,9 @@
 import pytest
 
-from tallyloom.services import integrity, risk, staging, star
+from tallyloom.services import integrity, jobs, risk, staging, star
 from tallyloom.services.columns import NO_DATA, NO_REGION
 from tests.builders import by_key, values
+from tests.comparison import assert_matches_definition
 
 
 def entry(key, item, project=None, day=1, **changes) -> dict:
@@ -119,3 +120,9 @@ def test_an_empty_table_keeps_its_checks(source, work_items, directory):
     report = integrity.broken_keys(source("timesheets"), work_items, directory)
     assert values(report, "row_count") == [0] * 6 + [6] * 6
     assert values(report.where("broken_rows > 0"), "column_name") == ["project_id"]
+
+
+def test_salting_changes_no_result(spark, damaged_extract, as_if_large, tmp_path):
+    for job in (jobs.stg_timesheet, jobs.timesheet_star):
+        result = job(spark, damaged_extract, str(tmp_path))
+        assert_matches_definition(result, job.__name__, damaged_extract)
