@@ -45,5 +45,5 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def share(total: Column | str, rows: Column | str) -> Column:
-    """One row's part of a header figure. The CRM writes 0 for "not set", so 0 gives null."""
+    """One row's part of a header figure; a figure of 0 counts as not set and gives null."""
     return ratio(F.nullif(_column(total), F.lit(0)), rows)

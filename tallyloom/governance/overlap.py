@@ -35,12 +35,13 @@ def mirrored_pairs(rows: DataFrame, threshold: float = MIRROR_THRESHOLD) -> Data
     code, so each task compares whole Arrow columns and emits only its counts per pair.
     """
     types = {f.name: f.dataType for f in rows.schema if isinstance(f.dataType, AtomicType)}
-    pairs = [(a, b) for a, b in combinations(sorted(types), 2) if types[a] == types[b]]
+    names = sorted(types)
+    pairs = [(a, b) for a, b in combinations(names, 2) if types[a] == types[b]]
 
     def count_agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compared, equal = [0] * len(pairs), [0] * len(pairs)
         for batch in batches:
-            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            columns = dict(zip(names, batch.columns, strict=True))
             filled = {name: column.is_valid() for name, column in columns.items()}
             for place, (a, b) in enumerate(pairs):
                 same = pc.equal(columns[a], columns[b])
@@ -56,7 +57,7 @@ def mirrored_pairs(rows: DataFrame, threshold: float = MIRROR_THRESHOLD) -> Data
             )
 
     return (
-        rows.select(*map(quoted, types))
+        rows.select(*(F.col(quoted(name)).alias(str(place)) for place, name in enumerate(names)))
         .mapInArrow(count_agreement, "column_a string, column_b string, compared long, equal long")
         .groupBy("column_a", "column_b")
         .agg(F.sum("compared").alias("compared_rows"), F.sum("equal").alias("equal_rows"))

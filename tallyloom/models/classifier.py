@@ -23,6 +23,9 @@ MAX_CATEGORIES = 1000
 # A light ridge penalty keeps the fit unique although each column's categories add up to one.
 PENALTY = 1e-3
 
+# Scaled numbers are clipped here, so that one absurd entry cannot overflow the fit.
+FEATURE_LIMIT = 50.0
+
 # Probabilities are cut to this many decimals, below which the order of summation would show.
 DECIMALS = 6
 
@@ -92,7 +95,7 @@ class Classifier:
 
     def _with_features(self, rows: DataFrame, *keep: str) -> DataFrame:
         """A missing number is 0 plus a token of its own, so the fit learns what it stands for."""
-        numbers = {name: _finite(value) for name, value in self.numbers().items()}
+        numbers = {name: _bounded(value) for name, value in self.numbers().items()}
         tokens = [F.concat_ws("=", F.lit(name), name) for name in self.categories]
         tokens += [F.when(value.isNull(), f"no {name}") for name, value in numbers.items()]
         return rows.select(
@@ -147,6 +150,7 @@ def _has_both_outcomes(rows: DataFrame) -> bool:
     return bool(rows.agg(F.min("target") < F.max("target")).first()[0])
 
 
-def _finite(value: Column) -> Column:
-    """Null in place of NaN and infinities."""
-    return F.when(F.abs(value) < float("inf"), value)
+def _bounded(value: Column) -> Column:
+    """Keep a number within `FEATURE_LIMIT`; NaN becomes null."""
+    clipped = F.greatest(F.least(value, F.lit(FEATURE_LIMIT)), F.lit(-FEATURE_LIMIT))
+    return F.when(value.isNotNull() & ~F.isnan(value), clipped)

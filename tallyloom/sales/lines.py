@@ -13,7 +13,7 @@ from tallyloom.operators.ranking import number_rows
 from tallyloom.sales import picklists as crm
 from tallyloom.sales.cases import latest_cancellations
 
-# The two spellings of the resold product that sales reports leave out.
+# The two spellings of the product that sales reports leave out.
 EXCLUDED_PRODUCTS = ("CoverPlan", "Cover Plan")
 
 # Each spread figure, with the count of the lines that share it.

@@ -9,7 +9,8 @@ from tallyloom.operators.dedup import keep_greatest
 from tallyloom.operators.joins import HotKeys, find_hot_keys, lookup
 from tallyloom.services import columns, records
 
-_ENTRY_IDS = ("timesheet_id", "work_item_id", "project_id", "loaded_at")
+_BOOKED_TO = ("timesheet_id", "work_item_id", "project_id")
+_ENTRY_IDS = (*_BOOKED_TO, "loaded_at")
 
 # The users named on an entry, with the staged columns for their name and region.
 _ENTRY_USERS = {
@@ -97,9 +98,13 @@ def staged_entries(timesheets: DataFrame, work_items: DataFrame, directory: Data
     hot = find_hot_keys(
         timesheets,
         "timesheet_id",
-        ["work_item_id", "project_id", *_ENTRY_USERS],
+        [*_BOOKED_TO, *_ENTRY_USERS],
         lambda sample: locate(sample, item_projects),
     )
+    if "timesheet_id" in hot.salts:
+        # The copies of one entry share a salt, so those that cannot be kept are dropped early.
+        timesheets = keep_greatest(timesheets, _BOOKED_TO, ["loaded_at"])
+
     # The users are joined first, while the rows are still narrow.
     named = timesheets
     for user_id, attributes in _ENTRY_USERS.items():

@@ -4,7 +4,7 @@ Spark's overwrite mode removes a table before the new rows exist, so a lost job
 a job cannot read the table it replaces. Here Spark writes each change to a new folder, and a small
 numbered commit file then names the folders that make up the table:
 
-    <table>/_versions/version=<id>/[<partition column>=<value>/]part-*
+    <table>/_versions/_version=<id>/[<partition column>=<value>/]part-*
     <table>/_commits/<number>.json
 
 Nothing is ever removed. A table has one writer at a time.
@@ -27,6 +27,9 @@ from tallyloom.sources.scratch import scratch_folder
 
 PartitionValue = int | date | None
 
+# Spark reads this folder key as a column, so it must not be the name of one.
+_VERSION_KEY = "_version"
+
 # The name that Spark gives the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -78,7 +81,7 @@ class Table:
         Ask while no job is writing the table, since an unfinished version is listed too.
         """
         current = {folder.split("/")[0] for folder in self._required_commit().folders}
-        versions = Folder(self.spark, self._versions).names("version=*")
+        versions = Folder(self.spark, self._versions).names(f"{_VERSION_KEY}=*")
         return [f"{self._versions}/{name}" for name in versions if name not in current]
 
     def _save(self, rows: DataFrame, path: str) -> None:
@@ -204,7 +207,7 @@ class Warehouse:
 
 
 def _new_version() -> str:
-    return f"version=v{uuid4().hex}"
+    return f"{_VERSION_KEY}=v{uuid4().hex}"
 
 
 def _partition(folder: str) -> str:

@@ -44,7 +44,7 @@ def write_damaged_copy(source_dir: str, folder: Path) -> None:
         rows = table.to_pylist()
         damaged = [_damage_row(row, rows[0], GUARANTEED.get(name, ())) for row in rows]
         if name in MAY_REPEAT:
-            damaged += damaged[::17]
+            damaged += damaged[::17] + [damaged[1]] * (len(rows) // 20)
         pq.write_table(pa.Table.from_pylist(damaged, table.schema), folder / f"{name}.parquet")
 
 

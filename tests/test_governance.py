@@ -91,6 +91,11 @@ def test_mirroring_tolerates_rounding_but_not_nulls_or_other_types(spark):
     assert overlap.mirrored_pairs(rows.select("a", "c")).isEmpty()
 
 
+def test_mirroring_takes_any_column_names(spark):
+    rows = spark.range(3).select("id", "id").toDF("Account ID.Beds", "Beds")
+    assert values(overlap.mirrored_pairs(rows), "column_a") == ["Account ID.Beds"]
+
+
 def test_convention_names_and_orders_columns(spark):
     schema = "note string, `List Price` double, `Product.Name` string, zip int, day date"
     rows = frame(spark, schema)

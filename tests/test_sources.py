@@ -30,6 +30,11 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(sp
     assert values(spark.read.parquet(*table.superseded()), "id") == [0, 1, 2]
 
 
+def test_folder_names_do_not_leak_into_columns(spark, warehouse):
+    stored = warehouse.table("offers").replace(frame(spark, "version string", ("second",)))
+    assert [row.asDict() for row in stored.collect()] == [{"version": "second"}]
+
+
 def test_a_failed_write_is_never_seen(spark, warehouse):
     table = warehouse.table("numbers")
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
