@@ -12,7 +12,7 @@ from tallyloom.sources.csv import read_csv
 from tallyloom.sources.extracts import SourceError
 from tallyloom.sources.files import Folder
 from tallyloom.sources.schemas import SCHEMAS
-from tallyloom.sources.tables import Warehouse
+from tallyloom.sources.tables import CsvTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ def load_csv(
 
     The first rows of the files and of the table are logged, to be checked by eye.
     """
-    exported = read_csv(spark, source_dir, schema)
+    exported = _read_export(spark, source_dir, schema)
     _preview("export", exported)
     stored = Warehouse(spark, output_dir).table(table).replace(exported)
     _preview("table", stored)
@@ -104,13 +104,23 @@ def _yearly_exports(
     declared = StructType.fromDDL(SCHEMAS[LEDGER_TABLE])
     schema = StructType([field for field in declared if field.name != "export_year"])
     exports = {
-        year: read_csv(spark, f"{source_dir}/{EXPORT_PREFIX}{year}", schema) for year in years
+        year: _read_export(spark, f"{source_dir}/{EXPORT_PREFIX}{year}", schema) for year in years
     }
     if not exports:
         raise SourceError(f"no folder named {EXPORT_PREFIX}<year> to load in {source_dir}")
     return exports
 
 
+def _read_export(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+    """Read plain CSV files, or the current version of an export that this library wrote."""
+    own = CsvTable(spark, path)
+    rows = read_csv(spark, own.folders() if own.exists() else path, schema)
+    if not rows.inputFiles():
+        # Loading nothing would empty the table; an export without rows still has a header.
+        raise SourceError(f"no CSV files in {path}")
+    return rows
+
+
 def _preview(title: str, rows: DataFrame) -> None:
     lines = [rows.columns, *rows.take(PREVIEW_ROWS)]
     text = "\n".join(" | ".join(map(str, line)) for line in lines)

@@ -5,13 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.defaults import AS_OF, FIRST_MONTH
+from tallyloom.defaults import AS_OF, BOOKINGS_START, FIRST_MONTH
 from tallyloom.finance.jobs import DENSE_STATEMENT
 from tallyloom.finance.statements import dense_statement
-from tallyloom.governance import access, overlap, profile
+from tallyloom.governance import access, dictionary, overlap, profile
 from tallyloom.governance.naming import Convention
 from tallyloom.plans.datasets import Dataset, publish, store
-from tallyloom.plans.published import PUBLISHED
+from tallyloom.plans.published import EXPORTED, PUBLISHED, published
 from tallyloom.sales import lines, products
 from tallyloom.sales.jobs import DEALS_WITH_PRODUCTS
 from tallyloom.sources.extracts import read_table, read_tables
@@ -65,6 +65,9 @@ def mirrored_columns(
     *,
     table: str = DEALS_WITH_PRODUCTS.name,
     threshold: float = overlap.MIRROR_THRESHOLD,
+    as_of: date = AS_OF,
+    first_month: date = FIRST_MONTH,
+    bookings_start: date = BOOKINGS_START,
 ) -> DataFrame:
     """Publish the column pairs of a dataset or source table that nearly always agree."""
     pairs = Dataset(
@@ -73,7 +76,8 @@ def mirrored_columns(
         (PUBLISHED.get(table, table),),
         parameters=("threshold",),
     )
-    return publish(spark, pairs, source_dir, output_dir, threshold=threshold)
+    dates = {"as_of": as_of, "first_month": first_month, "bookings_start": bookings_start}
+    return publish(spark, pairs, source_dir, output_dir, threshold=threshold, **dates)
 
 
 def shared_value_columns(
@@ -98,6 +102,24 @@ def column_standardization(
     return warehouse.table("standard_sales").replace(SALES_CONVENTION.apply(wide))
 
 
+def data_dictionary(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    datasets: Sequence[str] = EXPORTED,
+    as_of: date = AS_OF,
+    first_month: date = FIRST_MONTH,
+    bookings_start: date = BOOKINGS_START,
+) -> DataFrame:
+    """Publish the columns of datasets with their types, sources and how well they are filled."""
+    chosen = published(datasets)
+    dates = {"as_of": as_of, "first_month": first_month, "bookings_start": bookings_start}
+    warehouse = store(spark, chosen, source_dir, output_dir, dates)
+    entries = dictionary.describe_datasets(warehouse, chosen)
+    return warehouse.table("data_dictionary").replace(entries)
+
+
 def entity_row_access(
     spark: SparkSession,
     source_dir: str,

@@ -1,6 +1,7 @@
 """The folder of source extracts: one Parquet file or folder `<table>.parquet` per table.
 
-A table that this library has stored in the folder, such as the loaded ledger, takes precedence.
+A table that this library has stored in the folder, such as the loaded ledger, takes precedence
+in batch jobs.
 """
 
 from collections.abc import Iterable
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.reshape import stack
+from tallyloom.sources.files import Folder
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.tables import Table
 
@@ -32,6 +34,8 @@ def stream_table(
     spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as they arrive, with its declared schema."""
+    if not Folder(spark, source_dir).names(f"{table}.parquet"):
+        raise SourceError(f"there is no feed at {_path(source_dir, table)}")
     reader = spark.readStream.schema(SCHEMAS[table])
     # By default Spark ignores a file that is a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")

@@ -10,6 +10,7 @@ from tallyloom.definitions import sql_definition
 from tallyloom.finance import audits, budget, counterparties, forecast, jobs, loads, statements
 from tallyloom.finance.classification import classify
 from tallyloom.functions.periods import month_ends
+from tallyloom.plans.exports import Export, export_all
 from tallyloom.sources.csv import write_csv
 from tallyloom.sources.extracts import SourceError, check_tables, read_table
 from tallyloom.sources.tables import Warehouse
@@ -172,14 +173,20 @@ def test_reloading_a_year_replaces_that_year_only(spark, source, tmp_path):
 
 
 def test_an_exported_statement_loads_back_exactly(spark, damaged_extract, tmp_path, caplog):
-    write_csv(jobs.income_statement_dense(spark, damaged_extract), f"{tmp_path}/export")
+    statement, target = jobs.income_statement_dense(spark, damaged_extract), f"{tmp_path}/export"
     with caplog.at_level(logging.INFO, "tallyloom"):
         for _ in range(2):
-            loaded = loads.load_statement_csv(spark, f"{tmp_path}/export", f"{tmp_path}/out")
+            export_all([Export("statement", statement, target)])
+            loaded = loads.load_statement_csv(spark, target, f"{tmp_path}/out")
     assert_matches_definition(loaded, "income_statement_dense", damaged_extract)
     assert "first rows of the export" in caplog.text and "first rows of the table" in caplog.text
 
 
+def test_a_folder_without_files_does_not_empty_the_table(spark, tmp_path):
+    with pytest.raises(SourceError, match="no CSV files"):
+        loads.load_statement_csv(spark, str(tmp_path))
+
+
 def test_estimated_quantiles_occur_near_their_rank(spark, large_extract):
     exact = run_sql(
         f"""SELECT fiscal_year, account_group, account_number, list_sort(list(abs(signed_amount)))

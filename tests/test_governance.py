@@ -118,6 +118,17 @@ def test_the_dictionary_leads_back_to_the_sales_dataset(spark, damaged_extract,
     assert_matches_definition(restored, "opportunities_with_products", damaged_extract)
 
 
+def test_published_datasets_can_be_described_and_compared(spark, small_extract, tmp_path):
+    name, output = "bookings_actuals", str(tmp_path)
+    rows = defined_rows(name, small_extract)
+    entries = jobs.data_dictionary(spark, small_extract, output, datasets=[name])
+    assert by_key(entries, "column_name", "position", "null_share", "source_tables") == {
+        column: (position, rows[column].null_count / len(rows), "opportunities, opportunity_lines")
+        for position, column in enumerate(rows.column_names, start=1)
+    }
+    assert jobs.mirrored_columns(spark, small_extract, output, table=name).isEmpty()
+
+
 def test_users_see_their_own_entity_and_nothing_else(spark):
     statement = frame(spark, "entity string, amount int", ("North", 1), ("north", 2), (None, 3))
     groups = frame(spark, "user_id string, user_group string", ("al", "North"), ("bo", None))

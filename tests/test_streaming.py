@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyloom.sources.extracts import read_table, stream_table
+from tallyloom.sources.extracts import SourceError, read_table, stream_table
 from tallyloom.sources.tables import PartitionedTable, Warehouse
 from tallyloom.streaming import batches, jobs, upsert
 from tallyloom.streaming.ledger import live_statement
@@ -86,6 +86,11 @@ def test_undated_lines_are_set_aside_and_an_empty_feed_gives_no_rows(spark, sour
     assert by_key(aside, "line_id", "amount") == {1: 5}
 
 
+def test_a_missing_feed_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(SourceError, match="no feed"):
+        jobs.stream_solution_bookings(spark, str(tmp_path))
+
+
 def test_a_stream_refuses_tables_whose_progress_it_does_not_know(spark, small_extract, tmp_path):
     Warehouse(spark, str(tmp_path)).table("time_entry_versions").replace(spark.range(1))
     with pytest.raises(RuntimeError, match="rows are stored in .*time_entry_versions"):
