@@ -74,9 +74,9 @@ def account_hierarchy(account_map: DataFrame) -> DataFrame:
     subgroup = F.coalesce("functional_line", F.lit(UNMAPPED))
     line = F.lower(subgroup)
     group = (
-        F.when(line == COST_OF_SALES.lower(), COST_OF_SALES)
+        F.when(line == "cost of sales", COST_OF_SALES)
         .when(line.isin(*OPERATING_LINES), OPERATING_EXPENSES)
-        .when(line.contains(REVENUE.lower()), REVENUE)
+        .when(line.contains("revenue"), REVENUE)
         .otherwise(subgroup)
     )
     return account_map.select(

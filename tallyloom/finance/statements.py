@@ -73,7 +73,7 @@ def dense_statement(
     `keep_incomplete` shows those amounts, and `by_calendar` compares each combination with its
     own earlier months.
     """
-    monthly = _monthly(ledger_lines, account_map, ATTRIBUTES, as_of)
+    monthly = monthly_amounts(ledger_lines, account_map, ATTRIBUTES, as_of)
     if not keep_incomplete:
         monthly = monthly.withColumn("amount", F.when(is_complete(), F.col("amount")))
     # Filling and comparing share this partitioning, so only the unfilled rows are shuffled.
@@ -90,6 +90,14 @@ def dense_statement(
     )
 
 
+def monthly_amounts(
+    ledger_lines: DataFrame, account_map: DataFrame, keys: Sequence[str], as_of: date
+) -> DataFrame:
+    """The signed `amount` of the lines dated in closed months, per `keys` and `post_month`."""
+    closed = classify_closed(ledger_lines, account_map, as_of)
+    return closed.groupBy(*keys, "post_month").agg(F.sum("signed_amount").alias("amount"))
+
+
 def dense_amounts(
     ledger_lines: DataFrame,
     account_map: DataFrame,
@@ -98,7 +106,7 @@ def dense_amounts(
     first_month: date,
 ) -> DataFrame:
     """The signed `amount` of every combination of `keys` in every closed month, zero-filled."""
-    monthly = _monthly(ledger_lines, account_map, keys, as_of)
+    monthly = monthly_amounts(ledger_lines, account_map, keys, as_of)
     return fill_months(monthly, keys, "post_month", closed_months(as_of, first_month))
 
 
@@ -127,7 +135,7 @@ def profit_and_loss(
         "net_result": None,
     }
     monthly = (
-        _monthly(ledger_lines, account_map, ["entity", "account_group"], as_of)
+        monthly_amounts(ledger_lines, account_map, ["entity", "account_group"], as_of)
         .groupingSets([["entity", "post_month"], ["post_month"]], "entity", "post_month")
         .agg(
             (F.grouping("entity") == 1).alias("consolidated"),
@@ -154,13 +162,6 @@ def is_complete() -> Column:
     return entity & name & number
 
 
-def _monthly(
-    ledger_lines: DataFrame, account_map: DataFrame, keys: Sequence[str], as_of: date
-) -> DataFrame:
-    closed = classify_closed(ledger_lines, account_map, as_of)
-    return closed.groupBy(*keys, "post_month").agg(F.sum("signed_amount").alias("amount"))
-
-
 def _fiscal_bounds(year: Column) -> list[Column]:
     return [
         fiscal_first_month(year).alias("fy_start_month"),

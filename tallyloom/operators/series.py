@@ -36,6 +36,11 @@ def mean_over(value: Column | str, frame: WindowSpec) -> Column:
     return F.try_divide(F.sum(value).over(frame).cast("double"), F.count(value).over(frame))
 
 
+def by_month(month: str, value: Column | str) -> Column:
+    """Aggregate a series to a map from month to value, skipping rows without a month."""
+    return F.map_from_entries(F.collect_list(F.when(F.isnotnull(month), F.struct(month, value))))
+
+
 def fill_months(
     monthly: DataFrame, keys: Sequence[str], month: str, months: Sequence[date]
 ) -> DataFrame:
@@ -46,8 +51,7 @@ def fill_months(
     rows are never joined or shuffled.
     """
     measures = [name for name in monthly.columns if name not in (*keys, month)]
-    entry = F.when(F.col(month).isNotNull(), F.struct(month, F.struct(*measures)))
-    packed = monthly.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_months"))
+    packed = monthly.groupBy(*keys).agg(by_month(month, F.struct(*measures)).alias("_months"))
     found = F.try_element_at("_months", month)
     return packed.withColumn(month, F.explode(date_array(months))).select(
         *keys, month, *(F.coalesce(found[name], F.lit(0)).alias(name) for name in measures)

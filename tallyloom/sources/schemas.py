@@ -1,8 +1,5 @@
 """The declared columns of the twelve source extracts."""
 
-# The month columns of the budget sheet, July to June.
-_BUDGET_MONTHS = [f"m_{2024 + (6 + step) // 12}_{(6 + step) % 12 + 1:02d}" for step in range(12)]
-
 SCHEMAS = {
     "ledger_lines": """
         line_id bigint, export_year int, post_date date, subsidiary string, counterparty string,
@@ -16,8 +13,11 @@ SCHEMAS = {
     "budget_sheet": """
         account_number string, account_name string, account_type string, subsidiary string,
         department string,
-    """
-    + ", ".join(f"{month} decimal(18,2)" for month in _BUDGET_MONTHS),
+        m_2024_07 decimal(18,2), m_2024_08 decimal(18,2), m_2024_09 decimal(18,2),
+        m_2024_10 decimal(18,2), m_2024_11 decimal(18,2), m_2024_12 decimal(18,2),
+        m_2025_01 decimal(18,2), m_2025_02 decimal(18,2), m_2025_03 decimal(18,2),
+        m_2025_04 decimal(18,2), m_2025_05 decimal(18,2), m_2025_06 decimal(18,2)
+    """,
     "plan_figures": """
         sheet string, period_date date, metric string, account_id string, arr_type string,
         product_group string, product_type string, amount decimal(18,2)

@@ -92,6 +92,7 @@ def test_csv_gives_back_any_text_to_spark_and_to_other_readers(spark, tmp_path):
         assert [record["last"] for record in csv.DictReader(file)] == [t or "" for t in texts]
 
 
+# Made up for the test: deliberately broken files.
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,two\n"])
 def test_csv_with_a_wrong_header_or_value_is_refused(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)
@@ -117,7 +118,17 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_folder(master: str) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+def test_only_a_local_session_may_make_its_own_scratch_space():
+    local = session_without_folder("local[2]")
+    first, second = (Path(scratch.scratch_folder(local, "step")) for _ in range(2))
+    assert first != second and first.parent == second.parent and first.parent.is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+        scratch.scratch_folder(session_without_folder("yarn"), "step")
