@@ -3,7 +3,8 @@
 1. Recompression gives each window of words an anchor symbol, and consecutive windows with one
    anchor form a stretch. Only stretches are shuffled, about one for every ten words.
 2. Stretches meet by anchor. One whose anchor nobody shares holds no repeat. Stretches with the
-   same words are repeats as a whole. Only anchors shared by differing stretches remain contested.
+   same words are repeats as a whole. Only anchors shared by differing stretches remain contested,
+   and stretches that repeat within themselves.
 3. One witness of each contested stretch is verified window by window.
 
 Every task first settles what it can among its own rows and sends one delegate per anchor or
@@ -147,8 +148,8 @@ def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in batches:
         rows = _in_meeting_order([_stretches_of(window, docs) for docs in _slices(batch)])
         delegates, witnesses = changes(rows["meeting"]), changes(rows["meeting"], rows["content"])
-        contested = np.zeros_like(witnesses)
-        contested[witnesses] = _has_company(delegates[witnesses])
+        contested = rows.pop("contested") & witnesses
+        contested[witnesses] |= _has_company(delegates[witnesses])
         rows |= {"repeated": _has_company(witnesses), "witness": witnesses, "contested": contested}
         yield _sent(rows, delegates)
 
@@ -160,14 +161,21 @@ def _stretches_of(window: int, docs: pa.RecordBatch) -> Columns:
     places = offsets_of(lengths)[owners] + starts
     anchors = window_anchors(words, window)[places]
     begins = ranges(0, run_lengths(changes(anchors, owners))) % window == 0
-    windows = run_lengths(begins)
+    windows, hashes = run_lengths(begins), SpanHashes(words)
     return _placed(docs, owners[begins], starts[begins]) | {
         "windows": np.int32(windows),
         "meeting": anchors[begins],
-        "content": SpanHashes(words)(places[begins], windows + window - 1),
+        "content": hashes(places[begins], windows + window - 1),
+        "contested": _may_repeat_within(windows, hashes(places, window)),
     }
 
 
+def _may_repeat_within(windows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether two windows of a stretch hash alike, as they do where a phrase is said over again."""
+    tagged = np.sort(owners_of(windows) << 32 | (hashes >> np.uint64(32)).view(np.int64))
+    return np.bincount(tagged[~changes(tagged)] >> 32, minlength=len(windows)) > 0
+
+
 def _windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for docs in _slices(batch):
