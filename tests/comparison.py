@@ -8,16 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyloom.definitions import sql_definition
-from tallyloom.sources.schemas import SCHEMAS
 
 
 def run_sql(sql: str, source_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(source_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+        for path in Path(source_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
