@@ -104,6 +104,7 @@ class _Element:
     wraps_page: bool = False
     chars: int = 0
     linked: int = 0
+    has_prose: bool = False
     points: float = 0.0
     kept: bool = False
 
@@ -232,15 +233,17 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
     for element, text, linked in blocks:
         element.chars += len(text)
         element.linked += linked
+        element.has_prose |= len(text) - linked > max(_LONG_PARAGRAPH, linked)
         commas = text.count(",") + text.count("，") + text.count("、") + text.count("،")
         points = min(len(text) / _SHORT_PARAGRAPH, 1) * (1 + commas) + len(text) / 100
         nearby = islice(element.lineage(), 4 * len(_SHARES))
         containers = (e for e in nearby if e.tag not in _PARAGRAPHS and _may_hold_article(e))
         for share, container in zip(_SHARES, containers):
-            container.points += share * points
+            container.points += share * points * (1 - linked / len(text))
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.linked += element.linked
+        element.parent.has_prose |= element.has_prose
 
 
 def _may_hold_article(element: _Element) -> bool:
@@ -262,8 +265,10 @@ def _keep_with_siblings(elements: list[_Element], best: _Element) -> None:
         if element.parent is best.parent:
             element.kept = best.score() > 0 if element is best else _continues(element, best)
         elif element.parent and element.parent.kept:
-            is_group = element.tag in _BLOCKS and element.tag not in _PARAGRAPHS
-            element.kept = not (is_group and element.link_density() > 0.5)
+            may_be_link = _PARAGRAPHS if best.declared else _HEADINGS
+            limit = 0.9 if element.tag == "p" else 0.5
+            is_menu = element.link_density() > limit and not element.has_prose
+            element.kept = not is_menu or element.tag in may_be_link or element.tag not in _BLOCKS
 
 
 def _continues(sibling: _Element, best: _Element) -> bool:
