@@ -7,9 +7,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from tallyloom.llm.arrays import offsets_of, owners_of, ranges
 from tallyloom.llm.bin_completion import pack_sizes
@@ -54,17 +55,18 @@ def pack_pieces(
     `steps_per_piece` steps per piece; either way every piece is placed, at least as tightly as by
     best fit. Equal lengths are placed in order of `doc_id` and `piece`, and other columns pass.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    boxed = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
     # Numbers are stored before use, so that repeated rows spread and a retry deals alike.
-    numbered = materialize(pieces.withColumn("sequence_id", F.monotonically_increasing_id()))
+    numbered = materialize(boxed.withColumn("number", F.monotonically_increasing_id()))
     shards = max(1, ceil(numbered.count() / shard_pieces))
-    dealt = numbered.withColumn("sequence_id", F.pmod(F.xxhash64("sequence_id"), F.lit(shards)))
-    schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
+    dealt = numbered.select("row", F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard"))
+    schema = StructType([dealt.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
 
     def pack(shard: pa.Table) -> pa.Table:
         return _packed(shard, capacity, steps_per_piece)
 
-    return dealt.repartition(shards, "sequence_id").groupBy("sequence_id").applyInArrow(pack, schema)
+    placed = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(pack, schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -95,8 +97,9 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 
 
 def _packed(shard: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
-    shard = shard.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-    lengths = shard["length"].to_numpy()
+    fields = shard.flatten()
+    order = pc.sort_indices(fields, [(f"row.{n}", "ascending") for n in ("length", "doc_id", "piece")])
+    lengths = fields["row.length"].take(order).to_numpy()
     if not 1 <= lengths[0] <= lengths[-1] <= capacity:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     bins = pack_sizes(lengths, capacity, steps_per_piece)
@@ -106,9 +109,10 @@ def _packed(shard: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
     before = offsets_of(slots)[:-1]
     offsets = before - before[offsets_of(counts)[sequences]]
     by_length = np.argsort(slots, kind="stable")
-    first_id = shard["sequence_id"][0].as_py() << 32
-    return (
-        shard.drop_columns("sequence_id")
-        .append_column("sequence_id", [first_id + sequences[by_length]])
-        .append_column("offset", [offsets[by_length]])
+    return pa.table(
+        {
+            "row": shard["row"].take(order),
+            "sequence_id": (shard["shard"][0].as_py() << 32) + sequences[by_length],
+            "offset": offsets[by_length],
+        }
     )

@@ -32,7 +32,8 @@ def encode_n_best(docs: DataFrame, model: PieceModel, *, n: int = 3) -> DataFram
     if n < 1:
         raise ValueError("n must be positive")
     results = StructType.fromDDL(_RESULTS)
-    source = docs.drop(*results.names)
+    passed = F.struct("*").withField("text", F.lit("")).alias("row")
+    source = docs.drop(*results.names).select("text", passed)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = None
@@ -43,12 +44,11 @@ def encode_n_best(docs: DataFrame, model: PieceModel, *, n: int = 3) -> DataFram
                 rows, ranks, scores, ids = zip(*segmenter.n_best(texts[part]))
                 offsets = np.int32(offsets_of([len(each) for each in ids]))
                 lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
-                passed = batch[part].drop_columns(["text"])
-                columns = [column.take(list(rows)) for column in passed.columns]
-                columns += [pa.array(ranks, pa.int32()), pa.array(scores, pa.float64()), lists]
-                yield pa.record_batch(columns, passed.column_names + results.names)
+                columns = [batch["row"][part].take(list(rows)), np.int32(ranks), np.array(scores)]
+                yield pa.record_batch([*columns, lists], ["row", *results.names])
 
-    return source.mapInArrow(encode, StructType([*source.drop("text").schema, *results]))
+    encoded = source.mapInArrow(encode, StructType([source.schema["row"], *results]))
+    return encoded.select("row.*", *results.names).drop("text")
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
