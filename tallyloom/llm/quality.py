@@ -57,8 +57,7 @@ class QualityModel(NamedTuple):
             some = chunks[first : first + _CHUNKS_AT_ONCE]
             embedded = table.take(some, axis=0).reshape(len(some), -1)
             seen = sliding_window_view(embedded, filters.shape[1], axis=1)[:, ::EMBEDDING_SIZE]
-            seen = np.ascontiguousarray(seen).reshape(-1, filters.shape[1])
-            yield (filters @ seen.T).reshape(FILTERS, len(some), CHUNK_BYTES)
+            yield (filters @ np.ascontiguousarray(seen).mT).swapaxes(0, 1)
 
     def table(self) -> np.ndarray:
         return np.vstack([self.embedding, self.embedding + self.echo])
