@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +18,12 @@ from tallyloom.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The most frequent categories get a coefficient each; any other scores like an unseen one.
-MAX_CATEGORIES = 1000
+# Every category, however rare, is hashed to one of this many coefficients.
+COEFFICIENTS = 2**18
 
 # A light ridge penalty keeps the fit unique although each column's categories add up to one.
 PENALTY = 1e-3
 
-# Scaled numbers are clipped here, so that one absurd entry cannot overflow the fit.
-FEATURE_LIMIT = 50.0
-
 # Probabilities are cut to this many decimals, below which the order of summation would show.
 DECIMALS = 6
 
@@ -35,7 +33,7 @@ class Classifier:
     """What a model predicts, and from which columns.
 
     Its examples have the `key`, the boolean `label`, and a `split` of "train", "test" or "open".
-    `numbers` gives the numeric features, each scaled to a few units.
+    `numbers` gives the numeric features, each brought to a few units by its `magnitude`.
     """
 
     name: str
@@ -94,34 +92,29 @@ class Classifier:
         return warehouse.table(f"{self.name}_quality")
 
     def _with_features(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """A missing number is 0 plus a token of its own, so the fit learns what it stands for."""
-        numbers = {name: _bounded(value) for name, value in self.numbers().items()}
-        tokens = [F.concat_ws("=", F.lit(name), name) for name in self.categories]
-        tokens += [F.when(value.isNull(), f"no {name}") for name, value in numbers.items()]
+        """A missing number is 0 plus a flag of its own, so the fit learns what it stands for."""
+        numbers = {name: _finite(value) for name, value in self.numbers().items()}
         return rows.select(
             *keep,
-            F.array_compact(F.array(*tokens)).alias("tokens"),
+            *(F.concat_ws("=", F.lit(name), name).alias(name) for name in self.categories),
             *(F.zeroifnull(value).alias(name) for name, value in numbers.items()),
+            *(value.isNull().cast("double").alias(f"no_{name}") for name, value in numbers.items()),
         )
 
     def _pipeline(self) -> Pipeline:
-        # Reweighted least squares converges in a handful of passes over the rows, where a
-        # gradient method takes dozens.
-        regression = GeneralizedLinearRegression(
-            family="binomial", labelCol="target", regParam=PENALTY
-        )
+        features = [*self.categories, *self.numbers(), *(f"no_{name}" for name in self.numbers())]
         return Pipeline(
             stages=[
-                CountVectorizer(inputCol="tokens", outputCol="flags", vocabSize=MAX_CATEGORIES),
-                VectorAssembler(inputCols=["flags", *self.numbers()], outputCol="features"),
-                regression,
+                FeatureHasher(numFeatures=COEFFICIENTS, inputCols=features, outputCol="features"),
+                LogisticRegression(labelCol="target", regParam=PENALTY),
             ]
         )
 
     def _apply(self, model: PipelineModel | None, rows: DataFrame) -> DataFrame:
         if model is None:
             return rows.withColumn(self.probability, F.lit(0.5))
-        return model.transform(rows).withColumn(self.probability, F.round("prediction", DECIMALS))
+        likelihood = F.round(vector_to_array(F.col("probability"))[1], DECIMALS)
+        return model.transform(rows).withColumn(self.probability, likelihood)
 
 
 def magnitude(value: Column | str) -> Column:
@@ -150,7 +143,6 @@ def _has_both_outcomes(rows: DataFrame) -> bool:
     return bool(rows.agg(F.min("target") < F.max("target")).first()[0])
 
 
-def _bounded(value: Column) -> Column:
-    """Keep a number within `FEATURE_LIMIT`; NaN becomes null."""
-    clipped = F.greatest(F.least(value, F.lit(FEATURE_LIMIT)), F.lit(-FEATURE_LIMIT))
-    return F.when(value.isNotNull() & ~F.isnan(value), clipped)
+def _finite(value: Column) -> Column:
+    """NaN and the infinities count as missing."""
+    return F.when(F.abs(value) < float("inf"), value)

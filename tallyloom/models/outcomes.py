@@ -21,8 +21,8 @@ DEAL_WIN = Classifier(
     probability="win_probability",
     categories=("record_type_name", "order_type", "lead_source", "sales_region", "deal_grade"),
     numbers=lambda: {
-        "score": F.col("opportunity_score") / 25,
-        "health": F.col("account_health_score") / 25,
+        "score": magnitude(F.col("opportunity_score") / 100),
+        "health": magnitude(F.col("account_health_score") / 100),
         "term": magnitude("subscription_term"),
         "amount": magnitude("total_amount"),
     },
@@ -35,8 +35,8 @@ ACCOUNT_CANCELLATION = Classifier(
     probability="cancel_probability",
     categories=("account_license_type", "account_customer_type", "account_contract_category"),
     numbers=lambda: {
-        "health": F.col("account_health_score") / 25,
-        "products": F.col("account_licensed_products") / 2,
+        "health": magnitude(F.col("account_health_score") / 100),
+        "products": magnitude(F.col("account_licensed_products") / 2),
         "beds": magnitude("account_beds"),
         "arr": magnitude("account_total_arr"),
     },

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from tallyloom.models import jobs
-from tallyloom.models.outcomes import DEAL_WIN, deal_examples
+from tallyloom.models.outcomes import ACCOUNT_CANCELLATION, DEAL_WIN, deal_examples
 from tallyloom.sources.tables import Warehouse
 from tests.builders import by_key
 from tests.comparison import assert_matches_definition
@@ -52,7 +52,7 @@ def test_odd_rows_are_scored_and_held_out_outcomes_are_not_learned(spark, source
     deals = [
         deal("won", "Closed Won", deal_grade="A", opportunity_score=90),
         deal("lost", "Closed Lost", deal_grade="D", opportunity_score="NaN"),
-        deal("blank", None),
+        deal("blank", None, account_health_score="Infinity", opportunity_score=1e300),
         deal("unseen", "Proposal", deal_grade="Z", total_amount="-9999999999999999.99"),
     ]
     first = scores(source, warehouse, *deals, deal("later", "Closed Won", "2025-07-01"))
@@ -71,3 +71,20 @@ def test_without_both_outcomes_every_probability_is_even(spark, source, tmp_path
         DEAL_WIN.score(source("opportunities"), warehouse)
     deals = [deal("won", "Closed Won"), deal("later", "Closed Lost", "2026-01-01")]
     assert scores(source, warehouse, *deals) == {"won": 0.5, "later": 0.5}
+
+
+def test_a_rare_category_among_thousands_is_learned(spark, source, tmp_path):
+    common = (
+        deal(f"{n} {stage} {copy}", stage, lead_source=f"source {n}")
+        for n in range(1500)
+        for stage in ("Closed Won", "Closed Lost")
+        for copy in range(2)
+    )
+    rare = [deal(f"rare {copy}", "Closed Won", lead_source="rare") for copy in range(3)]
+    found = scores(source, Warehouse(spark, str(tmp_path)), *common, *rare)
+    assert found["rare 0"] > 0.8 and found["7 Closed Won 0"] == pytest.approx(0.5, abs=0.05)
+
+
+def test_large_feature_values_stay_distinct(source):
+    accounts = source("opportunities", *({"account_licensed_products": 10**n} for n in range(10)))
+    assert accounts.select(ACCOUNT_CANCELLATION.numbers()["products"]).distinct().count() == 10
