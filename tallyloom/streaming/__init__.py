@@ -1,6 +1,6 @@
 """Tables kept current as files arrive.
 
-A late row may change any earlier month, so no watermark could ever release state. The state
-therefore lives in stored tables rather than in Spark's state store, and each micro-batch is an
-ordinary job over them, with partial aggregation and adaptive joins.
+A late row may change any earlier month, so no watermark could ever release state. What has to be
+remembered per entry or deal lives in Spark's RocksDB state store, where a batch touches only its
+own keys. The totals live in stored tables, of which a batch rewrites only the parts it changes.
 """

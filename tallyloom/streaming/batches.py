@@ -4,14 +4,16 @@ After a stop Spark replays the unfinished batch with the same number and the sam
 table commits that number together with its rows, and ignores a batch that it already holds.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.operators.reshape import no_rows
+from tallyloom.session import session_settings
 from tallyloom.sources.files import Folder
 from tallyloom.sources.scratch import cached
 from tallyloom.sources.tables import PartitionedTable, Table
@@ -21,6 +23,14 @@ BATCH_ID = "batch_id"
 # After this many batches a journal merges their partitions into one.
 BATCHES_PER_MERGE = 100
 
+# State on disk, of which a batch uploads only its changes to the checkpoint.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -29,7 +39,8 @@ class LiveTable:
     feed: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
     result: Table
-    side_tables: Sequence[Table]
+    side_tables: Sequence[Table] = ()
+    output_mode: str = "append"
 
     def start(self, poll_seconds: int | None = None) -> StreamingQuery:
         """Process the files that have arrived; with `poll_seconds`, keep looking for more."""
@@ -39,12 +50,13 @@ class LiveTable:
             stale = ", ".join(t.path for t in (self.result, *self.side_tables) if t.exists())
             if stale:
                 raise RuntimeError(f"{progress} is missing, but rows are stored in {stale}")
-        writer = self.feed.writeStream.foreachBatch(self.apply_batch)
+        writer = self.feed.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_whole)
         if poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-        return writer.option("checkpointLocation", progress).start()
+        with session_settings(self.feed.sparkSession, _STATE_STORE):
+            return writer.option("checkpointLocation", progress).start()
 
     def run(self, poll_seconds: int | None = None) -> DataFrame:
         """`start`, wait until the query ends, and read the result."""
@@ -58,6 +70,12 @@ class LiveTable:
             self.apply_batch(no_rows(self.feed.sparkSession, self.feed.schema), -1)
         return self.result.read()
 
+    def _apply_whole(self, rows: DataFrame, batch_id: int) -> None:
+        # State advances only if all of a batch is computed, even when the tables already hold it.
+        with cached(rows):
+            rows.count()
+            self.apply_batch(rows, batch_id)
+
 
 def append_batch(journal: PartitionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
     """Add a batch's rows to a table that is partitioned by `BATCH_ID`; return them as stored.
@@ -80,6 +98,7 @@ def add_to_totals(
     counter: str,
     batch_id: int,
     describe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    notes: Mapping[str, Any] | None = None,
 ) -> None:
     """Add a batch's `changes` to stored totals, rewriting only the partitions they touch.
 
@@ -97,7 +116,7 @@ def add_to_totals(
             updated = stored.union(changes).groupBy(*keys).agg(*sums)
         current = describe(updated.where(F.col(counter) != 0))
         totals.replace_partitions(
-            current.hint("rebalance", totals.column), touched, {BATCH_ID: batch_id}
+            current.hint("rebalance", totals.column), touched, {**(notes or {}), BATCH_ID: batch_id}
         )
 
 

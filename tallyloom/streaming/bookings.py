@@ -1,7 +1,9 @@
 """Monthly bookings per solution family, from deals and lines that arrive in separate feeds."""
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from tallyloom.functions.periods import month_start
 from tallyloom.operators.reshape import stack
 from tallyloom.scorecard.bookings import booked_deals
 from tallyloom.sources.tables import Warehouse
-from tallyloom.streaming.batches import BATCH_ID, LiveTable, add_to_totals, append_batch
+from tallyloom.streaming.batches import LiveTable, add_to_totals
 
 _KEYS = ("plan_month", "solution_family")
+_SALE = ["opportunity_id", "solution_family"]
 
 
 def live_solution_bookings(
@@ -20,50 +23,40 @@ def live_solution_bookings(
 ) -> LiveTable:
     """Keep `live_solution_bookings` current; a line counts once its deal has arrived too.
 
-    Either side waits for the other, however long, in the journals `arrived_deals` and
-    `arrived_lines`. Lines are summed per deal and family before they are stored or joined.
+    The feeds meet in a stream-stream join without a watermark. Either side waits for the other,
+    however long, in Spark's state store, where a batch looks up only the deals that it touches.
     """
-    deals = warehouse.partitioned("arrived_deals", BATCH_ID)
-    lines = warehouse.partitioned("arrived_lines", BATCH_ID)
     totals = warehouse.partitioned("live_solution_bookings", "plan_month")
 
-    def apply_batch(arrivals: DataFrame, batch_id: int) -> None:
-        is_deal = F.isnotnull("plan_month")
-        new_deals = arrivals.where(is_deal).select("opportunity_id", "plan_month")
-        new_lines = (
-            arrivals.where(~is_deal)
-            .groupBy("opportunity_id", "solution_family")
-            .agg(F.count("*").alias("lines"), money_total("total_price_net").alias("net"))
+    def apply_batch(completed: DataFrame, batch_id: int) -> None:
+        changes = completed.groupBy(*_KEYS).agg(
+            sum_or_zero("lines").alias("lines"),
+            F.count("first_sale").alias("opportunities"),
+            money_total("net").alias("net_bookings"),
         )
-        added = [append_batch(deals, new_deals, batch_id), append_batch(lines, new_lines, batch_id)]
-        touched = stack(added).select("opportunity_id")
-        sides = [side.read().join(touched, "opportunity_id", "semi") for side in (deals, lines)]
-        add_to_totals(totals, _completed_by(*sides, batch_id), _KEYS, "lines", batch_id)
+        add_to_totals(totals, changes, _KEYS, "lines", batch_id)
 
-    # One query reads both feeds, so that a batch has one number and is replayed as a whole.
     booked = booked_deals(deal_feed, bookings_start).select(
         "opportunity_id", month_start("close_date").alias("plan_month")
     )
-    sold = line_feed.select("opportunity_id", "solution_family", "total_price_net")
-    return LiveTable(stack([booked, sold]), apply_batch, totals, [deals, lines])
+    sales = _summed_in_place(line_feed)
+    firsts = sales.select(_SALE).dropDuplicates().withColumn("first_sale", F.lit(True))
+    return LiveTable(stack([sales, firsts]).join(booked, "opportunity_id"), apply_batch, totals)
 
 
-def _completed_by(deals: DataFrame, lines: DataFrame, batch_id: int) -> DataFrame:
-    """What a batch adds: the lines of which it brought the line itself or the deal."""
-    in_batch = F.col(BATCH_ID) == batch_id
-    headers = deals.select("opportunity_id", "plan_month", in_batch.alias("deal_is_new"))
-    is_new = F.col("deal_is_new") | in_batch
-    per_deal = (
-        lines.join(headers, "opportunity_id")
-        .groupBy("opportunity_id", *_KEYS)
-        .agg(
-            sum_or_zero("lines", is_new).alias("lines"),
-            money_total("net", is_new).alias("net"),
-            F.bool_and(is_new).alias("first_in_family"),
-        )
-    )
-    return per_deal.groupBy(*_KEYS).agg(
-        F.sum("lines").alias("lines"),
-        F.count_if("first_in_family").alias("opportunities"),
-        money_total("net").alias("net_bookings"),
+def _summed_in_place(lines: DataFrame) -> DataFrame:
+    """Lines summed per deal and family within each Arrow batch, which thins out a huge deal.
+
+    A streaming aggregation cannot feed a join unless a watermark lets it drop late rows.
+    """
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wide = batch["total_price_net"].cast(pa.decimal128(38, 2))
+            grouped = pa.table(batch.append_column("net", wide)).group_by(_SALE, use_threads=False)
+            sums = grouped.aggregate([([], "count_all"), ("net", "sum")])
+            yield from sums.rename_columns({"count_all": "lines", "net_sum": "net"}).to_batches()
+
+    return lines.select(*_SALE, "total_price_net").mapInArrow(
+        summed, "opportunity_id string, solution_family string, lines long, net decimal(38,2)"
     )

@@ -1,86 +1,82 @@
 """Logged against sold hours per project, kept current as entries and corrections arrive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.dedup import keep_greatest
-from tallyloom.operators.joins import lookup
+from tallyloom.functions.measures import sum_or_zero
 from tallyloom.services.records import project_items
 from tallyloom.services.staging import locate
 from tallyloom.sources.tables import Warehouse
-from tallyloom.streaming.batches import BATCH_ID, LiveTable, add_to_totals, append_batch
+from tallyloom.streaming.batches import LiveTable, add_to_totals
 
 # Hours are added as decimals, so that a withdrawal cancels exactly in any order of arrival.
+# Values beyond this type are added apart, as doubles.
 EXACT_HOURS = "decimal(28,12)"
 
-PROJECT_BUCKETS = 16
+# A batch rewrites only the buckets of the projects that it changes.
+PROJECTS_PER_BUCKET = 1000
 
 
 def live_project_hours(feed: DataFrame, work_items: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Keep `live_project_hours` current; each entry counts by its latest loaded version.
 
-    The journal `time_entry_versions` records every version that was the latest when it arrived,
-    together with the version that it replaced. The totals change by the difference of the two.
+    Spark's state store holds each entry's deliveries under its id. A batch looks up only the
+    entries that it brings, and the totals change by the difference of their latest versions.
     """
-    versions = warehouse.partitioned("time_entry_versions", BATCH_ID)
     totals = warehouse.partitioned("live_project_hours", "bucket")
     projects = project_items(work_items).select("project_id", "service_hours")
+    buckets = totals.notes().get("buckets") or 1 + projects.count() // PROJECTS_PER_BUCKET
 
     def against_budget(rows: DataFrame) -> DataFrame:
-        logged = F.col("hours").cast("double")
-        return rows.join(projects, "project_id", "left").withColumns(
-            {"logged_hours": logged, "over_budget": logged > F.col("service_hours")}
+        outsize = F.when(F.col("outsize_entries") > 0, F.col("outsize_hours")).otherwise(0.0)
+        logged = F.col("hours").cast("double") + outsize
+        return rows.join(projects, "project_id").withColumns(
+            {
+                "outsize_hours": outsize,
+                "logged_hours": logged,
+                "over_budget": logged > F.col("service_hours"),
+            }
         )
 
-    def apply_batch(entries: DataFrame, batch_id: int) -> None:
-        arrived = _latest_with_project(entries, work_items)
-        journal = versions.read() if versions.exists() else arrived.limit(0)
-        # Spark knows the size of these ids, so a small batch filters the journal without a shuffle.
-        arrived_ids = entries.select("timesheet_id").distinct()
-        recorded = journal.select(arrived.columns).join(arrived_ids, "timesheet_id", "left_semi")
-        changes = _movements(append_batch(versions, _superseding(arrived, recorded), batch_id))
-        keys = ["project_id", "bucket"]
-        add_to_totals(totals, changes, keys, "entries", batch_id, against_budget)
+    def apply_batch(movements: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64("project_id"), F.lit(buckets))
+        changes = _per_project(movements, work_items).withColumn("bucket", bucket)
+        keys, notes = ["project_id", "bucket"], {"buckets": buckets}
+        add_to_totals(totals, changes, keys, "entries", batch_id, against_budget, notes)
 
-    needed = ["timesheet_id", "loaded_at", "work_item_id", "project_id", "duration_value"]
-    return LiveTable(feed.select(needed), apply_batch, totals, [versions])
+    return LiveTable(_movements(feed), apply_batch, totals, output_mode="update")
 
 
-def _latest_with_project(entries: DataFrame, work_items: DataFrame) -> DataFrame:
-    """Each entry's latest version in the batch; `project_id` is null if none is found."""
-    latest = keep_greatest(entries, ["timesheet_id"], ["loaded_at"])
-    located = locate(latest, work_items.select("work_item_id", "project_id"))
-    known = project_items(work_items).select("project_id", F.col("project_id").alias("found"))
-    return lookup(located, known, "project_id").select(
-        "timesheet_id",
-        "loaded_at",
-        F.col("found").alias("project_id"),
-        F.zeroifnull(F.col("duration_value").cast(EXACT_HOURS)).alias("hours"),
+def _movements(feed: DataFrame) -> DataFrame:
+    """Each arriving entry's latest version with `sign` 1, and its latest before with `sign` -1."""
+    # A micro-batch has one timestamp, also when it is replayed, which marks its own deliveries.
+    version = F.struct("loaded_at", "work_item_id", "project_id", "duration_value", "batch")
+    entries = (
+        feed.withColumn("batch", F.current_timestamp())
+        .groupBy("timesheet_id")
+        .agg(F.collect_set(version).alias("versions"))
+        .withColumn("batch", F.current_timestamp())
     )
-
-
-def _superseding(arrived: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The arrivals that are later than any recorded version, with the version they replace."""
-    replaced = keep_greatest(recorded, ["timesheet_id"], ["loaded_at"]).withColumnsRenamed(
-        {name: f"replaced_{name}" for name in ("loaded_at", "project_id", "hours")}
-    )
-    is_later = F.isnull("replaced_loaded_at") | (F.col("loaded_at") > F.col("replaced_loaded_at"))
-    return arrived.join(replaced, "timesheet_id", "left").where(is_later)
-
-
-def _movements(versions: DataFrame) -> DataFrame:
-    def movement(prefix: str, sign: int) -> Column:
-        hours = F.col(f"{prefix}hours")
-        return F.struct(
-            F.col(f"{prefix}project_id").alias("project_id"),
-            F.lit(sign).alias("entries"),
-            (hours if sign > 0 else -hours).alias("hours"),
-        )
-
+    earlier = F.filter("versions", lambda each: each["batch"] != F.col("batch"))
+    latest = [
+        F.array_max(versions).withField("sign", F.lit(sign))
+        for versions, sign in ((F.col("versions"), 1), (earlier, -1))
+    ]
+    return entries.select(F.inline(F.array_compact(F.array(*latest))))
+
+
+def _per_project(movements: DataFrame, work_items: DataFrame) -> DataFrame:
+    hours = F.col("duration_value") * F.col("sign")
+    exact = hours.try_cast(EXACT_HOURS)
+    outsize = hours.isNotNull() & exact.isNull()
     return (
-        versions.select(F.inline(F.array(movement("", 1), movement("replaced_", -1))))
+        locate(movements, work_items.select("work_item_id", "project_id"))
         .where(F.isnotnull("project_id"))
         .groupBy("project_id")
-        .agg(F.sum("entries").alias("entries"), F.sum("hours").alias("hours"))
-        .withColumn("bucket", F.pmod(F.xxhash64("project_id"), F.lit(PROJECT_BUCKETS)))
+        .agg(
+            F.sum("sign").alias("entries"),
+            sum_or_zero(exact).alias("hours"),
+            sum_or_zero("sign", outsize).alias("outsize_entries"),
+            sum_or_zero(hours, outsize).alias("outsize_hours"),
+        )
     )

@@ -31,7 +31,8 @@ def merge_deliveries(table: PartitionedTable, deliveries: Mapping[str, DataFrame
         changes = delivery.withColumn(CREATED_MONTH, month_start("created_on"))
         touched, merged = _merge(table, changes)
         applied = [*applied, name]
-        table.replace_partitions(merged, touched, {"deliveries": applied})
+        by_month = merged.hint("rebalance", CREATED_MONTH)
+        table.replace_partitions(by_month, touched, {"deliveries": applied})
         log.info("merged delivery %s into %d partitions", name, len(touched))
 
 

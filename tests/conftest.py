@@ -3,11 +3,11 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyloom.operators import joins, ranking
-from tallyloom.session import build_session
-from tests.builders import session_settings, source_frame
+from tallyloom.session import build_session, session_settings
+from tests.builders import source_frame
 from tests.damage import write_damaged_copy
 
 
@@ -52,6 +52,32 @@ def source(spark) -> Callable[..., DataFrame]:
     return partial(source_frame, spark)
 
 
+@pytest.fixture(scope="session")
+def extract(source, tmp_path_factory) -> Callable[..., str]:
+    """Write a new source folder with the given rows under each table's name."""
+
+    def write(**tables: list[dict]) -> str:
+        folder = tmp_path_factory.mktemp("extract")
+        for table, rows in tables.items():
+            source(table, *rows).write.parquet(f"{folder}/{table}.parquet")
+        return str(folder)
+
+    return write
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The optimized plan of every frame that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make a few thousand rows take the paths of a large table: shuffled, salted and sliced."""

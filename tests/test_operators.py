@@ -11,7 +11,8 @@ from tallyloom.functions.periods import month_ends
 from tallyloom.operators import ranking, series, trees
 from tallyloom.operators.dedup import keep_greatest, one_per_key
 from tallyloom.operators.joins import find_hot_keys, lookup
-from tests.builders import by_key, executed_plan, frame, session_settings, values
+from tallyloom.session import session_settings
+from tests.builders import by_key, executed_plan, frame, values
 
 # Thresholds at which a few thousand rows are enough for adaptive execution to split.
 EARLY_SPLITS = {

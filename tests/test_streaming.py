@@ -1,15 +1,20 @@
 """Streams reach the batch result whatever the order of files, and wherever they are stopped."""
 
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tallyloom.session import session_settings
 from tallyloom.sources.extracts import SourceError, read_table, stream_table
 from tallyloom.sources.tables import PartitionedTable, Warehouse
 from tallyloom.streaming import batches, jobs, upsert
+from tallyloom.streaming.bookings import live_solution_bookings
+from tallyloom.streaming.hours import live_project_hours
 from tallyloom.streaming.ledger import live_statement
 from tests.builders import by_key, executed_plan, values
 from tests.comparison import assert_matches_definition
@@ -92,8 +97,8 @@ def test_a_missing_feed_is_not_taken_for_an_empty_one(spark, tmp_path):
 
 
 def test_a_stream_refuses_tables_whose_progress_it_does_not_know(spark, small_extract, tmp_path):
-    Warehouse(spark, str(tmp_path)).table("time_entry_versions").replace(spark.range(1))
-    with pytest.raises(RuntimeError, match="rows are stored in .*time_entry_versions"):
+    Warehouse(spark, str(tmp_path)).table("live_project_hours").replace(spark.range(1))
+    with pytest.raises(RuntimeError, match="rows are stored in .*live_project_hours"):
         jobs.stream_project_hours(spark, small_extract, str(tmp_path))
 
 
@@ -153,7 +158,62 @@ def test_a_correction_withdraws_hours_from_another_project(spark, source, tmp_pa
     assert after(version(2, project_id="p", duration_value=4.1)) == {"p": (4.1, True)}
     assert after(version(3, project_id="q", duration_value=4)) == {"q": (4, False)}
     assert after(version(1, project_id="p", duration_value=9)) == {"q": (4, False)}
-    assert after(version(4, project_id="unknown")) == {}
+    assert after(version(4, project_id="q", duration_value=1e17)) == {"q": (1e17, True)}
+    assert after(version(5, project_id="q", duration_value=0.1)) == {"q": (0.1, False)}
+    assert after(version(6, project_id="unknown")) == {}
+
+
+def bytes_moved(spark) -> int:
+    """All bytes that this local session has read from and written to files so far."""
+    systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(each.getBytesRead() + each.getBytesWritten() for each in systems)
+
+
+@pytest.mark.parametrize("feeds", [["timesheets"], ["opportunities", "opportunity_lines"]])
+def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, source, tmp_path, feeds):
+    def arrive(first: int, rows: int) -> None:
+        key = F.md5(F.col("id").cast("string"))
+        cells = {
+            **dict.fromkeys(("timesheet_id", "opportunity_id"), key),
+            "project_id": F.lit("p"),
+            "stage": F.lit("Closed Won"),
+            "close_date": F.lit(date(2025, 7, 1)),
+        }
+        for feed in feeds:
+            numbered = spark.range(first, first + rows, numPartitions=1).withColumns(cells)
+            numbered.write.mode("append").parquet(f"{tmp_path}/{feed}.parquet")
+
+    def caught_up() -> int:
+        # The first wait may end on a poll that began before the files were there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return bytes_moved(spark)
+
+    def cost_of_small_batch(first: int) -> int:
+        before = caught_up()
+        arrive(first, 10)
+        return caught_up() - before
+
+    arrive(0, 8_000)
+    streams = [stream_table(spark, str(tmp_path), feed) for feed in feeds]
+    warehouse = Warehouse(spark, f"{tmp_path}/out")
+    if feeds == ["timesheets"]:
+        projects = source("work_items", {"work_item_id": "p", "item_kind": "Project"})
+        live, counter = live_project_hours(*streams, projects, warehouse), "entries"
+    else:
+        live, counter = live_solution_bookings(*streams, warehouse, date(2025, 7, 1)), "lines"
+    # Snapshots of the state are uploaded in the background, apart from any batch.
+    with session_settings(spark, {"spark.sql.streaming.stateStore.minDeltasForSnapshot": "100"}):
+        query = live.start(poll_seconds=0)
+    try:
+        early = cost_of_small_batch(-10)
+        arrive(8_000, 72_000)
+        late = cost_of_small_batch(-20)
+    finally:
+        query.stop()
+    assert values(live.result.read(), counter) == [80_020]
+    # The two feeds may arrive in one batch or in two.
+    assert late < 2.5 * early
 
 
 def test_upsert_resumes_and_moves_an_entry_between_partitions(spark, source, tmp_path):
