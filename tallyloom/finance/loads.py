@@ -12,7 +12,8 @@ from tallyloom.sources.csv import read_csv
 from tallyloom.sources.extracts import SourceError
 from tallyloom.sources.files import Folder
 from tallyloom.sources.schemas import SCHEMAS
-from tallyloom.sources.tables import CsvTable, Warehouse
+from tallyloom.sources.scratch import materialize
+from tallyloom.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,9 @@ LEDGER_TABLE = "ledger_lines"
 QUARANTINE_TABLE = "ledger_quarantine"
 STATEMENT_TABLE = "income_statement"
 
+# In the quarantine, the text of a record with a value that could not be read.
+RAW_RECORD = "raw_record"
+
 STATEMENT_SCHEMA = """
     fiscal_year int, fy_start_month date, fy_end_month date, post_month date, entity string,
     account_group string, subgroup string, branch string, department string,
@@ -46,18 +50,26 @@ def load_ledger_exports(
     Each year in `years`, by default each year found, replaces that year and no other in the
     tables `ledger_lines` and `ledger_quarantine`. Load into the other jobs' source folder to have
     them read all years as one input. Returns what both tables now hold, by year and outcome.
+    An unreadable date or amount counts as missing; any other such value makes a line `malformed`.
     """
     exports = _yearly_exports(spark, source_dir, years)
     tagged = stack(rows.withColumn("export_year", F.lit(year)) for year, rows in exports.items())
-    lines = tagged.withColumn("fiscal_year", F.col("export_year"))
-    usable = F.isnotnull("post_date") & F.isnotnull("amount")
-    reason = F.when(F.isnull("post_date"), "no_date").otherwise("no_amount")
+    outcome = (
+        F.when(F.isnull("post_date"), "no_date")
+        .when(F.isnull("amount"), "no_amount")
+        .when(F.isnotnull(RAW_RECORD), "malformed")
+    )
+    # Parsing is the costly step and the one that can fail, so it is done once, before any commit.
+    lines = materialize(
+        tagged.withColumns({"fiscal_year": F.col("export_year"), "outcome": outcome})
+    )
+    usable = F.isnull("outcome")
 
     warehouse = Warehouse(spark, output_dir)
     ledger = warehouse.partitioned(LEDGER_TABLE, "fiscal_year")
     quarantine = warehouse.partitioned(QUARANTINE_TABLE, "fiscal_year")
-    ledger.replace_partitions(lines.where(usable), exports)
-    quarantine.replace_partitions(lines.where(~usable).withColumn("outcome", reason), exports)
+    ledger.replace_partitions(lines.where(usable).drop("outcome", RAW_RECORD), exports)
+    quarantine.replace_partitions(lines.where(~usable), exports)
 
     stored = stack([ledger.read().withColumn("outcome", F.lit("loaded")), quarantine.read()])
     return stored.groupBy("fiscal_year", "outcome").agg(
@@ -103,18 +115,20 @@ def _yearly_exports(
         years = [int(ending) for ending in endings if ending.isdecimal()]
     declared = StructType.fromDDL(SCHEMAS[LEDGER_TABLE])
     schema = StructType([field for field in declared if field.name != "export_year"])
+    schema.add(RAW_RECORD, "string")
     exports = {
-        year: _read_export(spark, f"{source_dir}/{EXPORT_PREFIX}{year}", schema) for year in years
+        year: _read_export(spark, f"{source_dir}/{EXPORT_PREFIX}{year}", schema, RAW_RECORD)
+        for year in years
     }
     if not exports:
         raise SourceError(f"no folder named {EXPORT_PREFIX}<year> to load in {source_dir}")
     return exports
 
 
-def _read_export(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
-    """Read plain CSV files, or the current version of an export that this library wrote."""
-    own = CsvTable(spark, path)
-    rows = read_csv(spark, own.folders() if own.exists() else path, schema)
+def _read_export(
+    spark: SparkSession, path: str, schema: StructType | str | None, raw_column: str | None = None
+) -> DataFrame:
+    rows = read_csv(spark, path, schema, raw_column)
     if not rows.inputFiles():
         # Loading nothing would empty the table; an export without rows still has a header.
         raise SourceError(f"no CSV files in {path}")

@@ -16,6 +16,14 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def move(spark: SparkSession, origin: str, destination: str) -> None:
+    """Rename a file within its file system. An existing file is never replaced."""
+    files, final = hadoop_path(spark, destination)
+    files.mkdirs(final.getParent())
+    if files.exists(final) or not files.rename(hadoop_path(spark, origin)[1], final):
+        raise OSError(f"could not move {origin} to {destination}")
+
+
 def _path_class(spark: SparkSession) -> JavaClass:
     return spark._jvm.org.apache.hadoop.fs.Path
 

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.reshape import no_rows
-from tallyloom.sources.csv import read_csv, write_csv
 from tallyloom.sources.files import Folder
 from tallyloom.sources.scratch import scratch_folder
 
@@ -71,7 +70,7 @@ class Table:
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
         """Make `rows` the table, and return them as stored."""
         previous, version = self._last_commit(), _new_version()
-        self._save(rows, f"{self._versions}/{version}")
+        rows.write.parquet(f"{self._versions}/{version}")
         self._commit(previous, rows.schema, [version], notes)
         return self.read()
 
@@ -84,9 +83,6 @@ class Table:
         versions = Folder(self.spark, self._versions).names(f"{_VERSION_KEY}=*")
         return [f"{self._versions}/{name}" for name in versions if name not in current]
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self._versions)
         return reader.parquet(*paths).to(schema.toNullable())
@@ -168,16 +164,6 @@ class PartitionedTable(Table):
         return [f"{version}/{name}" for name in Folder(self.spark, path).names(f"{self.column}=*")]
 
 
-class CsvTable(Table):
-    """A table kept as headered CSV files."""
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        write_csv(rows, path)
-
-    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
-        return read_csv(self.spark, paths, schema)
-
-
 class Warehouse:
     """A folder of named tables. Without a folder, a new one is taken from the scratch space."""
 

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.finance.jobs import income_statement_dense
-from tallyloom.plans import jobs
+from tallyloom.plans import exports, jobs
 from tallyloom.plans.datasets import Dataset, publish, store
 from tallyloom.plans.exports import Export, ExportError, export_all
+from tallyloom.plans.published import PUBLISHED
 from tallyloom.scorecard.jobs import plan_scorecard
 from tallyloom.sources.extracts import SourceError
-from tallyloom.sources.tables import CsvTable, Warehouse
+from tallyloom.sources.tables import Table, Warehouse
 from tests.builders import by_key, values
+from tests.comparison import assert_matches_definition
 
 
 class Chain:
@@ -115,6 +117,52 @@ def test_a_failed_export_stops_the_list_and_keeps_the_previous_export(spark, tmp
     with pytest.raises(ExportError, match="could not export a"):
         export_all([export("a", failing), export("c", spark.range(1))])
     assert not (tmp_path / "c").exists()
-    (folder,) = CsvTable(spark, f"{tmp_path}/a").folders()
-    with next(Path(folder).glob("*.csv")).open(newline="") as file:
-        assert list(csv.reader(file)) == [["id"], ["0"], ["1"]]
+    assert records_under(tmp_path / "a") == ["0", "1"]
+
+
+def records_under(folder: Path) -> list[str]:
+    files = (path.read_text().splitlines() for path in sorted(folder.rglob("*.csv")))
+    return [record["id"] for lines in files for record in csv.DictReader(lines)]
+
+
+def test_an_export_replaces_only_its_own_files_in_a_fixed_folder(spark, tmp_path, monkeypatch):
+    target = tmp_path / "numbers"
+    target.mkdir()
+    (target / "part-00000.csv").write_text("id\nforeign\n")
+    for _ in range(2):
+        report = export_all([Export("numbers", spark.range(7), str(target))])
+    assert values(report, "row_count") == [7]
+    assert records_under(target) == [*"0123456", "foreign"]
+    assert spark.read.csv(str(target), header=True).count() == 8
+
+    move = exports.move
+
+    def failing_last(spark, origin, destination):
+        if origin.endswith(f"new/{exports.COMPLETE}"):
+            raise OSError("stopped by the test")
+        move(spark, origin, destination)
+
+    monkeypatch.setattr(exports, "move", failing_last)
+    with pytest.raises(ExportError):
+        export_all([Export("numbers", spark.range(2), str(target))])
+    assert records_under(target) == [*"0123456", "foreign"] and (target / exports.COMPLETE).exists()
+
+
+def test_the_whole_refresh_resumes_after_a_stop(spark, small_extract, tmp_path, monkeypatch):
+    replace, written, broken = Table.replace, Counter(), ["dim_user"]
+
+    def counting(table, *arguments):
+        name = Path(table.path).name
+        if name in broken:
+            raise OSError("stopped by the test")
+        written[name] += 1
+        return replace(table, *arguments)
+
+    monkeypatch.setattr(Table, "replace", counting)
+    with pytest.raises(OSError, match="stopped by the test"):
+        jobs.warehouse_refresh(spark, small_extract, str(tmp_path))
+    assert "stg_timesheet" in written and "timesheet_star" not in written
+    broken.clear()
+    counts = jobs.warehouse_refresh(spark, small_extract, str(tmp_path))
+    assert_matches_definition(counts, "warehouse_refresh", small_extract)
+    assert set(written.values()) == {1} and counts.count() == len(PUBLISHED)
