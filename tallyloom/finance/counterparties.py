@@ -56,8 +56,9 @@ def receivables_aging(
     A positive income posting to a customer is a bill, due `term_days` after its date; a line
     exported twice is owed once. Negative postings are credit notes. Credit notes and `receipts`
     (`subsidiary`, `counterparty`, `post_date`, `amount` received) settle the oldest bills first,
-    and what is left of them is `unapplied_credit`. The income statement export holds no cash, so
-    without `receipts` the balances are an upper bound. Settled accounts are left out.
+    `undated` bills last, and what is left of them is `unapplied_credit`. The income statement
+    export holds no cash, so without `receipts` the balances are an upper bound. Settled accounts
+    are left out.
     """
     columns = ["subsidiary", "counterparty", "post_date", "amount"]
     billed = ledger_lines.where(
@@ -71,10 +72,11 @@ def receivables_aging(
     amount = F.col("amount")
     days_overdue = F.datediff(F.lit(as_of), "post_date") - term_days
     accounts = (
-        movements.where(F.col("post_date") <= as_of)
+        movements.where(F.isnull("post_date") | (F.col("post_date") <= as_of))
         .groupBy(F.col("subsidiary").alias("entity"), "counterparty")
         .agg(
             money_total(amount, amount > 0).alias("billed"),
+            money_total(amount, (amount > 0) & F.isnotnull("post_date")).alias("dated"),
             money_total(-amount, amount < 0).alias("credited"),
             *(
                 money_total(amount, (amount > 0) & (days_overdue >= first_day)).alias(band)
@@ -89,7 +91,7 @@ def receivables_aging(
         return F.greatest(F.col(total) - F.col(other), F.lit(0))
 
     open_through = {band: excess(band, "credited") for band in OVERDUE_BANDS}
-    open_through["not_due"] = excess("billed", "credited")
+    open_through["not_due"] = excess("dated", "credited")
     older = [F.lit(0), *open_through.values()]
     bands = [
         (through - before).cast(MONEY).alias(band)
@@ -101,5 +103,6 @@ def receivables_aging(
         party_name(F.col("counterparty")).alias("customer_name"),
         excess("billed", "credited").cast(MONEY).alias("open_amount"),
         *reversed(bands),
+        (excess("billed", "credited") - open_through["not_due"]).cast(MONEY).alias("undated"),
         excess("credited", "billed").cast(MONEY).alias("unapplied_credit"),
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.finance.classification import REVENUE, classify, classify_closed
@@ -11,25 +11,29 @@ from tallyloom.operators.series import calendar_window
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# An estimated quantile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size misses a rank by less than one in a thousand.
+SKETCH_SIZE = 4096
 
 
 def posting_quantiles(ledger_lines: DataFrame, account_map: DataFrame) -> DataFrame:
     """Quantiles of the absolute posting per year and account.
 
-    Each is an amount that occurs, to the cent as long as it is below ten trillion.
+    The sketch holds whole cents, so each quantile is exactly an amount that occurs.
     """
-    estimates = F.percentile_approx(
-        F.abs("signed_amount"), list(QUANTILES.values()), QUANTILE_ACCURACY
-    )
+    cents = (F.abs("signed_amount") * 100).cast("bigint")
+
+    def quantile(rank: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(18,0)")
+        return (found / 100).cast("decimal(18,2)")
+
     return (
         classify(ledger_lines.where(F.isnotnull("amount")), account_map)
         .groupBy("fiscal_year", "account_group", "account_number")
         .agg(
-            F.count("*").alias("lines"),
-            *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)),
+            F.count("*").alias("lines"), F.kll_sketch_agg_bigint(cents, SKETCH_SIZE).alias("sketch")
         )
+        .withColumns({name: quantile(rank) for name, rank in QUANTILES.items()})
+        .drop("sketch")
     )
 
 

@@ -18,27 +18,37 @@ from tallyloom.functions.periods import date_array
 # The naive forecast that the model has to beat is the mean of this many latest months.
 BASELINE_MONTHS = 3
 
-# With fewer months than this, trend and season cannot be told apart and only a level is fitted.
-SEASONAL_HISTORY_MONTHS = 18
+# The models, each with the months of history that it needs to tell its terms apart.
+HISTORY_MONTHS = {"level": BASELINE_MONTHS, "trend": 6, "seasonal": 18}
 
 
 def predict(
-    amounts: DataFrame, keys: Sequence[str], months: Sequence[date], horizon: int
+    amounts: DataFrame,
+    keys: Sequence[str],
+    months: Sequence[date],
+    horizon: int,
+    model: str = "seasonal",
 ) -> DataFrame:
     """Forecast the last `horizon` of the consecutive `months` from the earlier ones.
 
     `amounts` must have an `amount` for every series in each of those earlier months. Where it
     goes on into the forecast months, that is shown as `actual_amount` and not learned from.
+    The `model` fits a "level", also a "trend", or also a yearly wave ("seasonal").
     """
     known = len(months) - horizon
-    if horizon < 1 or known < BASELINE_MONTHS:
-        raise ValueError(f"cannot forecast {horizon} months from {max(known, 0)} months of history")
+    if model not in HISTORY_MONTHS:
+        raise ValueError(f"model must be one of {', '.join(HISTORY_MONTHS)}, not {model}")
+    if horizon < 1 or known < HISTORY_MONTHS[model]:
+        raise ValueError(
+            f"cannot forecast {horizon} months from {max(known, 0)} months of history;"
+            f" the {model} model needs {HISTORY_MONTHS[model]}"
+        )
 
     in_order = F.sort_array(F.collect_list(F.struct("post_month", "amount")))
     series = amounts.groupBy(*keys).agg(in_order["amount"].alias("amounts"))
 
     history = F.slice("amounts", 1, known).cast("array<double>")
-    weights = F.lit(forecast_weights(known, horizon).tolist())[F.col("step")]
+    weights = F.lit(forecast_weights(known, horizon, model).tolist())[F.col("step")]
     terms = F.zip_with(history, weights, lambda amount, weight: amount * weight)
     recent = sum(F.col("amounts")[known - back - 1] for back in range(BASELINE_MONTHS))
     ahead = F.posexplode(date_array(months[known:])).alias("step", "post_month")
@@ -60,10 +70,10 @@ def backtest_error(forecasts: DataFrame) -> DataFrame:
     ).withColumn("error_ratio", ratio("forecast_error", "baseline_error"))
 
 
-def forecast_weights(known: int, horizon: int) -> np.ndarray:
+def forecast_weights(known: int, horizon: int, model: str) -> np.ndarray:
     """The weight of each of `known` past months in each of `horizon` forecasts."""
     month = np.arange(known + horizon)
     angle = 2 * np.pi * month / 12
-    shape = [month, np.sin(angle), np.cos(angle)] if known >= SEASONAL_HISTORY_MONTHS else []
-    design = np.column_stack([np.ones(len(month)), *shape])
+    terms = {"level": [], "trend": [month], "seasonal": [month, np.sin(angle), np.cos(angle)]}
+    design = np.column_stack([np.ones(len(month)), *terms[model]])
     return design[known:] @ np.linalg.pinv(design[:known])

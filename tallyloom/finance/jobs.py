@@ -1,6 +1,7 @@
 """Jobs on the ledger and the budget. `as_of` is the day whose month is still open."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,10 +79,20 @@ def income_statement_dense(
     *,
     as_of: date = AS_OF,
     first_month: date = FIRST_MONTH,
+    keep_incomplete: bool = False,
+    by_calendar: bool = False,
 ) -> DataFrame:
-    """Publish the income statement with every account in every closed month, zero-filled."""
+    """Publish the income statement with every account in every closed month, zero-filled.
+
+    `keep_incomplete` shows the amounts of unmapped accounts and lines without an entity, and
+    `by_calendar` compares each row with its own earlier months.
+    """
+    flags = {"keep_incomplete": keep_incomplete, "by_calendar": by_calendar}
+    # Only options that are set enter the fingerprint, so a refresh knows the usual statement.
+    options = {name: True for name, chosen in flags.items() if chosen}
+    dataset = replace(DENSE_STATEMENT, parameters=(*DENSE_STATEMENT.parameters, *options))
     return publish(
-        spark, DENSE_STATEMENT, source_dir, output_dir, as_of=as_of, first_month=first_month
+        spark, dataset, source_dir, output_dir, as_of=as_of, first_month=first_month, **options
     )
 
 
@@ -227,6 +238,7 @@ def income_statement_forecast(
     as_of: date = AS_OF,
     first_month: date = FIRST_MONTH,
     horizon: int = 6,
+    model: str = "seasonal",
 ) -> DataFrame:
     """Publish a forecast of each account group's last closed months beside what was posted.
 
@@ -237,7 +249,7 @@ def income_statement_forecast(
     months = statements.closed_months(as_of, first_month)
     warehouse = Warehouse(spark, output_dir)
     forecasts = warehouse.table("income_statement_forecast").replace(
-        forecast.predict(amounts, _ACCOUNT_GROUP, months, horizon)
+        forecast.predict(amounts, _ACCOUNT_GROUP, months, horizon, model)
     )
     error = warehouse.table("income_statement_forecast_error").replace(
         forecast.backtest_error(forecasts)
@@ -253,9 +265,10 @@ def income_statement_outlook(
     as_of: date = AS_OF,
     first_month: date = FIRST_MONTH,
     horizon: int = 6,
+    model: str = "seasonal",
 ) -> DataFrame:
     """Forecast each account group from the open month on, learning from all closed months."""
     sources = read_tables(spark, source_dir, *LEDGER)
     amounts = statements.dense_amounts(*sources, _ACCOUNT_GROUP, as_of, first_month)
     months = month_ends(first_month, end_of_month(as_of, horizon - 1))
-    return forecast.predict(amounts, _ACCOUNT_GROUP, months, horizon).drop("actual_amount")
+    return forecast.predict(amounts, _ACCOUNT_GROUP, months, horizon, model).drop("actual_amount")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.definitions import sql_definition
 from tallyloom.finance import audits, budget, counterparties, forecast, jobs, loads, statements
 from tallyloom.finance.classification import classify
+from tallyloom.finance.estimates import posting_quantiles
 from tallyloom.functions.periods import month_ends
 from tallyloom.plans.exports import Export, export_all
 from tallyloom.sources.csv import write_csv
@@ -251,3 +252,50 @@ def test_an_earlier_outlook_is_what_the_forecast_job_measures(spark, small_extra
     measured = jobs.income_statement_forecast(spark, small_extract).drop("actual_amount")
     predicts = F.col("forecast_amount") != 0
     assert set(outlook.where(predicts).collect()) == set(measured.where(predicts).collect())
+
+
+def test_a_model_is_never_swapped_for_lack_of_history(spark):
+    months = month_ends(date(2023, 7, 1), date(2024, 12, 1))
+    rows = (("rising", month, 10 * step) for step, month in enumerate(months))
+    amounts = frame(spark, "key string, post_month date, amount decimal(28,2)", *rows)
+    with pytest.raises(ValueError, match="17 months of history; the seasonal model needs 18"):
+        forecast.predict(amounts, ["key"], months, 1)
+    for model, expected in (("trend", 170), ("level", 80)):
+        predicted = forecast.predict(amounts, ["key"], months, 1, model)
+        assert values(predicted, "forecast_amount") == pytest.approx([expected])
+
+
+@pytest.mark.parametrize("amount", ["99999999999999.99", "-9999999999999999.99"])
+def test_a_quantile_keeps_the_cents_of_a_huge_amount(source, chart, amount):
+    found = posting_quantiles(source("ledger_lines", line("2024-07-05", amount)), chart).first()
+    assert found.p50 == found.p99 == abs(Decimal(amount))
+
+
+def test_undated_bills_are_reported_and_settled_last(source):
+    rows = [line(None, 100), line("2024-10-01", 50, line_id=2), line(None, -70, line_id=3)]
+    aged = counterparties.receivables_aging(source("ledger_lines", *rows), AS_OF)
+    assert by_key(aged, "entity", "open_amount", "not_due", "undated") == {"North": (80, 0, 80)}
+
+
+def test_unreadable_lines_are_quarantined_in_one_parse(spark, source, tmp_path, written_plans):
+    header = ",".join(source("ledger_lines").drop("export_year").columns)
+    # Made up for the test: deliberately broken records.
+    records = ["1,2024-08-01,,,,,,,5,", "2,2024-08-01,,,,,,,n/a,", "three,2024-08-01,,,,,,,6,"]
+    folder = tmp_path / f"{loads.EXPORT_PREFIX}2025"
+    folder.mkdir()
+    (folder / "lines.csv").write_text("\n".join([header, *records, ""]))
+    summary = loads.load_ledger_exports(spark, str(tmp_path), f"{tmp_path}/out")
+    assert by_key(summary, "outcome", "amount") == {"loaded": 5, "no_amount": None, "malformed": 6}
+    aside = Warehouse(spark, f"{tmp_path}/out")[loads.QUARANTINE_TABLE]
+    assert [text.strip() for text in values(aside, loads.RAW_RECORD)] == records[1:]
+    assert "".join(written_plans).count("] csv") == 1
+
+
+def test_the_dense_job_takes_the_options_of_the_statement(spark, extract):
+    paths = {"Sales : East": 1, "Sales : West": 2}
+    ledger = [line("2024-07-02", amount, department_path=path) for path, amount in paths.items()]
+    folder = extract(ledger_lines=ledger, account_map=[])
+    options = {"as_of": AS_OF, "first_month": FIRST_MONTH, "keep_incomplete": True}
+    dense = jobs.income_statement_dense(spark, folder, by_calendar=True, **options)
+    earlier = values(dense, "prior_month_amount", "post_month", "sub_department")
+    assert earlier == [None, None, -1, -2, 0, 0]
