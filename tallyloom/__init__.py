@@ -1,3 +1,3 @@
 """Finance, planning, sales, services and hiring datasets, built with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

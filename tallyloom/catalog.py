@@ -11,12 +11,24 @@ from tallyloom.governance import jobs as governance
 from tallyloom.hiring import jobs as hiring
 from tallyloom.models import jobs as models
 from tallyloom.plans import jobs as plans
+from tallyloom.receivables import jobs as receivables
 from tallyloom.sales import jobs as sales
 from tallyloom.scorecard import jobs as scorecard
 from tallyloom.services import jobs as services
 from tallyloom.streaming import jobs as streaming
 
-_MODULES = (plans, finance, scorecard, sales, services, hiring, streaming, models, governance)
+_MODULES = (
+    plans,
+    finance,
+    receivables,
+    scorecard,
+    sales,
+    services,
+    hiring,
+    streaming,
+    models,
+    governance,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -1,4 +1,4 @@
-"""The declared columns of the twelve source extracts."""
+"""The declared columns of the source extracts."""
 
 SCHEMAS = {
     "ledger_lines": """
@@ -109,6 +109,11 @@ SCHEMAS = {
             starts_at: timestamp_ntz
         >>
     """,
+    "receivable_entries": """
+        entry_id bigint, entry_type string, account_id string, subsidiary string, entry_date date,
+        due_date date, terms_days int, amount decimal(18,2), applies_to_id bigint,
+        opportunity_id string, loaded_at timestamp_ntz
+    """,
 }
 
 # The tables that are read together, in the order in which transformations take them.

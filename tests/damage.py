@@ -20,6 +20,7 @@ GUARANTEED = {
     "service_directory": ("entry_id", "entry_kind"),
     "job_postings": ("job_id",),
     "applications": ("application_id", "candidate_id"),
+    "receivable_entries": ("entry_id", "loaded_at"),
 }
 
 MAY_REPEAT = (
@@ -29,6 +30,7 @@ MAY_REPEAT = (
     "plan_figures",
     "timesheets",
     "applications",
+    "receivable_entries",
 )
 
 # A third of the rows gets one and the same value in each of these columns.
