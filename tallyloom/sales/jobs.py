@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.defaults import AS_OF
 from tallyloom.finance.counterparties import party_postings
 from tallyloom.plans.datasets import Dataset, publish
-from tallyloom.sales import cases, customers, lines, performance, products
+from tallyloom.sales import bundles, cases, customers, history, lines, performance, products
 from tallyloom.services.risk import project_effort
 from tallyloom.services.staging import billing_entries
 from tallyloom.sources.extracts import read_table, read_tables
 from tallyloom.sources.schemas import DEALS, LEDGER, SALES, SERVICES
+from tallyloom.sources.tables import Warehouse
 
 DEALS_WITH_PRODUCTS = Dataset(
     "opportunities_with_products",
@@ -71,6 +72,29 @@ def customer_overview(spark: SparkSession, source_dir: str, *, as_of: date = AS_
     )
 
 
-def customer_health_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each account's health score month by month, as its deals recorded it."""
-    return customers.health_history(read_table(spark, source_dir, "opportunities"))
+def customer_health_history(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    extract_date: date = AS_OF,
+) -> DataFrame:
+    """Add this extract's health scores and owners of real accounts to their stored history.
+
+    Run it on every extract with the same output. It returns all periods so far, with their trend.
+    """
+    deals = lines.real_deals(read_table(spark, source_dir, "opportunities"))
+    folder = Warehouse(spark, output_dir).folder
+    return history.load_account_extract(history.latest_accounts(deals), extract_date, folder)
+
+
+def product_cross_sell(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    min_share: float = bundles.MIN_SHARE,
+    min_deals: int = bundles.MIN_DEALS,
+) -> DataFrame:
+    """Bundles of products that are won together, with the product to offer next."""
+    baskets = bundles.won_baskets(*read_tables(spark, source_dir, *DEALS))
+    return bundles.cross_sell_rules(baskets, min_share, min_deals)

@@ -12,6 +12,7 @@ from tallyloom.operators.joins import HotKeys, find_hot_keys, lookup
 from tallyloom.operators.ranking import number_rows
 from tallyloom.sales import picklists as crm
 from tallyloom.sales.cases import latest_cancellations
+from tallyloom.sources.scratch import materialize
 
 # The two spellings of the product that sales reports leave out.
 EXCLUDED_PRODUCTS = ("CoverPlan", "Cover Plan")
@@ -88,9 +89,15 @@ def market_category() -> Column:
     return F.coalesce(F.when(sells_product, motion), F.lit("Other"))
 
 
-def deal_shares(deals: DataFrame, lines: DataFrame, account_cases: DataFrame) -> DataFrame:
-    """Per deal with reportable lines: one line's shares, and the account's latest case."""
-    counted = count_lines(deals, lines)
+def counted_deals(deals: DataFrame, lines: DataFrame) -> DataFrame:
+    """`count_lines`, stored once with the few columns from which shares and row numbers come."""
+    figures = [figure for figure in SPREAD_OVER if figure in deals.columns]
+    narrow = deals.select(*_DEAL_KEY, "account_id", "account_short_name", *figures)
+    return materialize(count_lines(narrow, lines))
+
+
+def deal_shares(counted: DataFrame, account_cases: DataFrame) -> DataFrame:
+    """For each of the `counted_deals`: one line's shares, and the account's latest case."""
 
     def rows_per(account: str) -> DataFrame:
         total = F.sum("opportunity_row_count").alias(f"{account}_rows")
@@ -129,8 +136,8 @@ def numbered_lines(deals: DataFrame, lines: DataFrame, headers: DataFrame) -> Da
 
 def line_shares(opportunities: DataFrame, lines: DataFrame, account_cases: DataFrame) -> DataFrame:
     """The ids and `SHARE_COLUMNS` of every reportable line."""
-    deals = reportable_deals(opportunities)
-    spread = numbered_lines(deals, lines, deal_shares(deals, lines, account_cases))
+    counted = counted_deals(reportable_deals(opportunities), lines)
+    spread = numbered_lines(counted, lines, deal_shares(counted, account_cases))
     return spread.select("line_item_id", "opportunity_id", *SHARE_COLUMNS)
 
 

@@ -1,13 +1,5 @@
-WITH monthly AS (
-    SELECT account_id, date_trunc('month', created_at)::DATE AS score_month,
-        count(*) AS observations,
-        last(account_health_score ORDER BY created_at, opportunity_id) AS health_score
-    FROM opportunities
-    WHERE account_is_test = 'false' AND account_id IS NOT NULL AND account_health_score IS NOT NULL
-    GROUP BY ALL
-)
-SELECT *, lead(score_month) OVER history - 1 AS valid_until,
-    lag(health_score) OVER history AS previous_score, health_score - previous_score AS score_change,
-    CASE sign(score_change) WHEN 1 THEN 'improving' WHEN -1 THEN 'declining' WHEN 0 THEN 'steady'
-        ELSE 'first' END AS trend
-FROM monthly WINDOW history AS (PARTITION BY account_id ORDER BY score_month)
+-- The history after a first extract.
+SELECT account_id, DATE '2026-06-15' AS valid_from, NULL::DATE AS valid_to, account_owner_name,
+    account_health_score AS health_score, NULL::DOUBLE AS previous_score, 'first' AS trend
+FROM opportunities WHERE account_is_test = 'false' AND account_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY created_at DESC, opportunity_id DESC) = 1

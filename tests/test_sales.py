@@ -1,7 +1,7 @@
 import pytest
 
-from tallyloom.sales import cases, jobs, performance, products
-from tests.builders import by_key, values
+from tallyloom.sales import bundles, cases, jobs, performance, products
+from tests.builders import by_key, frame, values
 from tests.comparison import assert_matches_definition
 
 CLOSE = "2025-07-01"
@@ -109,3 +109,20 @@ def test_each_deal_gets_its_gravest_line_problem(source):
 )
 def test_salting_and_slicing_change_no_result(spark, damaged_extract, as_if_large, job):
     assert_matches_definition(job(spark, damaged_extract), job.__name__, damaged_extract)
+
+
+def test_the_wide_dataset_scans_the_deals_twice(spark, small_extract, as_if_large, written_plans):
+    jobs.opportunities_with_products(spark, small_extract)
+    scans = [step for plan in written_plans for step in plan.splitlines() if "Relation [" in step]
+    assert sum("opportunity_full_id" in scan for scan in scans) == 2
+
+
+def test_cross_sell_rules_cover_bundles_of_any_size(spark):
+    sold = [["c", "a", "b"]] * 5 + [["a", "b"]] * 3 + [["a"]] * 2 + [["d", "a"]] * 4 + [["e"]] * 6
+    baskets = frame(spark, "items array<string>", *zip(sold))
+    rules = {row[:2]: row[2:] for row in bundles.cross_sell_rules(baskets).collect()}
+    assert len(rules) == 9
+    assert rules["a + b", "c"] == (3, 5, 8, 0.625, 2.5)
+    assert rules["b", "a"] == (2, 8, 8, 1, pytest.approx(20 / 14))
+    assert bundles.cross_sell_rules(baskets, min_share=0.4).count() == 2
+    assert bundles.cross_sell_rules(baskets.limit(4)).isEmpty()
