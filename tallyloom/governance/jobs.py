@@ -9,42 +9,20 @@ from tallyloom.defaults import AS_OF, BOOKINGS_START, FIRST_MONTH
 from tallyloom.finance.jobs import DENSE_STATEMENT
 from tallyloom.finance.statements import dense_statement
 from tallyloom.governance import access, dictionary, overlap, profile
-from tallyloom.governance.naming import Convention
-from tallyloom.plans.datasets import Dataset, publish, store
-from tallyloom.plans.published import EXPORTED, PUBLISHED, published
-from tallyloom.sales import lines, products
+from tallyloom.governance.conventions import convention_of
+from tallyloom.governance.glossary import COMPANY_GLOSSARY, conform_tables
+from tallyloom.plans.datasets import Dataset, publish, source_tables, store
+from tallyloom.plans.published import PUBLISHED, published
 from tallyloom.sales.jobs import DEALS_WITH_PRODUCTS
 from tallyloom.sources.extracts import read_table, read_tables
-from tallyloom.sources.schemas import LEDGER, SALES, SCHEMAS
+from tallyloom.sources.schemas import LEDGER
 from tallyloom.sources.tables import Warehouse
 
-SOURCE_TABLES = tuple(SCHEMAS)
+# The tables from which the published datasets are built.
+SOURCE_TABLES = tuple(source_tables(PUBLISHED.values()))
 
 USER_GROUPS = Dataset("user_groups", access.user_groups, ("service_directory",))
 
-SALES_CONVENTION = Convention(
-    subjects={
-        "account": [
-            *products.ACCOUNT_COLUMNS,
-            *(name for name in lines.SHARE_COLUMNS if name.startswith("account_")),
-        ],
-        "case": [*products.CASE_COLUMNS, "cancellation_arr_amortized"],
-        "opportunity": [*products.DEAL_COLUMNS, *lines.SHARE_COLUMNS],
-        "product": products.LINE_COLUMNS,
-    },
-    synonyms={"account_zip": "postal_code", "deal_grade": "grade", "sales_region": "region"},
-    periods=["fiscal_year"],
-    appendix=[
-        "account_beds_static",
-        "account_row_number",
-        "cancellation_reason",
-        "opportunity_close_date",
-        "opportunity_row_count",
-        "opportunity_row_number",
-        "secondary_cancellation_reason",
-    ],
-)
-
 
 def column_profile(
     spark: SparkSession,
@@ -93,13 +71,43 @@ def shared_value_columns(
 
 
 def column_standardization(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    dataset: str = DEALS_WITH_PRODUCTS.name,
+    as_of: date = AS_OF,
+    first_month: date = FIRST_MONTH,
+    bookings_start: date = BOOKINGS_START,
 ) -> DataFrame:
-    """Republish the wide sales dataset under the naming convention, with a data dictionary."""
-    wide = products.deals_with_products(*read_tables(spark, source_dir, *SALES))
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.table("standard_sales_dictionary").replace(SALES_CONVENTION.dictionary(wide))
-    return warehouse.table("standard_sales").replace(SALES_CONVENTION.apply(wide))
+    """Republish a dataset with prefixed names in standard order, with a data dictionary.
+
+    The tables are `standard_<dataset>` and `standard_<dataset>_dictionary`; for the default
+    dataset, `standard_sales` and `standard_sales_dictionary`.
+    """
+    dates = {"as_of": as_of, "first_month": first_month, "bookings_start": bookings_start}
+    warehouse = store(spark, published([dataset]), source_dir, output_dir, dates)
+    rows = warehouse[dataset]
+    convention = convention_of(dataset, rows.columns)
+    name = "standard_sales" if dataset == DEALS_WITH_PRODUCTS.name else f"standard_{dataset}"
+    warehouse.table(f"{name}_dictionary").replace(convention.dictionary(rows))
+    return warehouse.table(name).replace(convention.apply(rows))
+
+
+def conformed_datasets(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    datasets: Sequence[str] = tuple(PUBLISHED),
+    as_of: date = AS_OF,
+    first_month: date = FIRST_MONTH,
+    bookings_start: date = BOOKINGS_START,
+) -> DataFrame:
+    """Republish datasets under the company glossary, and list their old and new column names."""
+    dates = {"as_of": as_of, "first_month": first_month, "bookings_start": bookings_start}
+    warehouse = store(spark, published(datasets), source_dir, output_dir, dates)
+    return conform_tables(warehouse, datasets, COMPANY_GLOSSARY)
 
 
 def data_dictionary(
@@ -107,7 +115,7 @@ def data_dictionary(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    datasets: Sequence[str] = EXPORTED,
+    datasets: Sequence[str] = tuple(PUBLISHED),
     as_of: date = AS_OF,
     first_month: date = FIRST_MONTH,
     bookings_start: date = BOOKINGS_START,

@@ -14,28 +14,30 @@ from tallyloom.operators.reshape import stack, with_anchor_row
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column that is not a list or record.
 
-    Values of every type are reduced to their 64-bit hash, so that all columns share one narrow
-    aggregation. `distinct_estimate` comes from a sketch; all other figures are counted.
+    Values of every type are turned into text, which keeps different values apart, so that all
+    columns share one aggregation. `distinct_estimate` comes from a sketch; the rest is exact.
     """
     rows = F.sum("weight")
-    nulls = rows - F.count("hash")
+    nulls = rows - F.count("cell")
+    # The sketch would skip empty text.
+    hashed = F.when(F.isnotnull("cell"), F.xxhash64("cell"))
     return (
-        stack(_hashed_cells(name, table) for name, table in tables.items())
+        stack(_cells(name, table) for name, table in tables.items())
         .groupBy("table_name", "column_name")
         .agg(
             rows.alias("row_count"),
             nulls.alias("null_count"),
             (2 * nulls > rows).alias("mostly_null"),
-            sole_value("hash").isNotNull().alias("is_constant"),
-            F.hll_sketch_estimate(distinct_sketch("hash")).alias("distinct_estimate"),
+            sole_value("cell").isNotNull().alias("is_constant"),
+            F.hll_sketch_estimate(distinct_sketch(hashed)).alias("distinct_estimate"),
         )
     )
 
 
-def _hashed_cells(name: str, table: DataFrame) -> DataFrame:
+def _cells(name: str, table: DataFrame) -> DataFrame:
     columns = [field.name for field in table.schema if isinstance(field.dataType, AtomicType)]
-    hashes = ", ".join(f"if({c} IS NULL, NULL, xxhash64({c}))" for c in map(quoted, columns))
-    cells = F.posexplode(F.expr(f"array({hashes})")).alias("position", "hash")
+    texts = ", ".join(f"string({column})" for column in map(quoted, columns))
+    cells = F.posexplode(F.expr(f"array({texts})")).alias("position", "cell")
     return (
         with_anchor_row(table, "_weight")
         .select("_weight", cells)
@@ -43,6 +45,6 @@ def _hashed_cells(name: str, table: DataFrame) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.lit(columns)[F.col("position")].alias("column_name"),
             F.col("_weight").alias("weight"),
-            "hash",
+            "cell",
         )
     )

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.governance import access, jobs, overlap, profile
+from tallyloom.governance.conventions import convention_of
+from tallyloom.governance.glossary import COMPANY_GLOSSARY, Glossary, conform_tables
 from tallyloom.governance.naming import SECTIONS, Convention
-from tallyloom.sources.schemas import SCHEMAS
+from tallyloom.plans.published import PUBLISHED
 from tallyloom.sources.tables import Warehouse
 from tests.builders import by_key, frame, values
 from tests.comparison import assert_matches_definition, defined_rows
@@ -15,7 +17,7 @@ from tests.comparison import assert_matches_definition, defined_rows
 
 @pytest.fixture(scope="module")
 def source_columns(damaged_extract) -> dict[tuple[str, str], pa.ChunkedArray]:
-    tables = {name: pq.read_table(f"{damaged_extract}/{name}.parquet") for name in SCHEMAS}
+    tables = {n: pq.read_table(f"{damaged_extract}/{n}.parquet") for n in jobs.SOURCE_TABLES}
     return {
         (name, field.name): table[field.name]
         for name, table in tables.items()
@@ -140,3 +142,55 @@ def test_a_user_reads_as_many_rows_as_the_access_report_says(spark, small_extrac
     user = jobs.entity_row_access(spark, small_extract).where("visible_rows > 0").first()
     seen = jobs.income_statement_for_user(spark, small_extract, user_id=user.user_id)
     assert values(seen, "entity") == [user.user_group] * user.visible_rows
+
+
+@pytest.fixture(scope="module")
+def shared_output(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("published"))
+
+
+def test_the_dictionary_lists_every_column_of_every_dataset(spark, small_extract, shared_output):
+    entries = jobs.data_dictionary(spark, small_extract, shared_output)
+    stored = Warehouse(spark, shared_output)
+    assert sorted(row[:2] for row in entries.where("row_count > 0").collect()) == sorted(
+        (name, column) for name in PUBLISHED for column in stored[name].columns
+    )
+
+
+def test_any_dataset_can_be_standardized(spark, small_extract, shared_output):
+    standard = jobs.column_standardization(
+        spark, small_extract, shared_output, dataset="budget_long"
+    )
+    assert standard.columns == [
+        *("account_name", "account_number", "account_type", "period_month"),
+        *("unit_department", "unit_entity", "budget_long_amount"),
+    ]
+    stored = Warehouse(spark, shared_output)
+    for name in set(PUBLISHED) & set(stored.names()):
+        rows = stored[name]
+        assert len(convention_of(name, rows.columns).apply(rows).columns) == len(rows.columns)
+
+
+def test_conforming_keeps_every_row_and_value(spark, small_extract, shared_output):
+    report = jobs.conformed_datasets(spark, small_extract, shared_output).collect()
+    originals = {name: Warehouse(spark, shared_output)[name].toArrow() for name in PUBLISHED}
+    assert {row[:2]: (row.row_count, row.filled_rows) for row in report} == {
+        (name, column): (len(rows), len(rows) - rows[column].null_count)
+        for name, rows in originals.items()
+        for column in rows.column_names
+    }
+    names = {row[:2]: (row.column_name, row.least_value, row.greatest_value) for row in report}
+    assert names["budget_long", "budget_month"] == ("report_month", "2024-07-31", "2025-06-30")
+    assert names["income_statement_actuals", "fiscal_year"] == ("fiscal_year", "2024", "2026")
+    assert names["budget_long", "account_name"] == ("ledger_account_name", None, None)
+    assert names["opportunities_with_products", "account_name"][0] == "account_name"
+
+
+def test_any_glossary_applies_unless_it_gives_two_columns_one_name(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.table("units").replace(frame(spark, "entity string, subsidiary string, `a.b` int"))
+    with pytest.raises(ValueError, match="units would be named entity"):
+        conform_tables(warehouse, ["units"], COMPANY_GLOSSARY)
+    assert warehouse.names() == ["units"]
+    report = conform_tables(warehouse, ["units"], Glossary({"subsidiary": "parent"}))
+    assert values(report, "column_name") == ["a.b", "entity", "parent"]
