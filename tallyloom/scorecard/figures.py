@@ -9,21 +9,15 @@ from tallyloom.scorecard.recurring import ACTUAL_SHEET, TARGET_SHEET, arr_metric
 # The hand-entered metrics of the scorecard's "AI" group.
 AI_METRICS = ("AI Enablement", "AI Enabled Users", "AI Callouts", "AI Adoption")
 
-UNGROUPED = "TBD"
+RECURRING, UNGROUPED = "Annual Recurring Revenue", "TBD"
+
+_ENTERED_ACTUALS, _ENTERED_TARGETS = ["operational_actual"], ["monthly_target", "quarterly_target"]
 
 
 def sheet_actuals(plan_figures: DataFrame) -> DataFrame:
     """Actual ARR metrics and every hand-entered actual, each with its scorecard group."""
-    metric = F.col("metric")
-    group = (
-        F.when((metric == "Migrations") | metric.contains("Milestones"), "Bookings")
-        .when(F.lower(metric).contains("nps"), "Satisfaction & Engagement")
-        .when(metric.isin(*AI_METRICS), "AI")
-        .otherwise(UNGROUPED)
-    )
-    entered = _hand_entered(plan_figures, ["operational_actual"], group)
-    figures = _recurring(plan_figures, ACTUAL_SHEET).unionByName(entered)
-    return figures.withColumnRenamed("metric_value", "actual_value")
+    figures = _figures(plan_figures, [ACTUAL_SHEET], _ENTERED_ACTUALS)
+    return figures.drop("is_actual", "target_value")
 
 
 def sheet_targets(plan_figures: DataFrame) -> DataFrame:
@@ -31,26 +25,40 @@ def sheet_targets(plan_figures: DataFrame) -> DataFrame:
 
     A quarterly target belongs to the quarter's last month and is not spread.
     """
-    entered = _hand_entered(plan_figures, ["monthly_target", "quarterly_target"], F.lit(UNGROUPED))
-    figures = _recurring(plan_figures, TARGET_SHEET).unionByName(entered)
-    return figures.withColumnRenamed("metric_value", "target_value")
-
-
-def _recurring(plan_figures: DataFrame, sheet: str) -> DataFrame:
-    return arr_metrics(plan_figures, sheet).select(
-        F.lit("Annual Recurring Revenue").alias("metric_group"),
-        F.lit("Planning").alias("data_source"),
-        "plan_month",
-        "metric",
-        "metric_value",
+    figures = _figures(plan_figures, [TARGET_SHEET], _ENTERED_TARGETS)
+    return figures.drop("is_actual", "actual_value")
+
+
+def sheet_figures(plan_figures: DataFrame) -> DataFrame:
+    """`sheet_actuals` and `sheet_targets` from the same scans, told apart by `is_actual`."""
+    return _figures(plan_figures, [ACTUAL_SHEET, TARGET_SHEET], _ENTERED_ACTUALS + _ENTERED_TARGETS)
+
+
+def _figures(plan_figures: DataFrame, arr_sheets: list[str], entered: list[str]) -> DataFrame:
+    is_actual, metric = F.col("sheet").isin(ACTUAL_SHEET, *_ENTERED_ACTUALS), F.col("metric")
+    group = (
+        F.when(~is_actual, UNGROUPED)
+        .when((metric == "Migrations") | metric.contains("Milestones"), "Bookings")
+        .when(F.lower(metric).contains("nps"), "Satisfaction & Engagement")
+        .when(metric.isin(*AI_METRICS), "AI")
+        .otherwise(UNGROUPED)
     )
 
+    def long_form(group: Column, source: str, month: Column, value: Column) -> list[Column]:
+        return [
+            group.alias("metric_group"),
+            F.lit(source).alias("data_source"),
+            month.alias("plan_month"),
+            metric,
+            F.when(is_actual, value).alias("actual_value"),
+            F.when(~is_actual, value).alias("target_value"),
+            is_actual.alias("is_actual"),
+        ]
 
-def _hand_entered(plan_figures: DataFrame, sheets: list[str], group: Column) -> DataFrame:
-    return plan_figures.where(F.col("sheet").isin(sheets)).select(
-        group.alias("metric_group"),
-        F.lit("Workboard").alias("data_source"),
-        month_start("period_date").alias("plan_month"),
-        "metric",
-        F.col("amount").cast("double").alias("metric_value"),
+    recurring = arr_metrics(plan_figures, *arr_sheets).select(
+        long_form(F.lit(RECURRING), "Planning", F.col("plan_month"), F.col("metric_value"))
+    )
+    by_hand = plan_figures.where(F.col("sheet").isin(entered)).select(
+        long_form(group, "Workboard", month_start("period_date"), F.col("amount").cast("double"))
     )
+    return recurring.unionByName(by_hand)

@@ -136,7 +136,7 @@ def plan_scorecard_consolidated(
     Repeated metrics are listed in `plan_scorecard_consolidated_repeats`.
     """
     warehouse = Warehouse(spark, output_dir)
-    paired = scoring.pair_figures(*_figures(spark, source_dir, bookings_start))
+    paired = scoring.pair_sides(_figures(spark, source_dir, bookings_start))
     repeats = warehouse.table("plan_scorecard_consolidated_repeats")
     with cached(paired):
         repeats.replace(scoring.repeated_metrics(paired))
@@ -149,7 +149,7 @@ def scorecard_status_runs(
     spark: SparkSession, source_dir: str, *, bookings_start: date = BOOKINGS_START
 ) -> DataFrame:
     """Every spell in which a metric kept one status color."""
-    paired = scoring.pair_figures(*_figures(spark, source_dir, bookings_start))
+    paired = scoring.pair_sides(_figures(spark, source_dir, bookings_start))
     return scoring.status_runs(scoring.scorecard(paired))
 
 
@@ -157,18 +157,15 @@ def scorecard_zscores(
     spark: SparkSession, source_dir: str, *, bookings_start: date = BOOKINGS_START
 ) -> DataFrame:
     """Each actual against its metric's own history, with a composite per group and month."""
-    booked, actuals, _ = _figures(spark, source_dir, bookings_start)
-    return scoring.standardized(booked, actuals)
+    return scoring.standardized(_figures(spark, source_dir, bookings_start))
 
 
 def scorecard_input_check(
     spark: SparkSession, source_dir: str, *, bookings_start: date = BOOKINGS_START
 ) -> DataFrame:
     """Metric months whose actual or target is repeated, conflicting or missing."""
-    return scoring.input_problems(*_figures(spark, source_dir, bookings_start))
+    return scoring.input_problems(_figures(spark, source_dir, bookings_start))
 
 
-def _figures(
-    spark: SparkSession, source_dir: str, bookings_start: date
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _figures(spark: SparkSession, source_dir: str, bookings_start: date) -> DataFrame:
     return scoring.source_figures(*read_tables(spark, source_dir, *_SOURCES), bookings_start)
