@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import over_all_cores, read_corpus_table
-from tallyloom.llm.jobs import MIN_QUALITY, packing_plan
+from tallyloom.llm.jobs import MIN_QUALITY, TOKENIZER_FILE
 from tallyloom.llm.language import identify_language, train_language_model
+from tallyloom.llm.packing import cut_into_pieces, pack_pieces
 from tallyloom.llm.quality import score_quality, train_quality_model
 from tallyloom.llm.repeats import remove_repeats
 from tallyloom.llm.sampling import held_out
 from tallyloom.llm.simhash import drop_near_duplicates
+from tallyloom.llm.tokens import tokenizer_file
 from tallyloom.sources.scratch import materialize
 
 # A document stays if one language is at least as likely as all others together.
@@ -53,8 +55,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packing_plan(over_all_cores(docs, "doc_id"))
+    """Place every piece of every document, with its token ids, in a training sequence."""
+    pieces = cut_into_pieces(over_all_cores(docs, "doc_id"), tokenizer_file(TOKENIZER_FILE))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
