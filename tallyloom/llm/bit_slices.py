@@ -85,8 +85,8 @@ def top_rows(slices: list[np.ndarray], eligible: np.ndarray, k: int) -> np.ndarr
             tied = tied & ones
         else:
             certain, tied = ahead, tied & ~ones
-    rows = [np.flatnonzero(np.unpackbits(each.view(np.uint8)).view(bool)) for each in (certain, tied)]
-    return np.concatenate(rows)[:k]
+    flags = (np.unpackbits(each.view(np.uint8)).view(bool) for each in (certain, tied))
+    return np.concatenate([np.flatnonzero(each) for each in flags])[:k]
 
 
 def _add_bitmaps(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -65,7 +65,8 @@ class LanguageModel(NamedTuple):
             known = self.features[level].take(places, mode="clip") == hashes
             counts = np.bincount(owners[known], minlength=len(unknown))
             hits = counts[counts > 0]
-            sums = np.add.reduceat(self.log_frequencies[level][places[known]], offsets_of(hits)[:-1])
+            frequencies = self.log_frequencies[level][places[known]]
+            sums = np.add.reduceat(frequencies, offsets_of(hits)[:-1])
             scores[unknown[counts > 0]] = sums / hits[:, None]
             unknown = unknown[counts == 0]
         return scores

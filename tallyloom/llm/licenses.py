@@ -141,7 +141,8 @@ def _template_weights(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
     rarities = counts.groupBy("term").agg(rarity.alias("rarity"))
     weight = (1 + F.log("count")) * F.col("rarity")
     vectors = counts.join(F.broadcast(rarities), "term").withColumn("weight", weight)
-    normed = vectors.join(F.broadcast(_norms(vectors, "license", "template")), ["license", "template"])
+    key = ["license", "template"]
+    normed = vectors.join(F.broadcast(_norms(vectors, *key)), key)
     unit_weight = (F.col("weight") / F.col("norm")).alias("unit_weight")
     return normed.select("term", "license", "template", unit_weight), rarities
 
@@ -149,7 +150,8 @@ def _template_weights(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     split = F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
     words = F.col("words")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    following = F.slice(words, 2, F.size(words))
+    pairs = F.zip_with(words, following, lambda first, second: F.concat(first, F.lit(" "), second))
     terms = texts.select(*keys, split.alias("words")).select(
         *keys, F.explode(F.concat(words, F.array_compact(pairs))).alias("term")
     )

@@ -56,8 +56,8 @@ _FURNITURE = _words(
     " sharing signup social sponsor sponsored subscribe"
 )
 _DOUBTFUL = _words(
-    "alert aside banner copyright disclaimer discussion foot footer header legal login masthead menu"
-    " nav navbar navigation notice rail search side sidebar toolbar topbar widget"
+    "alert aside banner copyright disclaimer discussion foot footer header legal login masthead"
+    " menu nav navbar navigation notice rail search side sidebar toolbar topbar widget"
 )
 _CONTENT = _words("article blog body content entry main post story text")
 _LAYOUT_STATE = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S+")
@@ -219,7 +219,7 @@ def _classified(tag: str, attributes: dict[str, str | None], parent: _Element) -
             or _HIDING_STYLE.search(attributes.get("style") or "")
             or (names & _FURNITURE and tag != "main" and parent.tag not in ("pre", "code"))
         )
-    if tag == "main" or attributes.get("role") == "main" or (tag == "article" and parent.wraps_page):
+    if "main" in (tag, attributes.get("role")) or (tag == "article" and parent.wraps_page):
         element.doubted = element.wraps_page = False
     elif tag == "form" or (names & _DOUBTFUL and tag != "article"):
         element.doubted = True

@@ -46,7 +46,11 @@ def cut_into_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, *, capacity: int = 2048, shard_pieces: int = 16_384, steps_per_piece: int = 20
+    pieces: DataFrame,
+    *,
+    capacity: int = 2048,
+    shard_pieces: int = 16_384,
+    steps_per_piece: int = 20,
 ) -> DataFrame:
     """Add `sequence_id` and `offset`, which place the pieces gaplessly in few sequences.
 
@@ -98,7 +102,8 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 
 def _packed(shard: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
     fields = shard.flatten()
-    order = pc.sort_indices(fields, [(f"row.{n}", "ascending") for n in ("length", "doc_id", "piece")])
+    keys = [(f"row.{name}", "ascending") for name in ("length", "doc_id", "piece")]
+    order = pc.sort_indices(fields, keys)
     lengths = fields["row.length"].take(order).to_numpy()
     if not 1 <= lengths[0] <= lengths[-1] <= capacity:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")

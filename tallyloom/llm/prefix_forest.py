@@ -130,7 +130,9 @@ def _search_forest(
         yield _best_of(best, shard, query, k)
 
 
-def _search_all(k: int, queries: Vectors, shard: Vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _search_all(
+    k: int, queries: Vectors, shard: Vectors
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for query_id, query in zip(*queries):
         yield _best_of(np.flatnonzero(shard.ids != query_id), shard, query, k)
 

@@ -161,7 +161,7 @@ def _fitted(
 
 def _strongest_inputs(model: QualityModel, chunks: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """By text and filter, the symbols under the filter where it responds most."""
-    found = [(response.max(axis=2), response.argmax(axis=2)) for response in model.responses(chunks)]
+    found = [(each.max(axis=2), each.argmax(axis=2)) for each in model.responses(chunks)]
     peaks, positions = (np.hstack(part) for part in zip(*found))
     firsts = offsets_of(counts)[:-1]
     wins = peaks == np.maximum.reduceat(peaks, firsts, axis=1)[:, owners_of(counts)]

@@ -22,7 +22,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import SpanHashes, changes, mix, offsets_of, owners_of, ranges, run_lengths
+from tallyloom.llm.arrays import (
+    SpanHashes,
+    changes,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_lengths,
+)
 from tallyloom.llm.recompression import window_anchors
 from tallyloom.llm.texts import as_bytes, bounded_slices, byte_lengths, row_key
 from tallyloom.sources.scratch import materialize
@@ -43,7 +51,9 @@ _CLEANED = pa.struct(
         "removed": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})),
     }
 )
-_CLEANED_DDL = "text string, n_words long, n_removed long, removed array<struct<start:int,stop:int>>"
+_CLEANED_DDL = (
+    "text string, n_words long, n_removed long, removed array<struct<start: int, stop: int>>"
+)
 
 Columns = dict[str, np.ndarray]
 
@@ -62,7 +72,8 @@ def remove_repeats(docs: DataFrame, *, window: int = 35) -> DataFrame:
     stretches = materialize(_met(keyed.mapInArrow(partial(_stretches, window), _STRETCHES)))
 
     contested = _beside_texts(docs, stretches.where("contested"), "inner")
-    windows = contested.select("found.*", "doc.text").mapInArrow(partial(_windows, window), _WINDOWS)
+    contested = contested.select("found.*", "doc.text")
+    windows = contested.mapInArrow(partial(_windows, window), _WINDOWS)
     met_again = F.count("*").over(Window.partitionBy("meeting", "content")) > 1
     verified = windows.withColumns({"repeated": F.col("repeated") | met_again, "windows": F.lit(1)})
 

@@ -59,7 +59,8 @@ class TextEncoder:
         ids = []
         for part in bounded_slices(byte_lengths(texts), 1 << 16):
             some = texts[part].to_pylist()
-            ids += [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [encoding.ids for encoding in encoded]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
         return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), "<u4"))
 

@@ -84,7 +84,9 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
 
 
-def _search_tile(search: ShardSearch, score: np.dtype, block: pa.Table, shard: pa.Table) -> pa.Table:
+def _search_tile(
+    search: ShardSearch, score: np.dtype, block: pa.Table, shard: pa.Table
+) -> pa.Table:
     parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, score))]
     if len(block) and len(shard):
         queries, rows = _as_vectors(block, shard)

@@ -20,7 +20,8 @@ AWKWARD_TEXTS = [
 def prose(words: int, seed: int = 0) -> str:
     chance = random.Random(str(seed))
     syllables = "ka lo mi ne ru ta shi vo pe da zu ber".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def with_clashes(rows: DataFrame, names: str) -> DataFrame:

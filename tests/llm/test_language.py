@@ -30,7 +30,8 @@ def model(documents) -> LanguageModel:
 def plain_scores(word: str) -> list[float]:
     def features(word: str, level: int) -> list[str]:
         padded = word if level == 1 else f" {word} "
-        return [padded[at : at + level] for at in range(len(padded) - level + 1)] if level else [word]
+        grams = [padded[at : at + level] for at in range(len(padded) - level + 1)]
+        return grams if level else [word]
 
     for level in (0, 5, 4, 3, 2, 1):
         counts = [
@@ -40,7 +41,7 @@ def plain_scores(word: str) -> list[float]:
         pooled = sum(counts, Counter())
         if found := [f for f in features(word, level) if f in pooled]:
             return [
-                np.mean([math.log(c[f] / c.total() + 0.01 * pooled[f] / pooled.total()) for f in found])
+                np.log([c[f] / c.total() + 0.01 * pooled[f] / pooled.total() for f in found]).mean()
                 for c in counts
             ]
     return [0.0, 0.0]

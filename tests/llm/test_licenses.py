@@ -65,8 +65,9 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         frame(spark, "passage int, text string", (1, passage)),
         frame(spark, "license string, text string", *templates.items(), (None, "use")),
     )
+    own = unit_vector(passage)
     assert by_key(found, "license", "similarity") == {
-        name: pytest.approx(sum(w * unit_vector(passage).get(t, 0) for t, w in unit_vector(text).items()))
+        name: pytest.approx(sum(w * own.get(term, 0) for term, w in unit_vector(text).items()))
         for name, text in templates.items()
     }
 

@@ -43,8 +43,9 @@ def test_the_article_is_found_in_any_layout(page):
 
 
 def test_blocks_keep_their_order_and_lose_their_markup():
-    page = """<article><h1>A &amp; B</h1><p> one\n <b>t</b>wo<br>&#x1F642;&nbsp;&lt;p&gt; <a href=/>link</a>
-    <ul><li>x<li>y</ul>loose<blockquote><p>said</blockquote><table><tr><td>1<td>2</table></article>"""
+    page = """<article><h1>A &amp; B</h1><p> one\n <b>t</b>wo<br>&#x1F642;&nbsp;&lt;p&gt;
+    <a href=/>link</a><ul><li>x<li>y</ul>loose<blockquote><p>said</blockquote>
+    <table><tr><td>1<td>2</table></article>"""
     blocks = ["A & B", "one two 🙂 <p> link", "x", "y", "loose", "said", "1", "2"]
     assert main_text(page) == "\n\n".join(blocks)
 
@@ -54,7 +55,7 @@ def test_of_equal_containers_the_first_wins():
     assert main_text(page.replace("main", "center")).startswith("first")
 
 
-MARKUP = "<p> </p> <div> </div> <a> </a> <li> <td> <table> <b> <br> <h1> </h2> <form> <![x <!-- & < word"
+MARKUP = "<p> </p> <div> </div> <a> </a> <li> <td> <table> <b> <br> <h1> </h2> <form> <![x <!-- < x"
 
 
 @settings(max_examples=500, deadline=None)

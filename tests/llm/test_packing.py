@@ -19,14 +19,17 @@ from tests.llm.samples import AWKWARD_TEXTS, prose, with_clashes
 TOKENIZER = tokenizer_file(jobs.TOKENIZER_FILE)
 
 FRAGMENTS = [" ", " ", "\n", " ", "a", "the", "0", "1", "2", "'s", ".", "é", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(st.characters(max_codepoint=0x7FF))
+TWO_BYTE_TEXTS = st.text(st.characters(max_codepoint=0x7FF))
+TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | TWO_BYTE_TEXTS
+UNUSUAL_TEXTS = st.sampled_from([*AWKWARD_TEXTS[1:], "ab" * 500])
 
 
 def fewest_bins(sizes: list[int], rooms: tuple[int, ...], capacity: int) -> int:
     if not sizes:
         return len(rooms)
     size, *rest = sizes
-    choices = {(*rooms[:n], room - size, *rooms[n + 1 :]) for n, room in enumerate(rooms) if room >= size}
+    fitting = (n for n, room in enumerate(rooms) if room >= size)
+    choices = {(*rooms[:n], rooms[n] - size, *rooms[n + 1 :]) for n in fitting}
     return min(fewest_bins(rest, each, capacity) for each in {*choices, (*rooms, capacity - size)})
 
 
@@ -60,7 +63,7 @@ def test_ids_are_those_of_the_tokenizer(name):
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
 
     @settings(max_examples=400, deadline=None)
-    @given(st.lists(TEXTS | st.sampled_from([*AWKWARD_TEXTS[1:], "ab" * 500]), min_size=1, max_size=4))
+    @given(st.lists(TEXTS | UNUSUAL_TEXTS, min_size=1, max_size=4))
     def compare(texts):
         ids, offsets = encoder(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -17,13 +17,13 @@ def clean_texts(spark, corpus) -> list[str]:
     return [" ".join(reversed(text.split(" "))) for text in texts]
 
 
-def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus, documents, clean_texts):
+def test_each_stage_takes_effect_and_spares_clean_documents(spark, corpus, documents, clean_texts):
     clean, copied, first, second, other = clean_texts[:5]
     passage = " ".join(other.split()[:60])
     # Made up for the test: junk, a text without letters, copies and a shared passage.
     planted = {
         -1: clean,
-        -2: "### ".join(clean.split()[:50]) + "$$$ ".join(clean.split()[50:99]) + "the%%% of&&& a***",
+        -2: " ".join(word + "#$%&*"[n % 5] * 3 for n, word in enumerate(clean.split())),
         -3: "12.",
         -5: copied,
         -4: f"{copied}\n",

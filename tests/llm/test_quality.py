@@ -42,7 +42,8 @@ def test_junk_is_seen_wherever_it_stands_in_a_long_text(documents, model):
 def test_chunk_boundaries_and_neighbours_change_no_score(model):
     texts = [" " * shift + "q#q" for shift in range(80, 80 + 2 * quality.CHUNK_BYTES)]
     together = model.probabilities(pa.array(texts)).to_pylist()
-    assert together == pytest.approx([model.probabilities(pa.array(texts[:1]))[0].as_py()] * len(texts), abs=2e-6)
+    (alone,) = model.probabilities(pa.array(texts[:1])).to_pylist()
+    assert together == pytest.approx([alone] * len(texts), abs=2e-6)
 
 
 def test_odd_texts_get_a_score(documents, model):
@@ -61,7 +62,9 @@ def test_without_both_labels_every_text_scores_alike(spark, documents, marks, sh
 
 def test_the_sample_is_bounded_balanced_and_repeatable(spark):
     examples = spark.range(2000).select(
-        F.col("id").alias("doc_id"), (F.col("id") < 100).alias("label"), F.lit("12345").alias("text")
+        F.col("id").alias("doc_id"),
+        (F.col("id") < 100).alias("label"),
+        F.lit("12345").alias("text"),
     )
     sample, counts = balanced_sample(examples, 100, 10_000)
     shares = by_key(sample.groupBy("label").count(), "label", "count")

@@ -10,7 +10,8 @@ from tallyloom.llm import jobs
 from tallyloom.llm.arrays import changes, mix
 from tallyloom.llm.recompression import window_anchors
 from tallyloom.llm.repeats import remove_repeats
-from tests.builders import by_key, session_settings
+from tallyloom.session import session_settings
+from tests.builders import by_key
 from tests.comparison import assert_matches_definition
 from tests.llm.samples import AWKWARD_TEXTS, prose, with_clashes
 
@@ -21,7 +22,8 @@ def kept_words(texts: list[str | None], window: int) -> list[list[bytes]]:
     uses = Counter(passage for own in passages for passage in own)
     kept = []
     for words, own in zip(split, passages):
-        gone = {at + n for at, passage in enumerate(own) if uses[passage] > 1 for n in range(window)}
+        starts = (at for at, passage in enumerate(own) if uses[passage] > 1)
+        gone = {at + step for at in starts for step in range(window)}
         kept.append([word for at, word in enumerate(words) if at not in gone])
     return kept
 
@@ -56,7 +58,8 @@ def test_the_job_matches_its_definition(spark, corpus):
 @pytest.mark.parametrize(("window", "alphabet"), [(1, 3000), (6, 4), (12, 2), (35, 2)])
 def test_repeats_are_exact_across_batches(spark, documents, window, alphabet):
     chance = random.Random(window)
-    words = [[str(chance.randrange(alphabet)) for _ in range(chance.randrange(120))] for _ in range(40)]
+    vocabulary = list(map(str, range(alphabet)))
+    words = [chance.choices(vocabulary, k=chance.randrange(120)) for _ in range(40)]
     for own in words[:25]:
         borrowed, at = chance.choice(words), chance.randrange(60)
         own[at:at] = borrowed[at // 2 :][: window + chance.randint(-2, 9)]
@@ -66,9 +69,10 @@ def test_repeats_are_exact_across_batches(spark, documents, window, alphabet):
 
 
 def test_odd_periodic_and_long_texts(documents):
+    shapes = [(1, 35), (1, 36), (2, 37), (3, 37), (5, 44), (1, 900)]
     periodic = [
         f"{prose(20, n)} {' '.join(f'w{n}-{at % period}' for at in range(length))} {prose(20, -n)}"
-        for n, (period, length) in enumerate([(1, 35), (1, 36), (2, 37), (3, 37), (5, 44), (1, 900)], 1)
+        for n, (period, length) in enumerate(shapes, 1)
     ]
     long = f"{prose(40, 77)} {prose(200_000, 78)} {prose(40, 77)}"
     texts = [*AWKWARD_TEXTS, *periodic, long]
@@ -85,5 +89,6 @@ def test_the_rest_of_a_text_keeps_its_spacing(documents):
 def test_null_and_repeated_ids_and_no_rows(documents):
     docs = documents(["a b", "a b", "c d", "x c d", "e f"], doc_id=[1, 1, None, None, 1])
     cleaned = remove_repeats(docs, window=2).select("doc_id", "text").collect()
-    assert Counter(map(tuple, cleaned)) == {(1, ""): 2, (None, ""): 1, (None, "x"): 1, (1, "e f"): 1}
+    expected = {(1, ""): 2, (None, ""): 1, (None, "x"): 1, (1, "e f"): 1}
+    assert Counter(map(tuple, cleaned)) == expected
     assert remove_repeats(documents([])).isEmpty()

@@ -56,7 +56,8 @@ def test_the_n_best_are_exact_distinct_and_decode_to_the_text(documents, model,
 
 
 def test_decoding_takes_any_ids(spark, model):
-    ids = SentencePieceProcessor(model_file=MODEL_FILE).encode("Grüße 🦩", add_bos=True, add_eos=True)
+    library = SentencePieceProcessor(model_file=MODEL_FILE)
+    ids = library.encode("Grüße 🦩", add_bos=True, add_eos=True)
     lists = [ids, None, [], [None, -5, 10**6, model.byte_ids[0xFF]]]
     rows = frame(spark, "place int, ids array<int>", *enumerate(lists))
     decoded = values(rows.withColumn("text", decode("ids", model)), "text", "place")
@@ -72,4 +73,5 @@ def test_repeated_rows_encode_alike_and_no_rows_give_none(documents, model):
 def test_every_document_survives_the_round_trip(spark, corpus):
     found = jobs.document_segmentations(spark, corpus)
     documents = spark.read.parquet(f"{corpus}/documents.parquet").count()
-    assert found.agg(F.count_distinct("doc_id"), F.bool_and("round_trip")).first() == (documents, True)
+    summary = found.agg(F.count_distinct("doc_id"), F.bool_and("round_trip"))
+    assert summary.first() == (documents, True)

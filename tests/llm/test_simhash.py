@@ -55,7 +55,8 @@ def test_odd_and_long_texts_count_whole(documents):
 def test_the_grid_loses_no_link_in_a_dense_cluster(spark, monkeypatch, distance, block_points):
     monkeypatch.setattr(simhash, "BLOCK_POINTS", block_points)
     chance = random.Random(distance)
-    flips = (sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 7))) for _ in range(600))
+    flipped = (chance.sample(range(64), chance.randint(1, 7)) for _ in range(600))
+    flips = (sum(1 << bit for bit in bits) for bits in flipped)
     prints = sorted({(flip ^ 0x9F3779B97F4A7C15) - 2**63 for flip in flips})
     links = simhash.link_fingerprints(frame(spark, "fingerprint long", *zip(prints)), distance)
     roots = dict(zip(prints, prints)) | by_key(connected_components(links), "node", "root")
@@ -76,7 +77,8 @@ def test_a_long_chain_and_a_star_are_two_components(spark):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(documents):
     a, b, c = (prose(50, seed) for seed in range(3))
-    docs = documents([a, a, a, a.upper(), b, b, c, None, ""], doc_id=[4, 4, None, 9, None, None, 4, 8, 7])
+    ids = [4, 4, None, 9, None, None, 4, 8, 7]
+    docs = documents([a, a, a, a.upper(), b, b, c, None, ""], doc_id=ids)
     docs = with_clashes(docs, "key_id row fingerprint")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

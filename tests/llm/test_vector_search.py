@@ -14,6 +14,7 @@ from tests.comparison import assert_matches_definition
 from tests.llm.samples import with_clashes
 
 UNUSABLE = [None, [1, None], [1, math.nan], [-math.inf, 1]]
+SHAPES = array_shapes(min_dims=2, max_dims=2, max_side=70)
 CLASHES = "query_id rank score tile shard block"
 
 
@@ -22,10 +23,7 @@ def ranked(found) -> list[tuple]:
 
 
 @settings(max_examples=200, deadline=None)
-@given(
-    arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=70), elements=st.integers(-70, 70)),
-    st.integers(1, 9),
-)
+@given(arrays(np.int64, SHAPES, elements=st.integers(-70, 70)), st.integers(1, 9))
 def test_slices_select_the_top_rows(values, k):
     slices = BitSlicedIndex(values).weighted_sum(values[-1])
     chosen = top_rows(slices, bitmap(np.ones(len(values), bool)), k)
