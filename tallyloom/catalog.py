@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,9 +31,19 @@ _MODULES = (
     governance,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-} | {job.__name__: job for job in (load_ledger_exports, load_statement_csv, load_csv)}
+Job = Callable[..., DataFrame]
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+_LOADS = (load_ledger_exports, load_statement_csv, load_csv)
+
+JOBS = jobs_of(*_MODULES) | {job.__name__: job for job in _LOADS}

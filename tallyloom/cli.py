@@ -3,22 +3,22 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.catalog import JOBS
+from tallyloom.catalog import JOBS, Job
 from tallyloom.session import build_session
 from tallyloom.sources.extracts import SourceError, check_tables
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.tables import Warehouse
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         if not unchecked:
             check_tables(spark, options["source_dir"], SCHEMAS, missing_ok=True)
-        result = run_job(spark, **options)
+        result = run_job(spark, jobs[options.pop("job")], **options)
     except SourceError as error:
         raise SystemExit(f"tallyloom: {error}") from error
     if shown:
@@ -34,17 +34,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def run_job(
-    spark: SparkSession, job: str, source_dir: str, output_dir: str, **parameters: Any
+    spark: SparkSession, job: Job, source_dir: str, output_dir: str, **parameters: Any
 ) -> DataFrame:
     """Run a job into `output_dir`. A report that stores nothing itself is stored under its name."""
-    function = JOBS[job]
-    if "output_dir" in inspect.signature(function).parameters:
-        return function(spark, source_dir, output_dir, **parameters)
-    report = function(spark, source_dir, **parameters)
-    return Warehouse(spark, output_dir).table(job).replace(report)
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, source_dir, output_dir, **parameters)
+    report = job(spark, source_dir, **parameters)
+    return Warehouse(spark, output_dir).table(job.__name__).replace(report)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source_dir", help="the folder of source extracts")
     common.add_argument("output_dir", help="the folder of stored tables")
@@ -55,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser = argparse.ArgumentParser(prog="tallyloom")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, parents=[common], description=description, help=description.splitlines()[0]
@@ -64,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue

@@ -1,8 +1,6 @@
 import random
 from datetime import date
 
-import pytest
-
 from tallyloom.receivables import jobs, reports, settlement
 from tests.builders import by_key
 from tests.comparison import assert_matches_definition
