@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.bit_slices import top_inner_products
 from tallyloom.llm.corpus import over_all_cores, read_corpus_table
 from tallyloom.llm.language import identify_language, train_language_model
+from tallyloom.llm.licenses import scan_licenses
 from tallyloom.llm.main_text import extract_main_text
 from tallyloom.llm.packing import cut_into_pieces, pack_pieces
 from tallyloom.llm.piece_lattice import load_piece_model
@@ -42,6 +43,11 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract_main_text(pages).select("page_id", "url", "text", n_chars)
 
 
+def file_licenses(spark: SparkSession, source_dir: str, *, table: str = "files") -> DataFrame:
+    """The stated or inherited licence of every row of a table with `path` and `text`."""
+    return scan_licenses(read_corpus_table(spark, source_dir, table))
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's quality by a network that learns from the labels that are not held out."""
     docs, labels = (read_corpus_table(spark, source_dir, name) for name in ("documents", "labels"))
@@ -96,13 +102,9 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_documents(
     spark: SparkSession, source_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return packing_plan(_documents(spark, source_dir), tokenizer_dir)
-
-
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of `docs` with a checksum in place of their ids, which are not shuffled."""
-    pieces = cut_into_pieces(docs, tokenizer_file(TOKENIZER_FILE, tokenizer_dir))
+    """Where each piece of every document lies in the training sequences, with its ids' checksum."""
+    tokenizer = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
+    pieces = cut_into_pieces(_documents(spark, source_dir), tokenizer)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
