@@ -62,6 +62,7 @@ _DOUBTFUL = _words(
 _CONTENT = _words("article blog body content entry main post story text")
 _LAYOUT_STATE = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of a paragraph's points that goes to its container and to the ancestors above it.
@@ -105,6 +106,8 @@ class _Element:
     chars: int = 0
     linked: int = 0
     has_prose: bool = False
+    # The most text that one container at or below this element holds in its own paragraphs.
+    core_chars: int = 0
     points: float = 0.0
     kept: bool = False
 
@@ -138,7 +141,7 @@ class _Page(HTMLParser):
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
         self._parts, self._linked, self._after_break = [], 0, False
         # Browsers read a marked section as a comment, whereas the parser would reject most.
-        self.feed(html.replace("<![", "<!-["))
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<!-["))
         self.close()
         self._end_block()
 
@@ -240,10 +243,12 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
         containers = (e for e in nearby if e.tag not in _PARAGRAPHS and _may_hold_article(e))
         for share, container in zip(_SHARES, containers):
             container.points += share * points * (1 - linked / len(text))
+            container.core_chars += len(text) if share == 1 else 0
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.linked += element.linked
         element.parent.has_prose |= element.has_prose
+        element.parent.core_chars = max(element.parent.core_chars, element.core_chars)
 
 
 def _may_hold_article(element: _Element) -> bool:
@@ -280,9 +285,11 @@ def _continues(sibling: _Element, best: _Element) -> bool:
         return alike and sibling.points >= 0.5 * best.points
     if sibling.tag in _HEADINGS or (alike and (best.classes or best.tag == "section")):
         return True
-    if sibling.tag in _PARAGRAPHS:
+    if sibling.tag in _PARAGRAPHS or sibling.tag == "blockquote":
         return sibling.chars > _LONG_PARAGRAPH
-    return sibling.score() >= max(10, 0.2 * best.score())
+    # Text in many separate boxes is a list of comments or teasers.
+    in_one_piece = sibling.core_chars > 0.75 * sibling.chars
+    return in_one_piece and sibling.score() >= max(10, best.score() / 5)
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:

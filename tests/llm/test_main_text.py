@@ -34,6 +34,7 @@ FURNITURE = f"""<head><title>Title</title><style>p{{}}</style><script>var t="</p
         f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br> <br>{SECOND}<tr><td>Imprint</table>",
         f"<form id=page><div class=menu>{OTHER}</div><div>{BODY}</div></form>",
         f'<div class="content-sidebar-wrap has-comments"><main>{BODY}</main></div><p>Imprint',
+        f"<div><div class=a>{BODY}</div><div class=b>{f'<div><p>{FIRST}</div>' * 3}</div></div>",
         "<div>" * 20_000 + BODY,
     ],
     ids=lambda page: page[-30:],
@@ -51,8 +52,7 @@ def test_blocks_keep_their_order_and_lose_their_markup():
 
 
 def test_of_equal_containers_the_first_wins():
-    page = "<div><div><p>first</div><nav></nav>-</div><main><section><p>later</section></main>"
-    assert main_text(page.replace("main", "center")).startswith("first")
+    assert main_text("<article><p>first</article><article class=b><p>later</article>") == "first"
 
 
 MARKUP = "<p> </p> <div> </div> <a> </a> <li> <td> <table> <b> <br> <h1> </h2> <form> <![x <!-- < x"
@@ -65,10 +65,10 @@ def test_any_markup_gives_trimmed_blocks(page):
 
 
 def test_odd_and_long_pages(documents):
-    pages = [None, "", f"<nav>{LINKS}</nav>", "plain", "plain", BODY * 5000]
+    pages = [None, "", f"<nav>{LINKS}</nav>", "plain", "plain", BODY * 5000, "&#" + "9" * 5000]
     rows = with_clashes(documents(pages).withColumnRenamed("text", "html"), "text")
     found = values(extract_main_text(rows), "text", "doc_id")
-    assert found == ["", "", "", "plain", "plain", "\n\n".join([FIRST, SECOND] * 5000)]
+    assert found == ["", "", "", "plain", "plain", "\n\n".join([FIRST, SECOND] * 5000), "\ufffd"]
     assert extract_main_text(rows.limit(0)).isEmpty()
 
 
