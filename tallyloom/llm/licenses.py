@@ -40,13 +40,16 @@ def scan_licenses(
     results = ("license", "similarity", "origin", "license_path")
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     passed = files.drop("text", *results).columns
+    # Most files have no passage; a key of their own keeps them from meeting in one task.
+    wording = F.when(F.size("passages") > 0, F.xxhash64("passages"))
+    wording = wording.otherwise(F.monotonically_increasing_id())
     scanned = materialize(
         files.select(
             F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in passed)).alias("row"),
             F.regexp_replace(F.concat(F.lit("/"), "path"), "/+", "/").alias("place"),
             is_license_file.alias("is_license_file"),
             _passages(F.col("text"), is_license_file).alias("passages"),
-        ).withColumn("wording", F.when(F.size("passages") > 0, F.xxhash64("passages")))
+        ).withColumn("wording", wording)
     )
     templates = common_templates(files.sparkSession) if templates is None else templates
     stated = _stated_licenses(scanned, templates, min_similarity)

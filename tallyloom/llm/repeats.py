@@ -188,11 +188,18 @@ def _may_repeat_within(windows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for docs in _slices(batch):
-            rows = _in_meeting_order([_windows_of(window, docs)])
-            delegates = changes(rows["meeting"], rows["content"])
-            yield _sent(rows | {"repeated": _has_company(delegates)}, delegates)
+    # The repeats of the slice before already have a delegate, so a hot window sends one per task.
+    meetings = contents = np.zeros(0, np.uint64)
+    for docs in chain.from_iterable(map(_slices, batches)):
+        rows = _in_meeting_order([_windows_of(window, docs)])
+        meeting, content = rows["meeting"], rows["content"]
+        firsts, known = changes(meeting, content), np.zeros(len(meeting), bool)
+        if len(meetings):
+            at = np.minimum(meetings.searchsorted(meeting), len(meetings) - 1)
+            known = (meetings[at] == meeting) & (contents[at] == content)
+        repeated = _has_company(firsts) | known
+        meetings, contents = meeting[firsts & repeated], content[firsts & repeated]
+        yield _sent(rows | {"repeated": repeated}, firsts & ~known)
 
 
 def _windows_of(window: int, docs: pa.RecordBatch) -> Columns:
