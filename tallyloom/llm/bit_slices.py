@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.vector_search import Vectors, finite_vectors, search_in_blocks
+from tallyloom.llm.vector_search import TILE_SIDE, Vectors, finite_vectors, search_in_blocks
 
 
 def top_inner_products(
@@ -20,8 +20,8 @@ def top_inner_products(
     *,
     k: int = 20,
     scale: int = 64,
-    shard_rows: int = 32_768,
-    block_queries: int = 4_096,
+    shard_rows: int = TILE_SIDE,
+    block_queries: int = TILE_SIDE,
 ) -> DataFrame:
     """Each query's k highest scores exactly: `query_id`, `rank`, `vec_id` and `score`.
 

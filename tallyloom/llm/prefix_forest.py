@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import ranges
-from tallyloom.llm.vector_search import ShardSearch, Vectors, finite_vectors, search_in_blocks
+from tallyloom.llm.vector_search import (
+    TILE_SIDE,
+    ShardSearch,
+    Vectors,
+    finite_vectors,
+    search_in_blocks,
+)
 
 HASH_BITS = 32
 
@@ -33,8 +39,8 @@ def nearest_neighbours(
     trees: int = 128,
     recall: float = 0.95,
     seed: int = 0,
-    shard_rows: int = 32_768,
-    block_queries: int = 4_096,
+    shard_rows: int = TILE_SIDE,
+    block_queries: int = TILE_SIDE,
 ) -> DataFrame:
     """Each query's k nearest rows found: `query_id`, `rank`, `vec_id` and the exact cosine `score`.
 
@@ -49,7 +55,7 @@ def nearest_neighbours(
 
 def measure_recall(found: DataFrame, queries: DataFrame, rows: DataFrame, *, k: int = 5) -> float:
     """The share of the true k nearest, by brute force, that `found` holds; 1 if there are none."""
-    true = _by_cosine(queries, rows, partial(_search_all, k), k, 32_768, 4_096)
+    true = _by_cosine(queries, rows, partial(_search_all, k), k, TILE_SIDE, TILE_SIDE)
     pair = ["query_id", "vec_id"]
     matched = true.join(found.select(*pair, F.lit(1.0).alias("hit")), pair, "left")
     return matched.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import owners_of, ranges
 
+# Rows travel once per block and queries once per shard, so square tiles shuffle least.
+TILE_SIDE = 32_768
+
 
 class Vectors(NamedTuple):
     """Vectors as the rows of a matrix, in ascending order of their ids."""
