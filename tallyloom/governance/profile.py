@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tallyloom.functions.measures import distinct_sketch, sole_value
 from tallyloom.functions.text import quoted
@@ -14,13 +14,13 @@ from tallyloom.operators.reshape import stack, with_anchor_row
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column that is not a list or record.
 
-    Values of every type are turned into text, which keeps different values apart, so that all
-    columns share one aggregation. `distinct_estimate` comes from a sketch; the rest is exact.
+    All columns share one narrow aggregation over their values' 64-bit hashes. The hash is one to
+    one for values of up to 64 bits; longer values are compared themselves as well. Only
+    `distinct_estimate` comes from a sketch; all other figures are exact.
     """
     rows = F.sum("weight")
-    nulls = rows - F.count("cell")
-    # The sketch would skip empty text.
-    hashed = F.when(F.isnotnull("cell"), F.xxhash64("cell"))
+    nulls = rows - F.count("hash")
+    constant = sole_value("hash").isNotNull() & F.min("long_value").eqNullSafe(F.max("long_value"))
     return (
         stack(_cells(name, table) for name, table in tables.items())
         .groupBy("table_name", "column_name")
@@ -28,16 +28,17 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             rows.alias("row_count"),
             nulls.alias("null_count"),
             (2 * nulls > rows).alias("mostly_null"),
-            sole_value("cell").isNotNull().alias("is_constant"),
-            F.hll_sketch_estimate(distinct_sketch(hashed)).alias("distinct_estimate"),
+            constant.alias("is_constant"),
+            F.hll_sketch_estimate(distinct_sketch("hash")).alias("distinct_estimate"),
         )
     )
 
 
 def _cells(name: str, table: DataFrame) -> DataFrame:
-    columns = [field.name for field in table.schema if isinstance(field.dataType, AtomicType)]
-    texts = ", ".join(f"string({column})" for column in map(quoted, columns))
-    cells = F.posexplode(F.expr(f"array({texts})")).alias("position", "cell")
+    fields = [field for field in table.schema if isinstance(field.dataType, AtomicType)]
+    columns = [field.name for field in fields]
+    listed = ", ".join(map(_cell, fields))
+    cells = F.posexplode(F.expr(f"array({listed})")).alias("position", "cell")
     return (
         with_anchor_row(table, "_weight")
         .select("_weight", cells)
@@ -45,6 +46,13 @@ def _cells(name: str, table: DataFrame) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.lit(columns)[F.col("position")].alias("column_name"),
             F.col("_weight").alias("weight"),
-            "cell",
+            "cell.*",
         )
     )
+
+
+def _cell(field: StructField) -> str:
+    column, kind = quoted(field.name), field.dataType
+    is_long = isinstance(kind, StringType | BinaryType) or getattr(kind, "precision", 0) > 18
+    hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
+    return f"struct({hashed} AS hash, string({column if is_long else 'NULL'}) AS long_value)"
