@@ -28,12 +28,22 @@ _WORD = 0
 _UNSEEN_SHARE = 0.01
 
 
-class LanguageModel(NamedTuple):
-    """By level, the sorted hashes of the known features and their log frequency per language."""
+class Level(NamedTuple):
+    """The sorted hashes of known features; `offsets` leads to each one's languages and gains.
+
+    A gain is how far the log frequency exceeds that in a language which never showed the feature.
+    Those languages need no entry, so a model grows with its sample, not with its languages.
+    """
+
+    features: np.ndarray
+    offsets: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+
 
+class LanguageModel(NamedTuple):
     languages: list[str]
-    features: list[np.ndarray]
-    log_frequencies: list[np.ndarray]
+    levels: list[Level]
 
     def predict(self, texts: pa.Array) -> pa.Array:
         tokens, token_at, text_at = _tokens(texts)
@@ -47,7 +57,7 @@ class LanguageModel(NamedTuple):
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             worded = n_words > 0
-            totals = np.stack([per_text(column) for column in self._scores(words).T], 1)[worded]
+            totals = np.stack([per_text(column) for column in self._scores(words)], 1)[worded]
             # Words are not independent, so their evidence counts by the root of their number.
             behind = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(n_words[worded, None])
             best[worded], score[worded] = totals.argmax(axis=1), 1 / np.exp(behind).sum(axis=1)
@@ -55,20 +65,21 @@ class LanguageModel(NamedTuple):
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
     def _scores(self, words: "_Words") -> np.ndarray:
-        scores = np.zeros((len(words.token), len(self.languages)))
+        scores = np.zeros((len(self.languages), len(words.token)), np.float32)
         unknown = np.arange(len(words.token))
         for level in (_WORD, *range(LONGEST_GRAM, 0, -1)):
-            if not len(self.features[level]):
+            features, offsets, languages, gains = self.levels[level]
+            if not len(features):
                 continue
             hashes, owners = words.features(level, unknown)
-            places = np.searchsorted(self.features[level], hashes)
-            known = self.features[level].take(places, mode="clip") == hashes
-            counts = np.bincount(owners[known], minlength=len(unknown))
-            hits = counts[counts > 0]
-            frequencies = self.log_frequencies[level][places[known]]
-            sums = np.add.reduceat(frequencies, offsets_of(hits)[:-1])
-            scores[unknown[counts > 0]] = sums / hits[:, None]
-            unknown = unknown[counts == 0]
+            places = np.searchsorted(features, hashes)
+            known = features.take(places, mode="clip") == hashes
+            places, owners = places[known], owners[known]
+            hits, users = np.bincount(owners, minlength=len(unknown)), np.diff(offsets)[places]
+            entries, owners = ranges(offsets[places], users), np.repeat(owners, users)
+            cells = np.ravel_multi_index((languages[entries], unknown[owners]), scores.shape)
+            np.add.at(scores.reshape(-1), cells, np.float32(gains[entries] / hits[owners]))
+            unknown = unknown[hits == 0]
         return scores
 
 
@@ -85,18 +96,9 @@ def train_language_model(
     counted = sample.mapInArrow(_count_features, "label string, level int, feature long, n double")
     table = counted.groupBy("label", "level", "feature").agg(F.sum("n").alias("n")).toArrow()
 
-    model = LanguageModel(sorted(sizes), [], [])
-    for level in range(LONGEST_GRAM + 1):
-        rows = table.filter(pc.field("level") == level)
-        features, row = np.unique(rows["feature"].to_numpy().view(np.uint64), return_inverse=True)
-        column = pc.index_in(rows["label"], pa.array(model.languages, pa.string())).to_numpy()
-        counts = np.zeros((len(features), len(sizes)))
-        counts[row, column] = rows["n"].to_numpy()
-        in_language = counts / np.maximum(counts.sum(axis=0), 1)
-        in_corpus = counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
-        model.features.append(features)
-        model.log_frequencies.append(np.float32(np.log(in_language + _UNSEEN_SHARE * in_corpus)))
-    return model
+    languages = sorted(sizes)
+    by_level = (table.filter(pc.field("level") == level) for level in range(LONGEST_GRAM + 1))
+    return LanguageModel(languages, [_level(counts, languages) for counts in by_level])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -110,6 +112,18 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("lang_pred", guess).withColumns(fields)
 
 
+def _level(counts: pa.Table, names: list[str]) -> Level:
+    hashes = counts["feature"].to_numpy().view(np.uint64)
+    features, feature_at = np.unique(hashes, return_inverse=True)
+    languages = pc.index_in(counts["label"], pa.array(names, pa.string())).to_numpy()
+    uses = counts["n"].to_numpy()
+    in_language = uses / np.bincount(languages, uses)[languages]
+    in_corpus = np.bincount(feature_at, uses)[feature_at] / uses.sum()
+    gains = np.float32(np.log1p(in_language / (_UNSEEN_SHARE * in_corpus)))
+    order = np.lexsort((languages, feature_at))
+    return Level(features, offsets_of(np.bincount(feature_at)), languages[order], gains[order])
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct space-separated tokens, and the token and the text of every occurrence."""
     split = pc.ascii_split_whitespace(texts)
