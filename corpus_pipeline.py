@@ -49,7 +49,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     untouched = F.col("n_removed") == 0
     shortened = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("text").cast("long"))
+        n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
+        shortened = shortened.withField("n_chars", n_chars)
     kept = cleaned.where(untouched | (F.col("n_removed") < F.col("n_words")))
     return kept.select(shortened.alias("row")).select("row.*")
 
