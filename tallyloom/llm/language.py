@@ -105,7 +105,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole `text`, and its `score` from 0 to 1.
 
     Nothing is shuffled. A null text, a text without a letter, and any text under a model without
-    languages is `und` with score 0. Ties go to the language that is first in the alphabet.
+    languages is `und` with score 0. Ties go to the language that is first in the alphabet. Every
+    row is returned, repeated or not, and existing columns of these two names are replaced.
     """
     guess = map_texts(model.predict, "lang_pred string, score double", "text")
     fields = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score")}

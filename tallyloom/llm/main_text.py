@@ -76,6 +76,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, and white space within a block becomes one space. Null or
     empty HTML and a page of furniture alone give an empty text. Broken markup of any depth is
     read as far as it goes, and of equal containers the first wins. Nothing is shuffled.
+    Every row is returned, repeated or not, and an existing `text` is replaced.
     """
     return pages.withColumn("text", map_texts(_main_texts, "string", "html"))
 

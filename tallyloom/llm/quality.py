@@ -27,7 +27,7 @@ CHUNK_BYTES = 128
 ECHO_BYTES, ECHO_DISTANCE = 16, 24
 
 _PADDING, _ECHO = 256, 257
-_CHUNKS_AT_ONCE = 32
+_CHUNKS_AT_ONCE, _LONG_TEXT_CHUNKS = 32, 256
 _BATCH_ROWS, _LEARNING_RATE, _WEIGHT_DECAY = 32, 0.02, 0.1
 
 
@@ -97,6 +97,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability from 0 to 1 that the whole `text` is of good quality.
 
     Nothing is shuffled. Every row is scored by its text alone, and a null text as an empty one.
+    Repeated rows score alike, no rows give none, and an existing `score` is replaced.
     """
     return docs.withColumn("score", map_texts(model.probabilities, "double", "text"))
 
@@ -144,10 +145,12 @@ def _fitted(
     """Adam with weight decay and a falling rate, on batches that are half good and half bad."""
     chunks, counts = _chunks(texts)
     by_text = np.split(chunks, offsets_of(counts)[1:-1])
-    classes = np.flatnonzero(good), np.flatnonzero(~good)
+    # A text is always read whole, so a very long one is drawn less often to keep steps short.
+    chances = [member / np.maximum(counts, _LONG_TEXT_CHUNKS) for member in (good, ~good)]
     means, squares = ([np.zeros_like(weights) for weights in model] for _ in range(2))
     for step in range(1, steps + 1):
-        rows = np.concatenate([random.choice(members, _BATCH_ROWS // 2) for members in classes])
+        halves = [random.choice(len(good), _BATCH_ROWS // 2, p=c / c.sum()) for c in chances]
+        rows = np.concatenate(halves)
         batch = np.vstack([by_text[row] for row in rows])
         gradients = _gradients(model, _strongest_inputs(model, batch, counts[rows]), good[rows])
         rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))

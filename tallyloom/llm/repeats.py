@@ -65,6 +65,7 @@ def remove_repeats(docs: DataFrame, *, window: int = 35) -> DataFrame:
     within one document, and repeated rows repeat each other. The rest of a text keeps its spacing.
     Adds `n_words` (before), `n_removed` and `removed`, the spans of word numbers that went. Every
     row is returned, with or without an id; null, empty and shorter texts stay as they are.
+    Other columns pass, unless one of these results replaces them.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -41,7 +41,7 @@ def near_duplicate_groups(
     Documents link when their fingerprints differ in `max_distance` bits or fewer, and
     `component_id` is the smallest id that links reach. Null, empty and blank texts have
     fingerprint 0 and link like any other. A row without an id links too; a group of only such
-    rows has a null `component_id`. Texts of any length count whole.
+    rows has a null `component_id`. Texts of any length count whole; other columns are ignored.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -50,7 +50,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep one row of each of the `near_duplicate_groups`: that of the smallest id, nulls last."""
+    """Keep one row of each of the `near_duplicate_groups`: that of the smallest id, nulls last.
+
+    The row keeps all its columns, whatever their names. Of repeated rows one stays.
+    """
     grouped = _with_leaders(docs, shingle_words, max_distance)
     leaders = grouped.where(F.col("member") == F.col("leader")).select("leader.*")
     key = ["key_id", "key_text"]
