@@ -1,6 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return documents.
+
+In every stage a null text counts as empty, a text of any length counts whole, and no rows give no
+rows. Rows with null or repeated ids are documents like any other; repeated rows are copies, of
+which the third stage keeps one. Extra columns of any name pass unchanged up to the last stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
