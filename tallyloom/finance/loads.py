@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ def load_ledger_exports(
     output_dir: str | None = None,
     *,
     years: Sequence[int] | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load yearly CSV exports of the ledger, setting lines without date or amount aside.
 
@@ -51,8 +53,9 @@ def load_ledger_exports(
     tables `ledger_lines` and `ledger_quarantine`. Load into the other jobs' source folder to have
     them read all years as one input. Returns what both tables now hold, by year and outcome.
     An unreadable date or amount counts as missing; any other such value makes a line `malformed`.
+    Set `single_line` if no field holds a line break, so that a large file is read by many tasks.
     """
-    exports = _yearly_exports(spark, source_dir, years)
+    exports = _yearly_exports(spark, source_dir, years, single_line)
     tagged = stack(rows.withColumn("export_year", F.lit(year)) for year, rows in exports.items())
     outcome = (
         F.when(F.isnull("post_date"), "no_date")
@@ -107,7 +110,7 @@ def load_csv(
 
 
 def _yearly_exports(
-    spark: SparkSession, source_dir: str, years: Sequence[int] | None
+    spark: SparkSession, source_dir: str, years: Sequence[int] | None, single_line: bool
 ) -> dict[int, DataFrame]:
     if years is None:
         names = Folder(spark, source_dir).names(f"{EXPORT_PREFIX}*")
@@ -116,8 +119,9 @@ def _yearly_exports(
     declared = StructType.fromDDL(SCHEMAS[LEDGER_TABLE])
     schema = StructType([field for field in declared if field.name != "export_year"])
     schema.add(RAW_RECORD, "string")
+    options = {"raw_column": RAW_RECORD, "single_line": single_line}
     exports = {
-        year: _read_export(spark, f"{source_dir}/{EXPORT_PREFIX}{year}", schema, RAW_RECORD)
+        year: _read_export(spark, f"{source_dir}/{EXPORT_PREFIX}{year}", schema, **options)
         for year in years
     }
     if not exports:
@@ -126,9 +130,9 @@ def _yearly_exports(
 
 
 def _read_export(
-    spark: SparkSession, path: str, schema: StructType | str | None, raw_column: str | None = None
+    spark: SparkSession, path: str, schema: StructType | str | None, **options: Any
 ) -> DataFrame:
-    rows = read_csv(spark, path, schema, raw_column)
+    rows = read_csv(spark, path, schema, **options)
     if not rows.inputFiles():
         # Loading nothing would empty the table; an export without rows still has a header.
         raise SourceError(f"no CSV files in {path}")

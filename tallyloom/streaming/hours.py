@@ -20,8 +20,9 @@ PROJECTS_PER_BUCKET = 1000
 def live_project_hours(feed: DataFrame, work_items: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Keep `live_project_hours` current; each entry counts by its latest loaded version.
 
-    Spark's state store holds each entry's deliveries under its id. A batch looks up only the
-    entries that it brings, and the totals change by the difference of their latest versions.
+    Spark's state store holds each entry's versions under its id: one per load, however many copies
+    arrive. A batch looks up only the entries that it brings, and the totals change by the
+    difference of their latest versions.
     """
     totals = warehouse.partitioned("live_project_hours", "bucket")
     projects = project_items(work_items).select("project_id", "service_hours")

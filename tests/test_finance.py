@@ -277,14 +277,15 @@ def test_undated_bills_are_reported_and_settled_last(source):
     assert by_key(aged, "entity", "open_amount", "not_due", "undated") == {"North": (80, 0, 80)}
 
 
-def test_unreadable_lines_are_quarantined_in_one_parse(spark, source, tmp_path, written_plans):
+@pytest.mark.parametrize("split", [False, True])
+def test_broken_lines_are_quarantined_in_one_parse(spark, source, tmp_path, written_plans, split):
     header = ",".join(source("ledger_lines").drop("export_year").columns)
     # Made up for the test: deliberately broken records.
     records = ["1,2024-08-01,,,,,,,5,", "2,2024-08-01,,,,,,,n/a,", "three,2024-08-01,,,,,,,6,"]
     folder = tmp_path / f"{loads.EXPORT_PREFIX}2025"
     folder.mkdir()
     (folder / "lines.csv").write_text("\n".join([header, *records, ""]))
-    summary = loads.load_ledger_exports(spark, str(tmp_path), f"{tmp_path}/out")
+    summary = loads.load_ledger_exports(spark, str(tmp_path), f"{tmp_path}/out", single_line=split)
     assert by_key(summary, "outcome", "amount") == {"loaded": 5, "no_amount": None, "malformed": 6}
     aside = Warehouse(spark, f"{tmp_path}/out")[loads.QUARANTINE_TABLE]
     assert [text.strip() for text in values(aside, loads.RAW_RECORD)] == records[1:]
