@@ -5,7 +5,7 @@ vectors, through a join on terms. A file that states no licence inherits that of
 in its nearest directory, through a join on the ancestors of its path.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.license_templates import common_templates
@@ -79,18 +79,21 @@ def template_similarities(passages: DataFrame, templates: DataFrame) -> DataFram
     Terms are words and word pairs, weighing 1 + ln(count) times their smoothed inverse frequency
     among licences. A term in no template, such as an author's name, has the least weight, 1.
     """
-    weights, rarities = _template_weights(templates)
-    terms = _term_counts(passages, "passage").join(F.broadcast(rarities), "term", "left")
+    postings = F.broadcast(_postings(templates))
+    terms = _term_counts(passages, "passage").join(postings, "term", "left")
     weight = (1 + F.log("count")) * F.coalesce("rarity", F.lit(1.0))
-    vectors = terms.select("passage", "term", weight.alias("weight"))
-    products = (
-        vectors.join(F.broadcast(weights), "term")
-        .groupBy("passage", "license", "template")
-        .agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("product"))
+    shared = F.when(F.isnotnull("rarity"), F.struct(weight.alias("weight"), "templates"))
+    # A passage shares no more terms than the templates have.
+    vectors = terms.groupBy("passage").agg(
+        F.sqrt(F.sum(weight * weight)).alias("norm"), F.collect_list(shared).alias("shared")
     )
-    cosine = F.round(F.col("product") / F.col("norm"), 9)
-    return products.join(_norms(vectors, "passage"), "passage").select(
-        "passage", "license", cosine.alias("similarity")
+    cosine = F.sum(F.col("weight") / F.col("norm") * F.col("unit_weight"))
+    return (
+        vectors.select("passage", "norm", F.inline("shared"))
+        .select("passage", "norm", "weight", F.inline("templates"))
+        .groupBy("passage", "license", "template")
+        .agg(F.round(cosine, 9).alias("similarity"))
+        .drop("template")
     )
 
 
@@ -107,7 +110,8 @@ def _stated_licenses(scanned: DataFrame, templates: DataFrame, min_similarity: f
     """The best match of each distinct wording. A passage is scored once for all its copies."""
     uses = scanned.select("wording", F.explode("passages").alias("text"))
     uses = uses.withColumn("passage", F.xxhash64("text"))
-    similar = template_similarities(uses.select("passage", "text").distinct(), templates)
+    # This deals the rows out by passage, so that their terms are counted without a shuffle.
+    similar = template_similarities(uses.dropDuplicates(["passage"]), templates)
     preference = F.struct(F.col("license") == _NO_GRANT, -F.col("similarity"), "license")
     best = F.min_by(F.struct("license", "similarity"), preference).alias("match")
     matches = similar.where(F.col("similarity") >= min_similarity).groupBy("passage").agg(best)
@@ -132,22 +136,23 @@ def _inherited_licenses(files: DataFrame) -> DataFrame:
     return materialize(candidates.groupBy("directory").agg(nearest))
 
 
-def _template_weights(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each template's terms as a unit vector, and each term's inverse frequency."""
+def _postings(templates: DataFrame) -> DataFrame:
+    """Each term with its inverse frequency and its weight in the unit vector of each template."""
     named = templates.select("license", "text").dropna().distinct()
     counts = _term_counts(named.withColumn("template", F.xxhash64("text")), "license", "template")
     counts = materialize(counts)
     terms, licenses = counts.agg(F.count("*"), F.count_distinct("license")).first()
     if terms > MAX_TEMPLATE_TERMS:
         raise ValueError(f"the templates have {terms} terms; at most {MAX_TEMPLATE_TERMS} fit")
-    rarity = 1 + F.log((1 + licenses) / (1 + F.count_distinct("license")))
-    rarities = counts.groupBy("term").agg(rarity.alias("rarity"))
+    users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = (1 + F.log("count")) * F.col("rarity")
-    vectors = counts.join(F.broadcast(rarities), "term").withColumn("weight", weight)
-    key = ["license", "template"]
-    normed = vectors.join(F.broadcast(_norms(vectors, *key)), key)
-    unit_weight = (F.col("weight") / F.col("norm")).alias("unit_weight")
-    return normed.select("term", "license", "template", unit_weight), rarities
+    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("license", "template")))
+    return (
+        counts.withColumn("rarity", 1 + F.log((1 + licenses) / (1 + users)))
+        .withColumn("unit_weight", weight / norm)
+        .groupBy("term", "rarity")
+        .agg(F.collect_list(F.struct("license", "template", "unit_weight")).alias("templates"))
+    )
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
@@ -159,7 +164,3 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
         *keys, F.explode(F.concat(words, F.array_compact(pairs))).alias("term")
     )
     return terms.groupBy(*keys, "term").count()
-
-
-def _norms(vectors: DataFrame, *keys: str) -> DataFrame:
-    return vectors.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
