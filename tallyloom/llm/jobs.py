@@ -14,7 +14,7 @@ from tallyloom.llm.prefix_forest import nearest_neighbours
 from tallyloom.llm.quality import score_quality, train_quality_model
 from tallyloom.llm.repeats import remove_repeats
 from tallyloom.llm.sampling import held_out
-from tallyloom.llm.segmentation import decode, encode_n_best
+from tallyloom.llm.segmentation import encode_n_best
 from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.tokens import tokenizer_file
 
@@ -73,16 +73,8 @@ def document_segmentations(
 ) -> DataFrame:
     """Every document's three best segmentations into pieces, and whether each decodes to it."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir))
-    digest = F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
-    docs = _documents(spark, source_dir).select("doc_id", "text", digest)
-    return encode_n_best(docs, model).select(
-        "doc_id",
-        "rank",
-        "score",
-        F.size("ids").alias("n_pieces"),
-        "ids",
-        (F.xxhash64(decode("ids", model)) == F.col("digest")).alias("round_trip"),
-    )
+    docs = _documents(spark, source_dir).select("doc_id", "text")
+    return encode_n_best(docs, model, verify=True).withColumn("n_pieces", F.size("ids"))
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

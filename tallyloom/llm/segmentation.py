@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,22 +22,25 @@ _SLICE_BYTES, _LATTICE_BYTES = 2 << 20, 1 << 17
 _RESULTS = "rank int, score double, ids array<int>"
 
 
-def encode_n_best(docs: DataFrame, model: PieceModel, *, n: int = 3) -> DataFrame:
+def encode_n_best(
+    docs: DataFrame, model: PieceModel, *, n: int = 3, verify: bool = False
+) -> DataFrame:
     """Replace `text` by its n best segmentations, a row each: `rank` (from 1), `score` and `ids`.
 
     A score is the sum of the model's piece scores. Equal scores come in a fixed order, and a text
     with fewer segmentations has fewer rows. A null or empty text has one, without ids. Texts get
     the usual leading space but are not normalised, and a character without a piece is spelled in
-    byte pieces, so `decode` gives back the very text. Other columns pass; nothing is shuffled.
+    byte pieces, so `decode` gives back the very text. With `verify` the same task decodes every
+    row again, and `round_trip` tells whether it did. Other columns pass; nothing is shuffled.
     """
     if n < 1:
         raise ValueError("n must be positive")
-    results = StructType.fromDDL(_RESULTS)
+    results = StructType.fromDDL(f"{_RESULTS}, round_trip boolean" if verify else _RESULTS)
     passed = F.struct("*").withField("text", F.lit("")).alias("row")
     source = docs.drop(*results.names).select("text", passed)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = None
+        segmenter, spellings = None, _spellings(model)
         for batch in batches:
             segmenter = segmenter or _Segmenter(model, n)
             texts = batch["text"].fill_null("")
@@ -44,8 +48,11 @@ def encode_n_best(docs: DataFrame, model: PieceModel, *, n: int = 3) -> DataFram
                 rows, ranks, scores, ids = zip(*segmenter.n_best(texts[part]))
                 offsets = np.int32(offsets_of([len(each) for each in ids]))
                 lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
-                columns = [batch["row"][part].take(list(rows)), np.int32(ranks), np.array(scores)]
-                yield pa.record_batch([*columns, lists], ["row", *results.names])
+                rows = np.array(rows) + part.start
+                columns = [batch["row"].take(rows), np.int32(ranks), np.array(scores), lists]
+                if verify:
+                    columns.append(pc.equal(_decoded(lists, spellings), texts.take(rows)))
+                yield pa.record_batch(columns, ["row", *results.names])
 
     encoded = source.mapInArrow(encode, StructType([source.schema["row"], *results]))
     return encoded.select("row.*", *results.names).drop("text")
@@ -59,21 +66,28 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = pa.array(model.spellings, pa.large_binary())
+        spellings = _spellings(model)
         for batch in batches:
-            sizes = batch.value_lengths().fill_null(0).to_numpy()
-            for part in bounded_slices(sizes, _SLICE_BYTES):
-                flat = batch[part].flatten().fill_null(-1).to_numpy()
-                known = np.where((flat >= 0) & (flat < len(spellings)), flat, model.unknown_id)
-                content, offsets = flat_bytes(spellings.take(known))
-                spelled = np.split(content, offsets[offsets_of(sizes[part])[1:-1]])
-                texts = [each.tobytes().decode(errors="replace").removeprefix(" ") for each in spelled]
-                missing = batch[part].is_null().to_numpy(zero_copy_only=False)
-                yield pa.array(texts, pa.string(), mask=missing)
+            for part in bounded_slices(batch.value_lengths().fill_null(0).to_numpy(), _SLICE_BYTES):
+                yield _decoded(batch[part], spellings)
 
     return spell(ids)
 
 
+def _spellings(model: PieceModel) -> pa.Array:
+    """What each id spells, and last what any other number does."""
+    return pa.array([*model.spellings, model.spellings[model.unknown_id]], pa.large_binary())
+
+
+def _decoded(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    ids, other = lists.flatten().fill_null(-1).to_numpy(), len(spellings) - 1
+    content, offsets = flat_bytes(spellings.take(np.where((ids >= 0) & (ids < other), ids, other)))
+    ends = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+    spelled = (part.tobytes().decode(errors="replace") for part in np.split(content, ends[1:-1]))
+    missing = lists.is_null().to_numpy(zero_copy_only=False)
+    return pa.array([text.removeprefix(" ") for text in spelled], pa.string(), mask=missing)
+
+
 class _Segmenter:
     def __init__(self, model: PieceModel, n: int):
         self._trie, self._n = PieceTrie(model), n
