@@ -83,10 +83,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     page = _Page(html)
-    # A form or a doubtful name may wrap a whole page, so it counts only if nothing else is there.
-    blocks = [block for block in page.blocks if not block.element.doubted]
-    if all(block.linked for block in blocks):
-        blocks = [block for block in page.blocks if block.element.wraps_page] or blocks
+    blocks = _trusted_blocks(page)
     if not blocks:
         return ""
     _score(page.elements, blocks)
@@ -107,6 +104,7 @@ class _Element:
     chars: int = 0
     linked: int = 0
     has_prose: bool = False
+    has_headline: bool = False
     # The most text that one container at or below this element holds in its own paragraphs.
     core_chars: int = 0
     points: float = 0.0
@@ -117,7 +115,8 @@ class _Element:
 
     def score(self) -> float:
         hints = 5 * self.promising + 25 * self.declared if self.points else 0
-        return (self.points * (1.5 if self.promising else 1) + hints) * (1 - self.link_density())
+        weight = 1 + self.has_headline + self.promising / 2
+        return (self.points * weight + hints) * (1 - self.link_density())
 
     def lineage(self) -> Iterator["_Element"]:
         element = self
@@ -230,9 +229,19 @@ def _classified(tag: str, attributes: dict[str, str | None], parent: _Element) -
         element.wraps_page = not parent.doubted and (tag == "form" or bool(names & _CONTENT))
     element.declared = tag == "article"
     element.promising = tag in ("article", "main") or bool(names & _CONTENT)
+    element.wraps_page |= element.doubted and element.promising and not names & _DOUBTFUL
     return element
 
 
+def _trusted_blocks(page: _Page) -> list[_Block]:
+    """The blocks outside forms and doubtful elements, unless one of those wraps the whole page."""
+    plain = [block for block in page.blocks if not block.element.doubted]
+    wrapped = [block for block in page.blocks if block.element.wraps_page]
+    outside, inside = (sum(len(b.text) - b.linked for b in side) for side in (plain, wrapped))
+    has_article = any(element.declared and not element.doubted for element in page.elements)
+    return wrapped if outside < _LONG_PARAGRAPH < inside / 3 and not has_article else plain
+
+
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
     for element, text, linked in blocks:
         element.chars += len(text)
@@ -244,7 +253,9 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
         containers = (e for e in nearby if e.tag not in _PARAGRAPHS and _may_hold_article(e))
         for share, container in zip(_SHARES, containers):
             container.points += share * points * (1 - linked / len(text))
-            container.core_chars += len(text) if share == 1 else 0
+            if share == 1:
+                container.core_chars += len(text)
+                container.has_headline |= element.tag == "h1" and container.parent is not None
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.linked += element.linked
@@ -286,6 +297,8 @@ def _continues(sibling: _Element, best: _Element) -> bool:
         return alike and sibling.points >= 0.5 * best.points
     if sibling.tag in _HEADINGS or (alike and (best.classes or best.tag == "section")):
         return True
+    if best.parent.promising and sibling.tag in _PARAGRAPHS | _WITHIN_ARTICLES:
+        return True
     if sibling.tag in _PARAGRAPHS or sibling.tag == "blockquote":
         return sibling.chars > _LONG_PARAGRAPH
     # Text in many separate boxes is a list of comments or teasers.

@@ -35,6 +35,7 @@ FURNITURE = f"""<head><title>Title</title><style>p{{}}</style><script>var t="</p
         f"<form id=page><div class=menu>{OTHER}</div><div>{BODY}</div></form>",
         f'<div class="content-sidebar-wrap has-comments"><main>{BODY}</main></div><p>Imprint',
         f"<div><div class=a>{BODY}</div><div class=b>{f'<div><p>{FIRST}</div>' * 3}</div></div>",
+        f'<div class=nav-open><div class=menu>{OTHER}</div><article>{BODY}</article></div>Imprint',
         "<div>" * 20_000 + BODY,
     ],
     ids=lambda page: page[-30:],
@@ -51,6 +52,12 @@ def test_blocks_keep_their_order_and_lose_their_markup():
     assert main_text(page) == "\n\n".join(blocks)
 
 
+def test_short_parts_of_an_article_stay_but_a_lone_form_does_not():
+    page = f"<div class=post><p>Lead.</p><div>{BODY * 9}</div><ul><li>End</ul></div>"
+    assert main_text(page).split("\n\n") == ["Lead.", *[FIRST, SECOND] * 9, "End"]
+    assert main_text("<nav>Home</nav><form><p>Sign in to read on, or register.</form>") == ""
+
+
 def test_of_equal_containers_the_first_wins():
     assert main_text("<article><p>first</article><article class=b><p>later</article>") == "first"
 
