@@ -63,8 +63,9 @@ def search_in_blocks(
     def in_tiles(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
         single = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
         placed = single.withColumns({own[0]: _one_of(own[1]), other[0]: _each_of(other[1])})
-        tiles = placed.select("*", (F.col("shard") * blocks + F.col("block")).alias("tile"))
-        return tiles.drop("shard", "block").repartition(min(shards * blocks, 64 * cores), "tile")
+        tile = (F.col("shard") * blocks + F.col("block")).cast("int").alias("tile")
+        tasks = min(shards * blocks, 64 * cores)
+        return placed.select("vec_id", "embedding", tile).repartitionById(tasks, "tile")
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(search, np.dtype(score_type), block, shard)

@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from tallyloom.llm import jobs
 from tallyloom.llm.bit_slices import BitSlicedIndex, bitmap, top_inner_products, top_rows
 from tallyloom.llm.prefix_forest import HASH_BITS, Forest, measure_recall, nearest_neighbours
-from tests.builders import by_key
+from tests.builders import by_key, executed_plan
 from tests.comparison import assert_matches_definition
 from tests.llm.samples import with_clashes
 
@@ -39,6 +39,7 @@ def test_shards_and_blocks_change_no_product(vectors):
     rows = vectors((np.random.default_rng(0).integers(-2, 3, (300, 3)) / 64).tolist())
     queries = rows.where("vec_id < 30")
     divided = top_inner_products(queries, rows, shard_rows=40, block_queries=8)
+    assert "hashpartitioning(tile" not in executed_plan(divided)
     assert ranked(divided) == ranked(top_inner_products(queries, rows))
 
 
