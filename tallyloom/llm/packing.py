@@ -63,13 +63,14 @@ def pack_pieces(
     # Numbers are stored before use, so that repeated rows spread and a retry deals alike.
     numbered = materialize(boxed.withColumn("number", F.monotonically_increasing_id()))
     shards = max(1, ceil(numbered.count() / shard_pieces))
-    dealt = numbered.select("row", F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard"))
+    drawn = F.pmod(F.xxhash64("number"), F.lit(shards)).cast("int")
+    dealt = numbered.select("row", drawn.alias("shard"))
     schema = StructType([dealt.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
 
     def pack(shard: pa.Table) -> pa.Table:
         return _packed(shard, capacity, steps_per_piece)
 
-    placed = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(pack, schema)
+    placed = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, schema)
     return placed.select("row.*", "sequence_id", "offset")
 
 

@@ -13,7 +13,7 @@ from tallyloom.llm import jobs
 from tallyloom.llm.bin_completion import best_fit, lower_bound, pack_sizes
 from tallyloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tallyloom.llm.tokens import TextEncoder, tokenizer_file
-from tests.builders import by_key
+from tests.builders import by_key, executed_plan
 from tests.llm.samples import AWKWARD_TEXTS, prose, with_clashes
 
 TOKENIZER = tokenizer_file(jobs.TOKENIZER_FILE)
@@ -94,6 +94,7 @@ def test_odd_and_repeated_rows_come_back_out_of_their_sequences(documents):
     packed = pack_pieces(pieces, capacity=64, shard_pieces=100)
     rows, sequences = packed.collect(), by_key(assemble_sequences(packed), "sequence_id", "ids")
     assert assert_gapless(rows, 64) == len(sequences)
+    assert executed_plan(packed).count("Exchange") == 1
 
     restored = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.piece):
