@@ -69,11 +69,11 @@ def remove_repeats(docs: DataFrame, *, window: int = 35) -> DataFrame:
     """
     if window < 1:
         raise ValueError("window must be positive")
-    keyed = docs.select(*row_key(F.col("doc_id"), F.col("text")), "text")
+    keyed = _in_fixed_order(docs.select(*row_key(F.col("doc_id"), F.col("text")), "text"))
     stretches = materialize(_met(keyed.mapInArrow(partial(_stretches, window), _STRETCHES)))
 
     contested = _beside_texts(docs, stretches.where("contested"), "inner")
-    contested = contested.select("found.*", "doc.text")
+    contested = _in_fixed_order(contested.select("found.*", "doc.text"))
     windows = contested.mapInArrow(partial(_windows, window), _WINDOWS)
     met_again = F.count("*").over(Window.partitionBy("meeting", "content")) > 1
     verified = windows.withColumns({"repeated": F.col("repeated") | met_again, "windows": F.lit(1)})
@@ -94,6 +94,14 @@ def remove_repeats(docs: DataFrame, *, window: int = 35) -> DataFrame:
     return cleaned.select(*(passed | results).values())
 
 
+def _in_fixed_order(docs: DataFrame) -> DataFrame:
+    """Order decides the delegates, so a task that is run again has to see its rows as before.
+
+    Otherwise a stretch could move to a meeting that has already been held, and be lost.
+    """
+    return docs.sortWithinPartitions(*_KEY)
+
+
 def _met(stretches: DataFrame) -> DataFrame:
     """The stretches that are repeated as a whole, or have to be verified window by window."""
     in_order = Window.partitionBy("meeting").orderBy("content")
@@ -115,7 +123,7 @@ def _met(stretches: DataFrame) -> DataFrame:
 def _beside_texts(docs: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
     """Documents as `doc`, with the list of their stretches, no longer than they are, as `found`."""
     lists = stretches.groupBy(*_KEY).agg(
-        F.collect_set(F.struct("start", "windows")).alias("stretches")
+        F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("stretches")
     )
     own_key = row_key(F.col("doc.doc_id"), F.col("doc.text"))
     same = [part == F.col(f"found.{name}") for part, name in zip(own_key, _KEY)]

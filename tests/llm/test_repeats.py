@@ -11,6 +11,7 @@ from tallyloom.llm.arrays import changes, mix
 from tallyloom.llm.recompression import window_anchors
 from tallyloom.llm.repeats import remove_repeats
 from tallyloom.session import session_settings
+from tallyloom.sources.scratch import materialize
 from tests.builders import by_key
 from tests.comparison import assert_matches_definition
 from tests.llm.samples import AWKWARD_TEXTS, prose, with_clashes
@@ -68,6 +69,22 @@ def test_repeats_are_exact_across_batches(spark, documents, window, alphabet):
         assert_cleaned(documents(texts, partitions=3), texts, window)
 
 
+def test_a_task_sends_the_same_rows_in_whatever_order_they_arrive(documents, monkeypatch):
+    texts = [f"{prose(10, n)} {prose(60)} {prose(10, -n)}" for n in range(1, 7)]
+    docs = documents(texts, partitions=1)
+    steps, map_in_arrow = [], type(docs).mapInArrow
+
+    def recording(rows, *arguments):
+        steps.append(map_in_arrow(rows, *arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recording)
+    for ascending in (True, False):
+        remove_repeats(materialize(docs.sortWithinPartitions("doc_id", ascending=ascending)))
+    stretches, windows, *again = (sorted(step.collect()) for step in steps)
+    assert windows and again == [stretches, windows]
+
+
 def test_odd_periodic_and_long_texts(documents):
     shapes = [(1, 35), (1, 36), (2, 37), (3, 37), (5, 44), (1, 900)]
     periodic = [
