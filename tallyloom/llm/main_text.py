@@ -6,7 +6,7 @@ The best container is kept, together with the siblings that look like more of th
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -138,16 +138,19 @@ class _Page(HTMLParser):
         super().__init__()
         root = _Element("body")
         self.elements, self.blocks = [root], []
-        self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
+        self._open, self._open_blocks = [root], [root]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts, self._linked, self._after_break = [], 0, False
         # Browsers read a marked section as a comment, whereas the parser would reject most.
         self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<!-["))
-        self.close()
+        # A last tag flushes the text. What is still unfinished then is left out, as in browsers;
+        # closing the parser would search to the end of the page once for each "<" in it.
+        self.feed("<hr>")
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
-            if self._open_tags["p"]:
+            if self._depths["p"]:
                 self.handle_endtag("p")
             self._end_block()
         if tag == "br":
@@ -158,8 +161,8 @@ class _Page(HTMLParser):
             self._end_implied(*_ENDS[tag])
         element = _classified(tag, dict(attrs), self._open[-1])
         self.elements.append(element)
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
         if tag in _BLOCKS:
             self._open_blocks.append(element)
 
@@ -168,12 +171,12 @@ class _Page(HTMLParser):
             self._end_block()
         if tag in _HEADINGS and self._open_blocks[-1].tag in _HEADINGS:
             tag = self._open_blocks[-1].tag
-        still_open = self._open_tags[tag] - 1
-        while 0 <= still_open < self._open_tags[tag]:
+        depth = self._innermost(tag)
+        while 0 < depth < len(self._open):
             if self._open[-1] is self._open_blocks[-1]:
                 self._end_block()
                 self._open_blocks.pop()
-            self._open_tags[self._open.pop().tag] -= 1
+            self._depths[self._open.pop().tag].pop()
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -181,7 +184,7 @@ class _Page(HTMLParser):
             return
         self._parts.append(data)
         self._after_break &= data.isspace()
-        if self._open_tags["a"]:
+        if self._depths["a"]:
             self._linked += len(data.strip())
 
     def _line_break(self) -> None:
@@ -191,10 +194,14 @@ class _Page(HTMLParser):
         self._after_break = True
 
     def _end_implied(self, ended: frozenset[str], bounds: frozenset[str]) -> None:
-        if any(self._open_tags[tag] for tag in ended):
-            nearest = next(e.tag for e in reversed(self._open) if e.tag in ended or e.tag in bounds)
-            if nearest in ended:
-                self.handle_endtag(nearest)
+        nearest = max(ended, key=self._innermost)
+        if self._innermost(nearest) > max(map(self._innermost, bounds)):
+            self.handle_endtag(nearest)
+
+    def _innermost(self, tag: str) -> int:
+        """The depth of the innermost open element with this tag; 0 if there is none."""
+        depths = self._depths[tag]
+        return depths[-1] if depths else 0
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):

@@ -1,5 +1,6 @@
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -71,6 +72,27 @@ def test_any_markup_gives_trimmed_blocks(page):
     assert all(block == " ".join(block.split()) for block in main_text(page).split("\n\n"))
 
 
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "<a " * 30_000,
+        "<!--" * 100_000,
+        "<?" * 100_000,
+        "<li><ul>" + "<div>" * 20_000 + "<li></li>" * 20_000,
+    ],
+    ids=lambda rest: rest[:8],
+)
+def test_unfinished_markup_does_not_stall_a_task(rest):
+    started = time.process_time()
+    assert main_text(f"<div>{BODY}</div>{rest}") == f"{FIRST}\n\n{SECOND}"
+    assert time.process_time() - started < 5
+
+
+def test_text_at_the_very_end_is_kept():
+    endings = ["<p>R&D", "<p>a &amp", "<p>1 <", "<p>cut <a href='/"]
+    assert list(map(main_text, endings)) == ["R&D", "a &", "1 <", "cut"]
+
+
 def test_odd_and_long_pages(documents):
     pages = [None, "", f"<nav>{LINKS}</nav>", "plain", "plain", BODY * 5000, "&#" + "9" * 5000]
     rows = with_clashes(documents(pages).withColumnRenamed("text", "html"), "text")
