@@ -32,9 +32,10 @@ _BLOCKS = (_PARAGRAPHS | _WITHIN_ARTICLES) | _words(
     "article aside center details dialog div fieldset footer form header hr main menu nav section"
     " td th"
 )
+_AROUND_CONTENT = _words("aside footer header menu nav")
 _NEVER_CONTENT = _words(
-    "aside audio button canvas datalist dialog footer header iframe label menu nav noscript object"
-    " script select style svg template textarea title video"
+    "audio button canvas datalist dialog iframe label noscript object script select style svg"
+    " template textarea title video"
 )
 
 # The open elements that a start tag ends, and those beyond which it does not look for them.
@@ -60,7 +61,15 @@ _DOUBTFUL = _words(
     " menu nav navbar navigation notice rail search side sidebar toolbar topbar widget"
 )
 _CONTENT = _words("article blog body content entry main post story text")
-_LAYOUT_STATE = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S+")
+_LAYOUT_STATE = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|is|tag|category)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled)\b)"
+)
+# The headings with which a box of reader comments or teasers opens.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?:\d+ |reader )?comments?|\d+ (?:replies|responses)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories))[\W\d]*",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -87,6 +96,9 @@ def main_text(html: str) -> str:
     if not blocks:
         return ""
     _score(page.elements, blocks)
+    if _has_filled_landmark(blocks):
+        for element in page.elements:
+            element.points *= element.in_landmark or element.promising
     _keep_with_siblings(page.elements, _best_container(page.elements))
     return "\n\n".join(block.text for block in blocks if block.element.kept)
 
@@ -98,9 +110,13 @@ class _Element:
     classes: str = ""
     promising: bool = False
     declared: bool = False
+    in_landmark: bool = False
+    in_main: bool = False
+    hidden: bool = False
     dropped: bool = False
     doubted: bool = False
     wraps_page: bool = False
+    blocks_before: int = 0
     chars: int = 0
     linked: int = 0
     has_prose: bool = False
@@ -160,6 +176,7 @@ class _Page(HTMLParser):
         if tag in _ENDS:
             self._end_implied(*_ENDS[tag])
         element = _classified(tag, dict(attrs), self._open[-1])
+        element.blocks_before = len(self.blocks)
         self.elements.append(element)
         self._depths[tag].append(len(self._open))
         self._open.append(element)
@@ -209,27 +226,38 @@ class _Page(HTMLParser):
             if element.tag not in _PARAGRAPHS:
                 element = _classified("p", {}, element)
                 self.elements.append(element)
-            self.blocks.append(_Block(element, text, min(self._linked, len(text))))
+            if self._opens_box(element) and _FURNITURE_HEADING.fullmatch(text):
+                element.parent.dropped = True
+            else:
+                self.blocks.append(_Block(element, text, min(self._linked, len(text))))
         self._parts, self._linked = [], 0
 
+    def _opens_box(self, element: _Element) -> bool:
+        """Whether this is a subheading, and the first text of a container that follows others."""
+        box = element.parent
+        is_first = 0 < box.blocks_before == len(self.blocks)
+        return is_first and element.tag in _HEADINGS and element.tag != "h1" and not box.promising
+
 
 def _classified(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
     element = _Element(tag, parent, doubted=parent.doubted, wraps_page=parent.wraps_page)
-    element.dropped = parent.dropped or tag in _NEVER_CONTENT
-    if element.dropped:
+    element.hidden = element.dropped = parent.hidden or tag in _NEVER_CONTENT or _hides(attributes)
+    if element.hidden:
         return element
     names = set()
     if attributes:
         element.classes = attributes.get("class") or ""
         labels = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
         names = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_STATE.sub("", labels))}
-        element.dropped = bool(
-            "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or _HIDING_STYLE.search(attributes.get("style") or "")
-            or (names & _FURNITURE and tag != "main" and parent.tag not in ("pre", "code"))
-        )
-    if "main" in (tag, attributes.get("role")) or (tag == "article" and parent.wraps_page):
+    is_main = "main" in (tag, attributes.get("role"))
+    is_furniture = bool(names & _FURNITURE) and parent.tag not in ("pre", "code")
+    # Furniture around the main element is misnamed or was never closed.
+    element.dropped = (parent.dropped or tag in _AROUND_CONTENT or is_furniture) and not is_main
+    if element.dropped:
+        return element
+    element.in_main = parent.in_main or is_main
+    element.in_landmark = parent.in_landmark or is_main or tag == "article"
+    if is_main or (tag == "article" and parent.wraps_page):
         element.doubted = element.wraps_page = False
     elif tag == "form" or (names & _DOUBTFUL and tag != "article"):
         element.doubted = True
@@ -240,6 +268,14 @@ def _classified(tag: str, attributes: dict[str, str | None], parent: _Element) -
     return element
 
 
+def _hides(attributes: dict[str, str | None]) -> bool:
+    return bool(attributes) and (
+        "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    )
+
+
 def _trusted_blocks(page: _Page) -> list[_Block]:
     """The blocks outside forms and doubtful elements, unless one of those wraps the whole page."""
     plain = [block for block in page.blocks if not block.element.doubted]
@@ -270,6 +306,17 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.core_chars = max(element.parent.core_chars, element.core_chars)
 
 
+def _has_filled_landmark(blocks: list[_Block]) -> bool:
+    """Whether the page says where its text is: in the main element, or an article with a headline.
+
+    Unnamed containers elsewhere then get no points, however much they hold.
+    """
+    own = [b for b in blocks if b.element.in_landmark and 2 * b.linked < len(b.text)]
+    prose = [block.element for block in own if block.element.tag not in _HEADINGS]
+    has_headline = any(block.element.tag == "h1" for block in own)
+    return any(has_headline or element.in_main for element in prose)
+
+
 def _may_hold_article(element: _Element) -> bool:
     return not element.parent or (element.tag in _BLOCKS and element.tag not in _WITHIN_ARTICLES)
 

@@ -37,6 +37,12 @@ FURNITURE = f"""<head><title>Title</title><style>p{{}}</style><script>var t="</p
         f'<div class="content-sidebar-wrap has-comments"><main>{BODY}</main></div><p>Imprint',
         f"<div><div class=a>{BODY}</div><div class=b>{f'<div><p>{FIRST}</div>' * 3}</div></div>",
         f'<div class=nav-open><div class=menu>{OTHER}</div><article>{BODY}</article></div>Imprint',
+        f'<article class="post comments-open">{BODY}</article><div class=comments>{OTHER}',
+        f'<div class="page ad-skin"><main>{BODY}</main>{OTHER}</div>',
+        f"<header><nav><ul>{LINKS}</ul><div role=main>{BODY}</div><main hidden>{OTHER}</main>",
+        f"<main>{BODY}</main><section>{OTHER * 4}</section>",
+        f"<article>{BODY}<div><h2>2 Comments</h2><article>{OTHER}</article></div></article>",
+        f"<div>{BODY}</div><div><h3>Comments (9)</h3>{OTHER * 9}<p>Reply",
         "<div>" * 20_000 + BODY,
     ],
     ids=lambda page: page[-30:],
@@ -59,6 +65,16 @@ def test_short_parts_of_an_article_stay_but_a_lone_form_does_not():
     assert main_text("<nav>Home</nav><form><p>Sign in to read on, or register.</form>") == ""
 
 
+def test_a_short_article_beats_any_amount_of_unnamed_text():
+    page = f"<article><h1>Brief</h1><p>Note.</article><div>{f'<div>{OTHER}</div>' * 30}</div>"
+    assert main_text(page) == "Brief\n\nNote."
+
+
+def test_a_heading_about_comments_within_the_article_stays():
+    page = f"<div><p>{FIRST}<h2>Comments</h2><p>{SECOND}</div>"
+    assert main_text(page).split("\n\n") == [FIRST, "Comments", SECOND]
+
+
 def test_of_equal_containers_the_first_wins():
     assert main_text("<article><p>first</article><article class=b><p>later</article>") == "first"
 
