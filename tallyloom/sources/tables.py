@@ -186,6 +186,10 @@ class Warehouse:
     def names(self) -> list[str]:
         return [n for n in Folder(self.spark, self.folder).names("*") if self.table(n).exists()]
 
+    def superseded(self) -> list[str]:
+        """`Table.superseded` of every table, for one retention policy over the whole folder."""
+        return [folder for name in self.names() for folder in self.table(name).superseded()]
+
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
         for name in self.names():

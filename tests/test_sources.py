@@ -132,3 +132,12 @@ def test_only_a_local_session_may_make_its_own_scratch_space():
     assert first != second and first.parent == second.parent and first.parent.is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(session_without_folder("yarn"), "step")
+
+
+def test_a_warehouse_lists_the_superseded_versions_of_all_its_tables(spark, tmp_path):
+    warehouse, replaced = Warehouse(spark, str(tmp_path)), []
+    for table in map(warehouse.table, ("first", "second")):
+        table.replace(spark.range(1))
+        replaced += table.folders()
+        table.replace(spark.range(2))
+    assert warehouse.superseded() == replaced
