@@ -36,6 +36,13 @@ def open_item_aging(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF
     return reports.open_items_by_age(*_settled(spark, source_dir, as_of), as_of)
 
 
+def customer_payment_habits(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF
+) -> DataFrame:
+    """How late each customer pays each entity, and how much of its bills was written off."""
+    return reports.payment_habits(*_settled(spark, source_dir, as_of))
+
+
 def receivables_roll_forward(
     spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, first_month: date = FIRST_MONTH
 ) -> DataFrame:

@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.finance.counterparties import OVERDUE_BANDS
-from tallyloom.functions.measures import MONEY, money_total, ratio
+from tallyloom.functions.measures import MONEY, money_total, ratio, sum_if
 from tallyloom.functions.periods import end_of_month, last_closed_month, month_ends
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.series import calendar_window, fill_months
 from tallyloom.receivables.settlement import ACCOUNT, entries_through
 from tallyloom.sales.picklists import CLOSED_WON
 
-# The entry types that bill a customer, and those that move cash.
+# The entry types that bill a customer, those that move cash, and the one that gives up a claim.
 BILLING_TYPES = ("Invoice", "Credit Note")
 RECEIPT = "Receipt"
 CASH_TYPES = (RECEIPT, "Returned Payment", "Refund")
+WRITE_OFF = "Write-off"
 
 # Days sales outstanding sets the balance against the billings of this many months.
 SALES_MONTHS = 3
@@ -139,3 +140,28 @@ def open_items_by_age(entries: DataFrame, matches: DataFrame, as_of: date) -> Da
             *(money_total(left, band == name).alias(name) for name in bands),
         )
     )
+
+
+def payment_habits(entries: DataFrame, matches: DataFrame) -> DataFrame:
+    """How the settled bills of each customer and entity were settled, and how late the cash came.
+
+    Only receipts count as payment. `mean_days_late` weighs them by amount and is negative for
+    early payers; it leaves out matches in which the receipt or the bill has no date.
+    """
+    credits = entries.where(F.col("amount") < 0)
+    kinds = credits.select(F.col("entry_id").alias("credit_id"), "entry_type")
+    amount, late, kind = F.col("applied_amount"), F.col("days_late"), F.col("entry_type")
+    is_cash = kind == RECEIPT
+    mean_late = ratio(sum_if(is_cash, amount * late), sum_if(is_cash & late.isNotNull(), amount))
+    return (
+        lookup(matches.where(F.isnotnull("bill_id")), kinds, "credit_id")
+        .groupBy(*ACCOUNT)
+        .agg(
+            money_total(amount).alias("settled_amount"),
+            money_total(amount, is_cash).alias("paid_amount"),
+            money_total(amount, is_cash & (late > 0)).alias("paid_late_amount"),
+            money_total(amount, kind == WRITE_OFF).alias("written_off_amount"),
+            mean_late.alias("mean_days_late"),
+            F.max(F.when(is_cash, late)).alias("most_days_late"),
+        )
+    )

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.defaults import AS_OF
+from tallyloom.defaults import AS_OF, FIRST_MONTH
 from tallyloom.finance.counterparties import party_postings
 from tallyloom.plans.datasets import Dataset, publish
 from tallyloom.sales import bundles, cases, customers, history, lines, performance, products
+from tallyloom.sales.recognition import deferred_revenue
 from tallyloom.services.risk import project_effort
 from tallyloom.services.staging import billing_entries
 from tallyloom.sources.extracts import read_table, read_tables
@@ -62,6 +63,13 @@ def opportunity_line_reconciliation(spark: SparkSession, source_dir: str) -> Dat
     return performance.line_problems(*read_tables(spark, source_dir, *DEALS))
 
 
+def deferred_revenue_schedule(
+    spark: SparkSession, source_dir: str, *, as_of: date = AS_OF, first_month: date = FIRST_MONTH
+) -> DataFrame:
+    """Software bookings earned over their terms, with each region's monthly deferred balance."""
+    return deferred_revenue(read_table(spark, source_dir, "opportunities"), as_of, first_month)
+
+
 def customer_overview(spark: SparkSession, source_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Sales, recurring revenue, cancellation, ledger revenue and services work per account."""
     return customers.overview(

@@ -98,6 +98,11 @@ def arr_retention_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
     return recurring.account_retention(read_table(spark, source_dir, "plan_figures"))
 
 
+def arr_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many accounts and how much recurring revenue each month's new customers keep."""
+    return recurring.cohort_retention(read_table(spark, source_dir, "plan_figures"))
+
+
 def arr_operational_actuals(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import MONEY, money_total, ratio, sum_if
-from tallyloom.functions.periods import month_start
+from tallyloom.functions.periods import month_number, month_start
 from tallyloom.operators.reshape import to_long
-from tallyloom.operators.series import calendar_window, months_earlier
+from tallyloom.operators.series import by_month, calendar_window, months_earlier
 
 ACTUAL_SHEET = "arr_actual"
 TARGET_SHEET = "arr_target"
@@ -144,6 +144,43 @@ def account_retention(plan_figures: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(plan_figures: DataFrame) -> DataFrame:
+    """The accounts and ARR left of each cohort, in every month up to the sheet's last balance.
+
+    An account joins the cohort of its first month with a positive ending balance, and counts in
+    every month in which it has one. The earliest cohort also holds all older customers.
+    """
+    rows = _dated_rows(plan_figures, ACTUAL_SHEET)
+    endings = rows.where((F.col("arr_type") == ENDING) & F.isnotnull("account_id"))
+    is_active = F.col("balance") > 0
+    first_active = F.min(F.when(is_active, F.col("plan_month")))
+    cohorts = (
+        endings.groupBy("account_id", "plan_month")
+        .agg(F.sum("amount").alias("balance"))
+        .withColumn("cohort_month", first_active.over(Window.partitionBy("account_id")))
+        .where(F.col("plan_month") >= F.col("cohort_month"))
+        .groupBy("cohort_month", "plan_month")
+        .agg(F.count_if(is_active).alias("accounts"), money_total("balance").alias("arr"))
+        .groupBy("cohort_month")
+        .agg(by_month("plan_month", F.struct("accounts", "arr")).alias("months"))
+        .withColumn("last_month", endings.agg(F.max("plan_month")).scalar())
+    )
+    calendar = F.sequence("cohort_month", "last_month", F.expr("INTERVAL 1 MONTH"))
+    first, now = (F.try_element_at("months", month) for month in ("cohort_month", "plan_month"))
+    accounts, arr = F.zeroifnull(now["accounts"]), F.zeroifnull(now["arr"]).cast(MONEY)
+    return cohorts.withColumn("plan_month", F.explode(calendar)).select(
+        "cohort_month",
+        "plan_month",
+        (month_number("plan_month") - month_number("cohort_month")).alias("months_since"),
+        first["accounts"].alias("cohort_accounts"),
+        first["arr"].alias("cohort_arr"),
+        accounts.alias("accounts"),
+        arr.alias("ending_arr"),
+        ratio(accounts, first["accounts"]).alias("account_retention"),
+        ratio(arr, first["arr"]).alias("net_retention"),
+    )
+
+
 def _dated_rows(plan_figures: DataFrame, *sheets: str) -> DataFrame:
     usable = F.col("sheet").isin(*sheets) & F.isnotnull("period_date") & F.isnotnull("arr_type")
     return plan_figures.where(usable).withColumn("plan_month", month_start("period_date"))

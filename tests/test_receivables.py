@@ -104,3 +104,11 @@ def test_balances_roll_forward_from_undated_and_earlier_entries(source):
 def test_slicing_changes_no_match(spark, damaged_extract, as_if_large):
     matches = jobs.cash_application(spark, damaged_extract)
     assert_matches_definition(matches, "cash_application", damaged_extract)
+
+
+def test_only_dated_receipts_count_toward_a_customers_delay(source):
+    ledger = [*LEDGER, entry(9, -10, None)]
+    entries = settlement.entries_through(source("receivable_entries", *ledger), AS_OF)
+    habits = reports.payment_habits(entries, settlement.apply_cash(entries))
+    mean_late = (20 * 12 - 50 * 29) / 70
+    assert list(map(tuple, habits.collect())) == [("elm", None, 110, 80, 20, 30, mean_late, 12)]

@@ -130,3 +130,20 @@ def test_gaps_and_conflicting_targets_break_a_streak_but_repeats_do_not(spark):
     assert values(scored, "streak_months", "plan_month") == [1, 2, None, 1, 1]
     assert values(scoring.status_runs(scored), "months", "start_month") == [2, 1, 1]
     assert values(scoring.repeated_metrics(figures), "target_value", "plan_month") == [10, None]
+
+
+def test_a_cohort_is_followed_through_months_in_which_it_has_no_balance(source):
+    balances = [("a", 1, 60), ("b", 1, 40), ("a", 3, 100), ("a", 3, 20), ("b", 3, 0)]
+    balances += [("c", 1, 0), ("c", 2, 10), (None, 1, 999)]
+    rows = (
+        arr(f"2025-0{month}-15", "Ending ARR", amount) | {"account_id": account}
+        for account, month, amount in balances
+    )
+    found = recurring.cohort_retention(source("plan_figures", *rows)).collect()
+    assert {(row.cohort_month.month, *row[2:]) for row in found} == {
+        (1, 0, 2, 100, 2, 100, 1.0, 1.0),
+        (1, 1, 2, 100, 0, 0, 0.0, 0.0),
+        (1, 2, 2, 100, 1, 120, 0.5, 1.2),
+        (2, 0, 1, 10, 1, 10, 1.0, 1.0),
+        (2, 1, 1, 10, 0, 0, 0.0, 0.0),
+    }
