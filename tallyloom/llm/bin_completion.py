@@ -13,6 +13,9 @@ import numpy as np
 
 Bin = list[int]
 
+# The part of a step that it costs to try or to tabulate one size. Steps thus bound the time.
+_STEPS_PER_SIZE = 1 / 16
+
 
 def pack_sizes(sizes: np.ndarray, capacity: int, steps_per_item: int) -> list[Bin]:
     """Bins of the sizes, each from 1 to `capacity`; never more bins than best fit needs.
@@ -60,6 +63,8 @@ class _Search:
         self._counts = np.bincount(sizes, minlength=capacity + 1).tolist()
         # Bit s is set while an item of size s is left.
         self._left = sum(1 << size for size in set(sizes.tolist()))
+        # Entry s has a bit for each sum that the items up to size s reach. It is made on demand.
+        self._sums = [1]
         self._path: list[Bin] = []
         self._wasted = 0
 
@@ -91,6 +96,7 @@ class _Search:
         self._path.append(items)
         self._wasted += self._capacity - sum(items)
         for size in items:
+            self._forget_sums(size)
             self._counts[size] -= 1
             if not self._counts[size]:
                 self._left ^= 1 << size
@@ -101,6 +107,22 @@ class _Search:
         for size in items:
             self._counts[size] += 1
             self._left |= 1 << size
+            self._forget_sums(size)
+
+    def _forget_sums(self, size: int) -> None:
+        """Sums change only once a size is too rare to fill a bin by itself."""
+        if self._counts[size] * size <= self._capacity:
+            del self._sums[size:]
+
+    def _reaches(self, total: int, largest: int) -> bool:
+        """Whether some of the items left, none above `largest`, add up to `total`."""
+        if not total or total <= largest and self._counts[total]:
+            return True
+        largest = min(largest, total)
+        for size in range(len(self._sums), largest + 1):
+            self._steps -= _STEPS_PER_SIZE
+            self._sums.append(_with_items(self._sums[-1], size, self._counts[size], self._capacity))
+        return bool(self._sums[largest] >> total & 1)
 
     def _completions(self) -> Iterator[Bin]:
         """The undominated bins around the largest item that the waste bound allows."""
@@ -108,26 +130,28 @@ class _Search:
             return
         largest = self._left.bit_length() - 1
         room = self._capacity - largest
-        sums = _SubsetSums(self._counts, self._left, room)
         for waste in range(room + 1):
-            for items in self._fillings([largest], room - waste, sums):
+            for items in self._fillings([largest], room - waste, largest):
                 if waste <= self._spare_waste() and not self._dominated(items, waste):
                     yield items
             if waste >= self._spare_waste() or self._steps <= 0:
                 return
 
-    def _fillings(self, items: Bin, missing: int, sums: "_SubsetSums") -> Iterator[Bin]:
-        """Every way to add exactly `missing` to `items`, in descending order of size."""
+    def _fillings(self, items: Bin, missing: int, highest: int) -> Iterator[Bin]:
+        """Every way to add exactly `missing` to `items`, by sizes from `highest` down."""
         self._steps -= 1
         if not missing:
             yield items
             return
-        for size in _descending(self._left, min(missing, items[-1])):
-            if self._steps <= 0:
+        for size in _descending(self._left, min(missing, highest)):
+            if self._steps <= 0 or not self._reaches(missing, size):
                 return
-            rest = missing - size
-            if self._counts[size] > items.count(size) and sums.may_reach(rest, size):
-                yield from self._fillings([*items, size], rest, sums)
+            spare = self._counts[size] - (size == items[0])
+            for copies in range(min(spare, missing // size), 0, -1):
+                self._steps -= _STEPS_PER_SIZE
+                rest = missing - copies * size
+                if self._reaches(rest, size - 1):
+                    yield from self._fillings(items + [size] * copies, rest, size - 1)
 
     def _dominated(self, items: Bin, waste: int) -> bool:
         """Whether an item left out could join the bin, or replace items no larger in sum."""
@@ -146,26 +170,14 @@ class _Search:
         return bool((better | several) & others)
 
 
-class _SubsetSums:
-    """Which sums the items up to each size can reach, as bit sets made when first needed."""
-
-    def __init__(self, counts: list[int], left: int, limit: int):
-        self._counts, self._left, self._limit = counts, left, limit
-        self._by_size: dict[int, int] = {}
-
-    def may_reach(self, total: int, largest: int) -> bool:
-        if not total or total <= largest and self._counts[total]:
-            return True
-        if not self._by_size:
-            reached, mask = 1, (2 << self._limit) - 1
-            for size in reversed(list(_descending(self._left, self._limit))):
-                copies, step = min(self._counts[size], self._limit // size), 1
-                while copies:
-                    step = min(step, copies)
-                    reached |= reached << step * size & mask
-                    copies, step = copies - step, 2 * step
-                self._by_size[size] = reached
-        return bool(self._by_size[largest] >> total & 1)
+def _with_items(sums: int, size: int, count: int, limit: int) -> int:
+    """The bit set of sums up to `limit` after adding any number of `count` items of one size."""
+    copies, step = min(count, limit // size), 1
+    while copies:
+        step = min(step, copies)
+        sums |= sums << step * size & (2 << limit) - 1
+        copies, step = copies - step, 2 * step
+    return sums
 
 
 def _descending(bits: int, highest: int) -> Iterator[int]:

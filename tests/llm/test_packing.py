@@ -1,3 +1,4 @@
+import time
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -57,6 +58,18 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
     assert len(pack_sizes(sizes, 100, steps_per_item=20)) == 90
 
 
+def test_the_search_ends_soon_where_no_bound_can_be_met():
+    sizes = np.random.default_rng(0).integers(513, 1024, 8192)
+    started = time.process_time()
+    assert len(pack_sizes(sizes, 2048, steps_per_item=20)) <= len(best_fit(sizes, 2048))
+    assert time.process_time() - started < 20
+
+
+def test_a_bin_may_hold_thousands_of_empty_documents():
+    bins = pack_sizes(np.repeat([3000, 1], [30, 3000]), 8192, steps_per_item=20)
+    assert (len(bins), sum(map(len, bins))) == (15, 3030)
+
+
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer(name):
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
