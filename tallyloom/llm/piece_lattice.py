@@ -2,22 +2,32 @@
 
 A forward Viterbi pass finds the best score up to every byte. The backward A* search (Nagata, 1994)
 takes that score as its estimate of the path still to go. As the estimate is exact, whole paths
-leave the queue in order of their score, and no step is wasted.
+leave the queue in order of their score, no step is wasted, and the queue needs only as many
+entries as paths are still wanted.
 """
 
+from array import array
+from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import cached_property
-from heapq import heappop, heappush
-from itertools import count
+from itertools import count, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from tallyloom.llm.arrays import offsets_of, owners_of, ranges
+from tallyloom.llm.arrays import offsets_of, ranges
 from tallyloom.llm.texts import flat_bytes
 
+# Edges are held for this many bytes at a time, however long a word is.
+SECTION_BYTES = 1 << 16
+
+# Few words are longer, so beyond this depth there is nothing to relax side by side.
+_SHALLOW_BYTES = 64
+
+_CHARACTER_BYTES = 4
+
 
 class PieceModel(NamedTuple):
     """By id, what each piece spells and scores; the pieces that match text; those for bytes."""
@@ -51,6 +61,7 @@ class PieceTrie:
 
     def __init__(self, model: PieceModel):
         self.scores, self._byte_ids = np.array(model.scores), np.array(model.byte_ids, np.int32)
+        self.reach = max(_CHARACTER_BYTES, *map(len, model.spellings))
         children, pieces = {}, {}
         for piece in model.text_ids:
             node = 0
@@ -95,73 +106,133 @@ class PieceTrie:
         return [np.concatenate(column) for column in zip(*found)]
 
 
+class _Edges(NamedTuple):
+    """Pieces at bytes `start:stop`, ending at `depth` in their word.
+
+    `origin` is the place whose score they add to: `start`, or 0 where a word begins.
+    """
+
+    start: np.ndarray
+    stop: np.ndarray
+    piece: np.ndarray
+    origin: np.ndarray
+    depth: np.ndarray
+
+
 class Lattice:
-    """The pieces within consecutive words. An edge's loss is how far it falls short of the best."""
+    """The pieces within consecutive words. An edge's loss is how far it falls short of the best.
+
+    A few numbers are kept per byte. The edges, which are many more, are found section by section.
+    """
 
     def __init__(self, trie: PieceTrie, words: pa.Array):
-        content, self._offsets = flat_bytes(words)
-        sizes = np.diff(self._offsets)
-        self._word_at, depth = owners_of(sizes), ranges(0, sizes)
-        start, length, piece = trie.matches(content, sizes[self._word_at] - depth)
-
-        # Edges that end equally deep in their words are relaxed together.
-        stage = depth[start] + length
-        order = np.argsort(stage.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")
-        self._start, self._stop, self._piece = start[order], (start + length)[order], piece[order]
-        origin = np.where(depth[self._start] == 0, 0, self._start)
-        self._forward = np.append(0.0, np.full(len(content), -np.inf))
-        through = trie.scores[self._piece]
-        stages = offsets_of(np.bincount(stage)).tolist()
-        for edges in map(slice, stages[1:], stages[2:]):
-            through[edges] += self._forward[origin[edges]]
-            np.maximum.at(self._forward, self._stop[edges], through[edges])
-        self._loss = self._forward[self._stop] - through
+        self._trie = trie
+        self._content, self._offsets = flat_bytes(words)
+        places = len(self._content) + 1
+        self._forward = np.append(0.0, np.full(places - 1, -np.inf))
+        # By place: the best edge that ends there, and the least loss of any other.
+        self._best_start, self._best_piece = np.zeros((2, places), np.int32)
+        self._detour = np.full(places, np.inf)
+        self._section, self._by_stop = None, []
+        for first in range(0, places - 1, SECTION_BYTES):
+            edges = self._edges(first)
+            self._relax(edges)
+            self._note_best(edges)
 
     def best_paths(self) -> pa.StructArray:
         """Per word: the ids and score of its best path, and the loss of its second best."""
-        lossless = np.flatnonzero(self._loss == 0)
-        arriving = np.full(len(self._forward), len(self._loss))
-        np.minimum.at(arriving, self._stop[lossless], lossless)
         on_path = np.zeros(len(self._forward), bool)
-        at, home = self._offsets[1:], self._offsets[:-1]
-        while len(at):
-            on_path[at] = True
-            at = self._start[arriving[at]]
-            at, home = at[at > home], home[at > home]
-
-        taken, aside = arriving[on_path], on_path[self._stop]
-        aside[taken] = False
-        detours = np.full(len(self._offsets) - 1, np.inf)
-        np.minimum.at(detours, self._word_at[self._start[aside]], self._loss[aside])
-        ids = pa.LargeListArray.from_arrays(np.cumsum(on_path)[self._offsets], self._piece[taken])
+        at, marks, starts = len(self._content), memoryview(on_path), memoryview(self._best_start)
+        while at:
+            marks[at] = True
+            at = starts[at]
+        stops = np.flatnonzero(on_path)
+        bounds = stops.searchsorted(self._offsets, "right")
+        ids = pa.LargeListArray.from_arrays(bounds, self._best_piece[stops])
+        detours = np.minimum.reduceat(self._detour[stops], bounds[:-1])
         fields = [ids, self._forward[self._offsets[1:]], detours]
         return pa.StructArray.from_arrays(fields, ["ids", "score", "detour"])
 
-    def search(self, first: int, end: int, n: int) -> Iterator[tuple[float, list[list[int]]]]:
+    def search(self, first: int, end: int, n: int) -> Iterator[tuple[float, list[array]]]:
         """The n best paths through words `first:end`, each as its loss and its ids by word."""
-        arrivals, starts, losses, pieces = self._by_stop
-        home, tick = int(self._offsets[first]), count()
-        # Among equal losses the path nearest to its goal goes first, so ties cost nothing.
-        queue = [(0.0, int(self._offsets[end]), next(tick), None)]
-        while queue and n:
-            loss, at, _, path = heappop(queue)
-            if at > home:
-                for edge in range(arrivals[at], arrivals[at + 1]):
-                    heappush(queue, (loss + losses[edge], starts[edge], next(tick), (edge, path)))
-                continue
-            by_word = [[] for _ in range(first, end)]
-            while path:
-                edge, path = path
-                by_word[self._word_at[starts[edge]] - first].append(pieces[edge])
-            yield loss, by_word
-            n -= 1
-
-    @cached_property
-    def _by_stop(self) -> list[memoryview]:
-        order = np.argsort(self._stop, kind="stable")
-        arrivals = offsets_of(np.bincount(self._stop, minlength=len(self._forward)))
-        edges = [column[order] for column in (self._start, self._loss, self._piece)]
-        return [memoryview(column) for column in (arrivals, *edges)]
+        bounds = self._offsets[first : end + 1].tolist()
+        # A path lists piece and start of its edges, last edge first. An entry of the queue
+        # shares so many numbers with an earlier path, and then takes a turn of its own.
+        queue = [(0.0, array("i"), 0, ())]
+        while queue:
+            loss, earlier, shared, turn = queue.pop(0)
+            path, n = earlier[:shared] + array("i", turn), n - 1
+            at = path[-1] if path else bounds[-1]
+            while at > bounds[0]:
+                onward = None
+                for extra, piece, start in self._arrivals(at):
+                    # A lossless edge keeps this path at the head of the queue.
+                    if not extra and not onward:
+                        onward = piece, start
+                    elif len(queue) < n or (n and loss + extra < queue[-1][0]):
+                        entry = loss + extra, path, len(path), (piece, start)
+                        insort(queue, entry, key=itemgetter(0))
+                        del queue[n:]
+                path.extend(onward)
+                at = path[-1]
+            pieces, starts = path[-2::-2], path[::-2]
+            cuts = [bisect_left(starts, bound) for bound in bounds]
+            yield loss, [pieces[start:stop] for start, stop in pairwise(cuts)]
+
+    def _edges(self, first: int) -> _Edges:
+        """The edges whose last byte lies in the section that begins at byte `first`."""
+        end = first + SECTION_BYTES
+        low, high = max(0, first - self._trie.reach), end + _CHARACTER_BYTES
+        content = self._content[low:high]
+        places = np.arange(low, low + len(content))
+        word = self._offsets.searchsorted(places, "right") - 1
+        room = np.minimum(self._offsets[word + 1], high) - places
+        at, length, piece = self._trie.matches(content, room)
+        own = (at + length > first - low) & (at + length <= end - low)
+        at, length, piece = at[own], length[own], piece[own]
+        start, depth = at + low, (places - self._offsets[word])[at]
+        return _Edges(start, start + length, piece, np.where(depth, start, 0), depth + length)
+
+    def _relax(self, edges: _Edges) -> None:
+        """Relax together the edges that end equally deep in their words, and the deep in turn."""
+        forward, scores = self._forward, self._trie.scores[edges.piece]
+        stage = np.minimum(edges.depth, _SHALLOW_BYTES).astype(np.uint8)
+        ends = np.cumsum(np.bincount(stage))[:_SHALLOW_BYTES]
+        *shallow, deep = np.split(np.argsort(stage, kind="stable"), ends)
+        for some in shallow:
+            np.maximum.at(forward, edges.stop[some], scores[some] + forward[edges.origin[some]])
+
+        deep, best = deep[np.argsort(edges.stop[deep], kind="stable")], memoryview(forward)
+        in_turn = (memoryview(column[deep]) for column in (edges.origin, edges.stop, scores))
+        for origin, stop, score in zip(*in_turn):
+            if (through := score + best[origin]) > best[stop]:
+                best[stop] = through
+
+    def _losses(self, edges: _Edges) -> np.ndarray:
+        through = self._trie.scores[edges.piece] + self._forward[edges.origin]
+        return self._forward[edges.stop] - through
+
+    def _note_best(self, edges: _Edges) -> None:
+        losses = self._losses(edges)
+        lossless = np.flatnonzero(losses == 0)
+        stops, firsts = np.unique(edges.stop[lossless], return_index=True)
+        best = lossless[firsts]
+        self._best_start[stops], self._best_piece[stops] = edges.start[best], edges.piece[best]
+        losses[best] = np.inf
+        np.minimum.at(self._detour, edges.stop, losses)
+
+    def _arrivals(self, stop: int) -> Iterator[tuple[float, int, int]]:
+        """The loss, piece and start of each edge that ends at `stop`."""
+        section, place = divmod(stop - 1, SECTION_BYTES)
+        if section != self._section:
+            edges = self._edges(section * SECTION_BYTES)
+            order = np.argsort(edges.stop, kind="stable")
+            bounds = offsets_of(np.bincount((edges.stop - 1) % SECTION_BYTES))
+            columns = (column[order] for column in (self._losses(edges), edges.piece, edges.start))
+            self._section, self._by_stop = section, [*map(memoryview, (bounds, *columns))]
+        bounds, losses, pieces, starts = self._by_stop
+        own = slice(bounds[place], bounds[place + 1])
+        return zip(losses[own], pieces[own], starts[own])
 
 
 def _continues(content: np.ndarray) -> np.ndarray:

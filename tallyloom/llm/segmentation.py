@@ -18,7 +18,7 @@ from tallyloom.llm.arrays import offsets_of
 from tallyloom.llm.piece_lattice import Lattice, PieceModel, PieceTrie
 from tallyloom.llm.texts import WordCache, bounded_slices, byte_lengths, flat_bytes, split_at
 
-_SLICE_BYTES, _LATTICE_BYTES = 2 << 20, 1 << 17
+_SLICE_BYTES = 2 << 20
 _RESULTS = "rank int, score double, ids array<int>"
 
 
@@ -31,7 +31,8 @@ def encode_n_best(
     with fewer segmentations has fewer rows. A null or empty text has one, without ids. Texts get
     the usual leading space but are not normalised, and a character without a piece is spelled in
     byte pieces, so `decode` gives back the very text. With `verify` the same task decodes every
-    row again, and `round_trip` tells whether it did. Other columns pass; nothing is shuffled.
+    row again, and `round_trip` tells whether it did. Very long texts and unbroken words are
+    searched whole and exactly. Other columns pass; nothing is shuffled.
     """
     if n < 1:
         raise ValueError("n must be positive")
@@ -120,8 +121,7 @@ class _Segmenter:
         return split_at(content, offsets + offsets_of(filled), self._trie.breaks(content))
 
     def _viterbi(self, words: pa.Array) -> pa.Array:
-        parts = [*bounded_slices(byte_lengths(words), _LATTICE_BYTES)] or [slice(0)]
-        return pa.concat_arrays([Lattice(self._trie, words[part]).best_paths() for part in parts])
+        return Lattice(self._trie, words).best_paths()
 
 
 def _cheapest(costs: np.ndarray, count: int) -> np.ndarray:

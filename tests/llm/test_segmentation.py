@@ -1,11 +1,13 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyloom.llm import jobs
-from tallyloom.llm.piece_lattice import PieceModel, load_piece_model
+from tallyloom.llm import jobs, piece_lattice
+from tallyloom.llm.piece_lattice import Lattice, PieceModel, PieceTrie, load_piece_model
 from tallyloom.llm.segmentation import decode, encode_n_best
 from tallyloom.llm.tokens import tokenizer_file
 from tests.builders import frame, values
@@ -55,6 +57,35 @@ def test_the_n_best_are_exact_distinct_and_decode_to_the_text(documents, model,
             assert row.decoded == library.decode(row.ids) == (text or "")
 
 
+@pytest.mark.parametrize("section_bytes", [1, 7, 100])
+def test_sections_may_end_inside_pieces_and_characters(model, monkeypatch, section_bytes):
+    trie = PieceTrie(model)
+    words = pa.array(["-" * 150, "a", "🦩é確" * 20, " internationalisation" * 5, "привет" * 20])
+
+    def paths() -> tuple[list, list]:
+        lattice = Lattice(trie, words)
+        found = [list(lattice.search(word, word + 1, 10)) for word in range(len(words))]
+        return lattice.best_paths().to_pylist(), found
+
+    whole = paths()
+    monkeypatch.setattr(piece_lattice, "SECTION_BYTES", section_bytes)
+    assert paths() == whole
+
+
+def test_an_unbroken_word_takes_a_few_numbers_per_byte(model, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "SECTION_BYTES", 256)
+    trie, size = PieceTrie(model), 30_000
+    tracemalloc.start()
+    try:
+        found = list(Lattice(trie, pa.array(["-" * size])).search(0, 1, 3))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    spelled = [b"".join(model.spellings[piece] for piece in ids) for _, (ids,) in found]
+    assert spelled == [b"-" * size] * 3
+    assert peak < 100 * size
+
+
 def test_decoding_takes_any_ids(spark, model):
     library = SentencePieceProcessor(model_file=MODEL_FILE)
     ids = library.encode("Grüße 🦩", add_bos=True, add_eos=True)
