@@ -27,6 +27,9 @@ _WORD = 0
 # A language that never showed a feature is taken to use it this much less than the corpus does.
 _UNSEEN_SHARE = 0.01
 
+# Each feature is expanded to all languages that know it, so only this many are held at a time.
+FEATURES_AT_ONCE = 1 << 16
+
 
 class Level(NamedTuple):
     """The sorted hashes of known features; `offsets` leads to each one's languages and gains.
@@ -65,22 +68,22 @@ class LanguageModel(NamedTuple):
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
     def _scores(self, words: "_Words") -> np.ndarray:
-        scores = np.zeros((len(self.languages), len(words.token)), np.float32)
-        unknown = np.arange(len(words.token))
+        sums = np.zeros((len(self.languages), len(words.token)))
+        hits = np.zeros(len(words.token), np.int64)
         for level in (_WORD, *range(LONGEST_GRAM, 0, -1)):
             features, offsets, languages, gains = self.levels[level]
             if not len(features):
                 continue
-            hashes, owners = words.features(level, unknown)
-            places = np.searchsorted(features, hashes)
-            known = features.take(places, mode="clip") == hashes
-            places, owners = places[known], owners[known]
-            hits, users = np.bincount(owners, minlength=len(unknown)), np.diff(offsets)[places]
-            entries, owners = ranges(offsets[places], users), np.repeat(owners, users)
-            cells = np.ravel_multi_index((languages[entries], unknown[owners]), scores.shape)
-            np.add.at(scores.reshape(-1), cells, np.float32(gains[entries] / hits[owners]))
-            unknown = unknown[hits == 0]
-        return scores
+            for hashes, owners in words.features(level, np.flatnonzero(hits == 0)):
+                places = np.searchsorted(features, hashes)
+                known = features.take(places, mode="clip") == hashes
+                places, owners = places[known], owners[known]
+                users = offsets[places + 1] - offsets[places]
+                entries = ranges(offsets[places], users)
+                cells = np.ravel_multi_index((languages[entries], owners.repeat(users)), sums.shape)
+                np.add.at(sums.reshape(-1), cells, gains[entries].astype(float))
+                np.add.at(hits, owners, 1)
+        return np.divide(sums, np.maximum(hits, 1), out=sums)
 
 
 def train_language_model(
@@ -146,15 +149,17 @@ class _Words:
         self._hashes = SpanHashes(mix(np.where(is_letter, points, ord(" "))))
         self.token = np.cumsum(points == ord(" "))[self._starts] - 1
 
-    def features(self, level: int, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the chosen words or their n-grams, and each one's place in `chosen`."""
+    def features(self, level: int, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In bounded parts, the hashes of the chosen words or their n-grams, and whose they are."""
         starts, lengths = self._starts[chosen], self._lengths[chosen]
-        if level == _WORD:
-            return self._hashes(starts, lengths), np.arange(len(chosen))
         if level == 1:
             starts, lengths = starts + 1, lengths - 2
-        counts = np.maximum(lengths - level + 1, 0)
-        return self._hashes(ranges(starts, counts), level), owners_of(counts)
+        widths = lengths if level == _WORD else np.full(len(chosen), level)
+        offsets = offsets_of(np.maximum(lengths - widths + 1, 0))
+        for first in range(0, offsets[-1], FEATURES_AT_ONCE):
+            numbers = np.arange(first, min(first + FEATURES_AT_ONCE, offsets[-1]))
+            at = offsets.searchsorted(numbers, "right") - 1
+            yield self._hashes(starts[at] + numbers - offsets[at], widths[at]), chosen[at]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,13 +175,13 @@ def _features_of(label: pa.Scalar, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     words = _Words(tokens)
     uses = np.bincount(token_at, minlength=len(tokens))[words.token]
     for level in range(LONGEST_GRAM + 1):
-        hashes, owners = words.features(level, np.arange(len(uses)))
-        features, feature_at = np.unique(hashes, return_inverse=True)
-        yield pa.record_batch(
-            {
-                "label": pa.repeat(label, len(features)),
-                "level": np.full(len(features), level, np.int32),
-                "feature": features.view(np.int64),
-                "n": np.bincount(feature_at, uses[owners]).astype(float),
-            }
-        )
+        for hashes, owners in words.features(level, np.arange(len(uses))):
+            features, feature_at = np.unique(hashes, return_inverse=True)
+            yield pa.record_batch(
+                {
+                    "label": pa.repeat(label, len(features)),
+                    "level": np.full(len(features), level, np.int32),
+                    "feature": features.view(np.int64),
+                    "n": np.bincount(feature_at, uses[owners]),
+                }
+            )

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyloom.llm import jobs
+from tallyloom.llm import jobs, language
 from tallyloom.llm.language import LanguageModel, identify_language, train_language_model
 from tallyloom.llm.sampling import held_out
 from tests.builders import by_key
@@ -56,6 +56,13 @@ def test_scores_agree_with_backing_off_word_by_word(model, words):
     assert found["score"] == pytest.approx(expected, abs=1e-5)
 
 
+def test_a_word_scores_alike_when_its_grams_come_in_parts(model, monkeypatch):
+    texts = pa.array(["schreibtthepupil" * 40, "the x schülerinnen", "", "qqq"])
+    whole = model.predict(texts)
+    monkeypatch.setattr(language, "FEATURES_AT_ONCE", 3)
+    assert model.predict(texts) == whole
+
+
 def test_odd_unseen_and_long_texts(documents, model):
     expected = {
         None: "und",
