@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from tallyloom.llm.arrays import offsets_of
 from tallyloom.llm.texts import WordCache, bounded_slices, byte_lengths, flat_bytes, split_at
 
-_IS_ALPHANUMERIC = np.array([bytes([value]).isalnum() for value in range(256)])
+# All that is white space in some version of Unicode.
+_WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]
 
 # No word holds this text, since words are cut at such spaces.
 _BETWEEN_WORDS = " 0 1 2"
@@ -31,9 +32,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
 
-    A plain byte-level BPE always cuts before a space that has a letter or digit beside it. Texts
-    are then cut there beforehand, so that each distinct word is merged once, and by tiktoken,
-    which applies the same merges several times faster.
+    Texts are first cut where a plain byte-level BPE is sure to cut. Each distinct word is then
+    merged once, and by tiktoken, which applies the same merges several times faster.
     """
 
     def __init__(self, definition: str):
@@ -44,12 +44,14 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._merger = _merger_for(json.loads(definition))
         self._by_word = WordCache(self._encode_words) if self._merger else None
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._word_begins = _SureCuts([token.content for token in added])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and the offsets of the texts in them."""
         if self._by_word:
             content, offsets = flat_bytes(texts)
-            words, bounds = split_at(content, offsets, _word_begins(content, offsets))
+            words, bounds = split_at(content, offsets, self._word_begins(content, offsets))
             ids = self._by_word(words)
         else:
             ids, bounds = self._encode(texts), slice(None)
@@ -111,11 +113,36 @@ def _merger_for(definition: dict) -> tiktoken.Encoding | None:
     )
 
 
-def _word_begins(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    begins = content == ord(" ")
-    spaces = np.flatnonzero(begins)
-    before, after = (content.take(spaces + side, mode="clip") for side in (-1, 1))
-    begins[spaces] = _IS_ALPHANUMERIC[before] | _IS_ALPHANUMERIC[after]
-    # What follows the last byte of a text belongs to the next one.
-    begins[offsets[offsets > 0] - 1] = False
-    return begins
+class _SureCuts:
+    """The bytes before which a byte-level BPE cuts, whichever version of Unicode it knows.
+
+    It does where white space begins, before a space that leads an ASCII letter or digit, and
+    where ASCII letters or digits give way to another kind of ASCII character.
+    """
+
+    def __init__(self, added_tokens: list[str]):
+        letter, digit, self._blank = (
+            np.array([test(bytes([value])) for value in range(256)])
+            for test in (bytes.isalpha, bytes.isdigit, bytes.isspace)
+        )
+        self._alphanumeric = letter | digit
+        # Looked up by the bytes before and after a place.
+        self._run_ends = (letter[:, None] & ~letter) | (digit[:, None] & ~digit)
+        self._run_ends[:, 0x80:] = False
+        for pair in chain.from_iterable(pairwise(token.encode()) for token in added_tokens):
+            self._run_ends[pair] = False
+        # Looked up by the three bytes before a place, nearest first.
+        self._follows_blank = np.zeros((256, 256, 256), bool)
+        for blank in _WHITE_SPACE:
+            self._follows_blank[tuple(reversed(blank.encode()))] = True
+
+    def __call__(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        pairs = np.roll(content, 1).astype(np.uint16) << 8 | content
+        begins = self._run_ends.reshape(-1)[pairs]
+        blanks = np.flatnonzero(self._blank[content])
+        after, *before = (content.take(blanks + step, mode="clip") for step in (1, -1, -2, -3))
+        leads_word = (content[blanks] == ord(" ")) & self._alphanumeric[after]
+        begins[blanks] = leads_word | ~self._follows_blank[tuple(before)]
+        # What follows the last byte of a text belongs to the next one.
+        begins[offsets[offsets > 0] - 1] = False
+        return begins

@@ -1,6 +1,7 @@
 import time
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -85,6 +86,25 @@ def test_ids_are_those_of_the_tokenizer(name):
     compare()
 
 
+def test_ids_are_right_between_any_kinds_of_character():
+    definition = Path(TOKENIZER).read_text(encoding="utf-8")
+    kinds = [*" \n\t\r\x0b\x1c\x85\xa0\u180e\u2003\u3000s7'.я。", "<|endoftext|>", "'ll"]
+    texts = ["".join(parts) + end for parts in product(kinds, repeat=3) for end in ("", "a", " ")]
+    ids, offsets = TextEncoder(definition)(pa.array(texts))
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [e.ids for e in expected]
+
+
+@pytest.mark.parametrize("phrase", ["12345\n", '{"key":17},', "да нет ", "確認しました。\n"])
+def test_long_texts_without_latin_words_are_merged_in_small_parts(phrase, monkeypatch):
+    encoder, text = TextEncoder(Path(TOKENIZER).read_text(encoding="utf-8")), phrase * 2000
+    by_word, seen = encoder._by_word, []
+    monkeypatch.setattr(encoder, "_by_word", lambda words: seen.append(words) or by_word(words))
+    ids, _ = encoder(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(TOKENIZER).encode(text).ids
+    assert max(map(len, seen[0].to_pylist())) < 20
+
+
 def test_the_job_places_every_token_in_nearly_the_fewest_sequences(spark, corpus):
     tokenizer, expected = Tokenizer.from_file(TOKENIZER), set()
     texts = by_key(spark.read.parquet(f"{corpus}/documents.parquet"), "doc_id", "text")
