@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyloom.sources.files import hadoop_path
 
@@ -17,6 +17,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/{purpose}-{uuid4().hex}"
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that compresses with Zstandard. Spark's default hardly shrinks ids and digests."""
+    return rows.write.option("compression", "zstd")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage by writing them to the shared folder.
 
@@ -24,7 +29,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    compact_writer(rows).parquet(path)
     files, written = hadoop_path(spark, path)
     files.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)

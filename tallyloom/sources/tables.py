@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.operators.reshape import no_rows
 from tallyloom.sources.files import Folder
-from tallyloom.sources.scratch import scratch_folder
+from tallyloom.sources.scratch import compact_writer, scratch_folder
 
 PartitionValue = int | date | None
 
@@ -70,7 +70,7 @@ class Table:
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
         """Make `rows` the table, and return them as stored."""
         previous, version = self._last_commit(), _new_version()
-        rows.write.parquet(f"{self._versions}/{version}")
+        compact_writer(rows).parquet(f"{self._versions}/{version}")
         self._commit(previous, rows.schema, [version], notes)
         return self.read()
 
@@ -160,7 +160,7 @@ class PartitionedTable(Table):
     def _save_partitions(self, rows: DataFrame) -> list[str]:
         version = _new_version()
         path = f"{self._versions}/{version}"
-        rows.write.partitionBy(self.column).parquet(path)
+        compact_writer(rows).partitionBy(self.column).parquet(path)
         return [f"{version}/{name}" for name in Folder(self.spark, path).names(f"{self.column}=*")]
 
 

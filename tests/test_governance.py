@@ -194,3 +194,15 @@ def test_any_glossary_applies_unless_it_gives_two_columns_one_name(spark, tmp_pa
     assert warehouse.names() == ["units"]
     report = conform_tables(warehouse, ["units"], Glossary({"subsidiary": "parent"}))
     assert values(report, "column_name") == ["a.b", "entity", "parent"]
+
+
+def test_originals_and_conformed_copies_are_stored_compactly(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    digest = F.md5(F.col("id").cast("string")).alias("key")
+    rows = spark.range(10_000, numPartitions=1).select(digest, F.lit(2025).alias("fiscal_year"))
+    warehouse.partitioned("keys", "fiscal_year").replace(rows)
+    conform_tables(warehouse, ["keys"], COMPANY_GLOSSARY)
+    for name in ("keys", "conformed_keys"):
+        assert values(warehouse[name], "key") == values(rows, "key")
+        stored = sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet"))
+        assert stored < 20 * rows.count()
