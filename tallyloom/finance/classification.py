@@ -1,5 +1,6 @@
 """Placing ledger lines in the functional account hierarchy and in their fiscal period."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -106,11 +107,16 @@ def place_in_hierarchy(postings: DataFrame, account_map: DataFrame) -> DataFrame
     return placed.withColumn("signed_amount", signed).drop("amount", *MAPPING_KEY)
 
 
-def classify(ledger_lines: DataFrame, account_map: DataFrame) -> DataFrame:
+def classify(
+    ledger_lines: DataFrame,
+    account_map: DataFrame,
+    carry: Sequence[str] = ("line_id", "post_date", "loaded_at", "counterparty"),
+) -> DataFrame:
     """Ledger lines with `LINE_COLUMNS`, `post_date` and `loaded_at`.
 
     A line belongs to the fiscal year of the export it came in. `raw_month` is the month of its
-    date, and `post_month` that month moved into the fiscal year if it lies outside.
+    date, and `post_month` that month moved into the fiscal year if it lies outside. `carry` names
+    the columns that are copied as they are.
     """
     raw_month = F.last_day("post_date")
 
@@ -119,10 +125,7 @@ def classify(ledger_lines: DataFrame, account_map: DataFrame) -> DataFrame:
         return F.coalesce(named, F.lit(NO_LEVEL))
 
     postings = ledger_lines.select(
-        "line_id",
-        "post_date",
-        "loaded_at",
-        "counterparty",
+        *carry,
         "amount",
         F.col("export_year").alias("fiscal_year"),
         raw_month.alias("raw_month"),
@@ -137,4 +140,31 @@ def classify(ledger_lines: DataFrame, account_map: DataFrame) -> DataFrame:
 
 def classify_closed(ledger_lines: DataFrame, account_map: DataFrame, as_of: date) -> DataFrame:
     """`classify` for the lines dated in closed months; the date filter reaches the scan."""
-    return classify(ledger_lines.where(F.col("post_date") <= last_closed_month(as_of)), account_map)
+    return classify(_closed(ledger_lines, as_of), account_map)
+
+
+def ledger_totals(ledger_lines: DataFrame, as_of: date) -> DataFrame:
+    """The closed months of the ledger, with the lines that `classify` places alike added up.
+
+    The totals are fewer than the lines and narrower than classified rows. They are sorted within
+    partitions, because neighbours that share an account compress well in files and shuffles.
+    """
+    alike = {
+        "account_label": F.substring_index("account_label", " ", 1),
+        **{
+            name: F.col(name)
+            for name in ("account_type", "department_leaf", "department_path", "subsidiary")
+        },
+        "export_year": F.col("export_year"),
+        "post_date": F.last_day("post_date"),
+    }
+    return (
+        _closed(ledger_lines, as_of)
+        .groupBy(*(value.alias(name) for name, value in alike.items()))
+        .agg(F.sum("amount").alias("amount"))
+        .sortWithinPartitions(*alike)
+    )
+
+
+def _closed(ledger_lines: DataFrame, as_of: date) -> DataFrame:
+    return ledger_lines.where(F.col("post_date") <= last_closed_month(as_of))

@@ -30,17 +30,19 @@ _ACCOUNT_GROUP = ("entity", "account_group")
 # A sort cannot divide equal keys among tasks, so every order ends in a column that grows.
 _NEWEST_FIRST = ("-post_month", "account_number", "department", "entity")
 
+LEDGER_TOTALS = Dataset(
+    "ledger_totals", classification.ledger_totals, ("ledger_lines",), parameters=("as_of",)
+)
 ACTUALS_STATEMENT = Dataset(
     "income_statement_actuals",
-    statements.actuals_statement,
-    LEDGER,
-    parameters=("as_of",),
+    statements.actuals_from_totals,
+    (LEDGER_TOTALS, "account_map"),
     order=_NEWEST_FIRST,
 )
 DENSE_STATEMENT = Dataset(
     "income_statement_dense",
-    statements.dense_statement,
-    LEDGER,
+    statements.dense_from_totals,
+    (LEDGER_TOTALS, "account_map"),
     parameters=("as_of", "first_month"),
     order=_NEWEST_FIRST,
     partition_by="fiscal_year",

@@ -16,7 +16,9 @@ from tallyloom.finance.classification import (
     COST_OF_SALES,
     OPERATING_EXPENSES,
     REVENUE,
+    classify,
     classify_closed,
+    ledger_totals,
 )
 from tallyloom.functions.measures import MONEY, money_total, ratio
 from tallyloom.functions.periods import (
@@ -26,6 +28,7 @@ from tallyloom.functions.periods import (
     last_closed_month,
     month_ends,
 )
+from tallyloom.operators.reshape import moved_last
 from tallyloom.operators.series import fill_months, mean_over
 
 # The attributes that tell the rows of one account and month apart.
@@ -40,11 +43,16 @@ def actuals_statement(ledger_lines: DataFrame, account_map: DataFrame, as_of: da
 
     Postings moved into their fiscal year keep rows of their own, told apart by `raw_month`.
     """
-    monthly = (
-        classify_closed(ledger_lines, account_map, as_of)
-        .groupBy("fiscal_year", "post_month", "raw_month", *ATTRIBUTES)
-        .agg(F.sum("signed_amount").alias("amount"))
-    )
+    totals = ledger_totals(ledger_lines, as_of)
+    return actuals_from_totals(totals, account_map)
+
+
+def actuals_from_totals(
+    totals: DataFrame, account_map: DataFrame
+) -> DataFrame:
+    """`actuals_statement` from `ledger_totals`."""
+    periods = ["fiscal_year", "post_month", "raw_month"]
+    monthly = _amounts_by_account(totals, account_map, periods)
     year = F.col("fiscal_year")
     return monthly.select(
         F.concat(F.lit("FY"), year.cast("string")).alias("fiscal_year"),
@@ -73,12 +81,30 @@ def dense_statement(
     `keep_incomplete` shows those amounts, and `by_calendar` compares each combination with its
     own earlier months.
     """
-    monthly = monthly_amounts(ledger_lines, account_map, ATTRIBUTES, as_of)
+    return dense_from_totals(
+        ledger_totals(ledger_lines, as_of),
+        account_map,
+        as_of,
+        first_month,
+        keep_incomplete=keep_incomplete,
+        by_calendar=by_calendar,
+    )
+
+
+def dense_from_totals(
+    totals: DataFrame,
+    account_map: DataFrame,
+    as_of: date,
+    first_month: date,
+    *,
+    keep_incomplete: bool = False,
+    by_calendar: bool = False,
+) -> DataFrame:
+    """`dense_statement` from `ledger_totals`."""
+    monthly = _amounts_by_account(totals, account_map, ["post_month"])
     if not keep_incomplete:
         monthly = monthly.withColumn("amount", F.when(is_complete(), F.col("amount")))
-    # Filling and comparing share this partitioning, so only the unfilled rows are shuffled.
-    by_account = monthly.repartition(*ACCOUNT)
-    filled = fill_months(by_account, ATTRIBUTES, "post_month", closed_months(as_of, first_month))
+    filled = fill_months(monthly, ATTRIBUTES, "post_month", closed_months(as_of, first_month))
     year = fiscal_year("post_month")
     return filled.select(
         year.alias("fiscal_year"),
@@ -162,6 +188,21 @@ def is_complete() -> Column:
     return entity & name & number
 
 
+def _amounts_by_account(
+    totals: DataFrame, account_map: DataFrame, periods: Sequence[str]
+) -> DataFrame:
+    """The signed `amount` per attribute combination and `periods`, partitioned by account.
+
+    Summing, filling and comparing share this partitioning, so only the totals are shuffled.
+    """
+    return (
+        moved_last(classify(totals, account_map, carry=()), "entity")
+        .repartition(*ACCOUNT)
+        .groupBy(*ATTRIBUTES, *periods)
+        .agg(F.sum("signed_amount").cast(totals.schema["amount"].dataType).alias("amount"))
+    )
+
+
 def _fiscal_bounds(year: Column) -> list[Column]:
     return [
         fiscal_first_month(year).alias("fy_start_month"),
@@ -174,7 +215,9 @@ def _comparatives(keys: Sequence[str], tie_break: Sequence[str] = ()) -> list[Co
 
     Rows are months only where a series has exactly one row in each month.
     """
-    series = Window.partitionBy(*keys).orderBy("post_month", *tie_break)
+    # With the entity last, rows that share their account texts stay together and compress well.
+    entity_last = sorted(keys, key=lambda name: name == "entity")
+    series = Window.partitionBy(*entity_last).orderBy("post_month", *tie_break)
     return [
         F.lag("amount", 1).over(series).alias("prior_month_amount"),
         mean_over("amount", series.rowsBetween(-3, -1)).alias("trailing_3_avg"),

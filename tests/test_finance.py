@@ -11,6 +11,7 @@ from tallyloom.finance import audits, budget, counterparties, forecast, jobs, lo
 from tallyloom.finance.classification import classify
 from tallyloom.finance.estimates import posting_quantiles
 from tallyloom.functions.periods import month_ends
+from tallyloom.plans.datasets import store
 from tallyloom.plans.exports import Export, export_all
 from tallyloom.sources.csv import write_csv
 from tallyloom.sources.extracts import SourceError, check_tables, read_table
@@ -300,3 +301,18 @@ def test_the_dense_job_takes_the_options_of_the_statement(spark, extract):
     dense = jobs.income_statement_dense(spark, folder, by_calendar=True, **options)
     earlier = values(dense, "prior_month_amount", "post_month", "sub_department")
     assert earlier == [None, None, -1, -2, 0, 0]
+
+
+def test_both_statements_come_from_one_scan_of_the_ledger(spark, extract, written_plans):
+    ledger = [
+        line("2024-07-02", 1, department_path="Sales : East"),
+        line("2024-07-09", 2, department_path="Sales : East", account_label="4000 Old name"),
+        line("2024-07-31", 4, department_path="Support : East"),
+        line("2024-10-01", 8),
+    ]
+    folder = extract(ledger_lines=ledger, account_map=[account("4000", "Revenue")] * 2)
+    datasets = [jobs.ACTUALS_STATEMENT, jobs.DENSE_STATEMENT]
+    stored = store(spark, datasets, folder, None, {"as_of": AS_OF, "first_month": FIRST_MONTH})
+    assert sum("line_id" in plan and "Relation [" in plan for plan in written_plans) == 1
+    assert values(stored["income_statement_actuals"], "amount") == [14]
+    assert values(stored["income_statement_dense"], "amount", "post_month") == [14, 0, 0]
