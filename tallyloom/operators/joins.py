@@ -102,6 +102,21 @@ def lookup(
     return joined.drop(*twins.values())
 
 
+def colocate(
+    facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys
+) -> tuple[DataFrame, list[str]]:
+    """Left join on `key`, and name the columns by which the result is partitioned.
+
+    Grouping by these columns and more needs no further shuffle. Hot values are salted, but the
+    facts that agree in `key` and `hot.row_id` stay together.
+    """
+    keys = [key]
+    if key in hot.salts:
+        facts, dimension = _salt(facts, dimension, key, hot)
+        keys.append("_salt")
+    return facts.repartition(*keys).join(dimension.hint("shuffle_hash"), keys, "left"), keys
+
+
 def _salt(
     facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,9 @@ from tallyloom.functions.lists import greatest_element
 from tallyloom.functions.text import without
 from tallyloom.operators.joins import HotKeys, lookup
 
+# People, each an id, a name and a region, are broadcast up to this number.
+BROADCAST_PEOPLE = 1_000_000
+
 # The prefix that the services system puts before the values of each picklist column.
 PICKLIST_PREFIXES = {
     "account_status_id": "/AccountStatus/",
@@ -37,6 +40,10 @@ def directory_entries(directory: DataFrame, kind: str) -> DataFrame:
     return directory.where(F.col("entry_kind") == kind)
 
 
+def broadcast_if_few(people: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(people) if count <= BROADCAST_PEOPLE else people
+
+
 def project_items(work_items: DataFrame) -> DataFrame:
     """The work items that are projects, with their own id as `project_id`."""
     projects = work_items.where(F.col("item_kind") == "Project")

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.dedup import keep_greatest
-from tallyloom.operators.joins import HotKeys, find_hot_keys, lookup
+from tallyloom.operators.joins import HotKeys, colocate, find_hot_keys, lookup
+from tallyloom.operators.reshape import moved_last, stack
 from tallyloom.services import columns, records
+from tallyloom.sources.scratch import materialize
 
 _BOOKED_TO = ("timesheet_id", "work_item_id", "project_id")
 _ENTRY_IDS = (*_BOOKED_TO, "loaded_at")
@@ -19,21 +21,16 @@ _ENTRY_USERS = {
     "approved_by_id": ("approved_by_name",),
 }
 
+# The texts of an entry whose length differs from one entry to the next.
+_VARYING = ("regular_hours", "charged", "external_id", "comment_text")
 
-def locate(timesheets: DataFrame, items: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+
+def locate(timesheets: DataFrame, items: DataFrame) -> DataFrame:
     """Join each entry's work item, whose project takes precedence over the entry's own.
 
     `work_item_id` becomes null if the work item is unknown.
     """
-    known = items.withColumnRenamed("project_id", "item_project_id").withColumn(
-        "found_item_id", F.col("work_item_id")
-    )
-    found = {
-        "work_item_id": F.col("found_item_id"),
-        "project_id": F.coalesce("item_project_id", "project_id"),
-    }
-    joined = lookup(timesheets, known, "work_item_id", hot=hot)
-    return joined.withColumns(found).drop("found_item_id", "item_project_id")
+    return _with_found_ids(lookup(timesheets, _known_items(items), "work_item_id"))
 
 
 def resolved_entries(
@@ -72,7 +69,7 @@ def billing_entries(
 ) -> DataFrame:
     """The staged entries' hours, money, billing flags and customer, and `reported_by_id`.
 
-    Reports that need no more than this start here, at three narrow shuffles instead of seven.
+    Reports that need no more than this start here, and shuffle only narrow rows.
     """
     entries = timesheets.select(
         *_ENTRY_IDS,
@@ -99,19 +96,18 @@ def staged_entries(timesheets: DataFrame, work_items: DataFrame, directory: Data
         timesheets,
         "timesheet_id",
         [*_BOOKED_TO, *_ENTRY_USERS],
-        lambda sample: locate(sample, item_projects),
+        lambda sample: locate(_with_booking(sample), item_projects).withColumn(
+            "work_item_id", F.col("booking.work_item_id")
+        ),
     )
     if "timesheet_id" in hot.salts:
         # The copies of one entry share a salt, so those that cannot be kept are dropped early.
         timesheets = keep_greatest(timesheets, _BOOKED_TO, ["loaded_at"])
 
-    # The users are joined first, while the rows are still narrow.
-    named = timesheets
-    for user_id, attributes in _ENTRY_USERS.items():
-        named = records.with_user(named, directory, user_id, *attributes, hot=hot)
     items = records.work_item_details(work_items, directory)
     projects = records.project_customers(work_items, directory)
-    kept = _one_per_work_item(named, items, projects, hot=hot)
+    overruled = _overruled_bookings(timesheets, item_projects, projects, hot)
+    kept = _latest_deliveries(timesheets, overruled, items, hot)
     derived = {
         "implementation_type": F.coalesce("implementation_type", "project_implementation_type"),
         # Reports name the manager of the work item as the project's.
@@ -121,6 +117,7 @@ def staged_entries(timesheets: DataFrame, work_items: DataFrame, directory: Data
     return (
         _with_shares(kept, records.project_details(projects, work_items, directory), hot)
         .transform(_converted, directory)
+        .transform(_with_users, directory, hot)
         .withColumns(derived)
         .fillna(unknown)
         .select(*columns.STAGED)
@@ -132,12 +129,69 @@ def flat_report(timesheets: DataFrame, work_items: DataFrame, directory: DataFra
     return staged_entries(timesheets, work_items, directory).drop(*columns.NOT_IN_FLAT_REPORT)
 
 
+def _known_items(items: DataFrame) -> DataFrame:
+    return items.withColumnRenamed("project_id", "item_project_id").withColumn(
+        "found_item_id", F.col("work_item_id")
+    )
+
+
+def _with_found_ids(joined: DataFrame) -> DataFrame:
+    """Settle the work item and project of entries that have been joined to `_known_items`."""
+    found = {
+        "work_item_id": F.col("found_item_id"),
+        "project_id": F.coalesce("item_project_id", "project_id"),
+    }
+    return joined.withColumns(found).drop("found_item_id", "item_project_id")
+
+
+def _with_booking(timesheets: DataFrame) -> DataFrame:
+    """Add `booking`, the ids of entry, work item and project as they were delivered."""
+    return timesheets.withColumn("booking", F.struct(*_BOOKED_TO))
+
+
+def _overruled_bookings(
+    timesheets: DataFrame, items: DataFrame, projects: DataFrame, hot: HotKeys
+) -> DataFrame:
+    """Of the entries that were booked in several ways, the bookings that are not kept."""
+    rivals = timesheets.select(*_ENTRY_IDS)
+    # Entries with one booking need no decision, but a window would give a hot entry to one task.
+    if "timesheet_id" not in hot.salts:
+        by_booking = Window.partitionBy("timesheet_id").orderBy("work_item_id", "project_id")
+        rivals = (
+            rivals.withColumn("place", F.dense_rank().over(by_booking))
+            .withColumn("bookings", F.max("place").over(Window.partitionBy("timesheet_id")))
+            .where(F.col("bookings") > 1)
+            .select(*_ENTRY_IDS)
+        )
+    rivals = materialize(rivals)
+    kept = _one_per_work_item(_with_booking(rivals), items, projects)
+    return materialize(rivals.select(*_BOOKED_TO).subtract(kept.select("booking.*")))
+
+
+def _latest_deliveries(
+    timesheets: DataFrame, overruled: DataFrame, items: DataFrame, hot: HotKeys
+) -> DataFrame:
+    """`locate` the latest delivery of each booking that is not `overruled`, in one shuffle.
+
+    An overruled booking travels with its deliveries and outranks them, which spares a join.
+    """
+    marked = stack([timesheets, overruled.withColumn("is_overruled", F.lit(True))])
+    joined, keys = colocate(moved_last(marked, *_VARYING), _known_items(items), "work_item_id", hot)
+    booking = [*keys, "timesheet_id", "project_id"]
+    latest = keep_greatest(joined, booking, ["is_overruled", "loaded_at"])
+    return moved_last(_with_found_ids(latest.where(F.isnull("is_overruled"))), *_VARYING)
+
+
+def _with_users(entries: DataFrame, directory: DataFrame, hot: HotKeys) -> DataFrame:
+    users = records.directory_entries(directory, "User")
+    people = records.broadcast_if_few(users.dropDuplicates(["entry_id"]), users.count())
+    for user_id, attributes in _ENTRY_USERS.items():
+        entries = records.with_user(entries, people, user_id, *attributes, hot=hot)
+    return entries
+
+
 def _one_per_work_item(
-    timesheets: DataFrame,
-    items: DataFrame,
-    projects: DataFrame,
-    carry: Sequence[str] = (),
-    hot: HotKeys | None = None,
+    timesheets: DataFrame, items: DataFrame, projects: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Keep one delivery of each entry and work item, among those with a known project.
 
@@ -146,16 +200,19 @@ def _one_per_work_item(
     """
     is_live = F.isnotnull("customer_go_live_date").alias("is_live")
     known = projects.select("project_id", is_live, *carry)
-    candidates = lookup(locate(timesheets, items, hot), known, "project_id", "inner", hot=hot)
+    candidates = lookup(locate(timesheets, items), known, "project_id", "inner")
     return keep_greatest(
         candidates, ["timesheet_id", "work_item_id"], ["is_live", "project_id", "loaded_at"]
     )
 
 
 def _with_project(kept: DataFrame, projects: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Join `projects` and the number of entries of each, `project_rows`, in one lookup."""
+    """Join `projects` and the number of entries of each, `project_rows`, in one lookup.
+
+    Entries of other projects are dropped.
+    """
     sizes = kept.groupBy("project_id").agg(F.count("*").alias("project_rows"))
-    return lookup(kept, sizes.join(projects, "project_id", "left"), "project_id", hot=hot)
+    return lookup(kept, sizes.join(projects, "project_id"), "project_id", "inner", hot=hot)
 
 
 def _with_shares(kept: DataFrame, projects: DataFrame, hot: HotKeys | None = None) -> DataFrame:

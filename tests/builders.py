@@ -1,11 +1,13 @@
 """Building small frames, and reading results back."""
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tallyloom.session import session_settings
 from tallyloom.sources.schemas import SCHEMAS
 
 
@@ -38,3 +40,13 @@ def executed_plan(rows: DataFrame) -> str:
     """Run the frame and return its plan as adaptive execution left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffles_with(rows: DataFrame, column: str) -> int:
+    """How many shuffles carry a column when Spark finds no table small enough to broadcast."""
+    spark = rows.sparkSession
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, large):
+        execution = rows.select("*")._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return sum(f"{column}#" in sent for sent in re.findall(r"\) Exchange\nInput (.*)", plan))

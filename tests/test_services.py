@@ -2,7 +2,7 @@ import pytest
 
 from tallyloom.services import integrity, jobs, risk, staging, star
 from tallyloom.services.columns import NO_DATA, NO_REGION
-from tests.builders import by_key, values
+from tests.builders import by_key, shuffles_with, values
 from tests.comparison import assert_matches_definition
 
 
@@ -126,3 +126,31 @@ def test_salting_changes_no_result(spark, damaged_extract, as_if_large, tmp_path
     for job in (jobs.stg_timesheet, jobs.timesheet_star):
         result = job(spark, damaged_extract, str(tmp_path))
         assert_matches_definition(result, job.__name__, damaged_extract)
+
+
+def test_staging_settles_rival_bookings_on_their_ids_alone(source, work_items, directory):
+    deliveries = [
+        entry("copied", "t1", comment_text="kept"),
+        entry("copied", "t1", comment_text="kept"),
+        entry("moved back", "t1", "p2"),
+        entry("moved back", "t1", None, day=2),
+        entry("moved back", "t1", "p2", day=3, comment_text="kept"),
+        entry("live wins", "t2", "p1", comment_text="kept"),
+        entry("live wins", "t2", "p2", day=2),
+        entry("known wins", "t2", "p2", comment_text="kept"),
+        entry("known wins", "t2", "void", day=2),
+        entry("greater id wins", "lost", "p3", comment_text="kept"),
+        entry("greater id wins", None, "p2", day=2),
+        entry("no project", "t3", "p1"),
+    ]
+    timesheets = source("timesheets", *deliveries).repartition(2).checkpoint()
+    staged = staging.staged_entries(timesheets, work_items, directory)
+    assert by_key(staged, "timesheet_id", "work_item_id", "project_id", "comment_text") == {
+        "copied": ("t1", "p1", "kept"),
+        "moved back": ("t1", "p1", "kept"),
+        "live wins": ("t2", "p1", "kept"),
+        "known wins": ("t2", "p2", "kept"),
+        "greater id wins": (None, "p3", "kept"),
+    }
+    # By work item, by project and, since not even the rates are broadcast here, by currency.
+    assert shuffles_with(staged, "comment_text") == 3
