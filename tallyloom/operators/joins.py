@@ -4,9 +4,11 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.reshape import stack
+
 # A value is hot if it holds at least this many rows, and this part of its table.
 HOT_ROWS = 50_000
 HOT_SHARE = 0.005
@@ -117,13 +119,39 @@ def colocate(
     return facts.repartition(*keys).join(dimension.hint("shuffle_hash"), keys, "left"), keys
 
 
+def lookup_within(facts: DataFrame, dimension: DataFrame, group: str, key: str) -> DataFrame:
+    """Left join on `group` and `key` that partitions by `group` alone. Nulls match.
+
+    The dimension has at most one row per group and key. A join would partition by both columns,
+    and the facts would be shuffled again for the next step on `group`. No group may be hot.
+    """
+    attributes = [name for name in dimension.columns if name not in (group, key)]
+    records = dimension.select(group, key, F.struct(*attributes).alias("_record"))
+    record = F.first("_record", ignorenulls=True).over(Window.partitionBy(group, key))
+    return (
+        stack([facts, records])
+        .repartition(group)
+        .withColumn("_found", record)
+        .where(F.isnull("_record"))
+        .select(*facts.columns, "_found.*")
+    )
+
+
+def portion(key: str, hot: HotKeys) -> Column:
+    """The portion of its hot `key` value into which a fact falls; 0 for other values."""
+    return F.pmod(F.hash(hot.row_id), _portions(key, hot)) if key in hot.salts else F.lit(0)
+
+
+def _portions(key: str, hot: HotKeys) -> Column:
+    per_value = F.create_map(*(F.lit(part) for entry in hot.salts[key].items() for part in entry))
+    return F.coalesce(F.try_element_at(per_value, F.xxhash64(key)), F.lit(1))
+
+
 def _salt(
     facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
     """Give each hot fact one salt and its dimension row all of them; other rows get salt 0."""
-    per_value = F.create_map(*(F.lit(part) for entry in hot.salts[key].items() for part in entry))
-    salts = F.coalesce(F.try_element_at(per_value, F.xxhash64(key)), F.lit(1))
     return (
-        facts.withColumn("_salt", F.pmod(F.hash(hot.row_id), salts)),
-        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        facts.withColumn("_salt", portion(key, hot)),
+        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), _portions(key, hot) - 1))),
     )

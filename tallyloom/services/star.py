@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.dedup import one_per_key
-from tallyloom.operators.joins import find_hot_keys, lookup
-from tallyloom.operators.reshape import to_long
+from tallyloom.operators.joins import find_hot_keys, lookup, lookup_within, portion
+from tallyloom.operators.reshape import moved_last, to_long
 from tallyloom.services.columns import (
     AMORTIZED,
     CUSTOMER_ATTRIBUTES,
@@ -20,6 +20,8 @@ from tallyloom.services.columns import (
     PROJECT_LABELS,
     WORK_ITEM_LABELS,
 )
+from tallyloom.services.records import broadcast_if_few
+from tallyloom.sources.scratch import materialize
 
 # Each role of a person on an entry: its column prefix, and its label and staged name column.
 ROLES = {
@@ -101,15 +103,14 @@ def flatten(
 ) -> DataFrame:
     """Exactly one row per entry with the attributes of all its keys.
 
-    Every table is first reduced to one row per key. The narrow ones are joined first, so that
-    the wide ones do not travel through their shuffles.
+    Every table is first reduced to one row per key. Currencies and people are joined first.
+    The entries are then shuffled once, by engagement: a project with a customer, in portions if
+    it is hot. The wide rows of work items, projects and customers go to the engagements that
+    name them.
     """
-    per_key = {"currency_key": one_per_key(currencies, "currency_key", ["currency_symbol"])}
-    people = users.groupBy("user_key", "user_role").agg(F.min("user_name"), F.min("user_region"))
-    for role, (label, _) in ROLES.items():
-        in_role = people.where(F.col("user_role") == label).drop("user_role")
-        per_key[f"{role}_key"] = in_role.toDF(f"{role}_key", f"{role}_name", f"{role}_region")
-    per_key["customer_key"] = one_per_key(customers, "customer_key", CUSTOMER_ATTRIBUTES)
+    narrow = {"currency_key": one_per_key(currencies, "currency_key", ["currency_symbol"])}
+    narrow |= _people_by_role(users)
+    per_key = {"customer_key": one_per_key(customers, "customer_key", CUSTOMER_ATTRIBUTES)}
     for key, dimension, attributes, facts, figures in (
         ("work_item_key", work_items, WORK_ITEM_LABELS, work_item_costs, _WORK_ITEM_FACTS),
         ("project_key", projects, _PROJECT_ATTRIBUTES, project_totals, _PROJECT_FACTS),
@@ -117,10 +118,20 @@ def flatten(
         greatest = one_per_key(facts, key, figures, F.max)
         per_key[key] = one_per_key(dimension, key, attributes).join(greatest, key, "full")
 
-    rows, hot = entries, find_hot_keys(entries, "timesheet_id", list(per_key))
-    for key, table in per_key.items():
+    hot = find_hot_keys(entries, "timesheet_id", [*narrow, "project_key"])
+    engagement = F.struct("project_key", "customer_key", portion("project_key", hot).alias("part"))
+    rows = entries.withColumn("engagement", engagement).drop("project_key", "customer_key")
+    items = rows.select("engagement", "work_item_key").distinct()
+    items = lookup(items, per_key["work_item_key"], "work_item_key", "inner")
+    engagements = rows.select("engagement").distinct()
+    for key in ("customer_key", "project_key"):
+        keyed = engagements.withColumn(key, F.col("engagement")[key])
+        engagements = lookup(keyed, per_key[key], key)
+
+    for key, table in narrow.items():
         rows = lookup(rows, table, key, hot=hot)
-    return rows.select(
+    rows = lookup_within(moved_last(rows, *ENTRY_FACTS), items, "engagement", "work_item_key")
+    return rows.join(engagements, "engagement", "left").select(
         "timesheet_id",
         "work_item_key",
         *ENTRY_FACTS,
@@ -129,7 +140,7 @@ def flatten(
         *WORK_ITEM_LABELS,
         *_WORK_ITEM_FACTS,
         *CUSTOMER_ATTRIBUTES,
-        *(f"{role}_{attribute}" for role in ROLES for attribute in ("name", "region")),
+        *(f"{role}.*" for role in ROLES),
         "currency_symbol",
     )
 
@@ -165,6 +176,25 @@ def project_report(
     )
 
 
+def _people_by_role(users: DataFrame) -> dict[str, DataFrame]:
+    """Under each role's key column, one record of name and region per key.
+
+    The dimension repeats a person per role and region, so its size tells Spark little about that
+    of a role. The people are therefore counted.
+    """
+    attributes = ("name", "region")
+    least = (F.min(f"user_{name}").alias(name) for name in attributes)
+    people = materialize(users.groupBy("user_key", "user_role").agg(*least))
+    sizes = dict(people.groupBy("user_role").count().collect())
+    per_key = {}
+    for role, (label, _) in ROLES.items():
+        person = F.struct(*(F.col(name).alias(f"{role}_{name}") for name in attributes))
+        in_role = people.where(F.col("user_role") == label)
+        keyed = in_role.select(F.col("user_key").alias(f"{role}_key"), person.alias(role))
+        per_key[f"{role}_key"] = broadcast_if_few(keyed, sizes.get(label, 0))
+    return per_key
+
+
 def _key(record: str) -> Column:
     return F.md5(f"{record}_id").alias(f"{record}_key")
 

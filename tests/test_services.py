@@ -1,6 +1,6 @@
 import pytest
 
-from tallyloom.services import integrity, jobs, risk, staging, star
+from tallyloom.services import integrity, jobs, records, risk, staging, star
 from tallyloom.services.columns import NO_DATA, NO_REGION
 from tests.builders import by_key, shuffles_with, values
 from tests.comparison import assert_matches_definition
@@ -154,3 +154,21 @@ def test_staging_settles_rival_bookings_on_their_ids_alone(source, work_items, d
     }
     # By work item, by project and, since not even the rates are broadcast here, by currency.
     assert shuffles_with(staged, "comment_text") == 3
+
+
+def test_the_star_shuffles_its_entries_once(staged, monkeypatch):
+    spread = staged.repartition(2).checkpoint()
+    *tables, currencies = (dataset.build(spread) for dataset in jobs.FLAT_STAR.inputs)
+    flat = star.flatten(*tables, currencies)
+    # The second is by currency, since not even the currencies are broadcast here.
+    assert shuffles_with(flat, "comment_text") == 2
+    columns = ("manager_name", "implementation_type", "project_revenue")
+    assert by_key(flat, "duration_value", *columns) == {
+        2: ("Al", "Internal", 600),
+        3: ("Al", "Internal", 600),
+        4: (None, "Internal", 600),
+    }
+    monkeypatch.setattr(records, "BROADCAST_PEOPLE", 0)
+    many_people = star.flatten(*tables, currencies)
+    assert shuffles_with(many_people, "comment_text") > 2
+    assert set(many_people.collect()) == set(flat.collect())
