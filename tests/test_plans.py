@@ -166,3 +166,10 @@ def test_the_whole_refresh_resumes_after_a_stop(spark, small_extract, tmp_path,
     counts = jobs.warehouse_refresh(spark, small_extract, str(tmp_path))
     assert_matches_definition(counts, "warehouse_refresh", small_extract)
     assert set(written.values()) == {1} and counts.count() == len(PUBLISHED)
+
+
+def test_varying_columns_change_neither_the_order_of_rows_nor_of_columns(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.table("notes").replace(spark.range(3).selectExpr("string(id) AS `a.note`", "id"))
+    dataset = Dataset("notes", spark.range, (), order=("-id",), varying=("a.note",))
+    assert dataset.deliver(warehouse).collect() == [("2", 2), ("1", 1), ("0", 0)]

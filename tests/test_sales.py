@@ -1,7 +1,9 @@
 import pytest
 
 from tallyloom.sales import bundles, cases, jobs, performance, products
-from tests.builders import by_key, frame, values
+from tallyloom.sources.extracts import read_tables
+from tallyloom.sources.schemas import SALES
+from tests.builders import by_key, frame, shuffles_with, values
 from tests.comparison import assert_matches_definition
 
 CLOSE = "2025-07-01"
@@ -126,3 +128,23 @@ def test_cross_sell_rules_cover_bundles_of_any_size(spark):
     assert rules["b", "a"] == (2, 8, 8, 1, pytest.approx(20 / 14))
     assert bundles.cross_sell_rules(baskets, min_share=0.4).count() == 2
     assert bundles.cross_sell_rules(baskets.limit(4)).isEmpty()
+
+
+@pytest.mark.parametrize(("listed_lines", "shuffles"), [(2, 1), (1, 4)])
+def test_lines_of_short_deals_are_shuffled_once(
+    spark, extract, monkeypatch, listed_lines, shuffles
+):
+    monkeypatch.setattr("tallyloom.sales.lines.LISTED_LINES", listed_lines)
+    lines = [line(str(number), opportunity_id=key) for number, key in enumerate("abcba")]
+    stale = line("00", opportunity_id="a", opportunity_close_date="2025-06-01")
+    deals = [deal("a", account_short_name="ELM"), deal("b", account_short_name="ELM"), deal("c")]
+    folder = extract(opportunities=deals, opportunity_lines=[stale, *lines], account_cases=[])
+    rows = products.deals_with_products(*read_tables(spark, folder, *SALES))
+    assert by_key(rows, "line_item_id", "opportunity_row_number", "account_row_number") == {
+        "0": (1, 1),
+        "1": (1, 2),
+        "2": (1, 1),
+        "3": (2, 3),
+        "4": (2, 4),
+    }
+    assert shuffles_with(rows, "product_code") == shuffles
