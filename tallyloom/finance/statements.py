@@ -4,6 +4,7 @@ Each statement scans the ledger once and sums it to months before anything else
 follows is as large as the chart of accounts times the calendar, however busy an account is.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -37,6 +38,9 @@ _DETAIL = tuple(name for name in ATTRIBUTES if name not in ACCOUNT)
 # The dense statement shows amounts only for rows that have all of these.
 REQUIRED_ATTRIBUTES = ("entity", "account_name", "account_number")
 
+# A task fills and compares the accounts of about this many monthly totals.
+TOTALS_PER_TASK = 150_000
+
 
 def actuals_statement(ledger_lines: DataFrame, account_map: DataFrame, as_of: date) -> DataFrame:
     """The statement for the closed months that have postings.
@@ -44,15 +48,15 @@ def actuals_statement(ledger_lines: DataFrame, account_map: DataFrame, as_of: da
     Postings moved into their fiscal year keep rows of their own, told apart by `raw_month`.
     """
     totals = ledger_totals(ledger_lines, as_of)
-    return actuals_from_totals(totals, account_map)
+    return actuals_from_totals(totals, account_map, row_bound=ledger_lines.count())
 
 
 def actuals_from_totals(
-    totals: DataFrame, account_map: DataFrame
+    totals: DataFrame, account_map: DataFrame, *, row_bound: int | None = None
 ) -> DataFrame:
-    """`actuals_statement` from `ledger_totals`."""
+    """`actuals_statement` from `ledger_totals`. A `row_bound` spares counting them."""
     periods = ["fiscal_year", "post_month", "raw_month"]
-    monthly = _amounts_by_account(totals, account_map, periods)
+    monthly = _amounts_by_account(totals, account_map, periods, row_bound)
     year = F.col("fiscal_year")
     return monthly.select(
         F.concat(F.lit("FY"), year.cast("string")).alias("fiscal_year"),
@@ -88,6 +92,7 @@ def dense_statement(
         first_month,
         keep_incomplete=keep_incomplete,
         by_calendar=by_calendar,
+        row_bound=ledger_lines.count(),
     )
 
 
@@ -99,9 +104,10 @@ def dense_from_totals(
     *,
     keep_incomplete: bool = False,
     by_calendar: bool = False,
+    row_bound: int | None = None,
 ) -> DataFrame:
-    """`dense_statement` from `ledger_totals`."""
-    monthly = _amounts_by_account(totals, account_map, ["post_month"])
+    """`dense_statement` from `ledger_totals`. A `row_bound` spares counting them."""
+    monthly = _amounts_by_account(totals, account_map, ["post_month"], row_bound)
     if not keep_incomplete:
         monthly = monthly.withColumn("amount", F.when(is_complete(), F.col("amount")))
     filled = fill_months(monthly, ATTRIBUTES, "post_month", closed_months(as_of, first_month))
@@ -189,15 +195,19 @@ def is_complete() -> Column:
 
 
 def _amounts_by_account(
-    totals: DataFrame, account_map: DataFrame, periods: Sequence[str]
+    totals: DataFrame, account_map: DataFrame, periods: Sequence[str], row_bound: int | None
 ) -> DataFrame:
     """The signed `amount` per attribute combination and `periods`, partitioned by account.
 
     Summing, filling and comparing share this partitioning, so only the totals are shuffled.
+    The number of tasks follows the rows. Adaptive execution would go by their compressed size,
+    which is a small part of what they take once filled and sorted.
     """
+    rows = totals.count() if row_bound is None else row_bound
+    cores = totals.sparkSession.sparkContext.defaultParallelism
     return (
         moved_last(classify(totals, account_map, carry=()), "entity")
-        .repartition(*ACCOUNT)
+        .repartition(max(cores, math.ceil(rows / TOTALS_PER_TASK)), *ACCOUNT)
         .groupBy(*ATTRIBUTES, *periods)
         .agg(F.sum("signed_amount").cast(totals.schema["amount"].dataType).alias("amount"))
     )

@@ -316,3 +316,14 @@ def test_both_statements_come_from_one_scan_of_the_ledger(spark, extract, writte
     assert sum("line_id" in plan and "Relation [" in plan for plan in written_plans) == 1
     assert values(stored["income_statement_actuals"], "amount") == [14]
     assert values(stored["income_statement_dense"], "amount", "post_month") == [14, 0, 0]
+
+
+def test_a_larger_ledger_is_filled_in_more_tasks(spark, source, chart, monkeypatch):
+    monkeypatch.setattr(statements, "TOTALS_PER_TASK", 2)
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (cores, 3 * cores):
+        lines = [line("2024-07-02", 1, subsidiary=f"Entity {n}") for n in range(2 * tasks)]
+        ledger = source("ledger_lines", *lines)
+        dense = statements.dense_statement(ledger, chart, AS_OF, FIRST_MONTH)
+        assert dense.rdd.getNumPartitions() == tasks
+        assert values(dense, "amount") == [0] * 2 * len(lines) + [1] * len(lines)
